@@ -1,0 +1,96 @@
+"""Folders on any file system that Spark can reach, and shared scratch space for intermediate results."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playmart.session import configure
+
+
+class Folder:
+    """A folder, with empty marker files to record that a piece of work is complete."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def create(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def children(self) -> list[str]:
+        """The sorted names of the folder's entries; none if it does not exist."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    def mark(self, marker: str) -> None:
+        file_system, path = (self / marker)._resolve()
+        file_system.createNewFile(path)
+
+    def is_marked(self, marker: str) -> bool:
+        return (self / marker).exists()
+
+    def temporary_child(self, label: str) -> "Folder":
+        """Make a new, uniquely named subfolder that is removed when the application ends."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        file_system, path = child._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return child
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder under `spark.checkpoint.dir`, which every executor reaches and none takes with it."""
+    context = configure(spark).sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
+        shared = context.getCheckpointDir()
+    return Folder(spark, shared).temporary_child(label)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into scratch space and read them back.
+
+    This cuts the lineage, freezes the rows against later changes to their inputs, and tells the planner
+    their true size, by which it decides between a broadcast and a shuffle.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label).path
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached for the actions inside the block. Lost blocks are recomputed from the lineage."""
+    if rows.is_cached:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
