@@ -3,5 +3,3 @@
 Raw deliveries land in Bronze, become typed events and plan history in Silver, and are published as a Gold
 star in which every play counts toward the plan its listener held at the time.
 """
-
-__version__ = "0.1.0"

@@ -34,7 +34,8 @@ def week_start(moment: Column | str) -> Column:
     return F.trunc(moment, "week")
 
 
-def _month_key_of(day: date) -> int:
+def month_key_of(day: date) -> int:
+    """`month_key` for a Python date."""
     return day.year * 100 + day.month
 
 
@@ -68,8 +69,8 @@ class TimeWindow:
 
     def overlaps_month(self, month: int) -> bool:
         """Whether any instant of the month YYYYMM lies in the window."""
-        started = not self.start or _month_key_of(self.start) <= month
-        return started and (not self.end or month <= _month_key_of(self.end - timedelta.resolution))
+        started = not self.start or month_key_of(self.start) <= month
+        return started and (not self.end or month <= month_key_of(self.end - timedelta.resolution))
 
     def split(self, *cuts: Moment) -> list["TimeWindow"]:
         """The consecutive windows that cutting this one at the given ascending instants leaves."""

@@ -3,6 +3,7 @@
 The model learns from the same question asked one horizon earlier, whose answers are known by the cutoff.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,13 @@ from playmart.warehouse.history import FREE_PLAN
 
 HORIZON_DAYS = 30
 
-# Recency, and frequency over spans short enough to be as complete for training as for scoring.
 _FEATURES = {
-    "idleness": "ln(least(days_idle, 60))",
-    "days_in_week": "log1p(active_7)",
-    "days_in_fortnight": "log1p(active_14)",
-    "days_in_month": "log1p(active_30)",
-    "days_in_two_months": "log1p(active_60)",
+    "idleness": "ln(days_idle)",
+    "regularity": "ln(daily_rate)",
+    # A week of silence says more about a daily listener than about a monthly one.
+    "days_missed": "log1p(days_idle * daily_rate)",
+    "recent_activity": "log1p(recent_days)",
+    "has_cancelled": "int(cancelled)",
 }
 
 
@@ -30,31 +31,45 @@ def listening_days(plays: DataFrame) -> DataFrame:
     return plays.select("user_id", F.to_date("started_at").alias("play_date")).distinct()
 
 
-def _snapshot(days: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
-    """Those who had listened and were paying just before the cutoff, with features and their later outcome."""
-    activity = (
-        days.withColumn("age", F.datediff(F.lit(cutoff), "play_date"))
-        .groupBy("user_id")
-        .agg(
-            F.expr("min(age) FILTER (WHERE age > 0) AS days_idle"),
-            F.expr(f"NOT any(age <= 0 AND age > -{HORIZON_DAYS}) AS lapsed"),
-            *(F.expr(f"count_if(age BETWEEN 1 AND {span}) AS active_{span}") for span in (7, 14, 30, 60)),
-        )
-    )
-    moment = F.lit(instant(cutoff))
-    in_force = (F.col("valid_from") < moment) & (F.coalesce("valid_to", moment) >= moment)
-    paying = history.where(in_force & (F.col("plan_code") != FREE_PLAN))
-    listeners = activity.where("days_idle IS NOT NULL").join(paying, "user_id", "left_semi")
-    return listeners.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+@dataclass(frozen=True)
+class LapseModel:
+    """The model's inputs, `days` being from `listening_days`, and the folder in which it is stored."""
 
+    days: DataFrame
+    history: DataFrame
+    subscriptions: DataFrame
+    folder: Folder
 
-def train_lapse_model(days: DataFrame, history: DataFrame, cutoff: date, folder: Folder) -> None:
-    """Learn from the horizon that ends at the cutoff, and store the model."""
-    earlier = _snapshot(days, history, cutoff - timedelta(days=HORIZON_DAYS))
-    fit_and_store(earlier.selectExpr("*", "lapsed AS label", "1 AS weight"), list(_FEATURES), folder)
+    def train(self, cutoff: date) -> None:
+        """Learn from the horizon that ends at the cutoff, and store the model."""
+        earlier = self._snapshot(cutoff - timedelta(days=HORIZON_DAYS))
+        fit_and_store(earlier.selectExpr("*", "lapsed AS label", "1 AS weight"), list(_FEATURES), self.folder)
 
+    def score(self, cutoff: date) -> DataFrame:
+        """Each paying listener's risk by the stored model, next to what then happened, for evaluation."""
+        risk = stored_probability(list(_FEATURES), self.folder).alias("risk")
+        return self._snapshot(cutoff).select("user_id", "days_idle", "lapsed", risk)
 
-def score_lapse_risk(days: DataFrame, history: DataFrame, cutoff: date, folder: Folder) -> DataFrame:
-    """Each paying listener's risk at the cutoff, next to what then happened, for evaluation."""
-    risk = stored_probability(list(_FEATURES), folder).alias("risk")
-    return _snapshot(days, history, cutoff).select("user_id", "days_idle", "lapsed", risk)
+    def _snapshot(self, cutoff: date) -> DataFrame:
+        """Those who had listened and were paying just before the cutoff, with features and their outcome."""
+        activity = (
+            self.days.withColumn("age", F.datediff(F.lit(cutoff), "play_date"))
+            .groupBy("user_id")
+            .agg(
+                F.expr("min(age) FILTER (WHERE age > 0) AS days_idle"),
+                F.expr("count_if(age > 0) / (greatest(max(age), 0) + 7) AS daily_rate"),
+                F.expr("count_if(age BETWEEN 1 AND 14) AS recent_days"),
+                F.expr(f"NOT any(age <= 0 AND age > -{HORIZON_DAYS}) AS lapsed"),
+            )
+            .where("days_idle IS NOT NULL")
+        )
+        moment = F.lit(instant(cutoff))
+        in_force = (F.col("valid_from") < moment) & (F.coalesce("valid_to", moment) >= moment)
+        paying = self.history.where(in_force & (F.col("plan_code") != FREE_PLAN))
+        billing = (
+            self.subscriptions.where(F.col("started_at") < moment)
+            .groupBy("user_id")
+            .agg(F.bool_and(F.coalesce("ended_at", moment) < moment).alias("cancelled"))
+        )
+        listeners = activity.join(paying, "user_id", "left_semi").join(billing, "user_id")
+        return listeners.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})

@@ -3,20 +3,16 @@
 from collections import Counter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, instant
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
+from playmart.reports.subscribers import held_on_firsts
 from playmart.sources.literals import literal_rows
 
 
 def monthly_moves(history: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """How many users held `from_plan` on a first and `to_plan` on the next; the latter is null on the last."""
-    firsts = F.array(*(F.lit(instant(day)) for day in calendar.month_starts()))
-    held = history.select("*", F.posexplode(firsts).alias("step", "moment")).where(
-        "valid_from <= moment AND (valid_to IS NULL OR moment < valid_to)"
-    )
-    moves = held.selectExpr(
-        "plan_code AS from_plan", "lead(plan_code) OVER (PARTITION BY user_id ORDER BY step) AS to_plan"
+    moves = held_on_firsts(history, calendar).selectExpr(
+        "plan_code AS from_plan", "lead(plan_code) OVER (PARTITION BY user_id ORDER BY moment) AS to_plan"
     )
     return moves.groupBy("from_plan", "to_plan").count()
 

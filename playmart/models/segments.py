@@ -32,13 +32,14 @@ def listener_profiles(events: DataFrame) -> DataFrame:
 def segment_listeners(profiles: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
     """Add a `segment` from k-means on the standardized profile, taking the tightest of several starts."""
     profiles = materialize(profiles, "profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     moments = profiles.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in _COORDINATES)).first()
-    standardized = (
-        (F.expr(value) - mean) / spread if spread > _MIN_SPREAD else F.lit(0.0)
+    standardized = [
+        (F.expr(value) - mean) / spread
         for value, (mean, spread) in zip(_COORDINATES, moments, strict=True)
-    )
+        if spread and spread > _MIN_SPREAD
+    ]
+    if not standardized:
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     starts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment") for seed in range(restarts))
     models = run_concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))

@@ -64,8 +64,10 @@ def _grouped_listeners(heard: DataFrame, max_groups: int, seed: int) -> DataFram
         lambda: number_rows(heard.select("content_id").distinct(), ["content_id"], "item"),
         heard.count,
     )
-    groups = min(max_groups, users.count() // _MIN_GROUP_LISTENERS)
-    if groups < 2:
+    user_count = users.count()
+    groups = min(max_groups, user_count // _MIN_GROUP_LISTENERS)
+    everyone_heard_everything = pair_count == user_count * items.count()
+    if groups < 2 or everyone_heard_everything:
         return users.withColumn("taste", F.lit(0))
 
     ratings = heard.join(users, "user_id").join(items, "content_id").selectExpr("user", "item", "1F AS rating")

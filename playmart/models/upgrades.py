@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
-from playmart.operators.timeline import with_next, with_previous
+from playmart.operators.timeline import merge_equal_neighbours
 from playmart.reports.habits import weekly_minutes
 from playmart.warehouse.history import FREE_PLAN
 
@@ -19,8 +19,8 @@ from playmart.warehouse.history import FREE_PLAN
 def _free_stretches(history: DataFrame) -> DataFrame:
     """Maximal stretches on the free tier; `upgraded_at` is null while one lasts."""
     versions = history.select("user_id", "valid_from", (F.col("plan_code") == FREE_PLAN).alias("is_free"))
-    turns = with_previous(versions, "user_id", "valid_from", was_free="is_free").where("NOT is_free <=> was_free")
-    return with_next(turns, "user_id", "valid_from", upgraded_at="valid_from").where("is_free")
+    stretches = merge_equal_neighbours(versions, "user_id", "is_free")
+    return stretches.where("is_free").withColumnRenamed("valid_to", "upgraded_at")
 
 
 def _study_units(plays: DataFrame, history: DataFrame, calendar: Calendar, weeks: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Constraints that Parquet cannot enforce, counted for a whole batch in one Spark action."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -7,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROW_COUNT = "_rows"
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class OnePerGroup:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A non-null value of the integer `column` occurs in `parent`, a DataFrame of one column."""
+    """A non-null value of `column` occurs in `parent`, a DataFrame of one unique column."""
 
     name: str
     column: str
@@ -64,76 +65,49 @@ def max_lengths(*, advisory: bool = False, **limits: int) -> Check:
     return Check("length", condition, advisory)
 
 
-@dataclass(frozen=True)
-class Validation:
-    """The size of a batch and how many of its rows break each constraint."""
-
-    rows: int
-    violations: Mapping[str, int]
-    advisory: frozenset[str]
-
-    @property
-    def errors(self) -> dict[str, int]:
-        return {name: count for name, count in self.violations.items() if count and name not in self.advisory}
-
-    @property
-    def warnings(self) -> dict[str, int]:
-        return {name: count for name, count in self.violations.items() if count and name in self.advisory}
-
-
 class ConstraintViolation(ValueError):
     """A batch broke constraints of its table and was not written."""
 
-    def __init__(self, table: str, validation: Validation) -> None:
-        super().__init__(f"{table} rejected a batch of {validation.rows} rows: {validation.errors}")
-        self.validation = validation
-
-
-def validate(rows: DataFrame, constraints: Sequence[Constraint]) -> Validation:
-    """Count the rows that break each constraint. Only one number per constraint leaves the cluster."""
-
-    def of_kind(kind: type) -> list:
-        return [constraint for constraint in constraints if isinstance(constraint, kind)]
-
-    checks, foreign_keys = of_kind(Check), of_kind(ForeignKey)
-    tallies = [_broken_checks(rows, checks)]
-    tallies += [_shared_keys(rows, constraint) for constraint in of_kind(Unique)]
-    tallies += [_misflagged_groups(rows, constraint) for constraint in of_kind(OnePerGroup)]
-    if foreign_keys:
-        tallies.append(_orphans(rows, foreign_keys))
+    def __init__(self, table: str, violations: Mapping[str, int]) -> None:
+        super().__init__(f"{table} rejected a batch; offending rows per constraint: {violations}")
+        self.violations = violations
+
+
+def enforce(rows: DataFrame, constraints: Sequence[Constraint], table: str) -> None:
+    """Raise `ConstraintViolation` if the rows break a constraint, and log the advisory checks they break."""
+    broken = {name: count for name, count in count_violations(rows, constraints).items() if count}
+    advisory = {check.name for check in _of_kind(Check, constraints) if check.advisory}
+    if broken.keys() - advisory:
+        raise ConstraintViolation(table, broken)
+    if broken:
+        log.warning("%s takes rows that break advisory checks: %s", table, broken)
+
+
+def count_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> dict[str, int]:
+    """How many rows break each constraint. Only these numbers leave the cluster."""
+    tallies = [_shared_keys(rows, unique) for unique in _of_kind(Unique, constraints)]
+    tallies += [_misflagged_groups(rows, rule) for rule in _of_kind(OnePerGroup, constraints)]
+    faults = {check.name: check.is_broken() for check in _of_kind(Check, constraints)}
+    for key in _of_kind(ForeignKey, constraints):
+        parent = key.parent.toDF(key.column).withColumn(f"_{key.name}", F.lit(True))
+        rows = rows.join(parent, key.column, "left")
+        faults[key.name] = F.isnotnull(key.column) & F.isnull(f"_{key.name}")
+    if faults:
+        counted = rows.agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
+        tallies.append(counted.unpivot([], None, "rule", "violations"))
     counts = dict(reduce(DataFrame.union, tallies).collect())
-    return Validation(
-        rows=counts[_ROW_COUNT],
-        violations={constraint.name: counts.get(constraint.name) or 0 for constraint in constraints},
-        advisory=frozenset(check.name for check in checks if check.advisory),
-    )
+    return {constraint.name: counts[constraint.name] for constraint in constraints}
 
 
-def _broken_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    counts = [F.count_if(check.is_broken()).alias(check.name) for check in checks]
-    return rows.agg(F.count("*").alias(_ROW_COUNT), *counts).unpivot([], None, "rule", "violations")
+def _of_kind(kind: type, constraints: Sequence[Constraint]) -> list:
+    return [constraint for constraint in constraints if isinstance(constraint, kind)]
 
 
 def _shared_keys(rows: DataFrame, unique: Unique) -> DataFrame:
     shared = rows.dropna(subset=unique.columns).groupBy(*unique.columns).count().where("count > 1")
-    return shared.agg(F.lit(unique.name), F.sum("count"))
+    return shared.agg(F.lit(unique.name), F.zeroifnull(F.sum("count")))
 
 
 def _misflagged_groups(rows: DataFrame, rule: OnePerGroup) -> DataFrame:
     groups = rows.groupBy(rule.key).agg(F.count_if(rule.flag).alias("flagged"))
     return groups.agg(F.lit(rule.name), F.count_if(F.col("flagged") != 1))
-
-
-def _orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """All foreign keys share one join, after the rows are reduced to one count per distinct value."""
-    used = rows.select(*(F.col(key.column).cast("bigint").alias(key.name) for key in foreign_keys))
-    known = (key.parent.toDF("value").withColumn("rule", F.lit(key.name)) for key in foreign_keys)
-    return (
-        used.unpivot([], None, "rule", "value")
-        .where("value IS NOT NULL")
-        .groupBy("rule", "value")
-        .count()
-        .join(reduce(DataFrame.union, known), ["rule", "value"], "left_anti")
-        .groupBy("rule")
-        .sum("count")
-    )

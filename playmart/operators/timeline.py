@@ -81,3 +81,9 @@ def close_intervals(starts: DataFrame, key: str) -> DataFrame:
     """Turn rows with a `valid_from` into versions: each ends where the next starts, and the last is current."""
     versions = with_next(starts, key, "valid_from", valid_to="valid_from")
     return versions.withColumn("is_current", F.isnull("valid_to"))
+
+
+def merge_equal_neighbours(starts: DataFrame, key: str, column: str) -> DataFrame:
+    """Like `close_intervals`, with one version for each run of rows that agree in a non-null column."""
+    compared = with_previous(starts, key, "valid_from", _previous=column)
+    return close_intervals(compared.where(~F.col(column).eqNullSafe(F.col("_previous"))).drop("_previous"), key)

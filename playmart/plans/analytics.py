@@ -56,6 +56,13 @@ def listening_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return tiers.listening_per_country(attribute_plays(inputs.events(), versions, inputs.content_ids()), versions)
 
 
+def unbilled_listening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each paid tier's listening happened after billing had ended the subscription."""
+    inputs = Inputs(spark, source_dir)
+    versions = materialize(build_user_history(*inputs.billing(), "ended_at"), "history")
+    return tiers.listening_after_billing_end(attribute_plays(inputs.events(), versions, inputs.content_ids()))
+
+
 def top_artists_by_tier(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """The most heard artists of each tier and month."""
     inputs = Inputs(spark, source_dir)
@@ -98,6 +105,11 @@ def weekly_listening_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return habits.with_previous_week(habits.weekly_minutes(Inputs(spark, source_dir).plays())).drop("last_play")
 
 
+def weekly_audience_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each week's audience comes about: first-time, retained, returned and lost listeners."""
+    return habits.audience_flow(Inputs(spark, source_dir).plays())
+
+
 def rolling_listening(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's trailing 7-day and 28-day minutes on every day they listened."""
     return habits.trailing_minutes(Inputs(spark, source_dir).plays())
@@ -143,6 +155,16 @@ def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     return subscribers.accrued_revenue(build_user_history(*Inputs(spark, source_dir).billing()))
 
 
+def recurring_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in recurring revenue, split into new payers, raises, cuts and lost payers."""
+    return subscribers.recurring_revenue_changes(build_user_history(*Inputs(spark, source_dir).billing()))
+
+
+def tier_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long users stay on each tier, allowing for the stays that have not ended yet."""
+    return subscribers.survival_on_tier(version_starts(*Inputs(spark, source_dir).billing()))
+
+
 def daily_tier_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each tier's daily listening in relation to the number of users who held it."""
     inputs = Inputs(spark, source_dir)

@@ -108,12 +108,13 @@ def constraint_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     user_rules = specs.VERSION_KEY, specs.VERSION_INTERVAL, max_lengths(**specs.VERSION_TEXT_LIMITS)
 
     def publish(table: Table, rows: DataFrame, constraints: Sequence[Constraint]) -> list[tuple]:
+        violations = {}
         try:
-            validation = table.replace_all(rows, constraints)
+            table.replace_all(rows, constraints)
         except ConstraintViolation as rejection:
-            validation = rejection.validation
-        accepted = not validation.errors
-        return [(table.folder.name, rule, count, accepted) for rule, count in validation.violations.items()]
+            violations = rejection.violations
+        rules = (constraint.name for constraint in (*table.spec.constraints, *constraints))
+        return [(table.folder.name, rule, violations.get(rule, 0), not violations) for rule in rules]
 
     fact_report, user_report = run_concurrently(
         spark,
@@ -130,6 +131,11 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.delivery_fates(inputs.deliveries(), inputs.history, inputs.content_ids())
 
 
+def duplicate_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays that the application stored under more than one id, and that the fact would count each time."""
+    return fact_checks.twin_events(Inputs(spark, source_dir).events())
+
+
 def event_lookup(spark: SparkSession, source_dir: str, event_id: int | None = None) -> DataFrame:
     """Trace the deliveries of one event, by default of the one that was delivered most often."""
     deliveries = Inputs(spark, source_dir).deliveries()

@@ -86,7 +86,8 @@ def content_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the catalogue's change feed twice and return every item with what the feed did to it."""
     inputs, warehouse = Inputs(spark, source_dir), Warehouse.scratch(spark)
     dim_content, artists = warehouse.draft_star().dim_content, inputs.read("artists")
-    items_before = dim_content.replace_all(build_dim_content(inputs.read("content_items"), artists)).rows
+    dim_content.replace_all(build_dim_content(inputs.read("content_items"), artists))
+    items_before = dim_content.read().count()
     for _ in range(2):
         upsert_content(dim_content, warehouse.rejected_content_changes, inputs.read("content_changes"), artists)
     outcome = (

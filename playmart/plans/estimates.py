@@ -18,10 +18,11 @@ DEFAULT_CUTOFF = date(2024, 4, 1)
 
 def lapse_risk_model(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Train, store and apply a model of which paying users will not listen in the 30 days from the cutoff."""
-    inputs, model = Inputs(spark, source_dir), scratch_folder(spark, "models") / "lapse"
+    inputs, folder = Inputs(spark, source_dir), scratch_folder(spark, "models") / "lapse"
     days = materialize(lapse.listening_days(inputs.plays()), "listening-days")
-    lapse.train_lapse_model(days, inputs.history, cutoff, model)
-    return lapse.score_lapse_risk(days, inputs.history, cutoff, model)
+    model = lapse.LapseModel(days, inputs.history, inputs.read("subscriptions"), folder)
+    model.train(cutoff)
+    return model.score(cutoff)
 
 
 def completion_model(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -21,6 +21,11 @@ def stated_jobs() -> list[str]:
     return sorted({name.removesuffix(".sql") for name in names} - {_SHARED})
 
 
+def with_shared_definitions(statement: str) -> str:
+    """Complete a statement with the definitions that all statements share."""
+    return f"{_read(_SHARED)}\nSELECT * FROM (\n{statement})"
+
+
 def expected_sql(job: str) -> str:
-    """A job's statement, complete with the definitions that all statements share."""
-    return f"{_read(_SHARED)}\nSELECT * FROM (\n{_read(job)})"
+    """A job's complete statement."""
+    return with_shared_definitions(_read(job))

@@ -79,18 +79,18 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_tier_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep daily listening totals per tier while plays stream in, and return the final totals."""
     inputs, folder = Inputs(spark, source_dir), scratch_folder(spark, "tier-totals")
-    return _follow_plays(inputs, live_tables.live_tier_totals(folder, inputs.history, inputs.content_ids()))
+    return _follow_plays(inputs, live_tables.LiveTierTotals(folder, inputs.history, inputs.content_ids()))
 
 
 def stream_declining_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep each paying user's churn flag while plays stream in, and return the final flags."""
     inputs, folder = Inputs(spark, source_dir), scratch_folder(spark, "churn-flags")
-    return _follow_plays(inputs, live_tables.live_churn_flags(folder, inputs.history, inputs.content_ids()))
+    return _follow_plays(inputs, live_tables.LiveChurnFlags(folder, inputs.history, inputs.content_ids()))
 
 
 def stream_listening_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut the stream of plays into sessions by inactivity, and return the final sessions."""
-    return _follow_plays(Inputs(spark, source_dir), live_tables.live_sessions(scratch_folder(spark, "sessions")))
+    return _follow_plays(Inputs(spark, source_dir), live_tables.LiveSessions(scratch_folder(spark, "sessions")))
 
 
 def stream_arrival_monitor(spark: SparkSession, source_dir: str) -> DataFrame:

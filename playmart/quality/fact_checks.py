@@ -16,6 +16,14 @@ def repeated_grain(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*FACT_GRAIN).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def twin_events(events: DataFrame) -> DataFrame:
+    """Plays stored under several ids, which the grain cannot catch: one user, item and start more than once."""
+    plays = events.groupBy("user_id", "content_id", "started_at").agg(
+        F.count("*").alias("event_ids"), F.min("event_id").alias("first_id"), F.max("event_id").alias("last_id")
+    )
+    return plays.where("event_ids > 1")
+
+
 def orphaned_rows(fact: DataFrame, dim_user: DataFrame, dim_content: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The rows whose user version, item or day is null or not in its dimension."""
     lookups = {

@@ -23,12 +23,12 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, _REGISTER_BITS)
 
 
-def monthly_audience(plays: DataFrame) -> DataFrame:
+def monthly_audience(plays: DataFrame, item: str = "content_id") -> DataFrame:
     """Exact plays, and estimated distinct listeners and items, per tier and month."""
     return plays.groupBy(*tier_and_month()).agg(
         F.count("*").alias("plays"),
         F.hll_sketch_estimate(_distinct_sketch("user_id")).alias("listeners"),
-        F.hll_sketch_estimate(_distinct_sketch("content_id")).alias("distinct_items"),
+        F.hll_sketch_estimate(_distinct_sketch(item)).alias("distinct_items"),
     )
 
 

@@ -27,6 +27,34 @@ def with_previous_week(weekly: DataFrame) -> DataFrame:
     return compared.withColumn("minutes_change", F.expr("minutes - previous_minutes").cast(TOTAL_TYPE))
 
 
+def audience_flow(plays: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Each full week's listeners as first-time, retained or returned, and how many of last week's it lost."""
+    full_weeks = calendar.full_weeks()
+    weeks = (
+        with_previous_week(weekly_minutes(plays.where(full_weeks.contains("started_at"))))
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("listeners"),
+            F.expr("count_if(previous_week IS NULL)").alias("first_time"),
+            F.expr("count_if(previous_week = week_start - 7)").alias("retained"),
+        )
+    )
+    # Every week also reports to the next one, which thereby gets a row even if nobody listened in it.
+    reported = weeks.selectExpr(
+        """stack(2, week_start, listeners, first_time, retained, 0L, week_start + 7, 0L, 0L, 0L, listeners)
+        AS (week_start, listeners, first_time, retained, week_before)"""
+    )
+    return (
+        reported.where(F.col("week_start") < full_weeks.end.date())
+        .groupBy("week_start")
+        .agg(
+            *(F.sum(count).alias(count) for count in ("listeners", "first_time", "retained")),
+            F.expr("sum(listeners - first_time - retained)").alias("returned"),
+            F.expr("sum(week_before - retained)").alias("lost"),
+        )
+    )
+
+
 def trailing_minutes(plays: DataFrame) -> DataFrame:
     """For each day on which a user listened, the minutes of that day and of the 7 and 28 days up to it."""
     daily = plays.groupBy("user_id", F.to_date("started_at").alias("play_date")).agg(

@@ -6,13 +6,13 @@ days and never expanded into a row per user and day.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, instant
 from playmart.functions.measures import TOTAL_TYPE, or_zero, total
 from playmart.operators.point_in_time import point_in_time_join
-from playmart.operators.timeline import with_earlier_sum, with_next, with_previous
+from playmart.operators.timeline import merge_equal_neighbours, with_earlier_sum, with_next, with_previous
 from playmart.sources.folders import materialize
 
 
@@ -50,6 +50,38 @@ def accrued_revenue(history: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -
     )
 
 
+def held_on_firsts(history: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Each user's version at the `moment` when a month begins, for the calendar's months and the next one."""
+    firsts = F.array(*(F.lit(instant(day)) for day in calendar.month_starts())).cast("array<timestamp>")
+    held = history.withColumn("moment", F.explode(firsts))
+    return held.where("valid_from <= moment AND (valid_to IS NULL OR moment < valid_to)")
+
+
+def recurring_revenue_changes(history: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """How the sum of all monthly prices gets from each month's start to its end, split by what users did."""
+    steps = held_on_firsts(history, calendar).selectExpr(
+        "add_months(moment, -1) AS month_start",
+        "coalesce(lag(monthly_price) OVER (PARTITION BY user_id ORDER BY moment), 0) AS before",
+        "monthly_price AS after",
+    )
+    change = F.col("after") - F.col("before")
+    causes = {
+        "started_paying": "before = 0",
+        "raised": "before <> 0 AND after > before",
+        "lowered": "before <> 0 AND after < before AND after <> 0",
+        "stopped_paying": "after = 0 AND after < before",
+    }
+    return (
+        steps.where(F.col("month_start") >= calendar.first_day)
+        .groupBy("month_start")
+        .agg(
+            total("before").alias("opening"),
+            *(total(F.when(F.expr(cause), change)).alias(name) for name, cause in causes.items()),
+            total("after").alias("closing"),
+        )
+    )
+
+
 def daily_engagement(plays: DataFrame, history: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each tier's daily listeners and minutes, in relation to the users who held it that day."""
     subscribers = (
@@ -97,6 +129,28 @@ def monthly_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def survival_on_tier(history: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The Kaplan-Meier share of stays on each tier that outlast a number of `days`.
+
+    A stay is a run of versions with one plan code. A stay that is still going on when the calendar ends
+    counts as at risk for as long as it was observed. There is a row for every length at which a stay ended.
+    """
+    observed = history.where(F.col("valid_from") < calendar.window.end).select("user_id", "valid_from", "plan_code")
+    stays = merge_equal_neighbours(observed, "user_id", "plan_code")
+    days = F.datediff(F.coalesce("valid_to", F.lit(calendar.window.end)), "valid_from")
+    lengths = stays.groupBy("plan_code", days.alias("days")).agg(
+        F.count("*").alias("stays"), F.count("valid_to").alias("departures")
+    )
+    by_length = Window.partitionBy("plan_code").orderBy("days")
+    at_risk = F.sum("stays").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    surviving = F.product(F.expr("1 - departures / at_risk")).over(by_length)
+    return (
+        lengths.withColumn("at_risk", at_risk)
+        .where("departures > 0")
+        .select("plan_code", "days", "at_risk", "departures", surviving.alias("surviving"))
+    )
+
+
 def listening_around_switches(
     plays: DataFrame, history: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, span_days: int = 14
 ) -> DataFrame:

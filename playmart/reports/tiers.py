@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.measures import TOTAL_TYPE, or_zero, percent_of, total
+from playmart.warehouse.history import FREE_PLAN
 
 CUBE_ATTRIBUTES = ("plan_code", "country", "content_type", "device_type")
 
@@ -81,6 +82,25 @@ def listening_per_country(plays: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def listening_after_billing_end(plays: DataFrame) -> DataFrame:
+    """Per paid tier and month, the listening that the history credits to it after billing ended the period.
+
+    The history bridges pauses and cancellations; this shows how much that matters. Needs `ended_at` on the plays.
+    """
+    unbilled = F.col("started_at") >= F.col("ended_at")
+    totals = (
+        plays.where(F.col("plan_code") != FREE_PLAN)
+        .groupBy(*tier_and_month())
+        .agg(
+            F.count("*").alias("plays"),
+            F.count_if(unbilled).alias("unbilled_plays"),
+            total("minutes_played").alias("minutes"),
+            total(F.when(unbilled, F.col("minutes_played"))).alias("unbilled_minutes"),
+        )
+    )
+    return totals.withColumn("pct_unbilled", percent_of(F.col("unbilled_minutes"), F.col("minutes")))
+
+
 def top_artists(plays: DataFrame, top: int = 10) -> DataFrame:
     """The most heard artist names per tier and month; ties share a rank. Needs `artist_name` on the plays.
 

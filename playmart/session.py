@@ -22,6 +22,16 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Batches are cached between validation and write; they should be coalesced and split like any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Encoding such a short-lived cache takes longer than computing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A sketch per day and tier fits in memory, and hashing them spares a sort of the plays.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+# These can only be set before a session starts. Both shorten the planning of a build's many small queries.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -37,7 +47,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "playmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session; master and sizing come from `settings` or from spark-submit."""
-    return configure(SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -43,6 +43,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def any_child(self) -> "Folder":
+        """One of the folder's entries, without listing them all, or the folder itself if it has none."""
+        file_system, path = self._resolve()
+        entries = file_system.listStatusIterator(path)
+        return self / entries.next().getPath().getName() if entries.hasNext() else self
+
     def mark(self, marker: str) -> None:
         file_system, path = (self / marker)._resolve()
         file_system.createNewFile(path)
@@ -86,9 +92,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the actions inside the block. Lost blocks are recomputed from the lineage."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

@@ -13,13 +13,13 @@ def read_json_lines(spark: SparkSession, folder: str, fields: Sequence[str]) ->
 
     A line that is not exactly one JSON object is kept too, with `is_malformed` set and null fields.
     """
-    lines = spark.read.schema("value string, arrival_date date").text(folder)
+    lines = spark.read.schema("value string").text(folder)
+    # Without any file there are no day folders for Spark to find the column in.
+    arrival_date = F.col("arrival_date") if "arrival_date" in lines.columns else F.lit(None)
     parsed = lines.select(
         json_object("value", dict.fromkeys(fields, "string")).alias("fields"),
         F.col("value").alias("raw_payload"),
         F.col("_metadata.file_path").alias("source_file"),
-        "arrival_date",
-    )
-    return parsed.selectExpr(
-        "fields.*", "fields IS NULL AS is_malformed", "raw_payload", "source_file", "arrival_date"
+        arrival_date.cast("date").alias("arrival_date"),
     )
+    return parsed.selectExpr("fields.*", "fields IS NULL AS is_malformed", "raw_payload", "source_file", "arrival_date")

@@ -6,9 +6,9 @@ stay until the job commits, so a job may read what it replaces and a failed job
 A table takes one writer at a time.
 """
 
-import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -17,13 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions.dates import TimeWindow, month_key
-from playmart.operators.constraints import Constraint, ConstraintViolation, Validation, validate
+from playmart.functions.dates import TimeWindow, month_key, month_key_of
+from playmart.operators.constraints import Constraint, enforce
 from playmart.operators.dedup import latest_per_key
 from playmart.sources.folders import Folder, cached
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -95,12 +93,17 @@ class PartitionedTable:
         writer.partitionBy(self.partition_column).parquet(self.folder.path)
 
     def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
-        emptied = set(partitions) - self._partitions_of(rows) if partitions else set()
+        """Replace the given stored partitions, and add any others that the rows belong to.
+
+        A dynamic overwrite passes over a partition that gets no rows. Such a partition still has its old
+        files afterwards, whose names are unique to the job that wrote them, and is then written empty.
+        """
+        folders = [self.folder / f"{self.partition_column}={partition}" for partition in partitions]
+        old_files = [folder.any_child() for folder in folders]
         self._write(rows, "overwrite")
-        # A dynamic overwrite passes over partitions that get no rows, which would leave them stale.
-        for partition in emptied:
-            folder = self.folder / f"{self.partition_column}={partition}"
-            self.spark.read.schema(self.spec.ddl).parquet().write.mode("overwrite").parquet(folder.path)
+        for folder, old_file in zip(folders, old_files, strict=True):
+            if old_file.exists():
+                self.spark.read.schema(self.spec.ddl).parquet().write.mode("overwrite").parquet(folder.path)
 
 
 class Table(PartitionedTable):
@@ -111,40 +114,38 @@ class Table(PartitionedTable):
 
     partition_column = "snapshot"
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The given rows whose key is not stored."""
+    def unseen(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """The given rows whose key is not stored. `among` is a filter that every stored match is known to pass."""
         if not self.partitions():
             return rows
-        return rows.join(self._possible_matches(rows), list(self.spec.key), "left_anti")
+        stored = self._possible_matches(rows)
+        return rows.join(stored if among is None else stored.where(among), list(self.spec.key), "left_anti")
 
-    def append(self, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> Validation:
+    def append(self, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Add a batch, or none of it if it breaks the table's constraints or the extra `constraints`."""
-        with cached(self._partitioned(rows)) as batch:
-            validation = self._enforce(batch, constraints)
-            if validation.rows:
-                self._write(batch, "append")
-        return validation
+        with self._validated(rows, constraints) as batch:
+            self._write(batch, "append")
 
-    def insert_new(self, rows: DataFrame) -> Validation:
+    def insert_new(self, rows: DataFrame, among: Column | None = None) -> None:
         """Add the rows whose key is not stored. Stored rows never change, so a repeat has no effect."""
-        return self.append(self.unseen(rows))
+        self.append(self.unseen(rows, among))
 
-    def insert_ignore(self, rows: DataFrame) -> Validation:
+    def insert_ignore(self, rows: DataFrame) -> None:
         """Like `insert_new` for a batch that may repeat keys; which copy wins depends on values alone."""
         others = [column for column in rows.columns if column not in self.spec.key]
-        return self.insert_new(latest_per_key(rows, self.spec.key, others))
+        self.insert_new(latest_per_key(rows, self.spec.key, others))
 
-    def replace_all(self, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> Validation:
+    def replace_all(self, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Replace the table's content, or leave it unchanged if the new rows break a constraint."""
-        return self._replace(self.partitions(), rows, constraints)
+        self._replace(self.partitions(), rows, constraints)
 
     def replace_groups(
         self, groups: DataFrame, rows: DataFrame, constraints: Sequence[Constraint] = ()
-    ) -> Validation:
+    ) -> None:
         """Replace the stored rows that equal a row of `groups` in its columns, null equal to null."""
         stored, listed = self._scan(), groups.toDF(*(f"_listed_{column}" for column in groups.columns))
         same_group = [F.col(column).eqNullSafe(F.col(f"_listed_{column}")) for column in groups.columns]
-        return self._replace(self.partitions(), rows, constraints, stored.join(listed, same_group, "left_anti"))
+        self._replace(self.partitions(), rows, constraints, stored.join(listed, same_group, "left_anti"))
 
     def update_where(self, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns on the matching rows. The condition and the new values all see the old row."""
@@ -157,16 +158,17 @@ class Table(PartitionedTable):
     def _possible_matches(self, rows: DataFrame) -> DataFrame:
         return self.read()
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.spec.schema).withColumn(self.partition_column, self._partition_value())
-
-    def _enforce(self, batch: DataFrame, constraints: Sequence[Constraint]) -> Validation:
-        validation = validate(batch, [*self.spec.constraints, *constraints])
-        if validation.errors:
-            raise ConstraintViolation(self.folder.name, validation)
-        if validation.warnings:
-            log.warning("%s takes rows that break advisory checks: %s", self.folder.name, validation.warnings)
-        return validation
+    @contextmanager
+    def _validated(self, rows: DataFrame, constraints: Sequence[Constraint]) -> Iterator[DataFrame]:
+        """Yield the rows ready for writing, or raise `ConstraintViolation`."""
+        batch = rows.to(self.spec.schema).withColumn(self.partition_column, self._partition_value())
+        constraints = [*self.spec.constraints, *constraints]
+        if not constraints:
+            yield batch
+            return
+        with cached(batch):
+            enforce(batch, constraints, self.folder.name)
+            yield batch
 
     def _replace(
         self,
@@ -174,65 +176,71 @@ class Table(PartitionedTable):
         rows: DataFrame,
         constraints: Sequence[Constraint],
         kept: DataFrame | None = None,
-    ) -> Validation:
+    ) -> None:
         """Replace stored partitions by validated new rows and `kept`, those of their rows that stay."""
-        with cached(self._partitioned(rows)) as batch:
-            validation = self._enforce(batch, constraints)
+        with self._validated(rows, constraints) as batch:
             self._overwrite(partitions, batch.unionByName(kept) if partitions and kept is not None else batch)
-        return validation
 
 
 class MonthlyTable(Table):
-    """A table of plays, partitioned by the UTC month of `started_at`."""
+    """A table that is partitioned by the UTC month of a timestamp column, which must not be null."""
 
     partition_column = "play_month"
     partition_type = "int"
 
+    def __init__(self, folder: Folder, spec: TableSpec, time_column: str = "started_at") -> None:
+        super().__init__(folder, spec)
+        self.time_column = time_column
+
     def read_window(self, window: TimeWindow) -> DataFrame:
-        """The rows started in a window, read from the overlapping months only."""
-        rows = self._scan(self._months_in(window)).where(window.contains("started_at"))
+        """The rows of a window, read from the overlapping months only."""
+        rows = self._scan(self._months_in(window)).where(window.contains(self.time_column))
         return rows.drop(self.partition_column)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows started on the given days, read from their months only."""
-        return self._scan(self._months_with(days)).where(_started_on(days)).drop(self.partition_column)
+        """The rows of the given days, read from their months only."""
+        return self._scan(self._months_with(days)).where(self._is_on(days)).drop(self.partition_column)
 
-    def replace_window(
-        self, window: TimeWindow, rows: DataFrame, constraints: Sequence[Constraint] = ()
-    ) -> Validation:
-        """Replace the rows started in a window by those of `rows`. Other months' files are not touched."""
-        return self._replace_part(self._months_in(window), window.contains("started_at"), rows, constraints)
+    def replace_window(self, window: TimeWindow, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
+        """Replace the rows of a window by those that `rows` has in it. Other months' files are not touched."""
+        self._replace_part(self._months_in(window), window.contains(self.time_column), rows, constraints)
 
-    def replace_days(
-        self, days: Collection[date], rows: DataFrame, constraints: Sequence[Constraint] = ()
-    ) -> Validation:
-        """Replace the rows started on the given days by those of `rows`, in one job for all the days."""
-        return self._replace_part(self._months_with(days), _started_on(days), rows, constraints)
+    def replace_days(self, days: Collection[date], rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
+        """Replace the rows of the given days by those that `rows` has on them, in one job for all the days."""
+        self._replace_part(self._months_with(days), self._is_on(days), rows, constraints)
+
+    def compact(self, window: TimeWindow) -> None:
+        """Rewrite the months that overlap a window into few files, each for a narrow range of time.
+
+        Every incremental load leaves small files that span the month; afterwards a day's scan skips most files.
+        """
+        months = self._months_in(window)
+        ranged = self._scan(months).repartitionByRange(self.time_column, *self.spec.key)
+        self._overwrite(months, ranged.sortWithinPartitions(self.partition_column, self.time_column))
 
     def _replace_part(
         self, months: Collection[str], inside: Column, rows: DataFrame, constraints: Sequence[Constraint]
-    ) -> Validation:
-        return self._replace(months, rows.where(inside), constraints, self._scan(months).where(~inside))
+    ) -> None:
+        self._replace(months, rows.where(inside), constraints, self._scan(months).where(~inside))
 
     def _months_in(self, window: TimeWindow) -> list[str]:
         return [month for month in self.partitions() if window.overlaps_month(int(month))]
 
     def _months_with(self, days: Collection[date]) -> set[str]:
-        return {str(day.year * 100 + day.month) for day in days}.intersection(self.partitions())
+        return {str(month_key_of(day)) for day in days}.intersection(self.partitions())
+
+    def _is_on(self, days: Collection[date]) -> Column:
+        return F.to_date(self.time_column).isin(list(days))
 
     def _partition_value(self) -> Column:
-        return month_key("started_at")
+        return month_key(self.time_column)
 
     def _possible_matches(self, rows: DataFrame) -> DataFrame:
-        if "started_at" not in self.spec.key:
+        if self.time_column not in self.spec.key:
             return self.read()
         return self._scan(self._partitions_of(rows.withColumn(self.partition_column, self._partition_value())))
 
 
-def _started_on(days: Collection[date]) -> Column:
-    return F.to_date("started_at").isin(list(days))
-
-
 class BatchTable(PartitionedTable):
     """An append-only table with one partition per named batch, which makes redelivering a batch harmless."""
 

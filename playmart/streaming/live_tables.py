@@ -1,127 +1,170 @@
 """Reports that are kept current as plays and deliveries stream in. Each lives in a folder of its own."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow
 from playmart.functions.measures import total
-from playmart.operators.sessions import session_slots, stitch_sessions
+from playmart.operators.sessions import MAX_PAUSE, session_slots, stitch_sessions
 from playmart.reports.arrivals import hourly_arrivals
 from playmart.reports.churn import only_declined, user_trends
 from playmart.reports.habits import weekly_minutes
 from playmart.sources.folders import Folder, cached
-from playmart.sources.tables import BatchTable, Table, TableSpec
+from playmart.sources.tables import BatchTable, MonthlyTable, Table, TableSpec
 from playmart.streaming.files import start_stream
 from playmart.warehouse.fact import attribute_plays, sound_events
 from playmart.warehouse.history import paying_users
 
-_TOTALS = TableSpec("play_date date, plan_code string, plays bigint, completed_plays bigint, minutes decimal(20,2)")
-_WEEKS = TableSpec("user_id bigint, week_start date, minutes decimal(20,2), last_play timestamp")
-_FLAGS = TableSpec(
-    """user_id bigint, active_weeks bigint, weeks_declined bigint, last_week date, last_minutes decimal(20,2),
-    flagged boolean"""
-)
-_SESSIONS = TableSpec("user_id bigint, first_play timestamp, last_play timestamp, plays bigint, total_ms bigint")
-_SLOTS = TableSpec(f"{_SESSIONS.ddl}, slot bigint")
-_HOURS = TableSpec(
-    """hour_start timestamp, source_system string, deliveries bigint, unusable bigint, late bigint,
-    early bigint, oldest_play timestamp""",
-    key=("hour_start", "source_system"),
-)
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A table that follows a stream whose rows come in any order.
-
-    `summarize` reduces a batch to mergeable totals, which are stored once under the batch's id. `report`
-    then derives the rows of every `group` that the batch touched from all of that group's totals. Both
-    steps run as batch jobs, in which Spark can split hot keys as it cannot in a stateful streaming plan.
+
+class LiveTable(ABC):
+    """A table that follows a stream of the application's plays, which may come in any order.
+
+    A batch is reduced to mergeable totals, which are stored once under the batch's id. The rows of every
+    `group` that the batch touched are then derived anew from all of that group's totals. Both steps run as
+    batch jobs, in which Spark can split hot keys as it cannot in a stateful streaming plan.
     """
 
-    folder: Folder
     group: str
     summary_spec: TableSpec
-    summarize: Callable[[DataFrame], DataFrame]
     report_spec: TableSpec
-    report: Callable[[DataFrame], DataFrame]
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(stream, self.folder / "checkpoint", self.absorb, every)
+    def __init__(self, folder: Folder) -> None:
+        self._checkpoint = folder / "checkpoint"
+        self._summaries = BatchTable(folder / "summaries", self.summary_spec)
+        self._table = Table(folder / "report", self.report_spec)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        summaries = BatchTable(self.folder / "summaries", self.summary_spec)
-        summaries.put(str(batch_id), self.summarize(batch))
-        touched = summaries.read_batches([str(batch_id)]).select(self.group).distinct()
-        self._table().replace_groups(touched, self.report(summaries.read().join(touched, self.group, "left_semi")))
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_stream(self._narrow(events), self._checkpoint, self._absorb, every)
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
+
+    @abstractmethod
+    def _narrow(self, events: DataFrame) -> DataFrame:
+        """The rows and columns that count. Only here, before a batch is cut, do they reach the file scan."""
+
+    @abstractmethod
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        """A batch's totals."""
+
+    @abstractmethod
+    def _report(self, summaries: DataFrame) -> DataFrame:
+        """The table's rows for some groups, from all batches' totals for them."""
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        self._summaries.put(str(batch_id), self._summarize(batch))
+        fresh = self._summaries.read_batches([str(batch_id)])
+        touched = fresh.select(self.group).distinct()
+        self._publish(fresh, touched, self._report(self._summaries.read().join(touched, self.group, "left_semi")))
+
+    def _publish(self, fresh: DataFrame, touched: DataFrame, rows: DataFrame) -> None:
+        self._table.replace_groups(touched, rows)
+
+
+class _LiveListening(LiveTable):
+    """A live table of plays that are attributed to a fixed history and catalogue."""
+
+    def __init__(
+        self, folder: Folder, history: DataFrame, content: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+    ) -> None:
+        super().__init__(folder)
+        self._history, self._content, self._calendar = history, content, calendar
+
+    def _narrow(self, events: DataFrame) -> DataFrame:
+        return sound_events(events).select("user_id", "content_id", "started_at", "ms_played", "completed")
 
-    def _table(self) -> Table:
-        return Table(self.folder / "report", self.report_spec)
+    def _plays(self, batch: DataFrame) -> DataFrame:
+        return attribute_plays(batch, self._history, self._content, self._calendar)
 
 
-def live_tier_totals(
-    folder: Folder, history: DataFrame, content: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> LiveTable:
+class LiveTierTotals(_LiveListening):
     """Plays, completions and minutes per day and tier. A late play corrects the day on which it started."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("play_date", "plan_code").agg(
+    group = "play_date"
+    summary_spec = report_spec = TableSpec(
+        "play_date date, plan_code string, plays bigint, completed_plays bigint, minutes decimal(20,2)"
+    )
+
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        plays = self._plays(batch).withColumnsRenamed({"play_count": "plays", "minutes_played": "minutes"})
+        return self._report(plays.withColumn("play_date", F.to_date("started_at")))
+
+    def _report(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("play_date", "plan_code").agg(
             F.sum("plays").alias("plays"),
             F.sum("completed_plays").alias("completed_plays"),
             total("minutes").alias("minutes"),
         )
 
-    def summarize(events: DataFrame) -> DataFrame:
-        plays = attribute_plays(sound_events(events), history, content, calendar)
-        return add_up(
-            plays.selectExpr("*", "date(started_at) AS play_date", "play_count AS plays", "minutes_played AS minutes")
-        )
-
-    return LiveTable(folder, "play_date", _TOTALS, summarize, _TOTALS, add_up)
 
-
-def live_churn_flags(
-    folder: Folder, history: DataFrame, content: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> LiveTable:
+class LiveChurnFlags(_LiveListening):
     """Each paying listener's weekly trend and churn flag. A late play can raise or clear the flag."""
 
-    def summarize(events: DataFrame) -> DataFrame:
-        weekly = weekly_minutes(attribute_plays(sound_events(events), history, content, calendar))
-        return weekly.join(paying_users(history), "user_id", "left_semi")
+    group = "user_id"
+    summary_spec = TableSpec("user_id bigint, week_start date, minutes decimal(20,2), last_play timestamp")
+    report_spec = TableSpec(
+        """user_id bigint, active_weeks bigint, weeks_declined bigint, last_week date,
+        last_minutes decimal(20,2), flagged boolean"""
+    )
+
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        return weekly_minutes(self._plays(batch)).join(paying_users(self._history), "user_id", "left_semi")
 
-    def report(partial_weeks: DataFrame) -> DataFrame:
-        weekly = partial_weeks.groupBy("user_id", "week_start").agg(
+    def _report(self, summaries: DataFrame) -> DataFrame:
+        weekly = summaries.groupBy("user_id", "week_start").agg(
             total("minutes").alias("minutes"), F.max("last_play").alias("last_play")
         )
-        return user_trends(weekly).withColumns(
-            {"active_weeks": F.col("weeks_compared") + 1, "flagged": only_declined()}
-        )
+        flags = {"active_weeks": F.col("weeks_compared") + 1, "flagged": only_declined()}
+        return user_trends(weekly).withColumns(flags)
 
-    return LiveTable(folder, "user_id", _WEEKS, summarize, _FLAGS, report)
 
+class LiveSessions(LiveTable):
+    """Listening sessions cut by inactivity. A late play can extend a session or unite two.
 
-def live_sessions(folder: Folder) -> LiveTable:
-    """Listening sessions cut by inactivity. A late play can extend a session or unite two."""
+    This table grows with the plays, so it is split by the month in which sessions end, and a batch rewrites
+    only the months that its earliest play can still reach.
+    """
+
+    group = "user_id"
+    report_spec = TableSpec("user_id bigint, first_play timestamp, last_play timestamp, plays bigint, total_ms bigint")
+    summary_spec = TableSpec(f"{report_spec.ddl}, slot bigint")
+
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
+        self._table = MonthlyTable(self._table.folder, self.report_spec, time_column="last_play")
 
-    def summarize(events: DataFrame) -> DataFrame:
-        return session_slots(events.where("ms_played >= 0"))
+    def _narrow(self, events: DataFrame) -> DataFrame:
+        return events.where("ms_played >= 0").select("user_id", "started_at", "ms_played")
 
-    return LiveTable(folder, "user_id", _SLOTS, summarize, _SESSIONS, stitch_sessions)
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        return session_slots(batch)
+
+    def _report(self, summaries: DataFrame) -> DataFrame:
+        return stitch_sessions(summaries)
+
+    def _publish(self, fresh: DataFrame, touched: DataFrame, rows: DataFrame) -> None:
+        (first_day,) = fresh.agg(F.to_date(F.min("first_play") - F.lit(MAX_PAUSE))).first()
+        if first_day:
+            reach = TimeWindow.between(first_day, None)
+            untouched = self._table.read_window(reach).join(touched, self.group, "left_anti")
+            self._table.replace_window(reach, untouched.unionByName(rows))
 
 
 class ArrivalMonitor:
     """Hourly delivery counts per sending system, from a streaming aggregation with one state row for each."""
 
+    spec = TableSpec(
+        """hour_start timestamp, source_system string, deliveries bigint, unusable bigint, late bigint,
+        early bigint, oldest_play timestamp""",
+        key=("hour_start", "source_system"),
+    )
+
     def __init__(self, folder: Folder) -> None:
         self._checkpoint = folder / "checkpoint"
-        self._table = Table(folder / "report", _HOURS)
+        self._table = Table(folder / "report", self.spec)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(hourly_arrivals(deliveries), self._checkpoint, self._upsert, every, "update")
@@ -131,4 +174,4 @@ class ArrivalMonitor:
 
     def _upsert(self, changed_hours: DataFrame, _batch_id: int) -> None:
         with cached(changed_hours) as hours:
-            self._table.replace_groups(hours.select(*_HOURS.key), hours)
+            self._table.replace_groups(hours.select(*self.spec.key), hours)

@@ -26,9 +26,9 @@ def land_stream(events: DataFrame, warehouse: Warehouse, every: str | None = Non
     """Land a stream of the application's plays in Bronze, one Bronze batch per micro-batch."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        append_deliveries(warehouse.bronze, f"stream-{batch_id}", batch)
+        append_deliveries(warehouse.bronze, f"stream-{batch_id}", as_deliveries(batch))
 
-    return start_stream(as_deliveries(events), checkpoint_of(warehouse, "bronze"), land, every)
+    return start_stream(events, checkpoint_of(warehouse, "bronze"), land, every)
 
 
 def merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

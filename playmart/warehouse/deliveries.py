@@ -16,7 +16,7 @@ ARRIVAL_ORDER = ("ingested_at", "bronze_id")
 # The accepted spellings. Spark's casts are more lenient: they trim line ends and read partial dates.
 _DIGITS = "[0-9]+"
 _SIGNED = " *[+-]?[0-9]+ *"
-_UUID = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+_UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?"
 _OFFSET = "Z|[+-][0-9]{2}(?::[0-9]{2})?"

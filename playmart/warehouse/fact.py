@@ -58,13 +58,13 @@ def fact_rows(events: DataFrame, dimensions: Dimensions, load_number: int = 1) -
     )
 
 
-def load_fact(fact: MonthlyTable, events: DataFrame, dimensions: Dimensions, load_number: int = 1) -> int:
-    """Add the events that the fact lacks and return the number of new rows. Stored rows never change.
+def load_fact(fact: MonthlyTable, events: DataFrame, dimensions: Dimensions, load_number: int = 1) -> None:
+    """Add the events that the fact lacks. Stored rows never change.
 
     Stored events are filtered out before the dimension joins, so offering all of Silver again is cheap.
     """
     rows = fact_rows(fact.unseen(events), dimensions, load_number)
-    return fact.append(rows, dimensions.fact_constraints()).rows
+    fact.append(rows, dimensions.fact_constraints())
 
 
 def refresh_window(

@@ -20,21 +20,24 @@ _VERSION_KEY = ["user_id", "valid_from"]
 _ONE_CURRENT = OnePerGroup("one_current", "user_id", "is_current")
 
 
-def _known_starts(rows: DataFrame, plans: DataFrame, users: DataFrame, time: str, row_id: str) -> DataFrame:
+def _known_starts(
+    rows: DataFrame, plans: DataFrame, users: DataFrame, time: str, row_id: str, *carried: str
+) -> DataFrame:
     """The rows of known users and plans as version starts; at one instant the highest `row_id` wins."""
-    starts = rows.select("user_id", "plan_id", F.col(time).alias("valid_from"), row_id)
+    starts = rows.select("user_id", "plan_id", F.col(time).alias("valid_from"), row_id, *carried)
     known = starts.join(plans, "plan_id").join(users.select("user_id", "country"), "user_id")
-    return latest_per_key(known.select(*START_COLUMNS, row_id), _VERSION_KEY, [row_id])
+    return latest_per_key(known.select(*START_COLUMNS, row_id, *carried), _VERSION_KEY, [row_id])
 
 
-def version_starts(subscriptions: DataFrame, plans: DataFrame, users: DataFrame) -> DataFrame:
+def version_starts(subscriptions: DataFrame, plans: DataFrame, users: DataFrame, *carried: str) -> DataFrame:
     """The versions without their ends, for readers that only follow the sequence of plans."""
-    return _known_starts(subscriptions, plans, users, "started_at", "subscription_id").drop("subscription_id")
+    starts = _known_starts(subscriptions, plans, users, "started_at", "subscription_id", *carried)
+    return starts.drop("subscription_id")
 
 
-def build_user_history(subscriptions: DataFrame, plans: DataFrame, users: DataFrame) -> DataFrame:
-    """One version per subscription of a known user and plan. Equal neighbours stay separate."""
-    return close_intervals(version_starts(subscriptions, plans, users), "user_id")
+def build_user_history(subscriptions: DataFrame, plans: DataFrame, users: DataFrame, *carried: str) -> DataFrame:
+    """One version per subscription of a known user and plan, with its `carried` columns. None are merged."""
+    return close_intervals(version_starts(subscriptions, plans, users, *carried), "user_id")
 
 
 def displaced_periods(subscriptions: DataFrame, plans: DataFrame, users: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import SparkSession
 
 from playmart.session import configure
 from playmart.sources.folders import Folder, scratch_folder
-from playmart.sources.tables import BatchTable, MonthlyTable, Table
+from playmart.sources.tables import BatchTable, MonthlyTable, PartitionedTable, Table
 from playmart.warehouse import specs
-from playmart.warehouse.star import Star
+from playmart.warehouse.star import Star, publish_wide_view
 
 _EDITION_PREFIX = "edition-"
 
@@ -45,6 +45,27 @@ class Warehouse:
         for table in (self.bronze, self.silver, self.user_history, self.rejected_deliveries):
             table.create()
 
+    def tables(self) -> dict[str, PartitionedTable]:
+        """The tables of a built warehouse by name, Gold's being those of the published star."""
+        star = self.published_star()
+        return {
+            "bronze": self.bronze,
+            "silver": self.silver,
+            "user_history": self.user_history,
+            "dim_user": star.dim_user,
+            "dim_content": star.dim_content,
+            "dim_device": star.dim_device,
+            "dim_date": star.dim_date,
+            "fact": star.fact,
+        }
+
+    def publish_views(self) -> None:
+        """Make `tables` and the wide view of the star available to the session's SQL."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+        star = self.published_star()
+        publish_wide_view(star.fact.read(), star.dimensions())
+
     def published_star(self) -> Star:
         """The newest complete edition of Gold."""
         for star in reversed(self._editions()):

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.dedup import latest_per_key
@@ -12,6 +12,7 @@ from playmart.warehouse.deliveries import (
     ARRIVAL_ORDER,
     is_usable,
     latest_events,
+    numeric_event_id,
     passes_gate,
     unusable_deliveries,
     usable_deliveries,
@@ -25,8 +26,8 @@ def merge_deliveries(
     load_number: int = 1,
     choose: Callable[[DataFrame], DataFrame] = latest_events,
     quarantine_gated: bool = False,
-) -> int:
-    """Insert the events that Silver lacks and return their number. Repeating a load changes nothing.
+) -> None:
+    """Insert the events that Silver lacks. Repeating a load changes nothing.
 
     `choose` reduces the text deliveries to one typed row per event. Deliveries that cannot be typed go to
     quarantine; those that fail the gate are dropped unless `quarantine_gated`. Deliveries merged before
@@ -37,25 +38,30 @@ def merge_deliveries(
     )
     rejects = unusable_deliveries(deliveries if quarantine_gated else deliveries.where(passes_gate()))
     warehouse.silver.create()
-    inserted, _ = run_concurrently(
+    run_concurrently(
         warehouse.spark,
-        lambda: warehouse.silver.insert_new(events),
+        lambda: warehouse.silver.insert_new(events, among=_id_range(warehouse, deliveries)),
         lambda: warehouse.rejected_deliveries.insert_new(rejects),
     )
-    return inserted.rows
+
+
+def _id_range(warehouse: Warehouse, deliveries: DataFrame) -> Column | None:
+    """Event ids mostly rise with time, so a batch's range of ids lets the search skip older loads' files."""
+    if not warehouse.silver.partitions():
+        return None
+    return F.col("event_id").between(*deliveries.agg(F.min(numeric_event_id()), F.max(numeric_event_id())).first())
 
 
 def merge_pending_batches(warehouse: Warehouse) -> int:
-    """Merge the Bronze batches that Silver has not seen, as one load, and return the events inserted."""
+    """Merge the Bronze batches that Silver has not seen as one load, and return the latest load's number."""
     merged = warehouse.silver.folder / "_merged"
     batches = warehouse.bronze.batches()
     pending = sorted(set(batches) - set(merged.children()))
-    if not pending:
-        return 0
-    inserted = merge_deliveries(warehouse, warehouse.bronze.read_batches(pending), len(batches))
+    if pending:
+        merge_deliveries(warehouse, warehouse.bronze.read_batches(pending), len(batches))
     for name in pending:
         merged.mark(name)
-    return inserted
+    return len(batches)
 
 
 def merge_whole_days(warehouse: Warehouse, deliveries: DataFrame, load_number: int = 1) -> DataFrame:

@@ -19,6 +19,7 @@ WIDE_COLUMNS = (
 )
 
 _SEALED = "_DIMENSIONS_SEALED"
+_LOADS = "_loads"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -62,6 +63,13 @@ class Star:
     def has_sealed_dimensions(self) -> bool:
         return self.folder.is_marked(_SEALED)
 
+    def record_load(self, load_number: int) -> None:
+        """Record that the fact has been offered all of Silver's loads up to this one."""
+        (self.folder / _LOADS).mark(str(load_number))
+
+    def last_load(self) -> int:
+        return max(map(int, (self.folder / _LOADS).children()), default=0)
+
     def publish(self) -> None:
         self.folder.mark(_PUBLISHED)
 

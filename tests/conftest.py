@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 
 from playmart.session import build_session
+from playmart.sources.application import SOURCE_SCHEMAS
 from playmart.sources.folders import Folder
 from playmart.warehouse.layout import Warehouse
+from tests.awkward_sources import AwkwardSources
+from tests.builders import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +19,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("playmart-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -37,3 +39,34 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def source_dirs(spark, data_dir, tmp_path_factory) -> dict[str, str]:
+    """Source folders by name: a realistic sample, a set of odd cases, and tables without any rows."""
+    return {
+        "sample": str(data_dir / "sf0.01"),
+        "awkward": write_sources(tmp_path_factory.mktemp("awkward"), **AwkwardSources(seed=1).tables()),
+        "empty": write_sources(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SOURCE_SCHEMAS, ())),
+    }
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    previous = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(settings):
+    """Plan small data like large data: nothing is broadcast and shuffle partitions are not merged."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
