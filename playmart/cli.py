@@ -83,7 +83,7 @@ def _compact(args: Namespace) -> None:
 def _remove(args: Namespace) -> None:
     """Remove every event that one system delivered from Bronze, Silver and the published star."""
     warehouse = _open(args)
-    remove_events(warehouse, warehouse.published_star(), events_sent_by(warehouse.bronze.read(), args.system))
+    remove_events(warehouse, events_sent_by(warehouse.bronze.read(), args.system))
 
 
 def _check(args: Namespace) -> int:

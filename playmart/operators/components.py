@@ -8,6 +8,7 @@ their minimum, so neither a long chain nor a huge component ends up in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import for_hot_keys
 from playmart.sources.folders import materialize
 
 
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    return for_hot_keys(links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

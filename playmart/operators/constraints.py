@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.text import names_where
+
 log = logging.getLogger(__name__)
 
 
@@ -65,6 +67,14 @@ def max_lengths(*, advisory: bool = False, **limits: int) -> Check:
     return Check("length", condition, advisory)
 
 
+def references(name: str, column: str, parent: DataFrame) -> Check | ForeignKey:
+    """A foreign key to unique integers. Where they have no gaps, testing their range replaces the join."""
+    lowest, highest, count = parent.toDF("key").selectExpr("min(key)", "max(key)", "count(key)").first()
+    if count and highest - lowest + 1 == count:
+        return Check(name, F.col(column).between(lowest, highest))
+    return ForeignKey(name, column, parent)
+
+
 class ConstraintViolation(ValueError):
     """A batch broke constraints of its table and was not written."""
 
@@ -73,14 +83,20 @@ class ConstraintViolation(ValueError):
         self.violations = violations
 
 
-def enforce(rows: DataFrame, constraints: Sequence[Constraint], table: str) -> None:
-    """Raise `ConstraintViolation` if the rows break a constraint, and log the advisory checks they break."""
+def enforce(rows: DataFrame, constraints: Sequence[Constraint], table: str) -> list[Check]:
+    """Raise `ConstraintViolation` if the rows break a constraint; log and return the advisory checks they break."""
     broken = {name: count for name, count in count_violations(rows, constraints).items() if count}
-    advisory = {check.name for check in _of_kind(Check, constraints) if check.advisory}
-    if broken.keys() - advisory:
+    advisories = [check for check in _of_kind(Check, constraints) if check.advisory and check.name in broken]
+    if len(advisories) < len(broken):
         raise ConstraintViolation(table, broken)
-    if broken:
+    if advisories:
         log.warning("%s takes rows that break advisory checks: %s", table, broken)
+    return advisories
+
+
+def with_broken_rules(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add `broken_rules`, the names of the checks that each row breaks; empty for a sound row."""
+    return rows.withColumn("broken_rules", names_where({check.name: check.is_broken() for check in checks}))
 
 
 def count_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> dict[str, int]:

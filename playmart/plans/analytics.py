@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.functions.dates import Moment, TimeWindow
+from playmart.functions.dates import Moment, TimeWindow, date_key
 from playmart.plans.inputs import Inputs
 from playmart.reports import arrivals, audience, churn, habits, subscribers, tiers
 from playmart.session import run_concurrently
@@ -11,9 +11,9 @@ from playmart.sources.tables import Table
 from playmart.warehouse.dimensions import (
     Dimensions,
     build_dim_content,
+    build_dim_date,
     build_dim_device,
     build_dim_user,
-    with_artist_name,
 )
 from playmart.warehouse.fact import attribute_plays, fact_rows, load_fact
 from playmart.warehouse.history import build_user_history, version_starts
@@ -66,7 +66,7 @@ def unbilled_listening(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_artists_by_tier(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """The most heard artists of each tier and month."""
     inputs = Inputs(spark, source_dir)
-    return tiers.top_artists(inputs.plays(with_artist_name(inputs.read("content_items"), inputs.read("artists"))), top)
+    return tiers.top_artists(inputs.plays(inputs.catalogue()), top)
 
 
 def listening_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,28 +76,25 @@ def listening_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return tiers.measure_cube(plays.join(inputs.read("devices"), "device_id", "left"))
 
 
-def _unstored_star(inputs: Inputs) -> tuple[DataFrame, Dimensions]:
+def playback_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the view `playback_wide` over the star, one flat row per play, and query it."""
+    inputs = Inputs(spark, source_dir)
     dimensions = Dimensions(
         *run_concurrently(
-            inputs.spark,
+            spark,
             lambda: build_dim_user(build_user_history(*inputs.billing())),
             lambda: build_dim_content(inputs.read("content_items"), inputs.read("artists")),
             lambda: build_dim_device(inputs.read("devices")),
         )
     )
-    return fact_rows(inputs.events(), dimensions), dimensions
-
-
-def playback_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the view `playback_wide` over the star, one flat row per play, and query it."""
-    return publish_wide_view(*_unstored_star(Inputs(spark, source_dir)))
+    return publish_wide_view(fact_rows(inputs.events(), dimensions), dimensions)
 
 
 def earliest_plays(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
     """A preview of the wide view: its first plays by time. Only those are given their descriptions."""
-    fact, dimensions = _unstored_star(Inputs(spark, source_dir))
-    in_order = "started_at", "event_id"
-    return widen(fact.orderBy(*in_order).limit(count), dimensions).orderBy(*in_order)
+    inputs, in_order = Inputs(spark, source_dir), ["started_at", "event_id"]
+    first = inputs.plays().orderBy(in_order).limit(count).withColumn("date_key", date_key("started_at"))
+    return widen(first, inputs.catalogue(), inputs.read("devices"), build_dim_date(spark), by="id").orderBy(in_order)
 
 
 def weekly_listening_trend(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,11 +26,11 @@ def _audited_star(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, Data
 
 def _silver_and_fact(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The events that one load of the raw deliveries puts into Silver, and those that reach the fact."""
-    events = latest_events(inputs.deliveries())
-    silver = materialize(
-        events.select("event_id", "user_id", "content_id", "started_at", "ms_played", "completed"), "silver"
+    events = latest_events(inputs.deliveries()).select(
+        "event_id", "user_id", "content_id", "started_at", "ms_played", "completed"
     )
-    return silver, attribute_plays(silver, inputs.history, inputs.content_ids())
+    silver, history = run_concurrently(inputs.spark, lambda: materialize(events, "silver"), lambda: inputs.history)
+    return silver, attribute_plays(silver, history, inputs.content_ids())
 
 
 def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def constraint_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the audited fact and user dimension only if they keep every rule, and count the violations."""
     inputs, target = Inputs(spark, source_dir), scratch_folder(spark, "published")
     fact, users, items, _ = _audited_star(inputs)
-    references = Dimensions(users, items, inputs.read("devices").selectExpr("device_id AS device_sk"))
+    dimensions = Dimensions(users, items, inputs.read("devices").selectExpr("device_id AS device_sk"))
     user_rules = specs.VERSION_KEY, specs.VERSION_INTERVAL, max_lengths(**specs.VERSION_TEXT_LIMITS)
 
     def publish(table: Table, rows: DataFrame, constraints: Sequence[Constraint]) -> list[tuple]:
@@ -118,7 +118,7 @@ def constraint_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     fact_report, user_report = run_concurrently(
         spark,
-        lambda: publish(MonthlyTable(target / "audit_fact", specs.FACT), fact, references.fact_constraints()),
+        lambda: publish(MonthlyTable(target / "audit_fact", specs.FACT), fact, dimensions.fact_constraints),
         lambda: publish(Table(target / "audit_dim_user", TableSpec(specs.DIM_USER.ddl)), users, user_rules),
     )
     schema = "table_name string, rule string, violations bigint, table_accepted boolean"

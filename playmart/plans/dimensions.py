@@ -127,9 +127,8 @@ def plan_change_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     plan_periods.copy_subscriptions(periods, inputs.read("subscriptions"))
     before = materialize(rebuilt_history("before"), "history")
     plan_periods.book_changes(periods, inputs.read("user_changes"), *known)
-    changed = periods.read().where("origin = 'change'").select("user_id").distinct()
-    after = materialize(rebuilt_history("after change").join(changed, "user_id", "left_semi"), "history")
+    changed = materialize(periods.read().where("origin = 'change'").select("user_id").distinct(), "users")
+    after = materialize(rebuilt_history("after change"), "history")
     plan_periods.unbook_changes(periods)
-    others = before.union(rebuilt_history("after teardown"))
-    phases = others.join(after.select("user_id").distinct(), "user_id", "left_semi").unionByName(after)
-    return phases.select(before.columns)
+    phases = before.union(after).union(rebuilt_history("after teardown"))
+    return phases.join(changed, "user_id", "left_semi").select(before.columns)

@@ -117,7 +117,7 @@ def event_removal(spark: SparkSession, source_dir: str, source_system: str = "te
         return run_concurrently(spark, *(table.read().count for table in layers.values()))
 
     counts_before = row_counts()
-    remove_events(warehouse, star, events_sent_by(warehouse.bronze.read(), source_system))
+    remove_events(warehouse, events_sent_by(warehouse.bronze.read(), source_system))
     rows = [
         (layer, before, before - after, after)
         for layer, before, after in zip(layers, counts_before, row_counts(), strict=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from playmart.sources.application import Sources
 from playmart.sources.folders import materialize
-from playmart.warehouse.dimensions import Dimensions
+from playmart.warehouse.dimensions import Dimensions, with_artist_name
 from playmart.warehouse.fact import attribute_plays, sound_events
 from playmart.warehouse.history import build_user_history
 
@@ -24,6 +24,10 @@ class Inputs(Sources):
     def content_ids(self) -> DataFrame:
         return self.read("content_items").select("content_id")
 
+    def catalogue(self) -> DataFrame:
+        """The items with their artists' names."""
+        return with_artist_name(self.read("content_items"), self.read("artists"))
+
     def plans_and_users(self) -> tuple[DataFrame, DataFrame]:
         return self.read("price_plans"), self.read("app_users")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.components import connected_components
+from playmart.operators.skew import for_hot_keys
 from playmart.sources.folders import materialize
 from playmart.warehouse.history import paying_users
 
@@ -14,7 +15,7 @@ def device_groups(events: DataFrame, users: DataFrame, history: DataFrame) -> Da
     used = materialize(used, "device-use")
     # Linking a device's users to the lowest of them connects them all without forming every pair.
     hubs = used.groupBy("device_id").agg(F.min("user_id").alias("hub"))
-    components = connected_components(used.join(hubs, "device_id").select("user_id", "hub"))
+    components = connected_components(used.join(for_hot_keys(hubs), "device_id").select("user_id", "hub"))
 
     members = (
         used.select("user_id")
@@ -27,4 +28,4 @@ def device_groups(events: DataFrame, users: DataFrame, history: DataFrame) -> Da
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.count("plan_code").alias("paying_members"))
     )
-    return members.join(sizes, "group_id").select("user_id", "group_id", "group_size", "paying_members")
+    return members.join(for_hot_keys(sizes), "group_id").select("user_id", *sizes.columns)

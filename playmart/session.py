@@ -1,7 +1,8 @@
 """The session settings that the jobs rely on, and a way to submit independent jobs together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows and has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark checks a dimension's size against these: broadcast it, else hash its partitions, else sort the plays.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Batches are cached between validation and write; they should be coalesced and split like any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Encoding such a short-lived cache takes longer than computing it.
@@ -51,6 +55,17 @@ def build_session(app_name: str = "playmart", settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the duration of the block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

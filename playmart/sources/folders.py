@@ -65,16 +65,20 @@ class Folder:
         return child
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's `spark.checkpoint.dir`. Only a local session without one gets a temporary folder."""
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
+    return context.getCheckpointDir()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir`, which every executor reaches and none takes with it."""
-    context = configure(spark).sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not (context.master == "local" or context.master.startswith("local[")):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).temporary_child(label)
+    """A new folder in shared storage, which every executor reaches and none takes with it."""
+    return Folder(configure(spark), shared_root(spark)).temporary_child(label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

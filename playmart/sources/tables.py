@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.dates import TimeWindow, month_key, month_key_of
-from playmart.operators.constraints import Constraint, enforce
+from playmart.operators.constraints import Constraint, enforce, with_broken_rules
 from playmart.operators.dedup import latest_per_key
 from playmart.sources.folders import Folder, cached
 
@@ -114,6 +114,11 @@ class Table(PartitionedTable):
 
     partition_column = "snapshot"
 
+    def advisories(self) -> "Table":
+        """A log of the rows that were taken although they break advisory checks."""
+        spec = TableSpec(f"{self.spec.ddl}, broken_rules string, reported_at timestamp")
+        return Table(self.folder / "_reports" / "advisories", spec)
+
     def unseen(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """The given rows whose key is not stored. `among` is a filter that every stored match is known to pass."""
         if not self.partitions():
@@ -167,7 +172,9 @@ class Table(PartitionedTable):
             yield batch
             return
         with cached(batch):
-            enforce(batch, constraints, self.folder.name)
+            if advisories := enforce(batch, constraints, self.folder.name):
+                offenders = with_broken_rules(batch, advisories).where("broken_rules <> ''")
+                self.advisories().append(offenders.withColumn("reported_at", F.current_timestamp()))
             yield batch
 
     def _replace(

@@ -12,6 +12,7 @@ from playmart.operators.sessions import MAX_PAUSE, session_slots, stitch_session
 from playmart.reports.arrivals import hourly_arrivals
 from playmart.reports.churn import only_declined, user_trends
 from playmart.reports.habits import weekly_minutes
+from playmart.session import overridden
 from playmart.sources.folders import Folder, cached
 from playmart.sources.tables import BatchTable, MonthlyTable, Table, TableSpec
 from playmart.streaming.files import start_stream
@@ -156,6 +157,7 @@ class LiveSessions(LiveTable):
 class ArrivalMonitor:
     """Hourly delivery counts per sending system, from a streaming aggregation with one state row for each."""
 
+    state_partitions = 4
     spec = TableSpec(
         """hour_start timestamp, source_system string, deliveries bigint, unusable bigint, late bigint,
         early bigint, oldest_play timestamp""",
@@ -167,7 +169,9 @@ class ArrivalMonitor:
         self._table = Table(folder / "report", self.spec)
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_stream(hourly_arrivals(deliveries), self._checkpoint, self._upsert, every, "update")
+        # A stream keeps one state store per shuffle partition, of which a large cluster has thousands.
+        with overridden(deliveries.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
+            return start_stream(hourly_arrivals(deliveries), self._checkpoint, self._upsert, every, "update")
 
     def read(self) -> DataFrame:
         return self._table.read()

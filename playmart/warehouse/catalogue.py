@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import names_where
-from playmart.operators.constraints import Check, max_lengths, not_null
+from playmart.operators.constraints import Check, max_lengths, not_null, with_broken_rules
 from playmart.operators.numbering import number_rows
 from playmart.session import run_concurrently
 from playmart.sources.folders import materialize
@@ -27,9 +26,7 @@ def upsert_content(dim_content: Table, quarantine: Table, changes: DataFrame, ar
     get keys above all others, so the fact stays valid. A change no newer than the one an item already
     carries is ignored, which makes replays and late deliveries harmless.
     """
-    judged = changes.withColumn(
-        "broken_rules", names_where({check.name: check.is_broken() for check in _SOUND_CHANGE})
-    )
+    judged = with_broken_rules(changes, _SOUND_CHANGE)
     run_concurrently(
         dim_content.spark,
         lambda: _apply(dim_content, judged.where("broken_rules = ''"), artists),

@@ -1,12 +1,13 @@
 """The four Gold dimensions. Surrogate keys count from 1 in the order of the natural key."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, date_key
-from playmart.operators.constraints import Check, Constraint, ForeignKey
+from playmart.operators.constraints import Check, Constraint, ForeignKey, references
 from playmart.operators.numbering import number_rows
 from playmart.session import run_concurrently
 
@@ -70,12 +71,17 @@ class Dimensions:
     def date(self) -> DataFrame:
         return build_dim_date(self.user.sparkSession, self.calendar)
 
+    @cached_property
     def fact_constraints(self) -> list[Constraint]:
         """The constraints that tie a fact row to these dimensions."""
+        keys = run_concurrently(
+            self.user.sparkSession,
+            lambda: references("user_key", "user_sk", self.user.select("user_sk")),
+            lambda: references("content_key", "content_sk", self.content.select("content_sk")),
+            lambda: references("device_key", "device_sk", self.device.select("device_sk")),
+        )
         return [
-            ForeignKey("user_key", "user_sk", self.user.select("user_sk")),
-            ForeignKey("content_key", "content_sk", self.content.select("content_sk")),
-            ForeignKey("device_key", "device_sk", self.device.select("device_sk")),
+            *keys,
             ForeignKey("date_key", "date_key", self.date.select("date_key")),
             Check("month_range", F.isnull("started_at") | self.calendar.window.contains("started_at")),
         ]

@@ -64,7 +64,7 @@ def load_fact(fact: MonthlyTable, events: DataFrame, dimensions: Dimensions, loa
     Stored events are filtered out before the dimension joins, so offering all of Silver again is cheap.
     """
     rows = fact_rows(fact.unseen(events), dimensions, load_number)
-    fact.append(rows, dimensions.fact_constraints())
+    fact.append(rows, dimensions.fact_constraints)
 
 
 def refresh_window(
@@ -72,7 +72,7 @@ def refresh_window(
 ) -> None:
     """Rebuild one window of the fact from Silver, which absorbs late events. Repeating it changes nothing."""
     rows = fact_rows(silver.read_window(window), dimensions, load_number)
-    fact.replace_window(window, rows, dimensions.fact_constraints())
+    fact.replace_window(window, rows, dimensions.fact_constraints)
 
 
 def days_of(events: DataFrame, calendar: Calendar) -> list[date]:
@@ -91,7 +91,7 @@ def refresh_days(
     """Rebuild the given days of the fact from Silver."""
     if days:
         rows = fact_rows(silver.read_days(days), dimensions, load_number)
-        fact.replace_days(days, rows, dimensions.fact_constraints())
+        fact.replace_days(days, rows, dimensions.fact_constraints)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.constraints import OnePerGroup
 from playmart.operators.dedup import latest_per_key
+from playmart.operators.skew import for_hot_keys
 from playmart.operators.timeline import close_intervals
 from playmart.sources.folders import materialize
 from playmart.sources.tables import Table
@@ -25,8 +26,8 @@ def _known_starts(
 ) -> DataFrame:
     """The rows of known users and plans as version starts; at one instant the highest `row_id` wins."""
     starts = rows.select("user_id", "plan_id", F.col(time).alias("valid_from"), row_id, *carried)
-    known = starts.join(plans, "plan_id").join(users.select("user_id", "country"), "user_id")
-    return latest_per_key(known.select(*START_COLUMNS, row_id, *carried), _VERSION_KEY, [row_id])
+    winners = latest_per_key(starts.join(plans, "plan_id"), _VERSION_KEY, [row_id])
+    return winners.join(users, "user_id").select(*START_COLUMNS, row_id, *carried)
 
 
 def version_starts(subscriptions: DataFrame, plans: DataFrame, users: DataFrame, *carried: str) -> DataFrame:
@@ -48,7 +49,7 @@ def displaced_periods(subscriptions: DataFrame, plans: DataFrame, users: DataFra
         .agg(F.max("subscription_id").alias("winner"), F.count("*").alias("periods"))
         .where("periods > 1")
     )
-    losers = known.join(contested, ["user_id", "started_at"]).where("subscription_id < winner")
+    losers = known.join(for_hot_keys(contested), ["user_id", "started_at"]).where("subscription_id < winner")
     return losers.select(subscriptions.columns)
 
 
@@ -71,7 +72,7 @@ def merge_plan_changes(history: Table, changes: DataFrame, plans: DataFrame, use
     fresh = materialize(fresh, "plan-changes")
     if fresh.isEmpty():
         return
-    touched = fresh.select("user_id").distinct()
+    touched = for_hot_keys(fresh.select("user_id").distinct())
     starts = stored.join(touched, "user_id", "left_semi").select(fresh.columns).union(fresh)
     versions = close_intervals(latest_per_key(starts, _VERSION_KEY, ["change_id"]), "user_id")
     history.replace_groups(touched, versions, [_ONE_CURRENT])

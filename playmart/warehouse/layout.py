@@ -68,7 +68,7 @@ class Warehouse:
 
     def published_star(self) -> Star:
         """The newest complete edition of Gold."""
-        for star in reversed(self._editions()):
+        for star in self.live_stars():
             if star.is_published():
                 return star
         raise LookupError(f"{self.root.path} has no published star; build the warehouse first")
@@ -83,5 +83,14 @@ class Warehouse:
         star.create()
         return star
 
+    def live_stars(self) -> list[Star]:
+        """The editions that are read now or may be later: the published one and any drafts after it."""
+        live = []
+        for star in reversed(self._editions()):
+            live.append(star)
+            if star.is_published():
+                break
+        return live
+
     def _editions(self) -> list[Star]:
         return [Star(self._gold / name) for name in self._gold.children() if name.startswith(_EDITION_PREFIX)]

@@ -1,5 +1,7 @@
 """Corrections to a warehouse that is already built."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from playmart.session import run_concurrently
 from playmart.sources.folders import materialize
 from playmart.warehouse.deliveries import numeric_event_id
 from playmart.warehouse.layout import Warehouse
-from playmart.warehouse.star import Star
 
 
 def events_sent_by(deliveries: DataFrame, source_system: str) -> DataFrame:
@@ -16,16 +17,16 @@ def events_sent_by(deliveries: DataFrame, source_system: str) -> DataFrame:
     return sent.select(numeric_event_id().alias("event_id")).dropna()
 
 
-def remove_events(warehouse: Warehouse, star: Star, event_ids: DataFrame) -> None:
-    """Delete the listed events from the fact, Silver, the quarantine and Bronze, whoever delivered them.
+def remove_events(warehouse: Warehouse, event_ids: DataFrame) -> None:
+    """Delete the listed events from the live facts, Silver, the quarantine and Bronze, whoever delivered them.
 
     Bronze goes last: a list drawn from it can then be drawn again if the removal is interrupted.
     """
     listed = materialize(event_ids.distinct(), "removals")
+    typed_tables = [warehouse.silver, *(star.fact for star in warehouse.live_stars())]
     run_concurrently(
         warehouse.spark,
-        lambda: star.fact.delete_listed(F.col("event_id"), listed),
-        lambda: warehouse.silver.delete_listed(F.col("event_id"), listed),
-        lambda: warehouse.rejected_deliveries.delete_listed(numeric_event_id(), listed),
+        *(partial(table.delete_listed, F.col("event_id"), listed) for table in typed_tables),
+        partial(warehouse.rejected_deliveries.delete_listed, numeric_event_id(), listed),
     )
     warehouse.bronze.delete_listed(numeric_event_id(), listed)

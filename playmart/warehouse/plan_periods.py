@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.dedup import latest_per_key
+from playmart.operators.skew import for_hot_keys
 from playmart.operators.timeline import with_next
 from playmart.sources.folders import materialize
 from playmart.sources.tables import Table
@@ -31,14 +32,15 @@ def book_changes(periods: Table, changes: DataFrame, plans: DataFrame, users: Da
     A change is booked only if it is later than all of the user's periods, so a replay books nothing.
     """
     stored = periods.read()
-    known = changes.join(plans, "plan_id", "left_semi").join(users, "user_id", "left_semi")
+    winners = latest_per_key(changes.join(plans, "plan_id"), ["user_id", "changed_at"], ["change_id"])
     last_starts = stored.groupBy("user_id").agg(F.max("started_at").alias("last_start"))
+    known_users = users.select("user_id").join(last_starts, "user_id", "left")
     due = (
-        known.join(last_starts, "user_id", "left")
+        winners.join(for_hot_keys(known_users), "user_id")
         .where("last_start IS NULL OR changed_at > last_start")
         .selectExpr("change_id AS origin_id", "user_id", "plan_id", "changed_at AS started_at")
     )
-    due = materialize(latest_per_key(due, ["user_id", "started_at"], ["origin_id"]), "plan-changes")
+    due = materialize(due, "plan-changes")
     if due.isEmpty():
         return
 
@@ -47,7 +49,7 @@ def book_changes(periods: Table, changes: DataFrame, plans: DataFrame, users: Da
     )
     first_changes = due.groupBy("user_id").agg(F.min("started_at").alias("first_change"))
     closes = F.expr("ended_at IS NULL AND first_change IS NOT NULL")
-    closed = stored.join(first_changes, "user_id", "left").withColumns(
+    closed = stored.join(for_hot_keys(first_changes), "user_id", "left").withColumns(
         {
             "ended_at": F.coalesce("ended_at", "first_change"),
             "status": F.when(closes, "expired").otherwise(F.col("status")),
@@ -74,8 +76,8 @@ def revert_changes(periods: Table, changes: DataFrame) -> None:
     listed = changes.selectExpr("user_id", "plan_id", "changed_at AS started_at", "true AS listed").distinct()
     first_starts = stored.groupBy("user_id").agg(F.min("started_at").alias("first_start"))
     marked = (
-        stored.join(listed, ["user_id", "plan_id", "started_at"], "left")
-        .join(first_starts, "user_id")
+        stored.join(for_hot_keys(listed), ["user_id", "plan_id", "started_at"], "left")
+        .join(for_hot_keys(first_starts), "user_id")
         .selectExpr(*stored.columns, "listed IS TRUE AND started_at > first_start AS removed")
     )
     marked = materialize(marked, "plan-periods")
@@ -84,7 +86,7 @@ def revert_changes(periods: Table, changes: DataFrame) -> None:
     starts = remaining.select("user_id", "started_at").distinct()
     next_starts = with_next(starts, "user_id", "started_at", next_start="started_at")
     mended = (
-        remaining.join(vacated, ["user_id", "ended_at"], "left")
+        remaining.join(for_hot_keys(vacated), ["user_id", "ended_at"], "left")
         .join(next_starts, ["user_id", "started_at"])
         .withColumns(
             {

@@ -7,6 +7,7 @@ are overwritten, and facts about the signup are frozen.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import for_hot_keys
 from playmart.operators.timeline import close_intervals, with_earlier_max
 from playmart.warehouse.history import START_COLUMNS
 
@@ -64,4 +65,5 @@ def current_attributes(users: DataFrame, changes: DataFrame) -> DataFrame:
 
 def build_user_profiles(plan_starts: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
     """The tracked versions, each with the user's overwritten and frozen attributes."""
-    return tracked_versions(plan_starts, users, changes).join(current_attributes(users, changes), "user_id")
+    attributes = for_hot_keys(current_attributes(users, changes))
+    return tracked_versions(plan_starts, users, changes).join(attributes, "user_id")

@@ -119,7 +119,9 @@ DIM_DEVICE = TableSpec(
 )
 
 DIM_DATE = TableSpec(
-    "date_key int, full_date date, year int, month int, iso_week int, weekday string", key=("date_key",)
+    "date_key int, full_date date, year int, month int, iso_week int, weekday string",
+    key=("date_key",),
+    constraints=(not_null("date_key", "full_date"), Unique("primary_key", ("date_key",))),
 )
 
 FACT = TableSpec(

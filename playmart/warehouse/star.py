@@ -23,21 +23,22 @@ _LOADS = "_loads"
 _PUBLISHED = "_PUBLISHED"
 
 
-def widen(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One flat row per fact row, with the attributes of its user version, item, device and day."""
-    # Items carry the long text, so they are joined last and their titles are never shuffled with the plays.
+def widen(plays: DataFrame, content: DataFrame, devices: DataFrame, days: DataFrame, by: str = "sk") -> DataFrame:
+    """One flat row per play with its item, device and day, looked up `by` surrogate key ("sk") or by "id"."""
+    # Items carry the long text, so they are joined late and their titles are never shuffled with the plays.
     return (
-        fact.join(dimensions.user, "user_sk")
-        .join(dimensions.device, "device_sk", "left")
-        .join(dimensions.content, "content_sk")
-        .join(dimensions.date, "date_key")
+        plays.join(devices, f"device_{by}", "left")
+        .join(content, f"content_{by}")
+        .join(days, "date_key")
+        .withColumn("minutes_played", F.col("minutes_played").cast(specs.FACT.schema["minutes_played"].dataType))
         .select(*WIDE_COLUMNS)
     )
 
 
 def publish_wide_view(fact: DataFrame, dimensions: Dimensions, name: str = "playback_wide") -> DataFrame:
-    """Create or replace a session view of the wide rows for ad-hoc SQL, and return a query over it."""
-    widen(fact, dimensions).createOrReplaceTempView(name)
+    """Create or replace a session view of the star's wide rows for ad-hoc SQL, and return a query over it."""
+    plays = fact.join(dimensions.user, "user_sk")
+    widen(plays, dimensions.content, dimensions.device, dimensions.date).createOrReplaceTempView(name)
     return fact.sparkSession.table(name)
 
 

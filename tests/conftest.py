@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from playmart.session import build_session
+from playmart.session import build_session, overridden
 from playmart.sources.application import SOURCE_SCHEMAS
 from playmart.sources.folders import Folder
 from playmart.warehouse.layout import Warehouse
@@ -54,16 +55,13 @@ def source_dirs(spark, data_dir, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    previous = {}
+    with ExitStack() as changes:
 
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
+        def change(values: dict[str, str]) -> None:
+            for name, value in values.items():
+                changes.enter_context(overridden(spark, name, value))
 
-    yield change
-    for name, value in previous.items():
-        spark.conf.set(name, value)
+        yield change
 
 
 @pytest.fixture

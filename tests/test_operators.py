@@ -18,6 +18,7 @@ from playmart.operators.constraints import (
     enforce,
     max_lengths,
     not_null,
+    references,
 )
 from playmart.operators.dedup import earliest_per_key, latest_per_key
 from playmart.operators.numbering import number_rows
@@ -147,6 +148,15 @@ def test_nulls_break_only_the_not_null_constraint(spark):
     assert count_violations(rows.limit(0), constraints) == dict.fromkeys(expected, 0)
 
 
+@pytest.mark.parametrize(
+    ("keys", "kind", "orphans"), [([3, 1, 2], Check, 2), ([1, 3], ForeignKey, 3), ([], ForeignKey, 5)]
+)
+def test_a_range_stands_in_only_for_keys_without_gaps(spark, keys, kind, orphans):
+    constraint = references("parent", "id", literal_rows(spark, [(key,) for key in keys], "key bigint"))
+    assert isinstance(constraint, kind)
+    assert count_violations(spark.range(5), [constraint]) == {"parent": orphans}
+
+
 def test_advisory_checks_warn_and_others_reject(spark, caplog):
     enforce(spark.range(3), [Check("small", "id < 1", advisory=True)], "numbers")
     assert "{'small': 2}" in caplog.text

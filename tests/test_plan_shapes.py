@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import for_hot_keys
 from playmart.plans import analytics, audits
 from playmart.plans.inputs import Inputs
 from playmart.reports.tiers import listening_per_user_and_tier
@@ -66,10 +67,11 @@ def test_every_join_has_a_key_and_none_insists_on_a_broadcast(spark, source_dir,
     assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython", plan_of(job(spark, source_dir)))
 
 
-def test_a_user_with_a_third_of_all_plays_is_split_across_tasks(spark, data_dir, plan_of, settings):
+@pytest.fixture
+def hot_events(spark, data_dir, settings):
+    """Plays of which one user has a third, with thresholds at which Spark takes that for a lot."""
     inputs = Inputs(spark, data_dir / "sf0.01")
     hot_user = F.when(F.col("event_id") % 3 == 0, inputs.history.first()["user_id"]).otherwise(F.col("user_id"))
-    events = materialize(inputs.events().withColumn("user_id", hot_user).repartition(8), "events")
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -79,6 +81,17 @@ def test_a_user_with_a_third_of_all_plays_is_split_across_tasks(spark, data_dir,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
-    summary = listening_per_user_and_tier(attribute_plays(events, inputs.history, inputs.content_ids()))
+    return materialize(inputs.events().withColumn("user_id", hot_user).repartition(8), "events")
+
+
+def test_a_hot_users_plays_meet_the_history_in_several_tasks(spark, data_dir, plan_of, hot_events):
+    inputs = Inputs(spark, data_dir / "sf0.01")
+    summary = listening_per_user_and_tier(attribute_plays(hot_events, inputs.history, inputs.content_ids()))
     summary.collect()
     assert re.search(r"Join\(skew=true\) \[user_id", plan_of(summary))
+
+
+def test_a_hot_users_rows_meet_their_own_total_in_several_tasks(plan_of, hot_events):
+    joined = hot_events.join(for_hot_keys(hot_events.groupBy("user_id").count()), "user_id")
+    joined.collect()
+    assert re.search(r"Join\(skew=true\) \[user_id", plan_of(joined))

@@ -1,12 +1,13 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import TimeWindow, instant
-from playmart.operators.constraints import ConstraintViolation, Unique, not_null
-from playmart.sources.folders import materialize
+from playmart.operators.constraints import ConstraintViolation, Unique, max_lengths, not_null
+from playmart.sources.folders import materialize, shared_root
 from playmart.sources.literals import literal_rows
 from playmart.sources.tables import BatchTable, MonthlyTable, Table, TableSpec
 from tests.builders import tuples
@@ -56,6 +57,12 @@ def test_a_rejected_batch_leaves_the_table_unchanged(monthly, rows, write):
     assert files(monthly) == before
 
 
+def test_rows_that_break_an_advisory_check_are_taken_and_listed(monthly, rows):
+    monthly.append(rows((8, "2024-01-02", "x"), (9, "2024-01-02", "long")), [max_lengths(advisory=True, note=1)])
+    assert ids(monthly) == [1, 2, 3, 4, 8, 9]
+    assert tuples(monthly.advisories().read(), "id", "broken_rules") == [(9, "length")]
+
+
 def test_a_rewrite_that_fails_midway_leaves_the_table_unchanged(folder, rows):
     table = Table(folder, TableSpec(SPEC.ddl))
     table.append(rows((1, "2024-01-01", "a"), (2, "2024-01-01", "b")))
@@ -138,3 +145,10 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(Mock(**unset, **{"sparkContext.master": master}))
