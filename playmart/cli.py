@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow, instant
 from playmart.plans.catalog import jobs
 from playmart.quality.suite import run_suite, warehouse_checks
 from playmart.reports import audience, churn, habits, subscribers, tiers
 from playmart.session import build_session
 from playmart.sources.application import Sources
-from playmart.sources.folders import Folder
 from playmart.warehouse.build import build_warehouse, update_warehouse
 from playmart.warehouse.dimensions import Dimensions
 from playmart.warehouse.fact import refresh_window

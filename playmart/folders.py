@@ -43,11 +43,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def any_child(self) -> "Folder":
-        """One of the folder's entries, without listing them all, or the folder itself if it has none."""
+    def any_child(self) -> "Folder | None":
+        """One of the folder's entries, without listing them all; None if it is empty."""
         file_system, path = self._resolve()
         entries = file_system.listStatusIterator(path)
-        return self / entries.next().getPath().getName() if entries.hasNext() else self
+        return self / entries.next().getPath().getName() if entries.hasNext() else None
 
     def mark(self, marker: str) -> None:
         file_system, path = (self / marker)._resolve()

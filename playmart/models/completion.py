@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder
 from playmart.models.logistic import fit_and_store, stored_probability
 from playmart.session import run_concurrently
-from playmart.sources.folders import Folder
 
 _RATED_BY = ("user_id", "content_id", "artist_id", "source")
 _FEATURES = [*(f"{key}_effect" for key in _RATED_BY), "log_length"]

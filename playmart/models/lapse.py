@@ -9,9 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder
 from playmart.functions.dates import instant
 from playmart.models.logistic import fit_and_store, stored_probability
-from playmart.sources.folders import Folder
 from playmart.warehouse.history import FREE_PLAN
 
 HORIZON_DAYS = 30

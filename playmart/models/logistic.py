@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.folders import Folder, materialize
+from playmart.folders import Folder, materialize
 
 # Keeps a probability strictly between 0 and 1 in floating point.
 _MAX_LOG_ODDS = 20.0

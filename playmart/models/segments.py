@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.session import run_concurrently
-from playmart.sources.folders import materialize
 
 _COORDINATES = ("ln(plays)", "ln(active_days)", "completion_rate", "log1p(mean_minutes)")
 # A smaller spread than this is rounding noise around a constant.

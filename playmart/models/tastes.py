@@ -12,9 +12,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.folders import cached, materialize
 from playmart.operators.numbering import number_rows
 from playmart.session import run_concurrently
-from playmart.sources.folders import cached, materialize
 from playmart.sources.tables import TableSpec
 
 SUGGESTIONS = TableSpec("user_id bigint, item_rank int, content_id bigint", key=("user_id", "item_rank"))

@@ -8,8 +8,8 @@ their minimum, so neither a long chain nor a huge component ends up in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.skew import for_hot_keys
-from playmart.sources.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

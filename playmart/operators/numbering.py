@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.folders import materialize
+from playmart.folders import materialize
 
 # `monotonically_increasing_id` holds the row's position in its low 33 bits and the partition above them.
 _POSITION_BITS = 33

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.functions.dates import TimeWindow
-from playmart.sources.folders import materialize
 
 # Testing an event against this many versions costs about as much as shuffling it.
 SHALLOW_VERSIONS = 256

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.folders import materialize, scratch_folder
 from playmart.functions.dates import Moment, TimeWindow, date_key
 from playmart.plans.inputs import Inputs
 from playmart.reports import arrivals, audience, churn, habits, subscribers, tiers
 from playmart.session import run_concurrently
-from playmart.sources.folders import materialize, scratch_folder
 from playmart.sources.tables import Table
 from playmart.warehouse.dimensions import (
     Dimensions,

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.folders import materialize, scratch_folder
 from playmart.functions.dates import DEFAULT_CALENDAR
 from playmart.operators.constraints import Constraint, ConstraintViolation, max_lengths
 from playmart.plans.inputs import Inputs
 from playmart.quality import delivery_audits, fact_checks, history_checks, reconciliation, suite
 from playmart.session import run_concurrently
-from playmart.sources.folders import materialize, scratch_folder
 from playmart.sources.literals import literal_rows
 from playmart.sources.tables import MonthlyTable, Table, TableSpec
 from playmart.warehouse import specs

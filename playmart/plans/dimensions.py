@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.functions.dates import ALL_TIME, DEFAULT_CALENDAR, Calendar, Moment
 from playmart.plans.inputs import Inputs
-from playmart.sources.folders import materialize
 from playmart.warehouse import plan_periods
 from playmart.warehouse.build import store_user_history
 from playmart.warehouse.catalogue import upsert_content

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.folders import materialize, scratch_folder
 from playmart.functions.dates import ALL_TIME
 from playmart.models import anomalies, completion, lapse, projection, segments, tastes, upgrades
 from playmart.plans.inputs import Inputs
 from playmart.reports.arrivals import hourly_arrivals
 from playmart.reports.households import device_groups
-from playmart.sources.folders import materialize, scratch_folder
 from playmart.sources.tables import Table
 from playmart.warehouse.history import build_user_history
 

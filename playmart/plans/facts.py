@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize, scratch_folder
 from playmart.functions.dates import Moment, TimeWindow, month_key
 from playmart.functions.measures import or_zero, total
 from playmart.plans.ingestion import split_by_arrival
@@ -12,7 +13,6 @@ from playmart.plans.inputs import Inputs
 from playmart.quality.fact_checks import sound_rows
 from playmart.reports.churn import declining_payers
 from playmart.session import run_concurrently
-from playmart.sources.folders import materialize, scratch_folder
 from playmart.sources.literals import literal_rows
 from playmart.sources.tables import MonthlyTable
 from playmart.warehouse.bronze import append_deliveries

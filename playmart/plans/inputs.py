@@ -4,8 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from playmart.folders import materialize
 from playmart.sources.application import Sources
-from playmart.sources.folders import materialize
 from playmart.warehouse.dimensions import Dimensions, with_artist_name
 from playmart.warehouse.fact import attribute_plays, sound_events
 from playmart.warehouse.history import build_user_history

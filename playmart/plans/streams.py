@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folders import scratch_folder
 from playmart.plans.inputs import Inputs
-from playmart.sources.folders import scratch_folder
 from playmart.streaming import live_tables, loads
 from playmart.streaming.files import replay, start_stream
 from playmart.warehouse.fact import reconcile

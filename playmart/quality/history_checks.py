@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.point_in_time import point_in_time_join
 from playmart.operators.timeline import with_earlier_max, with_next
-from playmart.sources.folders import materialize
 
 
 def users_without_one_current(versions: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from playmart.folders import Folder
 from playmart.functions.dates import Calendar
 from playmart.quality import fact_checks, history_checks, reconciliation
 from playmart.session import run_concurrently
-from playmart.sources.folders import Folder
 from playmart.sources.literals import literal_rows
 from playmart.warehouse.layout import Warehouse
 

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from playmart.functions.measures import or_zero, total
 from playmart.reports.habits import weekly_minutes, with_previous_week
-from playmart.sources.folders import materialize
 from playmart.warehouse.history import paying_users
 
 MIN_COMPARISONS = 2

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.components import connected_components
 from playmart.operators.skew import for_hot_keys
-from playmart.sources.folders import materialize
 from playmart.warehouse.history import paying_users
 
 

@@ -9,11 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, instant
 from playmart.functions.measures import TOTAL_TYPE, or_zero, total
 from playmart.operators.point_in_time import point_in_time_join
 from playmart.operators.timeline import merge_equal_neighbours, with_earlier_sum, with_next, with_previous
-from playmart.sources.folders import materialize
 
 
 def _subscriber_days(history: DataFrame, calendar: Calendar) -> DataFrame:

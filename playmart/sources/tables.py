@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.folders import Folder, cached
 from playmart.functions.dates import TimeWindow, month_key, month_key_of
 from playmart.operators.constraints import Constraint, enforce, with_broken_rules
 from playmart.operators.dedup import latest_per_key
-from playmart.sources.folders import Folder, cached
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class PartitionedTable:
         return not self.partitions() or self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        """The rows stored now. Read again after a write; the earlier DataFrame keeps its list of files."""
+        """The rows stored now. The DataFrame must not be used after a write to the table; read again."""
         return self._scan().drop(self.partition_column)
 
     def delete_where(self, condition: Column) -> None:
@@ -102,7 +102,7 @@ class PartitionedTable:
         old_files = [folder.any_child() for folder in folders]
         self._write(rows, "overwrite")
         for folder, old_file in zip(folders, old_files, strict=True):
-            if old_file.exists():
+            if old_file and old_file.exists():
                 self.spark.read.schema(self.spec.ddl).parquet().write.mode("overwrite").parquet(folder.path)
 
 
@@ -144,9 +144,7 @@ class Table(PartitionedTable):
         """Replace the table's content, or leave it unchanged if the new rows break a constraint."""
         self._replace(self.partitions(), rows, constraints)
 
-    def replace_groups(
-        self, groups: DataFrame, rows: DataFrame, constraints: Sequence[Constraint] = ()
-    ) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Replace the stored rows that equal a row of `groups` in its columns, null equal to null."""
         stored, listed = self._scan(), groups.toDF(*(f"_listed_{column}" for column in groups.columns))
         same_group = [F.col(column).eqNullSafe(F.col(f"_listed_{column}")) for column in groups.columns]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from playmart.folders import Folder, scratch_folder
 from playmart.session import configure
-from playmart.sources.folders import Folder, scratch_folder
 
 
 def read_inbox(inbox: Folder, schema: StructType | str, max_batch_size: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.folders import Folder, cached
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow
 from playmart.functions.measures import total
 from playmart.operators.sessions import MAX_PAUSE, session_slots, stitch_sessions
@@ -13,7 +14,6 @@ from playmart.reports.arrivals import hourly_arrivals
 from playmart.reports.churn import only_declined, user_trends
 from playmart.reports.habits import weekly_minutes
 from playmart.session import overridden
-from playmart.sources.folders import Folder, cached
 from playmart.sources.tables import BatchTable, MonthlyTable, Table, TableSpec
 from playmart.streaming.files import start_stream
 from playmart.warehouse.fact import attribute_plays, sound_events

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.sources.folders import Folder
+from playmart.folders import Folder
 from playmart.sources.tables import MonthlyTable
 from playmart.streaming.files import start_stream
 from playmart.warehouse.bronze import append_deliveries, as_deliveries

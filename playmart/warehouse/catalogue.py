@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.constraints import Check, max_lengths, not_null, with_broken_rules
 from playmart.operators.numbering import number_rows
 from playmart.session import run_concurrently
-from playmart.sources.folders import materialize
 from playmart.sources.tables import Table
 from playmart.warehouse.dimensions import with_artist_name
 from playmart.warehouse.specs import CONTENT_REQUIRED, CONTENT_TEXT_LIMITS

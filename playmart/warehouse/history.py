@@ -7,11 +7,11 @@ bridged and a user who cancelled stays on their last plan.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.constraints import OnePerGroup
 from playmart.operators.dedup import latest_per_key
 from playmart.operators.skew import for_hot_keys
 from playmart.operators.timeline import close_intervals
-from playmart.sources.folders import materialize
 from playmart.sources.tables import Table
 
 FREE_PLAN = "free"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from playmart.folders import Folder, scratch_folder
 from playmart.session import configure
-from playmart.sources.folders import Folder, scratch_folder
 from playmart.sources.tables import BatchTable, MonthlyTable, PartitionedTable, Table
 from playmart.warehouse import specs
 from playmart.warehouse.star import Star, publish_wide_view

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.session import run_concurrently
-from playmart.sources.folders import materialize
 from playmart.warehouse.deliveries import numeric_event_id
 from playmart.warehouse.layout import Warehouse
 

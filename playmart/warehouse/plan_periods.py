@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.dedup import latest_per_key
 from playmart.operators.skew import for_hot_keys
 from playmart.operators.timeline import with_next
-from playmart.sources.folders import materialize
 from playmart.sources.tables import Table
 
 

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.dedup import latest_per_key
 from playmart.session import run_concurrently
-from playmart.sources.folders import materialize
 from playmart.warehouse.deliveries import (
     ARRIVAL_ORDER,
     is_usable,

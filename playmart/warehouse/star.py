@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder
 from playmart.functions.dates import ALL_TIME, Calendar, TimeWindow
-from playmart.sources.folders import Folder
 from playmart.sources.tables import MonthlyTable, Table
 from playmart.warehouse import specs
 from playmart.warehouse.dimensions import Dimensions

@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from playmart.folders import Folder
 from playmart.session import build_session, overridden
 from playmart.sources.application import SOURCE_SCHEMAS
-from playmart.sources.folders import Folder
 from playmart.warehouse.layout import Warehouse
 from tests.awkward_sources import AwkwardSources
 from tests.builders import write_sources

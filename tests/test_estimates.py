@@ -12,6 +12,7 @@ from playmart.functions.dates import instant
 from playmart.models.anomalies import score_hours
 from playmart.plans import analytics, estimates
 from playmart.plans.sql import with_shared_definitions
+from playmart.reports.audience import heavy_hitters
 from playmart.sources.literals import literal_rows
 from tests.awkward_sources import AwkwardSources
 from tests.builders import FREE, SOLO, period, play, tuples, write_sources
@@ -84,6 +85,13 @@ def test_heavy_hitters(spark, source_dir):
     assert all(truth[key] >= margin and abs(plays - truth[key]) <= margin for key, plays in found.items())
 
 
+def test_heavy_hitters_among_more_keys_than_the_sketch_holds(spark):
+    # Of 400,000 plays, user -1 has exactly 0.2 percent and user -2 just under 0.1; all others play once.
+    user = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1000 = 1 AND id > 1 THEN -2 ELSE id END"
+    events = spark.range(400_000, numPartitions=7).selectExpr(f"{user} AS user_id", "id AS content_id")
+    assert tuples(heavy_hitters(events)) == [("user", -1, pytest.approx(800, abs=400))]
+
+
 @on_all_data_sets
 def test_device_groups(spark, source_dir):
     sql = "SELECT list(DISTINCT user_id) AS users FROM playback_events SEMI JOIN app_users USING (user_id)"

@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize
 from playmart.operators.skew import for_hot_keys
 from playmart.plans import analytics, audits
 from playmart.plans.inputs import Inputs
 from playmart.reports.tiers import listening_per_user_and_tier
-from playmart.sources.folders import materialize
 from playmart.warehouse.deliveries import latest_events
 from playmart.warehouse.fact import attribute_plays
 

@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from playmart.folders import Folder
 from playmart.plans.inputs import Inputs
 from playmart.sources.application import SOURCE_SCHEMAS
-from playmart.sources.folders import Folder
 from playmart.streaming import live_tables, loads
 from playmart.streaming.files import read_inbox, replay, start_stream
 from tests.builders import delivery, play, source_frame, tuples, write_sources

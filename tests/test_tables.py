@@ -5,9 +5,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.folders import materialize, shared_root
 from playmart.functions.dates import TimeWindow, instant
 from playmart.operators.constraints import ConstraintViolation, Unique, max_lengths, not_null
-from playmart.sources.folders import materialize, shared_root
 from playmart.sources.literals import literal_rows
 from playmart.sources.tables import BatchTable, MonthlyTable, Table, TableSpec
 from tests.builders import tuples
@@ -91,6 +91,12 @@ def test_a_cleared_month_can_be_filled_and_cleared_again(monthly, rows):
     assert ids(monthly) == [1, 2, 4]
 
 
+def test_a_month_folder_without_files_is_filled_like_any_other(monthly, rows):
+    (monthly.folder / "play_month=202404").create()
+    monthly.replace_window(TimeWindow.between("2024-04-01", None), rows((5, "2024-04-02", "e")))
+    assert ids(monthly) == [1, 2, 3, 4, 5]
+
+
 def test_replacing_days_skips_the_months_between_them(monthly, rows):
     february = files(monthly, 202402)
     monthly.replace_days([date(2024, 1, 20), date(2024, 4, 2)], rows((5, "2024-04-02", "new month")))
