@@ -46,9 +46,7 @@ def point_in_time_join(
         grids = materialize(grids, "grids")
         last_cell = F.coalesce(_cell("valid_to"), F.col("_cells") - 1, F.lit(0))
         cells = F.explode(F.sequence(F.zeroifnull(_cell("valid_from")), last_cell))
-        events = events.join(grids, key, "left").select(
-            *events.columns, F.zeroifnull(_cell(time)).alias("_cell")
-        )
+        events = events.join(grids, key, "left").select(*events.columns, F.zeroifnull(_cell(time)).alias("_cell"))
         versions = versions.join(grids, key, "left").select(*versions.columns, cells.alias("_cell"))
         equal.append("_cell")
 

@@ -114,7 +114,8 @@ def rolling_listening(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per listening session, showing those that straddle a change of tier."""
-    return habits.client_sessions(Inputs(spark, source_dir).plays())
+    inputs = Inputs(spark, source_dir)
+    return habits.client_sessions(inputs.plays(), inputs.plan_codes())
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,10 @@ class Inputs(Sources):
         """The items with their artists' names."""
         return with_artist_name(self.read("content_items"), self.read("artists"))
 
+    def plan_codes(self) -> list[str]:
+        """All tiers, from the price list, which does not grow with the data."""
+        return sorted({plan.plan_code for plan in self.read("price_plans").collect()})
+
     def plans_and_users(self) -> tuple[DataFrame, DataFrame]:
         return self.read("price_plans"), self.read("app_users")
 

@@ -3,6 +3,8 @@
 Plays are totalled per day or week before any window, so even the busiest account has one row per period.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,26 +77,28 @@ def trailing_minutes(plays: DataFrame) -> DataFrame:
     )
 
 
-def client_sessions(plays: DataFrame) -> DataFrame:
-    """One row per session as the client named it; `tiers` above 1 shows that it straddles a plan change."""
-    # Grouping by item first spreads an endless session over many tasks and leaves a plain count of items.
-    per_item = plays.groupBy("user_id", "session_id", "content_id").agg(
-        F.min(F.struct("started_at", "plan_code")).alias("first"),
-        F.max("started_at").alias("last_play"),
-        F.count("*").alias("plays"),
-        F.sum("completed_plays").alias("completed_plays"),
-        F.sum("minutes_played").alias("minutes"),
-        F.collect_set("plan_code").alias("tiers"),
-    )
-    return per_item.groupBy("user_id", "session_id").agg(
-        F.min("first")["started_at"].alias("first_play"),
-        F.max("last_play").alias("last_play"),
-        F.sum("plays").alias("plays"),
-        F.sum("completed_plays").alias("completed_plays"),
-        F.count("*").alias("distinct_items"),
-        total("minutes").alias("minutes"),
-        F.min("first")["plan_code"].alias("first_tier"),
-        F.expr("bigint(size(array_distinct(flatten(collect_set(sort_array(tiers))))))").alias("tiers"),
+def client_sessions(plays: DataFrame, plan_codes: Sequence[str]) -> DataFrame:
+    """One row per session as the client named it; `tiers` above 1 shows that it straddles a plan change.
+
+    A tier is carried as its position in `plan_codes`, which lists them all, and a set of tiers as bits.
+    With numbers alone in its buffers Spark hashes the plays, where text would make it sort them.
+    """
+    codes = F.lit(list(plan_codes)).cast("array<string>")
+    words = range(len(plan_codes) // 64 + 1)
+    tier_count = " + ".join(f"bit_count(bit_or(IF(tier DIV 64 = {word}, shiftleft(1L, tier), 0)))" for word in words)
+    return (
+        plays.withColumn("tier", F.array_position(codes, F.col("plan_code")).cast("int"))
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.min("started_at").alias("first_play"),
+            F.max("started_at").alias("last_play"),
+            F.count("*").alias("plays"),
+            F.sum("completed_plays").alias("completed_plays"),
+            F.count_distinct("content_id").alias("distinct_items"),
+            total("minutes_played").alias("minutes"),
+            F.element_at(codes, F.min_by("tier", "started_at")).alias("first_tier"),
+            F.expr(tier_count).cast("bigint").alias("tiers"),
+        )
     )
 
 

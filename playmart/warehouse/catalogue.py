@@ -43,9 +43,7 @@ def _apply(dim_content: Table, changes: DataFrame, artists: DataFrame) -> None:
     fresh = (
         per_item.join(stored, "content_id", "left")
         .where("change_id IS NULL OR (last.changed_at, last.change_id) > (changed_at, change_id)")
-        .selectExpr(
-            "content_sk", "content_id", "last.*", "coalesce(release_date, first.release_date) AS release_date"
-        )
+        .selectExpr("content_sk", "content_id", "last.*", "coalesce(release_date, first.release_date) AS release_date")
     )
     fresh = materialize(with_artist_name(fresh, artists), "content-changes")
     if fresh.isEmpty():

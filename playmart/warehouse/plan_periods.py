@@ -12,9 +12,7 @@ from playmart.sources.tables import Table
 
 def copy_subscriptions(periods: Table, subscriptions: DataFrame) -> None:
     """Start the working copy afresh from the application's subscriptions."""
-    rows = subscriptions.selectExpr(
-        "*", "'subscription' AS origin", "subscription_id AS origin_id", "false AS mended"
-    )
+    rows = subscriptions.selectExpr("*", "'subscription' AS origin", "subscription_id AS origin_id", "false AS mended")
     periods.replace_all(rows)
 
 

@@ -18,9 +18,7 @@ FROZEN = ("signup_date", "marketing_source")
 def tracked_versions(plan_starts: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
     """One version per maximal stretch with the same plan, price and country, from the user's first plan on."""
     # Each setting leads with its time, so the greatest earlier one is the one in force.
-    plans = plan_starts.selectExpr(
-        "user_id", "valid_from", "struct(valid_from, plan_code, monthly_price) AS plan"
-    )
+    plans = plan_starts.selectExpr("user_id", "valid_from", "struct(valid_from, plan_code, monthly_price) AS plan")
     moves = changes.where("country IS NOT NULL").selectExpr(
         "user_id", "changed_at AS valid_from", "struct(changed_at, change_id, country) AS move"
     )

@@ -103,9 +103,7 @@ DIM_CONTENT = TableSpec(
     ),
 )
 
-REJECTED_CONTENT_CHANGES = TableSpec(
-    f"{SOURCE_SCHEMAS['content_changes']}, broken_rules string", key=("change_id",)
-)
+REJECTED_CONTENT_CHANGES = TableSpec(f"{SOURCE_SCHEMAS['content_changes']}, broken_rules string", key=("change_id",))
 
 DIM_DEVICE = TableSpec(
     "device_sk bigint, device_id bigint, device_type string, os_version string",

@@ -66,6 +66,17 @@ def test_idleness_is_measured_from_the_latest_play_by_anyone(spark, tmp_path):
         assert [row.user_id for row in report.collect()] == idle
 
 
+def test_a_session_can_straddle_more_tiers_than_a_word_has_bits(spark, tmp_path):
+    times = {plan_id: instant("2024-01-10") - timedelta(hours=plan_id) for plan_id in range(70)}
+    source_dir = write_sources(
+        tmp_path,
+        price_plans=[{"plan_id": plan_id, "plan_code": f"tier {plan_id}", "monthly_price": 1} for plan_id in times],
+        subscriptions=[period(plan_id, 1, plan_id, time) for plan_id, time in times.items()],
+        playback_events=[play(plan_id, at=time) for plan_id, time in times.items()],
+    )
+    assert tuples(analytics.session_summary(spark, source_dir), "first_tier", "tiers") == [("tier 69", 70)]
+
+
 def test_the_preview_is_ordered_by_time_and_then_id(spark, tmp_path):
     events = [play(9, at="2024-01-02"), play(3, at="2024-01-03"), play(2, at="2024-01-03"), play(1, at="2023-12-31")]
     preview = analytics.earliest_plays(spark, write_sources(tmp_path, playback_events=events), count=2)
