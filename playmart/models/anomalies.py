@@ -23,7 +23,7 @@ def score_hours(hourly: DataFrame, threshold: float = 4.0, context_days: int = 7
     same_hour = Window.partitionBy("source_system", F.hour("hour_start")).orderBy("hour_start")
     nearby = F.sort_array(F.collect_list("deliveries").over(same_hour.rowsBetween(-context_days, context_days)))
     hours = (
-        _with_silent_hours(hourly)
+        _with_silent_hours(hourly, context_days)
         .withColumn("nearby", nearby)
         .selectExpr("*", "nearby[size(nearby) DIV 2] AS normal_deliveries", "deliveries - unusable AS usable")
     )
@@ -54,14 +54,18 @@ def score_hours(hourly: DataFrame, threshold: float = 4.0, context_days: int = 7
     ).withColumn("flagged", F.isnotnull("anomalies"))
 
 
-def _with_silent_hours(hourly: DataFrame) -> DataFrame:
-    """An outage leaves no rows, so every hour between a system's first and last is filled in."""
-    spans = hourly.groupBy("source_system").agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
-    grid = spans.selectExpr("source_system", "explode(sequence(first, last, INTERVAL 1 HOUR)) AS hour_start")
+def _with_silent_hours(hourly: DataFrame, max_days: int) -> DataFrame:
+    """An outage leaves no rows, so the hours between deliveries are filled in, until silence has become normal."""
+    next_hour = F.lead("hour_start").over(Window.partitionBy("source_system").orderBy("hour_start"))
+    silent = F.least(F.zeroifnull(F.timestamp_diff("HOUR", "hour_start", next_hour) - 1), F.lit(24 * max_days))
     return (
-        hourly.unionByName(grid, allowMissingColumns=True)
-        .groupBy("source_system", "hour_start")
-        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS))
+        hourly.withColumn("silent", silent)
+        .selectExpr("*", "explode(sequence(0, int(silent))) AS later")
+        .selectExpr(
+            "source_system",
+            "timestampadd(HOUR, later, hour_start) AS hour_start",
+            *(f"IF(later = 0, {count}, 0) AS {count}" for count in _COUNTS),
+        )
     )
 
 

@@ -1,15 +1,18 @@
 """Join events to the versions that were valid when they happened."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.folders import materialize
 from playmart.functions.dates import TimeWindow
+from playmart.operators.skew import for_hot_keys
 
 # Testing an event against this many versions costs about as much as shuffling it.
 SHALLOW_VERSIONS = 256
-# Bounds the array that spreads one long version over the cells it covers.
-_MAX_CELLS = 1_000_000
+# One division makes at most 2^10 cells of a crowded history.
+_CELL_BITS = 10
 
 
 def clip_versions(versions: DataFrame, window: TimeWindow) -> DataFrame:
@@ -34,49 +37,60 @@ def point_in_time_join(
     """Join each event to its key's versions with `valid_from <= time < valid_to`; a null end is open.
 
     This is an equi-join with a range test, so Spark broadcasts versions that it knows to be small and
-    splits a key with many events. A key with many versions would still cost events times versions, so its
-    time is divided into about as many cells as it has versions, and the cell becomes part of the join key.
+    splits a key with many events. A key with many versions would still cost events times versions. Its time
+    is therefore cut into cells at quantiles of the versions' bounds, and the cell becomes part of the join
+    key. Cells that are still crowded are cut again, so no event is tested in vain against many versions.
 
-    `versions` is scanned once up front to find such keys and should be stored or materialized.
+    `versions` is scanned up front to find such keys and should be stored or materialized.
     `how` is "inner" or "left".
     """
     equal = [key]
-    grids = _grids(versions, key, shallow_versions)
-    if not grids.isEmpty():
-        grids = materialize(grids, "grids")
-        last_cell = F.coalesce(_cell("valid_to"), F.col("_cells") - 1, F.lit(0))
-        cells = F.explode(F.sequence(F.zeroifnull(_cell("valid_from")), last_cell))
-        events = events.join(grids, key, "left").select(*events.columns, F.zeroifnull(_cell(time)).alias("_cell"))
-        versions = versions.join(grids, key, "left").select(*versions.columns, cells.alias("_cell"))
-        equal.append("_cell")
+    # `_bounds` holds those of a version's two ends that lie strictly inside its cell.
+    versions = versions.where("valid_from IS NOT NULL AND (valid_to IS NULL OR valid_from < valid_to)").selectExpr(
+        "*", "IF(valid_to IS NULL, array(valid_from), array(valid_from, valid_to)) AS _bounds"
+    )
+    while (cuts := _cuts_of_crowded_groups(versions, equal, 2 * shallow_versions)) is not None:
+        cell = f"_cell_{len(equal)}"
+        events = events.join(cuts, equal, "left").select(*events.columns, _cell_of(F.col(time)).alias(cell))
+        versions = _spread_over_cells(versions.join(cuts, equal, "left"), cell).select(*versions.columns, cell)
+        equal.append(cell)
 
     renamed = {column: f"_version_{column}" for column in equal}
     tests = [f"`{column}` = `{other}`" for column, other in renamed.items()]
     tests += [f"valid_from <= `{time}`", f"(valid_to IS NULL OR `{time}` < valid_to)"]
     joined = events.join(versions.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
-    return joined.drop("_cell", *renamed.values())
-
-
-def _grids(versions: DataFrame, key: str, shallow_versions: int) -> DataFrame:
-    """For each key with a deep history, equal cells that span the starts of its versions."""
-    return (
-        versions.groupBy(key)
-        .agg(
-            F.expr("count(*) AS versions"),
-            F.expr("min(unix_micros(valid_from)) AS _origin"),
-            F.expr("max(unix_micros(valid_from)) AS last_start"),
-        )
-        .where(f"versions > {shallow_versions}")
-        .selectExpr(
-            key,
-            "_origin",
-            f"least(versions, {_MAX_CELLS}) AS _cells",
-            "(last_start - _origin) DIV _cells + 1 AS _width",
-        )
-    )
+    return joined.drop("_bounds", *equal[1:], *renamed.values())
+
+
+def _cuts_of_crowded_groups(versions: DataFrame, group: list[str], max_bounds: int) -> DataFrame | None:
+    """The ascending `_cuts` of each group with more than `max_bounds` bounds; None if there is no such group."""
+    counts = versions.groupBy(group).agg(F.expr("sum(array_size(_bounds)) AS bounds"))
+    crowded = counts.where(f"bounds > {max_bounds} AND `{group[0]}` IS NOT NULL")
+    if crowded.isEmpty():
+        return None
+    parts = 2**_CELL_BITS - 2
+    shares = ", ".join(f"{step / parts}D" for step in range(1, parts))
+    # Quantiles are computed as doubles. The exact extremes make sure that every division removes some bounds.
+    cuts = f"sort_array(array_union(percentile_approx(bound, array({shares})), array(min(bound), max(bound))))"
+    bounds = versions.join(for_hot_keys(crowded), group, "left_semi").withColumn("bound", F.explode("_bounds"))
+    return materialize(bounds.groupBy(group).agg(F.expr(cuts).alias("_cuts")), "cuts")
 
 
-def _cell(time: str) -> Column:
-    """The cell of an instant, the outer cells being open-ended; null without a grid or an instant."""
-    position = F.expr(f"(unix_micros(`{time}`) - _origin) DIV _width")
-    return F.when(position < 0, 0).when(position >= F.col("_cells"), F.col("_cells") - 1).otherwise(position)
+def _cell_of(moment: Column) -> Column:
+    """The number of `_cuts` at or before an instant, by binary search; 0 where there are none."""
+    strides = F.lit([2**bit for bit in reversed(range(_CELL_BITS))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("_cuts", passed + stride - 1) <= moment, passed + stride).otherwise(passed)
+
+    return F.when(F.isnull("_cuts"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+
+
+def _spread_over_cells(versions: DataFrame, cell: str) -> DataFrame:
+    """One copy of each version per cell that it overlaps."""
+    last_cell = F.when(F.isnull("valid_to"), F.zeroifnull(F.array_size("_cuts"))).otherwise(
+        _cell_of(F.col("valid_to") - F.lit(timedelta.resolution))
+    )
+    copies = versions.withColumn(cell, F.explode(F.sequence(_cell_of(F.col("valid_from")), last_cell)))
+    inside = F.filter("_bounds", lambda bound: (_cell_of(bound) == F.col(cell)) & ~F.array_contains("_cuts", bound))
+    return copies.withColumn("_bounds", inside)

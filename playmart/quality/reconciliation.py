@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from playmart.operators.point_in_time import point_in_time_join
-from playmart.warehouse.deliveries import is_usable, latest_events, passes_gate
+from playmart.warehouse.deliveries import daily_stage_counts, latest_events
 
 
 def _side_by_side(silver: DataFrame, fact: DataFrame, measure: Column, suffix: str) -> DataFrame:
@@ -50,20 +50,15 @@ def delivery_fates(
     deliveries: DataFrame, history: DataFrame, content: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Per arrival day, how many deliveries stop at each stage on the way to the fact, and how many arrive."""
-    arrival_date = F.to_date("ingested_at").alias("arrival_date")
-    offered = deliveries.groupBy(arrival_date).agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(passes_gate()).alias("passed"),
-        F.count_if(is_usable()).alias("usable"),
-    )
     events = latest_events(deliveries).select("user_id", "content_id", "started_at", "ingested_at")
     kept = (
         with_missing_references(events, history, content, calendar)
-        .groupBy(arrival_date)
+        .groupBy(F.to_date("ingested_at").alias("arrival_date"))
         .agg(F.count("*").alias("kept"), F.expr("count_if(NOT (no_version OR no_content OR no_date)) AS loaded"))
     )
     return (
-        offered.join(kept, "arrival_date", "left")
+        daily_stage_counts(deliveries)
+        .join(kept, "arrival_date", "left")
         .fillna(0)
         .selectExpr(
             "arrival_date",

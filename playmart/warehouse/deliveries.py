@@ -107,6 +107,15 @@ def first_events(deliveries: DataFrame) -> DataFrame:
     return earliest_per_key(usable_deliveries(deliveries), ["event_id"], ARRIVAL_ORDER)
 
 
+def daily_stage_counts(deliveries: DataFrame) -> DataFrame:
+    """Per `arrival_date`: all `deliveries`, those that `passed` the gate and those that are `usable`."""
+    return deliveries.groupBy(F.to_date("ingested_at").alias("arrival_date")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(passes_gate()).alias("passed"),
+        F.count_if(is_usable()).alias("usable"),
+    )
+
+
 def unusable_deliveries(deliveries: DataFrame) -> DataFrame:
     """The other deliveries, unchanged, with the `stage` that stops them and all their `bad_columns`."""
     faults = {column: ~_holds(rule) for column, rule in _COLUMN_RULES.items()}

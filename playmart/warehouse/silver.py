@@ -10,7 +10,7 @@ from playmart.operators.dedup import latest_per_key
 from playmart.session import run_concurrently
 from playmart.warehouse.deliveries import (
     ARRIVAL_ORDER,
-    is_usable,
+    daily_stage_counts,
     latest_events,
     numeric_event_id,
     passes_gate,
@@ -71,12 +71,7 @@ def merge_whole_days(warehouse: Warehouse, deliveries: DataFrame, load_number: i
     The days need no loop: an event enters with the earliest accepted day on which it has a usable delivery.
     """
     dated = deliveries.withColumn("arrival_date", F.to_date("ingested_at"))
-    counts = dated.groupBy("arrival_date").agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(passes_gate()).alias("passed"),
-        F.count_if(is_usable()).alias("usable"),
-    )
-    verdicts = materialize(counts, "verdicts").selectExpr(
+    verdicts = materialize(daily_stage_counts(deliveries), "verdicts").selectExpr(
         "arrival_date",
         "deliveries",
         "deliveries - passed AS gated_out",

@@ -42,7 +42,8 @@ BRONZE_LINES = TableSpec(
     is_malformed boolean, raw_payload string, source_file string, arrival_date date"""
 )
 
-QUARANTINE = TableSpec(f"{BRONZE.ddl}, stage string, bad_columns string", key=("bronze_id",))
+# Streamed deliveries keep their sender's ids, which may coincide with Bronze's; the arrival time tells them apart.
+QUARANTINE = TableSpec(f"{BRONZE.ddl}, stage string, bad_columns string", key=("bronze_id", "ingested_at"))
 
 SILVER = TableSpec(
     f"""{SOURCE_SCHEMAS["playback_events"]}, is_late boolean, ingested_at timestamp,

@@ -125,6 +125,12 @@ def test_the_latest_copy_wins_within_a_load_and_the_first_load_for_good(warehous
     assert tuples(warehouse.rejected_deliveries.read(), "bronze_id", "user_id") == [(3, "guest")]
 
 
+def test_a_batch_without_a_single_readable_id_changes_nothing(warehouse, raw):
+    for batch in (raw(delivery(1)), raw(delivery(2, event_id="x")), raw()):
+        merge_deliveries(warehouse, batch)
+    assert tuples(warehouse.silver.read(), "event_id") == [(1,)]
+
+
 def test_one_violation_rejects_its_day_but_not_its_events_for_ever(warehouse, raw):
     deliveries = raw(
         delivery(1, "2024-01-11", event_id="7", ms_played="1"),

@@ -91,6 +91,28 @@ def test_point_in_time_join_finds_every_covering_version(spark, how, shallow_ver
     assert tuples(joined) == tuples(literal_rows(spark, expected, schema))
 
 
+def test_a_burst_of_versions_and_events_is_not_joined_pair_by_pair(spark):
+    # 300,000 versions within a second, long after the first one. Pair by pair this is 10^11 comparisons.
+    size, burst = 300_000, 10**15
+    versions = spark.range(size).selectExpr(
+        "1 AS key",
+        "id AS version",
+        f"timestamp_micros(IF(id = 0, 0, {burst} + 2 * id)) AS valid_from",
+        f"timestamp_micros({burst} + 2 * id + 2) AS valid_to",
+    )
+    events = spark.range(size).selectExpr("1 AS key", "id", f"timestamp_micros({burst} + 2 * id + id % 2) AS time")
+    joined = point_in_time_join(events, versions, "key", "time")
+    assert tuples(joined.selectExpr("count(*) AS pairs", "count_if(id = version) AS right")) == [(size, size)]
+
+
+def test_many_versions_may_end_on_one_far_away_instant(spark):
+    never = instant("9999-12-30 23:59:59.999999")
+    rows = [(1, around_epoch(minute), never) for minute in range(20)] + [(None, EPOCH, never), (1, None, None)] * 20
+    versions = literal_rows(spark, rows, "key int, valid_from timestamp, valid_to timestamp")
+    events = literal_rows(spark, [(1, around_epoch(4)), (1, never)], "key int, time timestamp")
+    assert point_in_time_join(events, versions, "key", "time", shallow_versions=2).count() == 5
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_row_numbers_are_dense_and_follow_the_order_alone(spark, size):
     keys = sorted((random.Random(n).choice([-(2**63), 7, 7, 7, n, 2**63 - 1]), n) for n in range(size))
