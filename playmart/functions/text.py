@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
-    """Parse text that is exactly one JSON object into a struct of `fields` (name to type), else give null.
+def is_json_object(text: Column | str) -> Column:
+    """Whether text is exactly one JSON object; never null.
 
-    A field that is absent or has another type is null. Spark's parser stops after the first value and
-    would accept trailing text, so the text is parsed as the head of an array that a sentinel must close.
+    Spark's parser ignores whatever follows the first value, so the text is read as the head of an array
+    that a sentinel must close. It also forgives syntax errors inside declared fields, so none is declared.
     """
-    struct = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_sentinel":true}]'))
-    elements = F.from_json(wrapped, f"array<struct<{struct}, _sentinel: boolean>>", _STRICT_JSON)
+    elements = F.from_json(wrapped, "array<struct<_sentinel: boolean>>", _STRICT_JSON)
+    return elements.eqNullSafe(F.expr("array(struct(boolean(NULL) AS _sentinel), struct(true AS _sentinel))"))
+
 
-    def head_if_closed(parsed: Column) -> Column:
-        closed = (F.array_size(parsed) == 2) & F.get(parsed, 1)["_sentinel"]
-        return F.when(closed, F.get(parsed, 0).dropFields("_sentinel"))
+def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
+    """The top-level `fields` (name to type) of text that is one JSON object, as a struct; otherwise null.
 
-    # Binding the array to a lambda variable parses the text once however often the array is used.
-    return F.transform(F.array(elements), head_if_closed)[0]
+    A field that is absent or has another type is null.
+    """
+    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
+    return F.when(is_json_object(text), F.from_json(text, schema))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.folders import Folder, cached
-from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow, instant
 from playmart.functions.measures import total
 from playmart.operators.sessions import MAX_PAUSE, session_slots, stitch_sessions
 from playmart.reports.arrivals import hourly_arrivals
@@ -57,12 +57,12 @@ class LiveTable(ABC):
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._summaries.put(str(batch_id), self._summarize(batch))
-        fresh = self._summaries.read_batches([str(batch_id)])
-        touched = fresh.select(self.group).distinct()
-        self._publish(fresh, touched, self._report(self._summaries.read().join(touched, self.group, "left_semi")))
+        self._revise(self._summaries.read_batches([str(batch_id)]))
 
-    def _publish(self, fresh: DataFrame, touched: DataFrame, rows: DataFrame) -> None:
-        self._table.replace_groups(touched, rows)
+    def _revise(self, fresh: DataFrame) -> None:
+        touched = fresh.select(self.group).distinct()
+        totals = self._summaries.read().join(touched, self.group, "left_semi")
+        self._table.replace_groups(touched, self._report(totals))
 
 
 class _LiveListening(LiveTable):
@@ -125,8 +125,8 @@ class LiveChurnFlags(_LiveListening):
 class LiveSessions(LiveTable):
     """Listening sessions cut by inactivity. A late play can extend a session or unite two.
 
-    This table grows with the plays, so it is split by the month in which sessions end, and a batch rewrites
-    only the months that its earliest play can still reach.
+    This table grows with the plays, so it is split by the month in which sessions end. A batch rewrites only
+    the months that its earliest play can still reach, and reads totals only as far back as their sessions go.
     """
 
     group = "user_id"
@@ -146,12 +146,16 @@ class LiveSessions(LiveTable):
     def _report(self, summaries: DataFrame) -> DataFrame:
         return stitch_sessions(summaries)
 
-    def _publish(self, fresh: DataFrame, touched: DataFrame, rows: DataFrame) -> None:
+    def _revise(self, fresh: DataFrame) -> None:
         (first_day,) = fresh.agg(F.to_date(F.min("first_play") - F.lit(MAX_PAUSE))).first()
-        if first_day:
-            reach = TimeWindow.between(first_day, None)
-            untouched = self._table.read_window(reach).join(touched, self.group, "left_anti")
-            self._table.replace_window(reach, untouched.unionByName(rows))
+        if first_day is None:
+            return
+        reach, touched = TimeWindow.between(first_day, None), fresh.select(self.group).distinct()
+        stored = self._table.read_window(reach)
+        (oldest_start,) = stored.agg(F.least(F.to_date(F.min("first_play")), F.lit(first_day))).first()
+        slots = self._summaries.read().where(F.col("last_play") >= instant(oldest_start))
+        revised = self._report(slots.join(touched, self.group, "left_semi"))
+        self._table.replace_window(reach, stored.join(touched, self.group, "left_anti").unionByName(revised))
 
 
 class ArrivalMonitor:

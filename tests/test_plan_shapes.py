@@ -47,8 +47,8 @@ def test_copies_and_also_rans_are_dropped_before_the_shuffle(spark, source_dir,
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(rows))
 
 
-def test_a_payload_is_parsed_once(spark, source_dir, plan_of):
-    assert plan_of(audits.payload_audit(spark, source_dir)).count("from_json") == 1
+def test_a_payload_is_checked_once_and_parsed_once_for_all_fields(spark, source_dir, plan_of):
+    assert plan_of(audits.payload_audit(spark, source_dir)).count("from_json") == 2
 
 
 @pytest.mark.parametrize(

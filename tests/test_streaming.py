@@ -1,10 +1,12 @@
 """Streams with hand-placed batch cuts, and batches that Spark replays after a failure."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from playmart.folders import Folder
+from playmart.functions.dates import instant
 from playmart.plans.inputs import Inputs
 from playmart.sources.application import SOURCE_SCHEMAS
 from playmart.streaming import live_tables, loads
@@ -73,6 +75,16 @@ def test_a_late_play_unites_two_sessions(folder, deliver):
     assert tuples(sessions.read(), "user_id", "plays") == [(1, 3), (2, 1)]
 
 
+def test_a_session_of_several_days_grows_into_the_next_month(folder, deliver):
+    sessions, end = live_tables.LiveSessions(folder), instant("2024-02-29 23:50")
+    marathon = (play(step, at=end - timedelta(minutes=30 * step)) for step in range(200))
+    sessions.start(deliver("playback_events", play(-1, at="2024-01-05"), *marathon)).awaitTermination()
+    january = set(Path(folder.path, "report", "play_month=202401").iterdir())
+    sessions.start(deliver("playback_events", play(-2, at="2024-03-01 00:20"))).awaitTermination()
+    assert tuples(sessions.read(), "plays") == [(1,), (201,)]
+    assert set(Path(folder.path, "report", "play_month=202401").iterdir()) == january
+
+
 def test_a_late_play_clears_a_churn_flag(spark, folder, deliver, tmp_path):
     inputs = Inputs(spark, write_sources(tmp_path))
     flags = live_tables.LiveChurnFlags(folder, inputs.history, inputs.content_ids())
