@@ -22,7 +22,8 @@ def is_json_object(text: Column | str) -> Column:
 def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
     """The top-level `fields` (name to type) of text that is one JSON object, as a struct; otherwise null.
 
-    A field that is absent or has another type is null.
+    A field that is absent or has another type is null. Of a repeated name, which JSON leaves open, the last
+    value of the right type counts.
     """
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
     return F.when(is_json_object(text), F.from_json(text, schema))

@@ -32,15 +32,17 @@ def test_json_objects(spark, field_type):
     texts, objects = corruptions(originals, '{}[]",:\\ \n0-.ea'), {}
     for text in texts:
         try:
-            objects[text] = json.loads(text).get("a")
-        except (ValueError, AttributeError):
+            members = json.loads(text, object_pairs_hook=tuple)
+        except ValueError:
             continue
+        if isinstance(members, tuple):
+            objects[text] = {name: value for name, value in members if type(value) is int}.get("a")
     rows = literal_rows(spark, [(text,) for text in texts], "text string")
     parsed = rows.withColumn("parsed", json_object("text", {"a": field_type})).where("parsed IS NOT NULL")
     found = dict(tuples(parsed, "text", "parsed.a"))
     assert found.keys() == objects.keys()
     if field_type == "bigint":
-        assert found == {text: value if type(value) is int else None for text, value in objects.items()}
+        assert found == objects
 
 
 def test_timestamps(spark):
