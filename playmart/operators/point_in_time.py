@@ -83,7 +83,7 @@ def _cell_of(moment: Column) -> Column:
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get("_cuts", passed + stride - 1) <= moment, passed + stride).otherwise(passed)
 
-    return F.when(F.isnull("_cuts"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+    return F.zeroifnull(F.when(F.isnotnull("_cuts"), F.aggregate(strides, F.lit(0), advance)))
 
 
 def _spread_over_cells(versions: DataFrame, cell: str) -> DataFrame:
