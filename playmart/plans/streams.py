@@ -58,7 +58,7 @@ def _stop_after_silver(deliveries: DataFrame, warehouse: Warehouse) -> None:
         raise DrillStop
 
     try:
-        start_stream(deliveries, loads.checkpoint_of(warehouse, "fact"), merge_and_stop).awaitTermination()
+        start_stream(deliveries, loads.checkpoint_of(warehouse, loads.FACT_JOB), merge_and_stop).awaitTermination()
     except StreamingQueryException as failure:
         if DrillStop.__name__ not in str(failure):
             raise

@@ -114,10 +114,13 @@ class Table(PartitionedTable):
 
     partition_column = "snapshot"
 
+    def report(self, name: str, ddl: str) -> "Table":
+        """A table about this one, kept in a subfolder that Spark's readers pass over."""
+        return Table(self.folder / "_reports" / name, TableSpec(ddl))
+
     def advisories(self) -> "Table":
         """A log of the rows that were taken although they break advisory checks."""
-        spec = TableSpec(f"{self.spec.ddl}, broken_rules string, reported_at timestamp")
-        return Table(self.folder / "_reports" / "advisories", spec)
+        return self.report("advisories", f"{self.spec.ddl}, broken_rules string, reported_at timestamp")
 
     def unseen(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """The given rows whose key is not stored. `among` is a filter that every stored match is known to pass."""

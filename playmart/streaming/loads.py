@@ -16,6 +16,8 @@ from playmart.warehouse.fact import load_fact
 from playmart.warehouse.layout import Warehouse
 from playmart.warehouse.silver import merge_deliveries
 
+BRONZE_JOB, SILVER_JOB, FACT_JOB = "bronze", "silver", "fact"
+
 
 def checkpoint_of(warehouse: Warehouse, job: str) -> Folder:
     """A job's checkpoint lives with the tables, because batch numbers mean something only together with it."""
@@ -28,7 +30,7 @@ def land_stream(events: DataFrame, warehouse: Warehouse, every: str | None = Non
     def land(batch: DataFrame, batch_id: int) -> None:
         append_deliveries(warehouse.bronze, f"stream-{batch_id}", as_deliveries(batch))
 
-    return start_stream(events, checkpoint_of(warehouse, "bronze"), land, every)
+    return start_stream(events, checkpoint_of(warehouse, BRONZE_JOB), land, every)
 
 
 def merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +43,7 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 def merge_stream(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Type a stream of deliveries and insert its events into Silver, deduplicated against all history."""
-    return start_stream(deliveries, checkpoint_of(warehouse, "silver"), partial(merge_batch, warehouse), every)
+    return start_stream(deliveries, checkpoint_of(warehouse, SILVER_JOB), partial(merge_batch, warehouse), every)
 
 
 def load_fact_stream(
@@ -62,7 +64,7 @@ def load_fact_stream(
         events = warehouse.silver.read().where(F.col("load_number") == _load_number(batch_id))
         load_fact(fact, events, dimensions, _load_number(batch_id))
 
-    return start_stream(deliveries, checkpoint_of(warehouse, "fact"), load, every)
+    return start_stream(deliveries, checkpoint_of(warehouse, FACT_JOB), load, every)
 
 
 def _load_number(batch_id: int) -> int:

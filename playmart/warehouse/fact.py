@@ -2,8 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,8 @@ from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow, dat
 from playmart.functions.measures import minutes_played
 from playmart.operators.point_in_time import clip_versions, point_in_time_join
 from playmart.session import run_concurrently
-from playmart.sources.tables import MonthlyTable
+from playmart.sources.literals import literal_rows
+from playmart.sources.tables import MonthlyTable, Table
 from playmart.warehouse.dimensions import Dimensions
 from playmart.warehouse.specs import FACT
 
@@ -94,22 +94,16 @@ def refresh_days(
         fact.replace_days(days, rows, dimensions.fact_constraints)
 
 
-@dataclass(frozen=True)
-class Reconciliation:
-    """Row counts of the events offered to the fact and of the fact."""
+def reconciliations(fact: MonthlyTable) -> Table:
+    """The log that `reconcile` writes."""
+    return fact.report("reconciliations", "event_rows bigint, fact_rows bigint, reported_at timestamp")
 
-    event_rows: int
-    fact_rows: int
 
-    @property
-    def left_out(self) -> int:
-        return self.event_rows - self.fact_rows
-
-
-def reconcile(events: DataFrame, fact: MonthlyTable) -> Reconciliation:
-    """Count and log both sides of a load. The fact may lack events, but must not have more rows than them."""
-    counts = Reconciliation(*run_concurrently(fact.spark, events.count, fact.read().count))
-    log.info("%d events, %d fact rows, %d left out", counts.event_rows, counts.fact_rows, counts.left_out)
-    if counts.left_out < 0:
-        raise RuntimeError(f"the fact has more rows than there are events: {counts}")
-    return counts
+def reconcile(events: DataFrame, fact: MonthlyTable) -> None:
+    """Record both sides of a load. The fact may lack events, but must not have more rows than there are."""
+    offered, stored = run_concurrently(fact.spark, events.count, fact.read().count)
+    report = reconciliations(fact)
+    report.append(literal_rows(fact.spark, [(offered, stored, datetime.now(UTC))], report.spec.ddl))
+    log.info("%d events, %d fact rows, %d left out", offered, stored, offered - stored)
+    if stored > offered:
+        raise RuntimeError(f"the fact has {stored} rows for only {offered} events")

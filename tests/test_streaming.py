@@ -47,7 +47,7 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, folder):
 
 def test_a_replayed_batch_lands_once(warehouse, deliver):
     loads.land_stream(deliver("playback_events", play(1)), warehouse).awaitTermination()
-    forget_commit(loads.checkpoint_of(warehouse, "bronze"), 0)
+    forget_commit(loads.checkpoint_of(warehouse, loads.BRONZE_JOB), 0)
     query = loads.land_stream(deliver("playback_events", play(2)), warehouse, every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
@@ -58,7 +58,7 @@ def test_a_copy_years_later_neither_changes_nor_rescues_an_event(spark, warehous
     target = warehouse, warehouse.draft_star().fact, Inputs(spark, write_sources(tmp_path)).dimension_keys()
     first = deliver("playback_events_raw", delivery(1), delivery(2, user_id="404"), delivery(3, ms_played=""))
     loads.load_fact_stream(first, *target).awaitTermination()
-    forget_commit(loads.checkpoint_of(warehouse, "fact"), 0)
+    forget_commit(loads.checkpoint_of(warehouse, loads.FACT_JOB), 0)
     copies = (delivery(10 + number, "2030-01-01", event_id=str(number), ms_played="60000") for number in (1, 2, 3))
     loads.load_fact_stream(deliver("playback_events_raw", *copies), *target).awaitTermination()
     assert tuples(warehouse.draft_star().fact.read(), "event_id", "minutes_played") == [(1, 3), (3, 1)]
