@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import GOLDEN, hash_slices
+from playmart.llm.arrays import hash_slices
 from playmart.llm.blocks import Columns, annotate, map_blocks
-from playmart.llm.words import Texts
+from playmart.llm.words import Texts, repeats_within_texts
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -27,10 +27,6 @@ MAX_REPEAT_PERCENT = 30
 _MAX_RULES = 16
 
 
-def _duplicated(hashes: np.ndarray, text_numbers: np.ndarray, keep: str | bool) -> np.ndarray:
-    return pd.Series(hashes + text_numbers.astype(np.uint64) * GOLDEN).duplicated(keep).to_numpy()
-
-
 def _worded_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, start and length of each line that has a word."""
     ends = np.flatnonzero(texts.data == ord("\n"))
@@ -41,13 +37,13 @@ def _worded_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _duplicate_lines(texts: Texts) -> np.ndarray:
     text_of_line, starts, lengths = _worded_lines(texts)
-    seen_before = _duplicated(hash_slices(texts.data, starts, lengths), text_of_line, keep="first")
+    seen_before = repeats_within_texts(hash_slices(texts.data, starts, lengths), text_of_line)
     return np.bincount(text_of_line[seen_before], minlength=len(texts))
 
 
 def _words_in_repeated_windows(texts: Texts) -> np.ndarray:
     firsts, hashes = texts.windows(REPEAT_WINDOW)
-    repeated = firsts[_duplicated(hashes, texts.text_of_word[firsts], keep=False)]
+    repeated = firsts[repeats_within_texts(hashes, texts.text_of_word[firsts], first_too=True)]
     covered = np.zeros(texts.word_bounds[-1], bool)
     for step in range(REPEAT_WINDOW):
         covered[repeated + step] = True

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -11,6 +12,11 @@ from playmart.llm.arrays import GOLDEN, from_binary, hash_slices, mix, owners, r
 WORD_BYTES = bytes(byte for byte in range(256) if byte not in b" \t\n\v\f\r")
 
 
+def repeats_within_texts(hashes: np.ndarray, text_numbers: np.ndarray, first_too: bool = False) -> np.ndarray:
+    """Whether each hash occurred earlier in its text, or with `first_too` anywhere else in it."""
+    return pd.Series(hashes + text_numbers.astype(np.uint64) * GOLDEN).duplicated(not first_too and "first").to_numpy()
+
+
 class Texts:
     """Texts as one UTF-8 buffer in which a line feed follows each, so that no word or line spans two."""
 
