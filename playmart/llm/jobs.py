@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import credentials, html_text, pieces, pii, quality, sharding
+from playmart.llm import credentials, decontamination, html_text, language_model, pieces, pii, quality, sharding
+from playmart.llm.jaccard import JaccardJoin
 from playmart.llm.piece_model import PieceModel, load_piece_model
 from playmart.llm.pii_labelers import CERTAIN_KINDS
+from playmart.llm.repeats import remove_repeats
 from playmart.session import configure
 
 
@@ -64,6 +66,46 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *measures, f"{failed} AS base_failed", "kept")
 
 
+def near_duplicate_groups(spark: SparkSession, source_dir: str, width: int = 4, percent: int = 85) -> DataFrame:
+    """Each document's number of shingles, and the smallest id that it reaches through similar documents."""
+    components = JaccardJoin(_documents(spark, source_dir), width, percent).components()
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_strings(spark: SparkSession, source_dir: str, min_length: int = 200) -> DataFrame:
+    """How much of each document is repeated somewhere, and a digest of what is left without that."""
+    return remove_repeats(_documents(spark, source_dir), min_length).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under a model that is trained without a fifth of them, beside a unigram's."""
+    docs = _documents(spark, source_dir)
+    held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 1")
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    docs = _documents(spark, source_dir)
+    leaks = decontamination.find_leaks(docs, read_table(spark, source_dir, "benchmark"))
+    return decontamination.flag_contaminated(docs, leaks)
+
+
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The visible text of each web page."""
     return html_text.extract_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
