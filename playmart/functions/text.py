@@ -1,5 +1,6 @@
 """Strict JSON parsing and labels for lists of faults."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -12,11 +13,13 @@ def is_json_object(text: Column | str) -> Column:
     """Whether text is exactly one JSON object; never null.
 
     Spark's parser ignores whatever follows the first value, so the text is read as the head of an array
-    that a sentinel must close. It also forgives syntax errors inside declared fields, so none is declared.
+    that a sentinel must close, whose name is new on every call so that no text can have it. The parser also
+    forgives syntax errors inside declared fields, so none of the text's own is declared.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_sentinel":true}]'))
-    elements = F.from_json(wrapped, "array<struct<_sentinel: boolean>>", _STRICT_JSON)
-    return elements.eqNullSafe(F.expr("array(struct(boolean(NULL) AS _sentinel), struct(true AS _sentinel))"))
+    name = f"end_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{name}":true}}]'))
+    elements = F.from_json(wrapped, f"array<struct<{name}: boolean>>", _STRICT_JSON)
+    return elements.eqNullSafe(F.expr(f"array(struct(boolean(NULL) AS {name}), struct(true AS {name}))"))
 
 
 def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
