@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _with_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("_hour", F.expr(f"unix_seconds(`{time}`) DIV 3600"))
+def _by_hour(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The shuffle is explicit, as Spark would be content with rows that a join has left in one task per key."""
+    return rows.withColumn("_hour", F.expr(f"unix_seconds(`{time}`) DIV 3600")).repartition(key, "_hour")
 
 
 def _with_neighbour(rows: DataFrame, key: str, time: str, order: Column, values: dict[str, str]) -> DataFrame:
@@ -21,7 +22,7 @@ def _with_neighbour(rows: DataFrame, key: str, time: str, order: Column, values:
     # The first and last row of every hour have a null `_inside`, which puts them into one group.
     across_hours = Window.partitionBy(key, "_inside").orderBy(order)
     return (
-        _with_hour(rows, time)
+        _by_hour(rows, key, time)
         .withColumns({"_ahead": F.lead(wanted).over(within_hour), "_behind": F.lag(time).over(within_hour)})
         .withColumn("_inside", F.expr("IF(_ahead IS NULL OR _behind IS NULL, NULL, _hour)"))
         .withColumn("_ahead", F.coalesce("_ahead", F.lead(wanted).over(across_hours)))
@@ -60,7 +61,7 @@ def _with_running(
     }
     complete = [combine(name, F.max(f"_{name}").over(hour)).alias(name) for name in values]
     return (
-        _with_hour(rows, time)
+        _by_hour(rows, key, time)
         .withColumns({**local, "_inside": inside})
         .withColumns(carried)
         .select(*rows.columns, *complete)
