@@ -12,33 +12,39 @@ from playmart.functions.text import names_where
 _COUNTS = ("deliveries", "unusable", "late")
 # The median of the absolute value of a standard normal variable.
 _NORMAL_MEDIAN_DEVIATION = 0.6745
+# A system that is silent for this long is down, and nothing is learned from those hours.
+_DOWN_AFTER_HOURS = 24
 
 
 def score_hours(hourly: DataFrame, threshold: float = 4.0, context_days: int = 7) -> DataFrame:
     """Score every hour of `hourly_arrivals`, silent ones included, and name those beyond `threshold`.
 
     Volume is compared with the same hour of day on the `context_days` before and after, which follows both
-    the daily rhythm and slow growth. Rates are compared with the system's typical day.
+    the daily rhythm and slow growth. Rates are compared with the system's typical day. While a system is down its
+    normal volume stays as it was, and all those hours are an `outage` if a day without deliveries is unusual.
     """
-    same_hour = Window.partitionBy("source_system", F.hour("hour_start")).orderBy("hour_start")
-    nearby = F.sort_array(F.collect_list("deliveries").over(same_hour.rowsBetween(-context_days, context_days)))
+    same_hour = "source_system", F.hour("hour_start")
+    context = Window.partitionBy(*same_hour, "down_since").orderBy("hour_start").rowsBetween(-context_days, context_days)
+    learned = F.expr("IF(down_since IS NULL, nearby[size(nearby) DIV 2], NULL)")
+    normal = F.last(learned, ignorenulls=True).over(Window.partitionBy(*same_hour).orderBy("hour_start"))
     hours = (
-        _with_silent_hours(hourly, context_days)
-        .withColumn("nearby", nearby)
-        .selectExpr("*", "nearby[size(nearby) DIV 2] AS normal_deliveries", "deliveries - unusable AS usable")
+        _with_silent_hours(hourly)
+        .withColumn("nearby", F.sort_array(F.collect_list("deliveries").over(context)))
+        .withColumns({"normal_deliveries": F.zeroifnull(normal), "usable": F.expr("deliveries - unusable")})
     )
     hours = _with_normal_rate(hours, "normal_reject_rate", "unusable", "deliveries")
     hours = _with_normal_rate(hours, "normal_late_rate", "late", "usable")
     scores = {
-        # The square root gives Poisson counts a spread of one half whatever their mean.
-        "volume_score": F.expr("2 * (sqrt(deliveries + 0.375) - sqrt(normal_deliveries + 0.375))"),
+        "volume_score": _poisson_score(F.col("deliveries"), F.col("normal_deliveries")),
         "reject_score": _binomial_score("unusable", "deliveries", "normal_reject_rate"),
         "late_score": _binomial_score("late", "usable", "normal_late_rate"),
     }
     hours = hours.withColumns(scores).withColumns({name: _rescaled(name) for name in scores})
+    missed_per_day = 24 * F.avg("normal_deliveries").over(Window.partitionBy("source_system", "down_since"))
     anomalies = {
         "surge": F.col("volume_score") > threshold,
         "drop": F.col("volume_score") < -threshold,
+        "outage": F.isnotnull("down_since") & (_poisson_score(F.lit(0), missed_per_day) < -threshold),
         "rejects": F.col("reject_score") > threshold,
         "lateness": F.col("late_score") > threshold,
     }
@@ -54,15 +60,17 @@ def score_hours(hourly: DataFrame, threshold: float = 4.0, context_days: int = 7
     ).withColumn("flagged", F.isnotnull("anomalies"))
 
 
-def _with_silent_hours(hourly: DataFrame, max_days: int) -> DataFrame:
-    """An outage leaves no rows, so the hours between deliveries are filled in, until silence has become normal."""
+def _with_silent_hours(hourly: DataFrame) -> DataFrame:
+    """An outage leaves no rows, so each system's hours are filled in up to the last hour in which anyone sent."""
+    end = hourly.agg(F.expr("max(hour_start) + INTERVAL 1 HOUR")).scalar()
     next_hour = F.lead("hour_start").over(Window.partitionBy("source_system").orderBy("hour_start"))
-    silent = F.least(F.zeroifnull(F.timestamp_diff("HOUR", "hour_start", next_hour) - 1), F.lit(24 * max_days))
+    silent = F.timestamp_diff("HOUR", "hour_start", F.coalesce(next_hour, end)) - 1
     return (
         hourly.withColumn("silent", silent)
         .selectExpr("*", "explode(sequence(0, int(silent))) AS later")
         .selectExpr(
             "source_system",
+            f"IF(later > 0 AND silent >= {_DOWN_AFTER_HOURS}, hour_start, NULL) AS down_since",
             "timestampadd(HOUR, later, hour_start) AS hour_start",
             *(f"IF(later = 0, {count}, 0) AS {count}" for count in _COUNTS),
         )
@@ -76,6 +84,11 @@ def _with_normal_rate(hours: DataFrame, name: str, hits: str, trials: str) -> Da
     return hours.withColumn(name, daily_rate).withColumn(name, F.median(name).over(Window.partitionBy("source_system")))
 
 
+def _poisson_score(seen: Column, expected: Column) -> Column:
+    """The square root gives Poisson counts a spread of one half whatever their mean."""
+    return 2 * (F.sqrt(seen + 0.375) - F.sqrt(expected + 0.375))
+
+
 def _binomial_score(hits: str, trials: str, rate: str) -> Column:
     """The signed root of the deviance, which stays near normal even for a handful of trials."""
 
@@ -88,5 +101,6 @@ def _binomial_score(hits: str, trials: str, rate: str) -> Column:
 
 def _rescaled(score: str) -> Column:
     """Real traffic varies more than chance alone would have it; shrink a system's scores by that excess."""
-    spread = F.median(F.abs(score)).over(Window.partitionBy("source_system")) / _NORMAL_MEDIAN_DEVIATION
+    while_up = F.when(F.isnull("down_since"), F.abs(score))
+    spread = F.median(while_up).over(Window.partitionBy("source_system")) / _NORMAL_MEDIAN_DEVIATION
     return F.col(score) / F.greatest(spread, F.lit(1.0))

@@ -18,24 +18,24 @@ _RATED_BY = ("user_id", "content_id", "artist_id", "source")
 _FEATURES = [*(f"{key}_effect" for key in _RATED_BY), "log_length"]
 # A rate starts from this many plays at the overall rate, which is all that an unseen user or item has.
 _PRIOR_PLAYS = 8
-# Training examples are counted per cell of this width, so the fit iterates over cells and not over plays.
-_CELL_WIDTH = 0.25
+MAX_TRAINING_ROWS = 10_000_000
 
 
-def train_completion_model(plays: DataFrame, folder: Folder) -> None:
-    """Learn from plays that carry their item's `artist_id` and `duration_seconds`, and store the model."""
+def train_completion_model(plays: DataFrame, folder: Folder, max_training_rows: int = MAX_TRAINING_ROWS) -> None:
+    """Learn from plays that carry their item's `artist_id` and `duration_seconds`, and store the model.
+
+    The rates count every play. The regression's few weights are fitted on the exact features of at most about
+    `max_training_rows` plays, which are drawn by a hash of their id.
+    """
 
     def store_rates(key: str) -> None:
         rates = plays.groupBy(key).agg(F.count("*").alias("plays"), F.count_if("completed").alias("completions"))
         rates.write.parquet((folder / key).path)
 
     run_concurrently(folder.spark, *(partial(store_rates, key) for key in _RATED_BY))
-    cells = [F.expr(f"round({feature} / {_CELL_WIDTH}) * {_CELL_WIDTH} AS {feature}") for feature in _FEATURES]
-    examples = (
-        _with_features(plays, folder, leave_out_own=True)
-        .groupBy(*cells, F.col("completed").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
+    (n_plays,) = folder.spark.read.parquet((folder / "source").path).selectExpr("coalesce(sum(plays), 1)").first()
+    drawn = plays.where(F.pmod(F.xxhash64("event_id"), F.lit(n_plays)) < max_training_rows)
+    examples = _with_features(drawn, folder, leave_out_own=True).selectExpr("*", "completed AS label", "1 AS weight")
     fit_and_store(examples, _FEATURES, folder / "regression")
 
 

@@ -9,6 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,18 +21,23 @@ from playmart.sources.tables import TableSpec
 SUGGESTIONS = TableSpec("user_id bigint, item_rank int, content_id bigint", key=("user_id", "item_rank"))
 
 _TASTE_DIMENSIONS = 16
-_MIN_GROUP_LISTENERS = 40
-_PAIRS_PER_BLOCK = 500_000
+_MAX_BLOCKS = 1000
 # The chart of all listeners, which fills up the suggestions of a user who has exhausted their group's.
 _EVERYONE = 2**31 - 1
 
 
-def suggest_items(events: DataFrame, count: int = 10, max_groups: int = 24, seed: int = 0) -> DataFrame:
-    """For every listener, the `count` best items that others have played and they have not, or all if fewer."""
+def suggest_items(
+    events: DataFrame, count: int = 10, groups: int = 24, shard_pairs: int = 100_000, seed: int = 0
+) -> DataFrame:
+    """For every listener, the `count` best items that others have played and they have not, or all if fewer.
+
+    Listeners form up to `groups` taste groups, at least two. The factorization gathers all pairs of a user or an
+    item in one task, so one with more than `shard_pairs` of them enters it as several, each with a share.
+    """
     heard = materialize(events.select("user_id", "content_id").distinct(), "heard")
     if heard.isEmpty():
         return heard.to(SUGGESTIONS.schema)
-    listeners = _grouped_listeners(heard, max_groups, seed)
+    listeners = _grouped_listeners(heard, groups, shard_pairs, seed)
     charts = _charts(heard, listeners)
 
     # Charts are cut into sections of doubling length, so reaching down to a place is an equi-join.
@@ -55,28 +61,37 @@ def _section(place: str) -> str:
     return f"length(bin({place}))"
 
 
-def _grouped_listeners(heard: DataFrame, max_groups: int, seed: int) -> DataFrame:
-    """Each listener's `taste` group and number of `items_heard`."""
-    # The factorization takes 32-bit ids.
-    users, items, pair_count = run_concurrently(
+def _shards(heard: DataFrame, key: str, name: str, shard_pairs: int) -> DataFrame:
+    """Each key's number of `pairs`, and its `shards`, which are numbered in a row by the 32-bit id `name`."""
+    sizes = heard.groupBy(key).agg(F.count("*").alias("pairs"), F.ceil(F.count("*") / shard_pairs).alias("shards"))
+    return number_rows(sizes.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"), [key, "shard"], name)
+
+
+def sharded_ratings(heard: DataFrame, shard_pairs: int) -> tuple[DataFrame, DataFrame]:
+    """Every pair as a rating of an `item` shard by a `user` shard, and the users' shards."""
+    users, items = run_concurrently(
         heard.sparkSession,
-        lambda: number_rows(heard.groupBy("user_id").agg(F.count("*").alias("items_heard")), ["user_id"], "user"),
-        lambda: number_rows(heard.select("content_id").distinct(), ["content_id"], "item"),
-        heard.count,
+        lambda: _shards(heard, "user_id", "user", shard_pairs),
+        lambda: _shards(heard, "content_id", "item", shard_pairs),
     )
-    user_count = users.count()
-    groups = min(max_groups, user_count // _MIN_GROUP_LISTENERS)
-    everyone_heard_everything = pair_count == user_count * items.count()
-    if groups < 2 or everyone_heard_everything:
-        return users.withColumn("taste", F.lit(0))
+    for shards, key, name in ((users, "user_id", "user"), (items, "content_id", "item")):
+        shard = f"{name} + pmod(hash(user_id, content_id, '{name}'), shards) AS {name}"
+        heard = heard.join(shards.where("shard = 0"), key).selectExpr(*heard.columns, shard)
+    return heard.selectExpr("user", "item", "1F AS rating"), users
+
 
-    ratings = heard.join(users, "user_id").join(items, "content_id").selectExpr("user", "item", "1F AS rating")
+def _grouped_listeners(heard: DataFrame, groups: int, shard_pairs: int, seed: int) -> DataFrame:
+    """Each listener's `taste` group and number of `items_heard`."""
+    ratings, users = sharded_ratings(heard, shard_pairs)
+    # Each task keeps a buffer for every pair of blocks, so their number follows the cluster and is bounded.
+    blocks = min(heard.sparkSession.sparkContext.defaultParallelism, _MAX_BLOCKS)
     factorization = ALS(rank=_TASTE_DIMENSIONS, implicitPrefs=True, alpha=10.0, regParam=0.1, maxIter=5, seed=seed)
-    factors = factorization.setNumBlocks(2 + pair_count // _PAIRS_PER_BLOCK).fit(ratings).userFactors
-    vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
+    factors = factorization.setNumBlocks(blocks).fit(materialize(ratings, "ratings")).userFactors.toDF("user", "factors")
+    vectors = users.join(factors, "user").groupBy("user_id", F.col("pairs").alias("items_heard"))
+    vectors = vectors.agg(Summarizer.sum(array_to_vector("factors")).alias("factors"))
     with cached(Normalizer(inputCol="factors", outputCol="features").transform(vectors)) as directions:
         clustering = KMeans(k=groups, maxIter=10, tol=0.02, seed=seed, predictionCol="taste").fit(directions)
-        return materialize(users.join(clustering.transform(directions).select("user", "taste"), "user"), "tastes")
+        return materialize(clustering.transform(directions).select("user_id", "items_heard", "taste"), "tastes")
 
 
 def _charts(heard: DataFrame, listeners: DataFrame) -> DataFrame:

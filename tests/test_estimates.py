@@ -10,6 +10,7 @@ import pytest
 
 from playmart.functions.dates import instant
 from playmart.models.anomalies import score_hours
+from playmart.models.tastes import sharded_ratings, suggest_items
 from playmart.plans import analytics, estimates
 from playmart.plans.sql import with_shared_definitions
 from playmart.reports.audience import heavy_hitters
@@ -214,6 +215,19 @@ def test_suggestions_beat_the_most_popular_items_on_later_plays(spark, large_dir
     assert hits(learned) > 1.3 * hits(popular)
 
 
+def test_a_hit_and_a_venue_account_are_factorized_in_shares_that_keep_every_pair(spark):
+    pairs = [(0, item) for item in range(1, 400)] + [(user, 0) for user in range(400)]
+    ratings, _ = sharded_ratings(literal_rows(spark, pairs, "user_id bigint, content_id bigint"), shard_pairs=50)
+    shares = frame(ratings)
+    assert len(shares.drop_duplicates()) == len(pairs)
+    assert max(shares.user.value_counts().max(), shares.item.value_counts().max()) < 80
+
+
+@pytest.mark.parametrize(("pairs", "expected"), [([(1, 1)], []), ([(1, 1), (1, 2), (2, 1)], [(2, 1, 2)])])
+def test_the_smallest_audiences_are_learned_like_any_other(spark, pairs, expected):
+    assert tuples(suggest_items(literal_rows(spark, pairs, "user_id bigint, content_id bigint"), shard_pairs=1)) == expected
+
+
 @on_all_data_sets
 def test_listener_profiles(spark, source_dir):
     sql = """SELECT user_id, count(*), count(DISTINCT started_at::DATE), avg(completed::INT), avg(ms_played / 60000)
@@ -283,6 +297,24 @@ def test_planted_incidents_are_flagged_and_the_daily_rhythm_is_not(spark):
     assert tuples(flagged, "hour_start", "anomalies") == expected
 
 
+def test_long_outages_and_dead_senders_are_flagged_throughout(spark):
+    draw, start, all_hours = np.random.default_rng(7), instant("2024-01-01"), range(60 * 24)
+    silent = {"paused": range(500, 500 + 288), "dead": range(20 * 24, 60 * 24), "quiet and dead": range(900, 60 * 24)}
+    rows = [
+        (start + timedelta(hours=hour), system, 2 if "quiet" in system else int(draw.poisson(400)), 0, 0)
+        for system, gap in silent.items()
+        for hour in all_hours
+        if hour not in gap
+    ]
+    rows += [(start + timedelta(days=day), "weekly", 1, 0, 0) for day in range(0, 60, 7)]
+    schema = "hour_start timestamp, source_system string, deliveries bigint, unusable bigint, late bigint"
+    hours = frame(score_hours(literal_rows(spark, rows, schema)))
+    flagged = hours[hours.flagged]
+    assert len(hours) == 4 * len(all_hours) and flagged.anomalies.str.contains("outage").all()
+    numbers = (flagged.hour_start - start) // timedelta(hours=1)
+    assert numbers.groupby(flagged.source_system).agg(sorted).to_dict() == {s: list(gap) for s, gap in silent.items()}
+
+
 @on_all_data_sets
 def test_every_delivery_is_in_a_scored_hour(spark, source_dir):
     hours = frame(estimates.ingest_anomalies(spark, source_dir))
