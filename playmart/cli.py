@@ -16,9 +16,13 @@ from playmart.quality.suite import run_suite, warehouse_checks
 from playmart.reports import audience, churn, habits, subscribers, tiers
 from playmart.session import build_session
 from playmart.sources.application import Sources
+from playmart.sources.tables import TARGET_FILE_BYTES
+from playmart.warehouse import revisions
 from playmart.warehouse.build import build_warehouse, update_warehouse
+from playmart.warehouse.catalogue import upsert_content
 from playmart.warehouse.dimensions import Dimensions
 from playmart.warehouse.fact import refresh_window
+from playmart.warehouse.history import merge_plan_changes
 from playmart.warehouse.layout import Warehouse
 from playmart.warehouse.maintenance import events_sent_by, remove_events
 
@@ -49,6 +53,12 @@ def _open(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _open_to_write(args: Namespace) -> Warehouse:
+    warehouse = _open(args)
+    warehouse.recover()
+    return warehouse
+
+
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -70,19 +80,45 @@ def _update(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Rebuild one time window of the fact from Silver."""
-    warehouse = _open(args)
+    warehouse = _open_to_write(args)
     star = warehouse.published_star()
     refresh_window(star.fact, warehouse.silver, star.dimensions(), TimeWindow(args.start, args.end), star.last_load())
 
 
+def _revise(args: Namespace) -> None:
+    """Carry the feeds of plan and catalogue changes into the published star, keeping its keys."""
+    warehouse = _open_to_write(args)
+    star, read = warehouse.published_star(), Sources(warehouse.spark, args.sources).read
+    upsert_content(star.dim_content, warehouse.rejected_content_changes, read("content_changes"), read("artists"))
+    merge_plan_changes(warehouse.user_history, read("user_changes"), read("price_plans"), read("app_users"))
+    revisions.adopt_versions(star.dim_user, warehouse.user_history.read())
+    revisions.repoint_plays(star)
+    revisions.load_waiting_plays(warehouse)
+
+
+def _extend(args: Namespace) -> None:
+    """Add days to the published star's calendar and load the plays that waited for them."""
+    revisions.extend_calendar(_open_to_write(args), Calendar(args.first_day, args.last_day))
+
+
+def _replay(args: Namespace) -> None:
+    """Rebuild Silver and the fact from Bronze, so that corrections which came after their load take effect."""
+    revisions.replay_bronze(_open_to_write(args))
+
+
+def _recover(args: Namespace) -> None:
+    """Finish the commits that a stopped job left undone, so that all tables can be read again."""
+    _open_to_write(args)
+
+
 def _compact(args: Namespace) -> None:
-    """Merge the small files that incremental loads left in some months of the fact."""
-    _open(args).published_star().fact.compact(TimeWindow(args.start, args.end))
+    """Merge the small files that incremental loads left on some days of the fact."""
+    _open(args).published_star().fact.compact(TimeWindow(args.start, args.end), args.target_mib << 20)
 
 
 def _remove(args: Namespace) -> None:
     """Remove every event that one system delivered from Bronze, Silver and the published star."""
-    warehouse = _open(args)
+    warehouse = _open_to_write(args)
     remove_events(warehouse, events_sent_by(warehouse.bronze.read(), args.system))
 
 
@@ -110,7 +146,9 @@ def _sql(args: Namespace) -> None:
 
 def _run(args: Namespace) -> None:
     """Run one self-contained job on a folder of sources."""
-    _emit(jobs()[args.job](build_session(), args.sources), args)
+    job, calendar = jobs()[args.job], Calendar(args.first_day, args.last_day)
+    options = {"calendar": calendar} if "calendar" in inspect.signature(job).parameters else {}
+    _emit(job(build_session(), args.sources, **options), args)
 
 
 def _jobs(_: Namespace) -> None:
@@ -123,7 +161,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="playmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(handler: Callable, *positionals: str, emits: bool = False) -> ArgumentParser:
+    def command(handler: Callable, *positionals: str, emits: bool = False, dated: bool = False) -> ArgumentParser:
         sub = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
         for name in positionals:
@@ -131,17 +169,25 @@ def _parser() -> ArgumentParser:
         if emits:
             sub.add_argument("--output", help="a new folder for the result as Parquet; default: show it")
             sub.add_argument("--rows", type=int, default=50, help="how many rows to show")
+        if dated:
+            sub.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day)
+            sub.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last_day)
         return sub
 
-    build = command(_build, "sources", "warehouse")
-    build.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day)
-    build.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last_day)
+    build = command(_build, "sources", "warehouse", dated=True)
     build.add_argument("--batch", default="raw", help="names the raw export; a name is appended only once")
     build.add_argument("--months-per-commit", type=int, help="load the fact in parts of this many months")
 
     command(_update, "sources", "warehouse").add_argument("--batch", required=True, help="names the export")
 
-    for windowed in (command(_refresh, "warehouse"), command(_compact, "warehouse")):
+    command(_revise, "sources", "warehouse")
+    command(_extend, "warehouse", dated=True)
+    command(_replay, "warehouse")
+    command(_recover, "warehouse")
+
+    compact = command(_compact, "warehouse")
+    compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="the file size to aim for")
+    for windowed in (command(_refresh, "warehouse"), compact):
         windowed.add_argument("--start", type=instant, required=True)
         windowed.add_argument("--end", type=instant, required=True, help="excluded")
 
@@ -155,7 +201,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--end", type=instant, help="excluded")
 
     command(_sql, "warehouse", "query", emits=True)
-    command(_run, "sources", emits=True).add_argument("job", choices=jobs(), metavar="job")
+    command(_run, "sources", emits=True, dated=True).add_argument("job", choices=jobs(), metavar="job")
     command(_jobs)
     return parser
 

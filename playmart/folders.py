@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,56 +14,110 @@ from playmart.session import configure
 class Folder:
     """A folder, with empty marker files to record that a piece of work is complete."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None) -> None:
+        self.spark, self._parent = spark, parent
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def _resolve(self):
+    @cached_property
+    def _handle(self):
+        """Hadoop's file system and path. A subfolder takes over its parent's file system, which saves calls to the JVM."""
+        if self._parent:
+            file_system, parent_path = self._parent._handle
+            return file_system, parent_path.suffix(self.path.removeprefix(self._parent.path))
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self._handle
         return file_system.exists(path)
 
     def create(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self._handle
         file_system.mkdirs(path)
 
     def children(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self._handle
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def any_child(self) -> "Folder | None":
-        """One of the folder's entries, without listing them all; None if it is empty."""
-        file_system, path = self._resolve()
-        entries = file_system.listStatusIterator(path)
-        return self / entries.next().getPath().getName() if entries.hasNext() else None
+    def _data_entries(self) -> dict:
+        """The status of each entry that Spark's readers do not pass over, by name."""
+        file_system, path = self._handle
+        statuses = file_system.listStatus(path) if file_system.exists(path) else []
+        return {name: status for status in statuses if not (name := status.getPath().getName()).startswith(("_", "."))}
+
+    def data_file_sizes(self) -> list[int]:
+        return [status.getLen() for status in self._data_entries().values()]
+
+    def _rename(self, target: "Folder") -> None:
+        file_system, path = self._handle
+        if not file_system.rename(path, target._handle[1]):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def move_data_into(self, target: "Folder") -> None:
+        """Add this folder's data files to the same subfolders of `target`. A repeat moves what is left."""
+        target.create()
+        for name, status in self._data_entries().items():
+            if status.isDirectory() and (target / name).exists():
+                (self / name).move_data_into(target / name)
+            else:
+                (self / name)._rename(target / name)
+
+    def write_note(self, name: str, text: str) -> None:
+        """Create a small text file, which appears whole or not at all."""
+        draft = self / f"{name}.draft"
+        file_system, path = draft._handle
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+        draft._rename(self / name)
+
+    def read_note(self, name: str) -> str:
+        file_system, path = (self / name)._handle
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def mark(self, marker: str) -> None:
-        file_system, path = (self / marker)._resolve()
+        file_system, path = (self / marker)._handle
         file_system.createNewFile(path)
 
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
-    def temporary_child(self, label: str) -> "Folder":
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        child = self / f"{label}-{uuid.uuid4().hex}"
-        file_system, path = child._resolve()
-        file_system.mkdirs(path)
+    def new_child(self, label: str) -> "OwnFolder":
+        """A new, uniquely named subfolder."""
+        return OwnFolder(self, label)
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made under a name of its own choosing. Only such a folder can be removed."""
+
+    def __init__(self, parent: Folder, label: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}", parent)
+        self.create()
+
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder, beginning with the entry `first`."""
+        for folder in [self / first, self] if first else [self]:
+            file_system, path = folder._handle
+            file_system.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        file_system, path = self._handle
         file_system.deleteOnExit(path)
-        return child
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write rows into the folder and read them back."""
+        rows.write.mode("append").parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -76,9 +131,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder in shared storage, which every executor reaches and none takes with it."""
-    return Folder(configure(spark), shared_root(spark)).temporary_child(label)
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in shared storage, which no lost executor takes with it. It goes when the application ends."""
+    folder = Folder(configure(spark), shared_root(spark)).new_child(label)
+    folder.remove_on_exit()
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -87,10 +144,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, freezes the rows against later changes to their inputs, and tells the planner
     their true size, by which it decides between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return scratch_folder(rows.sparkSession, label).keep(rows)
 
 
 @contextmanager

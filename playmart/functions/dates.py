@@ -72,6 +72,11 @@ class TimeWindow:
         started = not self.start or month_key_of(self.start) <= month
         return started and (not self.end or month <= month_key_of(self.end - timedelta.resolution))
 
+    def day_keys(self) -> tuple[int, int]:
+        """The first and the last day that the window touches, as numbers YYYYMMDD."""
+        days = self.start or date.min, self.end - timedelta.resolution if self.end else date.max
+        return tuple(month_key_of(day) * 100 + day.day for day in days)
+
     def split(self, *cuts: Moment) -> list["TimeWindow"]:
         """The consecutive windows that cutting this one at the given ascending instants leaves."""
         return [TimeWindow.between(start, end) for start, end in pairwise([self.start, *cuts, self.end])]

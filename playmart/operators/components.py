@@ -8,7 +8,7 @@ their minimum, so neither a long chain nor a huge component ends up in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.folders import materialize
+from playmart.folders import scratch_folder
 from playmart.operators.skew import for_hot_keys
 
 
@@ -18,9 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest nodes themselves have no row, like nodes without links: each is its own component's name.
     """
     links = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct(), "links")
+    folder = scratch_folder(edges.sparkSession, "links")
+    links = folder.keep(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        previous, folder = folder, scratch_folder(edges.sparkSession, "links")
+        links = folder.keep(_small_star(_large_star(links)))
+        previous.remove()
     return links.toDF("node", "component")
 
 

@@ -6,7 +6,7 @@ slots before the shuffle, and only slots are put in order, of which the busiest
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_PAUSE = timedelta(minutes=30)
@@ -24,25 +24,12 @@ def session_slots(events: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFr
     )
 
 
-def _merged() -> list[Column]:
-    return [
-        F.min("first_play").alias("first_play"),
-        F.max("last_play").alias("last_play"),
-        F.sum("plays").alias("plays"),
-        F.sum("total_ms").alias("total_ms"),
-    ]
-
-
-def stitch_sessions(slots: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """Join slots into sessions wherever one start follows another within `max_pause`. A slot may repeat."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    opens = F.col("first_play") > F.lag("last_play").over(in_order) + F.lit(max_pause)
-    return (
-        slots.groupBy("user_id", "slot")
-        .agg(*_merged())
-        .withColumn("opens", opens)
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("user_id", "session")
-        .agg(*_merged())
-        .drop("session")
-    )
+def with_sessions(stretches: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """Number each user's `session`s over slots or earlier sessions, which may overlap.
+
+    A stretch opens a new session if its first play comes more than `max_pause` after all earlier plays.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("first_play")
+    reach = F.max("last_play").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(max_pause)
+    opening = stretches.withColumn("opens", F.col("first_play") > reach)
+    return opening.withColumn("session", F.count_if("opens").over(in_order)).drop("opens")

@@ -3,170 +3,166 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.folders import materialize, scratch_folder
-from playmart.functions.dates import Moment, TimeWindow, date_key
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, Moment, TimeWindow, date_key
 from playmart.plans.inputs import Inputs
 from playmart.reports import arrivals, audience, churn, habits, subscribers, tiers
-from playmart.session import run_concurrently
 from playmart.sources.tables import Table
-from playmart.warehouse.dimensions import (
-    Dimensions,
-    build_dim_content,
-    build_dim_date,
-    build_dim_device,
-    build_dim_user,
-)
-from playmart.warehouse.fact import attribute_plays, fact_rows, load_fact
+from playmart.warehouse.dimensions import build_dim_date
+from playmart.warehouse.fact import attribute_plays, load_fact
 from playmart.warehouse.history import build_user_history, version_starts
 from playmart.warehouse.layout import Warehouse
 from playmart.warehouse.profiles import tracked_versions
 from playmart.warehouse.star import publish_wide_view, widen
 
 
-def listening_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+def listening_by_tier(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Minutes and plays per tier and month, each play counting under the tier held when it was played."""
-    return tiers.monthly_listening(Inputs(spark, source_dir).plays())
+    return tiers.monthly_listening(Inputs(spark, source_dir, calendar).plays())
 
 
-def attribution_difference(spark: SparkSession, source_dir: str) -> DataFrame:
+def attribution_difference(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """By how much each tier's minutes would be off if plays were credited to users' current tiers."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
     return tiers.compare_attributions(inputs.plays(), inputs.history)
 
 
 def minutes_in_window(
-    spark: SparkSession, source_dir: str, start: Moment | None = "2024-01-01", end: Moment | None = "2024-02-01"
+    spark: SparkSession,
+    source_dir: str,
+    start: Moment | None = "2024-01-01",
+    end: Moment | None = "2024-02-01",
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Store the monthly fact and total one window's minutes per tier, reading only the months it overlaps."""
-    inputs, fact = Inputs(spark, source_dir), Warehouse.scratch(spark).draft_star().fact
+    inputs, fact = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark).draft_star().fact
     dimensions = inputs.dimension_keys()
     load_fact(fact, inputs.events(), dimensions)
     return tiers.minutes_by_tier(fact.read_window(TimeWindow.between(start, end)).join(dimensions.user, "user_sk"))
 
 
-def user_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_tier_summary(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every user's listening, split by the tier they held at play time."""
-    return tiers.listening_per_user_and_tier(Inputs(spark, source_dir).plays())
+    return tiers.listening_per_user_and_tier(Inputs(spark, source_dir, calendar).plays())
 
 
-def listening_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def listening_by_country(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Listening by the country and tier that each user had at play time."""
     inputs = Inputs(spark, source_dir)
     starts = version_starts(*inputs.billing())
     versions = materialize(tracked_versions(starts, inputs.read("app_users"), inputs.read("user_changes")), "history")
-    return tiers.listening_per_country(attribute_plays(inputs.events(), versions, inputs.content_ids()), versions)
+    return tiers.listening_per_country(attribute_plays(inputs.events(), versions, inputs.content_ids(), calendar), versions)
 
 
-def unbilled_listening(spark: SparkSession, source_dir: str) -> DataFrame:
+def unbilled_listening(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """How much of each paid tier's listening happened after billing had ended the subscription."""
     inputs = Inputs(spark, source_dir)
     versions = materialize(build_user_history(*inputs.billing(), "ended_at"), "history")
-    return tiers.listening_after_billing_end(attribute_plays(inputs.events(), versions, inputs.content_ids()))
+    return tiers.listening_after_billing_end(attribute_plays(inputs.events(), versions, inputs.content_ids(), calendar))
 
 
-def top_artists_by_tier(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+def top_artists_by_tier(
+    spark: SparkSession, source_dir: str, top: int = 10, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The most heard artists of each tier and month."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
     return tiers.top_artists(inputs.plays(inputs.catalogue()), top)
 
 
-def listening_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def listening_cube(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Plays, completions and minutes for every combination of tier, country, content type and device type."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
     plays = inputs.plays(inputs.read("content_items"))
     return tiers.measure_cube(plays.join(inputs.read("devices"), "device_id", "left"))
 
 
-def playback_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+def playback_wide(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Publish the view `playback_wide` over the star, one flat row per play, and query it."""
     inputs = Inputs(spark, source_dir)
-    dimensions = Dimensions(
-        *run_concurrently(
-            spark,
-            lambda: build_dim_user(build_user_history(*inputs.billing())),
-            lambda: build_dim_content(inputs.read("content_items"), inputs.read("artists")),
-            lambda: build_dim_device(inputs.read("devices")),
-        )
-    )
-    return publish_wide_view(fact_rows(inputs.events(), dimensions), dimensions)
-
-
-def earliest_plays(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
+    plays = attribute_plays(inputs.events(), inputs.history, None, calendar).withColumn("date_key", date_key("started_at"))
+    dimensions = inputs.catalogue(), inputs.read("devices"), build_dim_date(spark, calendar)
+    return publish_wide_view(widen(plays, *dimensions, by="id"))
+
+
+def earliest_plays(
+    spark: SparkSession, source_dir: str, count: int = 20, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """A preview of the wide view: its first plays by time. Only those are given their descriptions."""
-    inputs, in_order = Inputs(spark, source_dir), ["started_at", "event_id"]
+    inputs, in_order = Inputs(spark, source_dir, calendar), ["started_at", "event_id"]
     first = inputs.plays().orderBy(in_order).limit(count).withColumn("date_key", date_key("started_at"))
-    return widen(first, inputs.catalogue(), inputs.read("devices"), build_dim_date(spark), by="id").orderBy(in_order)
+    dimensions = inputs.catalogue(), inputs.read("devices"), build_dim_date(spark, calendar)
+    return widen(first, *dimensions, by="id").orderBy(in_order)
 
 
-def weekly_listening_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekly_listening_trend(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every user's weekly minutes next to those of their previous active week."""
-    return habits.with_previous_week(habits.weekly_minutes(Inputs(spark, source_dir).plays())).drop("last_play")
+    return habits.with_previous_week(habits.weekly_minutes(Inputs(spark, source_dir, calendar).plays())).drop("last_play")
 
 
-def weekly_audience_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekly_audience_flow(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """How each week's audience comes about: first-time, retained, returned and lost listeners."""
-    return habits.audience_flow(Inputs(spark, source_dir).plays())
+    return habits.audience_flow(Inputs(spark, source_dir, calendar).plays(), calendar)
 
 
-def rolling_listening(spark: SparkSession, source_dir: str) -> DataFrame:
+def rolling_listening(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each user's trailing 7-day and 28-day minutes on every day they listened."""
-    return habits.trailing_minutes(Inputs(spark, source_dir).plays())
+    return habits.trailing_minutes(Inputs(spark, source_dir, calendar).plays())
 
 
-def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_summary(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One row per listening session, showing those that straddle a change of tier."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
     return habits.client_sessions(inputs.plays(), inputs.plan_codes())
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The share of each weekly signup cohort that still listens in the following weeks."""
-    inputs = Inputs(spark, source_dir)
-    return habits.signup_retention(inputs.plays(), inputs.read("app_users"))
+    inputs = Inputs(spark, source_dir, calendar)
+    return habits.signup_retention(inputs.plays(), inputs.read("app_users"), calendar)
 
 
-def declining_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+def declining_listeners(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Paying users whose weekly listening has only ever fallen."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
     return churn.declining_payers(inputs.plays(), inputs.history)
 
 
-def inactive_payers(spark: SparkSession, source_dir: str) -> DataFrame:
+def inactive_payers(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Paying users without a play in the last 30 days of the data."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
     return churn.idle_payers(inputs.plays(), inputs.history)
 
 
-def churn_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_watchlist(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Paying users who are declining or inactive, with the monthly price at stake."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
     return churn.payers_at_risk(inputs.plays(), inputs.history)
 
 
-def declining_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+def declining_streaks(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Paying users whose listening fell for at least three weeks running."""
-    inputs = Inputs(spark, source_dir)
-    return churn.decline_streaks(inputs.plays(), inputs.history)
+    inputs = Inputs(spark, source_dir, calendar)
+    return churn.decline_streaks(inputs.plays(), inputs.history, calendar)
 
 
-def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_tier(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Monthly revenue per tier, accrued by day at the price that each version carried."""
-    return subscribers.accrued_revenue(build_user_history(*Inputs(spark, source_dir).billing()))
+    return subscribers.accrued_revenue(build_user_history(*Inputs(spark, source_dir).billing()), calendar)
 
 
-def recurring_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+def recurring_revenue_bridge(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each month's change in recurring revenue, split into new payers, raises, cuts and lost payers."""
-    return subscribers.recurring_revenue_changes(build_user_history(*Inputs(spark, source_dir).billing()))
+    return subscribers.recurring_revenue_changes(build_user_history(*Inputs(spark, source_dir).billing()), calendar)
 
 
-def tier_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+def tier_survival(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """How long users stay on each tier, allowing for the stays that have not ended yet."""
-    return subscribers.survival_on_tier(version_starts(*Inputs(spark, source_dir).billing()))
+    return subscribers.survival_on_tier(version_starts(*Inputs(spark, source_dir).billing()), calendar)
 
 
-def daily_tier_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_tier_engagement(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each tier's daily listening in relation to the number of users who held it."""
-    inputs = Inputs(spark, source_dir)
-    return subscribers.daily_engagement(inputs.plays(), inputs.history)
+    inputs = Inputs(spark, source_dir, calendar)
+    return subscribers.daily_engagement(inputs.plays(), inputs.history, calendar)
 
 
 def tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,10 +170,12 @@ def tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return subscribers.monthly_transitions(version_starts(*Inputs(spark, source_dir).billing()))
 
 
-def listening_around_plan_change(spark: SparkSession, source_dir: str) -> DataFrame:
+def listening_around_plan_change(
+    spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each user's listening in the two weeks before and after every change of tier."""
-    inputs = Inputs(spark, source_dir)
-    return subscribers.listening_around_switches(inputs.plays(), inputs.history)
+    inputs = Inputs(spark, source_dir, calendar)
+    return subscribers.listening_around_switches(inputs.plays(), inputs.history, calendar)
 
 
 def arrival_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,16 +188,16 @@ def approx_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.delay_percentiles(Inputs(spark, source_dir).deliveries())
 
 
-def approx_listeners_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_listeners_by_tier(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Estimated distinct listeners and items per tier and month."""
-    return audience.monthly_audience(Inputs(spark, source_dir).plays())
+    return audience.monthly_audience(Inputs(spark, source_dir, calendar).plays())
 
 
-def approx_rolling_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_rolling_listeners(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Store a sketch per day and tier, and estimate every day's 30-day listeners from the sketches alone."""
     sketches = Table(scratch_folder(spark, "daily-sketches"), audience.DAILY_SKETCHES)
-    sketches.replace_all(audience.daily_sketches(Inputs(spark, source_dir).plays()))
-    return audience.rolling_audience(sketches.read())
+    sketches.replace_all(audience.daily_sketches(Inputs(spark, source_dir, calendar).plays()))
+    return audience.rolling_audience(sketches.read(), calendar)
 
 
 def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:

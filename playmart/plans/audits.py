@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.folders import materialize, scratch_folder
-from playmart.functions.dates import DEFAULT_CALENDAR
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from playmart.operators.constraints import Constraint, ConstraintViolation, max_lengths
 from playmart.plans.inputs import Inputs
 from playmart.quality import delivery_audits, fact_checks, history_checks, reconciliation, suite
@@ -15,22 +15,25 @@ from playmart.sources.tables import MonthlyTable, Table, TableSpec
 from playmart.warehouse import specs
 from playmart.warehouse.deliveries import latest_events
 from playmart.warehouse.dimensions import Dimensions, build_dim_date
-from playmart.warehouse.fact import attribute_plays
 
 
 def _audited_star(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The audited fact with its users, items and days. That warehouse keys items by their natural id."""
     items = inputs.content_ids().toDF("content_sk")
-    return inputs.read("audit_fact"), inputs.read("audit_dim_user"), items, build_dim_date(inputs.spark)
+    return inputs.read("audit_fact"), inputs.read("audit_dim_user"), items, build_dim_date(inputs.spark, inputs.calendar)
+
+
+def _judged_events(inputs: Inputs) -> DataFrame:
+    """The events that one load of the raw deliveries puts into Silver, with what keeps them out of the fact."""
+    events = latest_events(inputs.deliveries()).select("event_id", "user_id", "started_at", "content_id")
+    references = inputs.history, inputs.content_ids(), inputs.calendar
+    return reconciliation.with_missing_references(events, *references).drop("content_id")
 
 
 def _silver_and_fact(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The events that one load of the raw deliveries puts into Silver, and those that reach the fact."""
-    events = latest_events(inputs.deliveries()).select(
-        "event_id", "user_id", "content_id", "started_at", "ms_played", "completed"
-    )
-    silver, history = run_concurrently(inputs.spark, lambda: materialize(events, "silver"), lambda: inputs.history)
-    return silver, attribute_plays(silver, history, inputs.content_ids())
+    """The judged events, computed once, and those of them that reach the fact."""
+    silver = materialize(_judged_events(inputs), "silver")
+    return silver, silver.where(f"NOT {reconciliation.IS_HELD_BACK}")
 
 
 def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,9 +41,9 @@ def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_checks.repeated_grain(Inputs(spark, source_dir).read("audit_fact"))
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Audited fact rows that point at a missing user version, item or day."""
-    return fact_checks.orphaned_rows(*_audited_star(Inputs(spark, source_dir)))
+    return fact_checks.orphaned_rows(*_audited_star(Inputs(spark, source_dir, calendar)))
 
 
 def check_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,37 +77,37 @@ def check_history_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return history_checks.history_gaps(Inputs(spark, source_dir).read("audit_dim_user"))
 
 
-def check_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_freshness(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The latest play in Silver and in the fact, if they differ."""
-    return reconciliation.stale_fact(*_silver_and_fact(Inputs(spark, source_dir)))
+    return reconciliation.stale_fact(*_silver_and_fact(Inputs(spark, source_dir, calendar)))
 
 
-def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_counts(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Silver's and the fact's row counts side by side."""
-    return reconciliation.row_counts(*_silver_and_fact(Inputs(spark, source_dir)))
+    return reconciliation.row_counts(*_silver_and_fact(Inputs(spark, source_dir, calendar)))
 
 
-def missing_from_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def missing_from_fact(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The Silver events that never reach the fact, and why."""
-    inputs = Inputs(spark, source_dir)
-    return reconciliation.missing_events(*_silver_and_fact(inputs), inputs.history, inputs.content_ids())
+    return _judged_events(Inputs(spark, source_dir, calendar)).where(reconciliation.IS_HELD_BACK)
 
 
-def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_suite(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Run the ten routine checks as one job, store their findings, and report which of them pass."""
-    inputs = Inputs(spark, source_dir)
+    inputs = Inputs(spark, source_dir, calendar)
+    silver, fact = _silver_and_fact(inputs)
     checks = {
         **suite.star_checks(*_audited_star(inputs)),
-        **suite.load_checks(*_silver_and_fact(inputs), inputs.history, inputs.content_ids(), DEFAULT_CALENDAR),
+        **suite.load_checks(silver, fact, lambda: silver.where(reconciliation.IS_HELD_BACK)),
     }
     return suite.run_suite(checks, scratch_folder(spark, "quality"))
 
 
-def constraint_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def constraint_validation(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Publish the audited fact and user dimension only if they keep every rule, and count the violations."""
-    inputs, target = Inputs(spark, source_dir), scratch_folder(spark, "published")
+    inputs, target = Inputs(spark, source_dir, calendar), scratch_folder(spark, "published")
     fact, users, items, _ = _audited_star(inputs)
-    dimensions = Dimensions(users, items, inputs.read("devices").selectExpr("device_id AS device_sk"))
+    dimensions = Dimensions(users, items, inputs.read("devices").selectExpr("device_id AS device_sk"), calendar)
     user_rules = specs.VERSION_KEY, specs.VERSION_INTERVAL, max_lengths(**specs.VERSION_TEXT_LIMITS)
 
     def publish(table: Table, rows: DataFrame, constraints: Sequence[Constraint]) -> list[tuple]:
@@ -125,10 +128,10 @@ def constraint_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return literal_rows(spark, fact_report + user_report, schema)
 
 
-def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The fate of every raw delivery on its way to the fact, counted per arrival day."""
     inputs = Inputs(spark, source_dir)
-    return reconciliation.delivery_fates(inputs.deliveries(), inputs.history, inputs.content_ids())
+    return reconciliation.delivery_fates(inputs.deliveries(), inputs.history, inputs.content_ids(), calendar)
 
 
 def duplicate_plays(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from playmart.plans import analytics, audits, builds, dimensions, estimates, facts, ingestion, streams
+from playmart.plans import analytics, audits, builds, dimensions, estimates, facts, ingestion, streams, upkeep
 
-_MODULES = (ingestion, dimensions, facts, builds, analytics, audits, streams, estimates)
+_MODULES = (ingestion, dimensions, facts, builds, upkeep, analytics, audits, streams, estimates)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

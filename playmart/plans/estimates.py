@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.folders import materialize, scratch_folder
-from playmart.functions.dates import ALL_TIME
+from playmart.functions.dates import ALL_TIME, DEFAULT_CALENDAR, Calendar
 from playmart.models import anomalies, completion, lapse, projection, segments, tastes, upgrades
 from playmart.plans.inputs import Inputs
 from playmart.reports.arrivals import hourly_arrivals
@@ -16,25 +16,34 @@ from playmart.warehouse.history import build_user_history
 DEFAULT_CUTOFF = date(2024, 4, 1)
 
 
-def lapse_risk_model(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def lapse_risk_model(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Train, store and apply a model of which paying users will not listen in the 30 days from the cutoff."""
-    inputs, folder = Inputs(spark, source_dir), scratch_folder(spark, "models") / "lapse"
+    inputs, folder = Inputs(spark, source_dir, calendar), scratch_folder(spark, "models") / "lapse"
     days = materialize(lapse.listening_days(inputs.plays()), "listening-days")
     model = lapse.LapseModel(days, inputs.history, inputs.read("subscriptions"), folder)
     model.train(cutoff)
     return model.score(cutoff)
 
 
-def completion_model(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def completion_model(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    max_training_rows: int = completion.MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Train and store a model on the plays before the cutoff, and give each later play its chance of completion."""
     inputs, model = Inputs(spark, source_dir), scratch_folder(spark, "models") / "completion"
     plays = inputs.read("playback_events").join(inputs.read("content_items"), "content_id")
     earlier, later = (plays.where(window.contains("started_at")) for window in ALL_TIME.split(cutoff))
-    completion.train_completion_model(earlier, model)
+    completion.train_completion_model(earlier, model, max_training_rows)
     return completion.score_completion(later, model).select("event_id", "completed", "probability")
 
 
-def content_recommendations(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def content_recommendations(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF, taste_groups: int = 24
+) -> DataFrame:
     """Store and return ten unheard items for each listener, learned from the plays before the cutoff."""
     inputs, suggestions = Inputs(spark, source_dir), Table(scratch_folder(spark, "suggestions"), tastes.SUGGESTIONS)
     training_time, _ = ALL_TIME.split(cutoff)
@@ -44,7 +53,7 @@ def content_recommendations(spark: SparkSession, source_dir: str, cutoff: date =
         .join(inputs.content_ids(), "content_id", "left_semi")
         .join(inputs.read("app_users"), "user_id", "left_semi")
     )
-    suggestions.replace_all(tastes.suggest_items(training))
+    suggestions.replace_all(tastes.suggest_items(training, groups=taste_groups))
     return suggestions.read()
 
 
@@ -60,15 +69,17 @@ def shared_device_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return device_groups(inputs.read("playback_events"), inputs.read("app_users"), history)
 
 
-def tier_mix_projection(spark: SparkSession, source_dir: str, months: int = 12) -> DataFrame:
+def tier_mix_projection(
+    spark: SparkSession, source_dir: str, months: int = 12, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The expected number of users on each tier for the months after the calendar."""
-    return projection.project_tier_mix(build_user_history(*Inputs(spark, source_dir).billing()), months=months)
+    return projection.project_tier_mix(build_user_history(*Inputs(spark, source_dir).billing()), calendar, months=months)
 
 
-def upgrade_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+def upgrade_effect(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The change in weekly minutes after leaving the free tier, against comparable users who stayed."""
-    inputs = Inputs(spark, source_dir)
-    return upgrades.upgrade_effects(inputs.plays(), inputs.history)
+    inputs = Inputs(spark, source_dir, calendar)
+    return upgrades.upgrade_effects(inputs.plays(), inputs.history, calendar)
 
 
 def ingest_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:

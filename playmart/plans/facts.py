@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.folders import materialize, scratch_folder
-from playmart.functions.dates import Moment, TimeWindow, month_key
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, Moment, TimeWindow, month_key
 from playmart.functions.measures import or_zero, total
 from playmart.plans.ingestion import split_by_arrival
 from playmart.plans.inputs import Inputs
@@ -42,30 +42,36 @@ def _daily_totals(fact_rows: DataFrame, phase: str) -> DataFrame:
     )
 
 
-def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_load(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Load the monthly fact from the application's plays, reconcile it and return it."""
-    inputs, fact = Inputs(spark, source_dir), Warehouse.scratch(spark).draft_star().fact
+    inputs, fact = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark).draft_star().fact
     load_fact(fact, inputs.events(), inputs.dimension_keys())
     reconcile(inputs.events(), fact)
     return fact.read().drop("load_number")
 
 
-def fact_incremental_load(spark: SparkSession, source_dir: str, cut: Moment = "2024-03-01") -> DataFrame:
-    """Load the fact from the deliveries before a cut, then twice from the rest; each row names its run."""
-    inputs, warehouse = Inputs(spark, source_dir), Warehouse.scratch(spark)
-    earlier, later = split_by_arrival(inputs.deliveries(), cut)
+def fact_incremental_load(
+    spark: SparkSession, source_dir: str, cut: Moment = "2024-03-01", calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Load the fact from the deliveries before a cut, then twice from all of them; each row names its run."""
+    inputs, warehouse = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark)
+    earlier, _ = split_by_arrival(inputs.deliveries(), cut)
     star, dimensions = _first_load(warehouse, inputs, earlier)
     for _ in range(2):
-        merge_deliveries(warehouse, later, load_number=2)
+        merge_deliveries(warehouse, inputs.deliveries(), load_number=2)
         load_fact(star.fact, warehouse.silver.read(), dimensions, load_number=2)
     return star.fact.read().withColumnRenamed("load_number", "run_number")
 
 
 def fact_window_refresh(
-    spark: SparkSession, source_dir: str, start: Moment = "2024-01-01", end: Moment = "2024-01-02"
+    spark: SparkSession,
+    source_dir: str,
+    start: Moment = "2024-01-01",
+    end: Moment = "2024-01-02",
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Load the fact from on-time deliveries, absorb the late ones of one window twice, and count each day."""
-    inputs, warehouse = Inputs(spark, source_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark)
     deliveries, window = inputs.deliveries(), TimeWindow.between(start, end)
     star, dimensions = _first_load(warehouse, inputs, deliveries.where(~is_late_delivery()))
     before = materialize(_daily_totals(star.fact.read(), "before"), "totals")
@@ -82,9 +88,11 @@ def fact_window_refresh(
     )
 
 
-def late_days_refresh(spark: SparkSession, source_dir: str, cut: Moment = "2024-04-20") -> DataFrame:
+def late_days_refresh(
+    spark: SparkSession, source_dir: str, cut: Moment = "2024-04-20", calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Refresh just the days that events arriving from `cut` on belong to, and show how each changed."""
-    inputs, warehouse = Inputs(spark, source_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark)
     earlier, later = split_by_arrival(inputs.deliveries(), cut)
     star, dimensions = _first_load(warehouse, inputs, earlier)
 
@@ -106,9 +114,11 @@ def late_days_refresh(spark: SparkSession, source_dir: str, cut: Moment = "2024-
     )
 
 
-def event_removal(spark: SparkSession, source_dir: str, source_system: str = "test_client") -> DataFrame:
+def event_removal(
+    spark: SparkSession, source_dir: str, source_system: str = "test_client", calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Remove every event that one system delivered from all layers, and count each layer before and after."""
-    inputs, warehouse = Inputs(spark, source_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark)
     append_deliveries(warehouse.bronze, "raw", inputs.deliveries())
     star, _ = _first_load(warehouse, inputs, warehouse.bronze.read())
     layers = {"bronze": warehouse.bronze, "silver": warehouse.silver, "fact": star.fact}
@@ -125,9 +135,11 @@ def event_removal(spark: SparkSession, source_dir: str, source_system: str = "te
     return literal_rows(spark, rows, "layer string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
-def churn_flags_after_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def churn_flags_after_deliveries(
+    spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Add the events that only the raw deliveries have to the fact, and show what that does to churn flags."""
-    inputs, warehouse = Inputs(spark, source_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark)
     fact, dimensions = warehouse.draft_star().fact, inputs.dimension_keys()
 
     def flags(name: str) -> DataFrame:

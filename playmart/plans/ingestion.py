@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import ALL_TIME, Moment
+from playmart.functions.dates import ALL_TIME, Moment, TimeWindow
 from playmart.plans.inputs import Inputs
 from playmart.warehouse.bronze import append_deliveries, land_files, land_once
 from playmart.warehouse.deliveries import unusable_deliveries
@@ -23,7 +23,7 @@ def bronze_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     events, bronze = Inputs(spark, source_dir).read("playback_events"), Warehouse.scratch(spark).bronze
     land_once(bronze, events)
     land_once(bronze, events)
-    return bronze.read()
+    return bronze.read().drop("sender_id")
 
 
 def bronze_append(spark: SparkSession, source_dir: str, cuts: Sequence[Moment] = ("2024-03-01",)) -> DataFrame:
@@ -71,11 +71,11 @@ def silver_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_incremental_merge(
     spark: SparkSession, source_dir: str, cuts: Sequence[Moment] = ("2024-02-01", "2024-03-15")
 ) -> DataFrame:
-    """Load Silver at each cut and at the end, repeat the last load, and return every event with its load."""
-    warehouse = Warehouse.scratch(spark)
-    loads = list(enumerate(split_by_arrival(Inputs(spark, source_dir).deliveries(), *cuts), start=1))
-    for load_number, new_deliveries in [*loads, loads[-1]]:
-        merge_deliveries(warehouse, new_deliveries, load_number)
+    """Offer Silver all that has arrived by each cut and, twice, by the end; return every event with its load."""
+    deliveries, warehouse = Inputs(spark, source_dir).deliveries(), Warehouse.scratch(spark)
+    loads = list(enumerate([*cuts, None], start=1))
+    for load_number, cut in [*loads, loads[-1]]:
+        merge_deliveries(warehouse, deliveries.where(TimeWindow.between(None, cut).contains("ingested_at")), load_number)
     return warehouse.silver.read().drop("silver_loaded_at")
 
 

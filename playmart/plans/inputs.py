@@ -2,9 +2,10 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.folders import materialize
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from playmart.sources.application import Sources
 from playmart.warehouse.dimensions import Dimensions, with_artist_name
 from playmart.warehouse.fact import attribute_plays, sound_events
@@ -12,7 +13,11 @@ from playmart.warehouse.history import build_user_history
 
 
 class Inputs(Sources):
-    """The source tables, and what follows from them without a stored warehouse."""
+    """The source tables, and what follows from them for the days of `calendar` without a stored warehouse."""
+
+    def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+        super().__init__(spark, folder)
+        self.calendar = calendar
 
     def deliveries(self) -> DataFrame:
         return self.read("playback_events_raw")
@@ -48,7 +53,9 @@ class Inputs(Sources):
 
         `content` is the catalogue with any columns that the report wants on its plays.
         """
-        return attribute_plays(self.events(), self.history, self.content_ids() if content is None else content)
+        items = self.content_ids() if content is None else content
+        return attribute_plays(self.events(), self.history, items, self.calendar)
 
     def dimension_keys(self) -> Dimensions:
-        return Dimensions.keys_only(build_user_history(*self.billing()), self.content_ids(), self.read("devices"))
+        history = build_user_history(*self.billing())
+        return Dimensions.keys_only(history, self.content_ids(), self.read("devices"), self.calendar)

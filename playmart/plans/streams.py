@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.folders import scratch_folder
+from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from playmart.plans.inputs import Inputs
 from playmart.streaming import live_tables, loads
 from playmart.streaming.files import replay, start_stream
-from playmart.warehouse.fact import reconcile
 from playmart.warehouse.layout import Warehouse
 
 
@@ -54,7 +54,7 @@ def _stop_after_silver(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Leave the fact job as a crash between its two writes would: Silver written, the batch uncommitted."""
 
     def merge_and_stop(batch: DataFrame, batch_id: int) -> None:
-        loads.merge_batch(warehouse, batch, batch_id)
+        loads.merge_batch(warehouse, loads.FACT_JOB, batch, batch_id)
         raise DrillStop
 
     try:
@@ -64,28 +64,29 @@ def _stop_after_silver(deliveries: DataFrame, warehouse: Warehouse) -> None:
             raise
 
 
-def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fact_load(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Carry the stream of raw deliveries into the fact, recovering once from a stop between the two writes."""
-    inputs, warehouse = Inputs(spark, source_dir), Warehouse.scratch(spark)
-    fact, dimensions = warehouse.draft_star().fact, inputs.dimension_keys()
+    inputs, warehouse = Inputs(spark, source_dir, calendar), Warehouse.scratch(spark)
+    star, dimensions = warehouse.draft_star(), inputs.dimension_keys()
     for part, deliveries in enumerate(replay(inputs.deliveries(), "ingested_at")):
         if part == 0:
             _stop_after_silver(deliveries, warehouse)
-        loads.load_fact_stream(deliveries, warehouse, fact, dimensions).awaitTermination()
-    reconcile(warehouse.silver.read(), fact)
-    return fact.read().drop("load_number")
+        loads.load_fact_stream(deliveries, warehouse, star, dimensions).awaitTermination()
+    return star.fact.read().drop("load_number")
 
 
-def stream_tier_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_tier_totals(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Keep daily listening totals per tier while plays stream in, and return the final totals."""
     inputs, folder = Inputs(spark, source_dir), scratch_folder(spark, "tier-totals")
-    return _follow_plays(inputs, live_tables.LiveTierTotals(folder, inputs.history, inputs.content_ids()))
+    return _follow_plays(inputs, live_tables.LiveTierTotals(folder, inputs.history, inputs.content_ids(), calendar))
 
 
-def stream_declining_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_declining_listeners(
+    spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Keep each paying user's churn flag while plays stream in, and return the final flags."""
     inputs, folder = Inputs(spark, source_dir), scratch_folder(spark, "churn-flags")
-    return _follow_plays(inputs, live_tables.LiveChurnFlags(folder, inputs.history, inputs.content_ids()))
+    return _follow_plays(inputs, live_tables.LiveChurnFlags(folder, inputs.history, inputs.content_ids(), calendar))
 
 
 def stream_listening_sessions(spark: SparkSession, source_dir: str) -> DataFrame:

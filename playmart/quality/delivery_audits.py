@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import json_object, names_where
-from playmart.warehouse.deliveries import ARRIVAL_ORDER, numeric_event_id, usable_deliveries
+from playmart.warehouse.deliveries import arrival_order, numeric_event_id, usable_deliveries
 from playmart.warehouse.specs import EVENT_COLUMNS
 
 AUDITED_FIELDS = ("event_id", "user_id", "content_id", "ms_played")
@@ -19,14 +19,14 @@ def most_delivered_event(deliveries: DataFrame) -> int | None:
 def trace_event(deliveries: DataFrame, event_id: int | None) -> DataFrame:
     """The usable deliveries of one event; `kept` marks the one that a single load would put into Silver."""
     copies = usable_deliveries(deliveries.where(numeric_event_id() == F.lit(event_id)))
-    winner = copies.agg(F.max_by("bronze_id", F.struct(*ARRIVAL_ORDER))).scalar()
+    winner = copies.agg(F.max_by("bronze_id", F.struct(*arrival_order(deliveries)))).scalar()
     kept = (F.col("bronze_id") == winner).alias("kept")
     return copies.select("bronze_id", "event_id", "started_at", "ingested_at", "is_late", kept)
 
 
 def conflicting_redeliveries(deliveries: DataFrame) -> DataFrame:
     """The events whose usable copies differ once typed, so that Silver depends on when it was loaded."""
-    arrival = F.struct(*ARRIVAL_ORDER, "ms_played")
+    arrival = F.struct(*arrival_order(deliveries), "ms_played")
     variants = (
         usable_deliveries(deliveries)
         .groupBy(*EVENT_COLUMNS)

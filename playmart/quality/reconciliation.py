@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar
+from playmart.functions.measures import or_zero, total
 from playmart.operators.point_in_time import point_in_time_join
 from playmart.warehouse.deliveries import daily_stage_counts, latest_events
+from playmart.warehouse.history import FREE_PLAN
+
+# Whether a row of `with_missing_references` is kept out of the fact.
+IS_HELD_BACK = "(no_version OR no_content OR no_date)"
 
 
 def _side_by_side(silver: DataFrame, fact: DataFrame, measure: Column, suffix: str) -> DataFrame:
@@ -46,6 +51,40 @@ def missing_events(
     return with_missing_references(missing, history, content, calendar).drop("content_id")
 
 
+def load_accounts(deliveries: DataFrame, silver: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per load and arrival day: the stored `deliveries`, the events that Silver took from them, and their `plays`."""
+    load_and_day = "load_number", F.to_date("ingested_at").alias("arrival_date")
+    arrived = deliveries.groupBy(*load_and_day).agg(F.count("*").alias("bronze_rows"))
+    events = silver.join(plays.select("event_id", "plan_code", "minutes_played"), "event_id", "left")
+    taken = events.groupBy(*load_and_day).agg(
+        F.count("*").alias("silver_rows"),
+        F.count_if("is_late").alias("late_events"),
+        F.count("minutes_played").alias("fact_rows"),
+        F.count_if(F.isnull("minutes_played")).alias("difference"),
+        total("minutes_played").alias("minutes"),
+        total(F.when(F.col("plan_code") != FREE_PLAN, F.col("minutes_played"))).alias("paid_minutes"),
+    )
+    accounts = arrived.join(taken, ["load_number", "arrival_date"], "left").fillna(0)
+    return accounts.withColumns({name: or_zero(name) for name in ("minutes", "paid_minutes")})
+
+
+def restated_plays(old_fact: DataFrame, new_fact: DataFrame, dim_user: DataFrame) -> DataFrame:
+    """The events that were `added`, `removed` or `changed` between two states of a fact with the same dimensions."""
+    compared = F.struct(*old_fact.drop("event_id", "load_number").columns)
+    old, new = old_fact.select("event_id", compared.alias("before")), new_fact.select("event_id", compared.alias("after"))
+    outcome = "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS outcome"
+    restated = old.join(new, "event_id", "full").where("NOT before <=> after").selectExpr("*", outcome)
+    for side in ("before", "after"):
+        restated = restated.join(dim_user, F.expr(f"{side}.user_sk = user_sk"), "left").selectExpr(
+            *restated.columns,
+            f"{side}.started_at AS started_{side}",
+            f"plan_code AS plan_{side}",
+            f"{side}.minutes_played AS minutes_{side}",
+            f"{side}.completed_plays AS completed_{side}",
+        )
+    return restated.drop("before", "after")
+
+
 def delivery_fates(
     deliveries: DataFrame, history: DataFrame, content: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
@@ -54,7 +93,7 @@ def delivery_fates(
     kept = (
         with_missing_references(events, history, content, calendar)
         .groupBy(F.to_date("ingested_at").alias("arrival_date"))
-        .agg(F.count("*").alias("kept"), F.expr("count_if(NOT (no_version OR no_content OR no_date)) AS loaded"))
+        .agg(F.count("*").alias("kept"), F.expr(f"count_if(NOT {IS_HELD_BACK}) AS loaded"))
     )
     return (
         daily_stage_counts(deliveries)

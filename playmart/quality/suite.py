@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.folders import Folder
-from playmart.functions.dates import Calendar
 from playmart.quality import fact_checks, history_checks, reconciliation
 from playmart.session import run_concurrently
 from playmart.sources.literals import literal_rows
@@ -32,24 +31,23 @@ def star_checks(fact: DataFrame, dim_user: DataFrame, dim_content: DataFrame, di
     }
 
 
-def load_checks(
-    silver: DataFrame, fact: DataFrame, history: DataFrame, content: DataFrame, calendar: Calendar
-) -> Checks:
+def load_checks(silver: DataFrame, fact: DataFrame, find_missing: Callable[[], DataFrame]) -> Checks:
     """The checks of a fact against the Silver table that it was loaded from."""
     return {
         "check_freshness": partial(reconciliation.stale_fact, silver, fact),
         _COUNT_CHECK: partial(reconciliation.row_counts, silver, fact),
-        "missing_from_fact": partial(reconciliation.missing_events, silver, fact, history, content, calendar),
+        "missing_from_fact": find_missing,
     }
 
 
 def warehouse_checks(warehouse: Warehouse) -> Checks:
     """All checks for a warehouse's published star."""
     star = warehouse.published_star()
-    fact, dimensions = star.fact.read(), star.dimensions()
+    silver, fact, dimensions = warehouse.silver.read(), star.fact.read(), star.dimensions()
+    references = dimensions.user, dimensions.content, dimensions.calendar
     return {
         **star_checks(fact, dimensions.user, dimensions.content, dimensions.date),
-        **load_checks(warehouse.silver.read(), fact, dimensions.user, dimensions.content, dimensions.calendar),
+        **load_checks(silver, fact, partial(reconciliation.missing_events, silver, fact, *references)),
     }
 
 

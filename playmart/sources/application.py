@@ -1,14 +1,20 @@
 """The tables exported by the streaming service, read with declared schemas."""
 
+import copy
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import configure
 
+_PLAY = """
+    event_id bigint, user_id bigint, content_id bigint, device_id bigint, session_id string,
+    started_at timestamp, ms_played int, completed boolean, source string"""
+
 SOURCE_SCHEMAS = {
-    # One row per play in the application's database.
-    "playback_events": """
-        event_id bigint, user_id bigint, content_id bigint, device_id bigint, session_id string,
-        started_at timestamp, ms_played int, completed boolean, source string""",
+    # One row per play in the application's database, and in a second export for newly released items.
+    "playback_events": _PLAY,
+    "new_item_plays": _PLAY,
     # One row per delivery of a play by a client: text, unchecked and possibly repeated.
     "playback_events_raw": """
         bronze_id bigint, event_id string, user_id string, content_id string, device_id string,
@@ -52,6 +58,15 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._stand_ins: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
+        if name in self._stand_ins:
+            return self._stand_ins[name]
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def replacing(self, **tables: DataFrame) -> Self:
+        """The same sources with other rows standing in for some tables, such as one export of many."""
+        changed = copy.copy(self)
+        changed._stand_ins = self._stand_ins | tables
+        return changed

@@ -1,26 +1,30 @@
 """Parquet tables with a declared schema and constraints.
 
 Parquet has no row-level writes, so an insert is an anti-join and an append, and an update or a delete
-rewrites the partitions that it touches. Rewrites use Spark's dynamic partition overwrite: the old files
-stay until the job commits, so a job may read what it replaces and a failed job leaves the table as it was.
+rewrites the partitions that it touches. Rows are staged, validated and only then committed: a job may read what
+it replaces, a failed job leaves the table as it was, and the next writer finishes a commit that was cut short.
 A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.folders import Folder, cached
-from playmart.functions.dates import TimeWindow, month_key, month_key_of
+from playmart.folders import Folder
+from playmart.functions.dates import ALL_TIME, TimeWindow, date_key, month_key
 from playmart.operators.constraints import Constraint, enforce, with_broken_rules
 from playmart.operators.dedup import latest_per_key
+from playmart.sources.ledger import Ledger
+from playmart.sources.staging import PartitionedFiles, StagedWrite, UnfinishedCommit
+
+TARGET_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -41,98 +45,104 @@ class TableSpec:
 
 
 class PartitionedTable:
-    """What all tables share: reading with the declared schema, and deleting by rewriting partitions."""
+    """What all tables share: reading with the declared schema, and rewriting partitions."""
 
-    partition_column: str
-    partition_type = "string"
+    levels: Mapping[str, str]
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.spec = spec
+        self.files = PartitionedFiles(folder, spec.ddl, self.levels)
 
     def create(self) -> None:
         """Create the table if it is absent."""
         self.folder.create()
 
-    def partitions(self) -> list[str]:
-        prefix = f"{self.partition_column}="
-        return [name.removeprefix(prefix) for name in self.folder.children() if name.startswith(prefix)]
+    def recover(self) -> None:
+        """Finish a commit that an earlier writer left undone. Every write begins with this."""
+        for write in StagedWrite.unfinished(self.files):
+            write.commit()
+
+    def was_written(self) -> bool:
+        return bool(self.files.outer_folders())
 
     def is_empty(self) -> bool:
-        return not self.partitions() or self.read().isEmpty()
+        return self.read().isEmpty()
 
     def read(self) -> DataFrame:
         """The rows stored now. The DataFrame must not be used after a write to the table; read again."""
-        return self._scan().drop(self.partition_column)
+        return self._scan().drop(*self.levels)
+
+    def rewrite(self, touched: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that have `touched` rows by what `change` makes of all their rows."""
+        self.recover()
+        if partitions := self.files.partitions_of(touched(self._scan())):
+            self._stage(self._arranged(change(self._scan(partitions))), partitions).commit()
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true, rewriting only the partitions that have any."""
-        if touched := self._partitions_of(self._scan().where(condition)):
-            self._overwrite(touched, self._scan(touched).where(~F.coalesce(condition, F.lit(False))))
+        self.rewrite(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def delete_listed(self, value: Column, listed: DataFrame) -> None:
         """Delete the rows whose `value` occurs in `listed`, a DataFrame of one column and any size."""
-        listed, is_listed = listed.toDF("_listed"), value == F.col("_listed")
-        if touched := self._partitions_of(self._scan().join(listed, is_listed, "left_semi")):
-            self._overwrite(touched, self._scan(touched).join(listed, is_listed, "left_anti"))
-
-    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.ddl}, {self.partition_column} {self.partition_type}")
-        rows = reader.parquet(self.folder.path) if self.folder.exists() else reader.parquet()
-        if partitions is None:
-            return rows
-        wanted = [F.lit(partition).cast(self.partition_type) for partition in partitions]
-        return rows.where(F.col(self.partition_column).isin(wanted))
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {str(value) for (value,) in rows.select(self.partition_column).distinct().collect()}
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_column).parquet(self.folder.path)
-
-    def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Replace the given stored partitions, and add any others that the rows belong to.
-
-        A dynamic overwrite passes over a partition that gets no rows. Such a partition still has its old
-        files afterwards, whose names are unique to the job that wrote them, and is then written empty.
-        """
-        folders = [self.folder / f"{self.partition_column}={partition}" for partition in partitions]
-        old_files = [folder.any_child() for folder in folders]
-        self._write(rows, "overwrite")
-        for folder, old_file in zip(folders, old_files, strict=True):
-            if old_file and old_file.exists():
-                self.spark.read.schema(self.spec.ddl).parquet().write.mode("overwrite").parquet(folder.path)
+        match = listed.toDF("_listed"), value == F.col("_listed")
+        self.rewrite(lambda rows: rows.join(*match, "left_semi"), lambda rows: rows.join(*match, "left_anti"))
+
+    def _scan(self, paths: Collection[str] | None = None) -> DataFrame:
+        if StagedWrite.unfinished(self.files):
+            raise UnfinishedCommit(f"a write to {self.folder.path} is under way, or has stopped and must be recovered")
+        return self.files.read(paths)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows, spread over tasks as they should be over files."""
+        return rows
+
+    def _stage(
+        self, rows: DataFrame, replaced: Collection[str], validate: Callable[[DataFrame], None] | None = None
+    ) -> StagedWrite:
+        """Write rows beside the table and, unless that or `validate` fails, seal the write."""
+        write = StagedWrite(self.files)
+        try:
+            write.files.write(rows, "append")
+            if validate and write.files.outer_folders():
+                validate(write.files.read())
+        except BaseException:
+            write.discard()
+            raise
+        write.seal(replaced)
+        return write
 
 
 class Table(PartitionedTable):
-    """A table that validates every batch before writing it. It has one partition unless a subclass splits it.
+    """A table that validates every batch before taking it. It has one partition unless a subclass splits it.
 
     A batch is matched to the declared columns by name; columns that it lacks are null.
     """
 
-    partition_column = "snapshot"
+    levels = {"snapshot": "string"}
 
-    def report(self, name: str, ddl: str) -> "Table":
+    def report(self, name: str, ddl: str, key: tuple[str, ...] = ()) -> "Table":
         """A table about this one, kept in a subfolder that Spark's readers pass over."""
-        return Table(self.folder / "_reports" / name, TableSpec(ddl))
+        return Table(self.folder / "_reports" / name, TableSpec(ddl, key))
 
     def advisories(self) -> "Table":
         """A log of the rows that were taken although they break advisory checks."""
-        return self.report("advisories", f"{self.spec.ddl}, broken_rules string, reported_at timestamp")
+        ddl = f"{self.spec.ddl}, broken_rules string, reported_at timestamp"
+        return self.report("advisories", ddl, (*self.spec.key, "broken_rules"))
 
     def unseen(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """The given rows whose key is not stored. `among` is a filter that every stored match is known to pass."""
-        if not self.partitions():
+        self.recover()
+        if not self.was_written():
             return rows
         stored = self._possible_matches(rows)
         return rows.join(stored if among is None else stored.where(among), list(self.spec.key), "left_anti")
 
     def append(self, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Add a batch, or none of it if it breaks the table's constraints or the extra `constraints`."""
-        with self._validated(rows, constraints) as batch:
-            self._write(batch, "append")
+        self.recover()
+        self._store(rows, constraints)
 
     def insert_new(self, rows: DataFrame, among: Column | None = None) -> None:
         """Add the rows whose key is not stored. Stored rows never change, so a repeat has no effect."""
@@ -145,131 +155,154 @@ class Table(PartitionedTable):
 
     def replace_all(self, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Replace the table's content, or leave it unchanged if the new rows break a constraint."""
-        self._replace(self.partitions(), rows, constraints)
+        self.recover()
+        self._store(rows, constraints, self.files.partitions())
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Replace the stored rows that equal a row of `groups` in its columns, null equal to null."""
-        stored, listed = self._scan(), groups.toDF(*(f"_listed_{column}" for column in groups.columns))
+        self.recover()
+        listed = groups.toDF(*(f"_listed_{column}" for column in groups.columns))
         same_group = [F.col(column).eqNullSafe(F.col(f"_listed_{column}")) for column in groups.columns]
-        self._replace(self.partitions(), rows, constraints, stored.join(listed, same_group, "left_anti"))
+        self._store(rows, constraints, self.files.partitions(), self._scan().join(listed, same_group, "left_anti"))
 
     def update_where(self, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns on the matching rows. The condition and the new values all see the old row."""
+        self.recover()
         updates = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
         self.replace_all(self.read().withColumns(updates))
 
-    def _partition_value(self) -> Column:
-        return F.lit("current")
+    def _partition_values(self) -> dict[str, Column]:
+        return {"snapshot": F.lit("current")}
 
     def _possible_matches(self, rows: DataFrame) -> DataFrame:
         return self.read()
 
-    @contextmanager
-    def _validated(self, rows: DataFrame, constraints: Sequence[Constraint]) -> Iterator[DataFrame]:
-        """Yield the rows ready for writing, or raise `ConstraintViolation`."""
-        batch = rows.to(self.spec.schema).withColumn(self.partition_column, self._partition_value())
-        constraints = [*self.spec.constraints, *constraints]
-        if not constraints:
-            yield batch
-            return
-        with cached(batch):
-            if advisories := enforce(batch, constraints, self.folder.name):
-                offenders = with_broken_rules(batch, advisories).where("broken_rules <> ''")
-                self.advisories().append(offenders.withColumn("reported_at", F.current_timestamp()))
-            yield batch
-
-    def _replace(
+    def _store(
         self,
-        partitions: Collection[str],
         rows: DataFrame,
         constraints: Sequence[Constraint],
+        replaced: Collection[str] = (),
         kept: DataFrame | None = None,
     ) -> None:
-        """Replace stored partitions by validated new rows and `kept`, those of their rows that stay."""
-        with self._validated(rows, constraints) as batch:
-            self._overwrite(partitions, batch.unionByName(kept) if partitions and kept is not None else batch)
+        """Add rows, or put them and `kept`, the stored rows that stay, in the place of the `replaced` partitions."""
+        constraints = [*self.spec.constraints, *constraints]
+
+        def validate(staged: DataFrame) -> None:
+            if advisories := enforce(staged, constraints, self.folder.name):
+                offenders = with_broken_rules(staged, advisories).where("broken_rules <> ''")
+                self.advisories().insert_new(offenders.withColumn("reported_at", F.current_timestamp()))
+
+        batch = rows.to(self.spec.schema).withColumns(self._partition_values())
+        if replaced and kept is not None:
+            batch = batch.unionByName(kept)
+        self._stage(self._arranged(batch), replaced, validate if constraints else None).commit()
 
 
 class MonthlyTable(Table):
-    """A table that is partitioned by the UTC month of a timestamp column, which must not be null."""
+    """A table with a folder per UTC month of a time column, which must not be null, and in it one per day."""
 
-    partition_column = "play_month"
-    partition_type = "int"
+    levels = {"play_month": "int", "play_day": "int"}
 
     def __init__(self, folder: Folder, spec: TableSpec, time_column: str = "started_at") -> None:
         super().__init__(folder, spec)
         self.time_column = time_column
 
+    def months(self) -> list[int]:
+        return [int(name.partition("=")[2]) for name in self.files.outer_folders()]
+
     def read_window(self, window: TimeWindow) -> DataFrame:
-        """The rows of a window, read from the overlapping months only."""
-        rows = self._scan(self._months_in(window)).where(window.contains(self.time_column))
-        return rows.drop(self.partition_column)
+        """The rows of a window, read from the overlapping days only."""
+        rows = self._scan(self._months_in(window)).where(F.col("play_day").between(*window.day_keys()))
+        return rows.where(window.contains(self.time_column)).drop(*self.levels)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of the given days, read from their months only."""
-        return self._scan(self._months_with(days)).where(self._is_on(days)).drop(self.partition_column)
+        return self._scan(self._paths_of(days)).drop(*self.levels)
 
     def replace_window(self, window: TimeWindow, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
-        """Replace the rows of a window by those that `rows` has in it. Other months' files are not touched."""
-        self._replace_part(self._months_in(window), window.contains(self.time_column), rows, constraints)
+        """Replace the rows of a window by those that `rows` has in it. Other days' files are not touched."""
+        self.recover()
+        days, inside = self._days_in(window), window.contains(self.time_column)
+        self._store(rows.where(inside), constraints, days, self._scan(days).where(~inside))
 
     def replace_days(self, days: Collection[date], rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Replace the rows of the given days by those that `rows` has on them, in one job for all the days."""
-        self._replace_part(self._months_with(days), self._is_on(days), rows, constraints)
-
-    def compact(self, window: TimeWindow) -> None:
-        """Rewrite the months that overlap a window into few files, each for a narrow range of time.
-
-        Every incremental load leaves small files that span the month; afterwards a day's scan skips most files.
+        self.recover()
+        stored = [path for path in self._paths_of(days) if (self.folder / path).exists()]
+        self._store(rows.where(F.to_date(self.time_column).isin(list(days))), constraints, stored)
+
+    def file_sizes(self, window: TimeWindow = ALL_TIME) -> dict[date, list[int]]:
+        """The bytes of each data file, for the days that have any and overlap the window."""
+        sizes = {path.rpartition("=")[2]: (self.folder / path).data_file_sizes() for path in self._days_in(window)}
+        return {date.fromisoformat(key.zfill(8)): files for key, files in sizes.items() if files}
+
+    def stage_compaction(self, window: TimeWindow, target_bytes: int = TARGET_FILE_BYTES) -> StagedWrite | None:
+        """The sealed write by which `compact` replaces small files; None if there is nothing to merge."""
+        self.recover()
+        wanted = {
+            day: ceil(sum(sizes) / target_bytes)
+            for day, sizes in self.file_sizes(window).items()
+            if len(sizes) > 1 + 2 * sum(sizes) / target_bytes
+        }
+        if not wanted:
+            return None
+        files_of_day = f"map({', '.join(f'{day:%Y%m%d}, {count}' for day, count in wanted.items())})[play_day]"
+        file_number, paths = F.pmod(F.hash(*self.spec.columns), F.expr(files_of_day)), self._paths_of(wanted)
+        merged = self._scan(paths).repartition("play_day", file_number)
+        return self._stage(merged.sortWithinPartitions(*self.levels, self.time_column), paths)
+
+    def compact(self, window: TimeWindow = ALL_TIME, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the small files that incremental loads leave, on the days that overlap a window.
+
+        A day is left alone once it has one file, or its further files have half of `target_bytes` on average.
+        The target should not exceed `spark.sql.files.maxPartitionBytes`, at which Spark splits a file again.
         """
-        months = self._months_in(window)
-        ranged = self._scan(months).repartitionByRange(self.time_column, *self.spec.key)
-        self._overwrite(months, ranged.sortWithinPartitions(self.partition_column, self.time_column))
-
-    def _replace_part(
-        self, months: Collection[str], inside: Column, rows: DataFrame, constraints: Sequence[Constraint]
-    ) -> None:
-        self._replace(months, rows.where(inside), constraints, self._scan(months).where(~inside))
+        if write := self.stage_compaction(window, target_bytes):
+            write.commit()
 
     def _months_in(self, window: TimeWindow) -> list[str]:
-        return [month for month in self.partitions() if window.overlaps_month(int(month))]
+        return [f"play_month={month}" for month in self.months() if window.overlaps_month(month)]
+
+    def _days_in(self, window: TimeWindow) -> list[str]:
+        first, last = window.day_keys()
+        days = self.files.partitions(self._months_in(window))
+        return [path for path in days if first <= int(path.rpartition("=")[2]) <= last]
 
-    def _months_with(self, days: Collection[date]) -> set[str]:
-        return {str(month_key_of(day)) for day in days}.intersection(self.partitions())
+    def _paths_of(self, days: Collection[date]) -> list[str]:
+        return [f"play_month={day.year}{day:%m}/play_day={day.year}{day:%m%d}" for day in days]
 
-    def _is_on(self, days: Collection[date]) -> Column:
-        return F.to_date(self.time_column).isin(list(days))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "play_day")
 
-    def _partition_value(self) -> Column:
-        return month_key(self.time_column)
+    def _partition_values(self) -> dict[str, Column]:
+        return {"play_month": month_key(self.time_column), "play_day": date_key(self.time_column)}
 
     def _possible_matches(self, rows: DataFrame) -> DataFrame:
         if self.time_column not in self.spec.key:
             return self.read()
-        return self._scan(self._partitions_of(rows.withColumn(self.partition_column, self._partition_value())))
+        dated = rows.dropna(subset=self.time_column).withColumns(self._partition_values())
+        return self._scan(self.files.partitions_of(dated))
 
 
 class BatchTable(PartitionedTable):
-    """An append-only table with one partition per named batch, which makes redelivering a batch harmless."""
+    """An append-only table with one partition per named batch, which makes redelivering a batch harmless.
 
-    partition_column = "batch"
+    `batches` numbers the completely written batches, oldest first.
+    """
+
+    levels = {"batch": "string"}
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         super().__init__(folder, spec)
-        self._completed = folder / "_completed"
-
-    def batches(self) -> list[str]:
-        """The names of the completely written batches, oldest first."""
-        return [marker.partition("-")[2] for marker in self._completed.children()]
+        self.batches = Ledger(folder / "_batches")
 
     def read_batches(self, names: Collection[str]) -> DataFrame:
-        return self._scan(names).drop(self.partition_column)
+        return self._scan([f"batch={name}" for name in names]).drop("batch")
 
     def put(self, name: str, rows: DataFrame) -> None:
         """Store a batch as it is, unless it is stored already. An interrupted attempt is overwritten."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"a batch name has only ASCII letters, digits, '-' and '_', unlike {name!r}")
-        stored = self.batches()
-        if name not in stored:
-            self._write(rows.to(self.spec.schema).withColumn(self.partition_column, F.lit(name)), "overwrite")
-            self._completed.mark(f"{len(stored):010d}-{name}")
+        self.recover()
+        if name not in self.batches:
+            self.files.write(rows.to(self.spec.schema).withColumn("batch", F.lit(name)), "overwrite")
+            self.batches.add(name)

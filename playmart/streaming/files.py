@@ -12,8 +12,8 @@ from playmart.session import configure
 
 
 def read_inbox(inbox: Folder, schema: StructType | str, max_batch_size: str | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, in batches of up to `max_batch_size`, such as "64g"."""
-    reader = configure(inbox.spark).readStream.schema(schema)
+    """Stream the Parquet files that appear under a folder, in batches of up to `max_batch_size`, such as "64g"."""
+    reader = configure(inbox.spark).readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_batch_size:
         reader = reader.option("maxBytesPerTrigger", max_batch_size)
     return reader.parquet(inbox.path)
@@ -37,23 +37,29 @@ def start_stream(
     )
 
 
+class Inbox:
+    """A folder through which stored rows are fed to a streaming job, for a backfill or a rehearsal."""
+
+    def __init__(self, folder: Folder, schema: StructType) -> None:
+        self.folder, self.stream = folder, read_inbox(folder, schema)
+
+    def replay(self, rows: DataFrame, order: str, parts: int = 3) -> Iterator[DataFrame]:
+        """Let rows arrive in parts of similar size, ascending in the non-null column `order`.
+
+        Equal values stay together. The same stream is yielded after each part, for the caller to run its job
+        on until it has caught up, so each later part resumes the job from its checkpoint.
+        """
+        position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
+        shares = [part / parts for part in range(1, parts + 1)]
+        (quantiles,) = rows.agg(F.percentile_approx(position, shares, 100)).first()
+        cuts, waiting = set((quantiles or [])[:-1]), scratch_folder(rows.sparkSession, "replay")
+        part = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+        rows.withColumn("part", part).write.mode("append").partitionBy("part").parquet(waiting.path)
+        for number in range(len(cuts) + 1):
+            (waiting / f"part={number}").move_data_into(self.folder.new_child("part"))
+            yield self.stream
+
+
 def replay(rows: DataFrame, order: str, parts: int = 3) -> Iterator[DataFrame]:
-    """Feed stored rows to a streaming job, for a backfill or a rehearsal.
-
-    The rows enter a new inbox in parts of similar size, ascending in the non-null column `order`; equal
-    values stay together. The same stream is yielded after each part, for the caller to run its job on
-    until it has caught up, so each later part resumes the job from its checkpoint.
-    """
-    inbox = scratch_folder(rows.sparkSession, "inbox")
-    stream = read_inbox(inbox, rows.schema)
-    position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-    shares = [part / parts for part in range(1, parts + 1)]
-    (quantiles,) = rows.agg(F.percentile_approx(position, shares, 100)).first()
-
-    remaining = rows
-    for cut in sorted(set(quantiles[:-1])) if quantiles else []:
-        remaining.where(position <= cut).write.mode("append").parquet(inbox.path)
-        remaining = rows.where(position > cut)
-        yield stream
-    remaining.write.mode("append").parquet(inbox.path)
-    yield stream
+    """`Inbox.replay` through a new inbox in scratch space."""
+    return Inbox(scratch_folder(rows.sparkSession, "inbox"), rows.schema).replay(rows, order, parts)

@@ -1,20 +1,24 @@
 """Reports that are kept current as plays and deliveries stream in. Each lives in a folder of its own."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.folders import Folder, cached
+from playmart.folders import Folder, cached, scratch_folder
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow, instant
 from playmart.functions.measures import total
-from playmart.operators.sessions import MAX_PAUSE, session_slots, stitch_sessions
+from playmart.operators.sessions import MAX_PAUSE, session_slots, with_sessions
 from playmart.reports.arrivals import hourly_arrivals
-from playmart.reports.churn import only_declined, user_trends
+from playmart.reports.churn import only_declined
 from playmart.reports.habits import weekly_minutes
-from playmart.session import overridden
-from playmart.sources.tables import BatchTable, MonthlyTable, Table, TableSpec
+from playmart.session import overridden, run_concurrently
+from playmart.sources.tables import Table, TableSpec
+from playmart.streaming.change_log import ChangeLog
 from playmart.streaming.files import start_stream
 from playmart.warehouse.fact import attribute_plays, sound_events
 from playmart.warehouse.history import paying_users
@@ -23,25 +27,23 @@ from playmart.warehouse.history import paying_users
 class LiveTable(ABC):
     """A table that follows a stream of the application's plays, which may come in any order.
 
-    A batch is reduced to mergeable totals, which are stored once under the batch's id. The rows of every
-    `group` that the batch touched are then derived anew from all of that group's totals. Both steps run as
-    batch jobs, in which Spark can split hot keys as it cannot in a stateful streaming plan.
+    A batch is reduced to mergeable totals. These are merged with just the stored rows that they can affect, and
+    only rows that change are written. Both steps run as batch jobs, in which Spark can split hot keys as it cannot
+    in a stateful streaming plan.
     """
 
-    group: str
-    summary_spec: TableSpec
-    report_spec: TableSpec
+    spec: TableSpec
+    time_column: str | None = None
 
     def __init__(self, folder: Folder) -> None:
         self._checkpoint = folder / "checkpoint"
-        self._summaries = BatchTable(folder / "summaries", self.summary_spec)
-        self._table = Table(folder / "report", self.report_spec)
+        self._report = ChangeLog(folder / "report", self.spec, self.time_column)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(self._narrow(events), self._checkpoint, self._absorb, every)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._report.read()
 
     @abstractmethod
     def _narrow(self, events: DataFrame) -> DataFrame:
@@ -52,17 +54,16 @@ class LiveTable(ABC):
         """A batch's totals."""
 
     @abstractmethod
-    def _report(self, summaries: DataFrame) -> DataFrame:
-        """The table's rows for some groups, from all batches' totals for them."""
+    def _revise(self, fresh: DataFrame, batch_id: int) -> None:
+        """Write what a batch's totals, of which there are some, change."""
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._summaries.put(str(batch_id), self._summarize(batch))
-        self._revise(self._summaries.read_batches([str(batch_id)]))
-
-    def _revise(self, fresh: DataFrame) -> None:
-        touched = fresh.select(self.group).distinct()
-        totals = self._summaries.read().join(touched, self.group, "left_semi")
-        self._table.replace_groups(touched, self._report(totals))
+        self._report.begin(batch_id)
+        scratch = scratch_folder(self._checkpoint.spark, "totals")
+        fresh = scratch.keep(self._summarize(batch))
+        if not fresh.isEmpty():
+            self._revise(fresh, batch_id)
+        scratch.remove()
 
 
 class _LiveListening(LiveTable):
@@ -84,78 +85,131 @@ class _LiveListening(LiveTable):
 class LiveTierTotals(_LiveListening):
     """Plays, completions and minutes per day and tier. A late play corrects the day on which it started."""
 
-    group = "play_date"
-    summary_spec = report_spec = TableSpec(
-        "play_date date, plan_code string, plays bigint, completed_plays bigint, minutes decimal(20,2)"
+    spec = TableSpec(
+        "play_date date, plan_code string, plays bigint, completed_plays bigint, minutes decimal(20,2)",
+        key=("play_date", "plan_code"),
     )
 
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        plays = self._plays(batch).withColumnsRenamed({"play_count": "plays", "minutes_played": "minutes"})
-        return self._report(plays.withColumn("play_date", F.to_date("started_at")))
-
-    def _report(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy("play_date", "plan_code").agg(
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.spec.key).agg(
             F.sum("plays").alias("plays"),
             F.sum("completed_plays").alias("completed_plays"),
             total("minutes").alias("minutes"),
         )
 
+    def _summarize(self, batch: DataFrame) -> DataFrame:
+        plays = self._plays(batch).withColumnsRenamed({"play_count": "plays", "minutes_played": "minutes"})
+        return self._added_up(plays.withColumn("play_date", F.to_date("started_at")))
+
+    def _revise(self, fresh: DataFrame, batch_id: int) -> None:
+        stored = self._report.read(batch_id).join(fresh, list(self.spec.key), "left_semi")
+        self._report.write(batch_id, self._added_up(stored.unionByName(fresh)))
+
 
 class LiveChurnFlags(_LiveListening):
-    """Each paying listener's weekly trend and churn flag. A late play can raise or clear the flag."""
+    """Each paying listener's weekly trend and churn flag. A late play can raise or clear the flag.
+
+    Every stored week knows the minutes of the user's active week before it. A batch therefore reads no week before
+    its own earliest, and corrects the user's counts by the difference that it makes from there on.
+    """
 
-    group = "user_id"
-    summary_spec = TableSpec("user_id bigint, week_start date, minutes decimal(20,2), last_play timestamp")
-    report_spec = TableSpec(
+    spec = TableSpec(
         """user_id bigint, active_weeks bigint, weeks_declined bigint, last_week date,
-        last_minutes decimal(20,2), flagged boolean"""
+        last_minutes decimal(20,2), flagged boolean""",
+        key=("user_id",),
+    )
+    weeks_spec = TableSpec(
+        "user_id bigint, week_start date, minutes decimal(20,2), previous_minutes decimal(20,2)",
+        key=("user_id", "week_start"),
     )
 
+    def __init__(
+        self, folder: Folder, history: DataFrame, content: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+    ) -> None:
+        super().__init__(folder, history, content, calendar)
+        self._weeks = ChangeLog(folder / "weeks", self.weeks_spec, "week_start")
+
     def _summarize(self, batch: DataFrame) -> DataFrame:
-        return weekly_minutes(self._plays(batch)).join(paying_users(self._history), "user_id", "left_semi")
+        weekly = weekly_minutes(self._plays(batch)).selectExpr("user_id", "week_start", "minutes AS added")
+        return weekly.join(paying_users(self._history), "user_id", "left_semi")
 
-    def _report(self, summaries: DataFrame) -> DataFrame:
-        weekly = summaries.groupBy("user_id", "week_start").agg(
-            total("minutes").alias("minutes"), F.max("last_play").alias("last_play")
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        self._weeks.begin(batch_id)
+        super()._absorb(batch, batch_id)
+
+    def _revise(self, fresh: DataFrame, batch_id: int) -> None:
+        first_week, *user_range = fresh.agg(F.min("week_start"), F.min("user_id"), F.max("user_id")).first()
+        users = F.col("user_id").between(*user_range)
+        stored = self._weeks.read(batch_id, TimeWindow.between(first_week, None), users)
+        stored = stored.join(fresh, "user_id", "left_semi").toDF("user_id", "week_start", "old_minutes", "old_previous")
+
+        in_order = Window.partitionBy("user_id").orderBy("week_start")
+        all_weeks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        first_stored = F.first(F.when(F.isnotnull("old_minutes"), F.struct("old_previous")), True).over(all_weeks)
+        before_all = F.when(first_stored.isNull(), F.col("last_minutes")).otherwise(first_stored["old_previous"])
+        weeks = (
+            stored.join(fresh, ["user_id", "week_start"], "full")
+            .join(self._report.read(batch_id, keys=users), "user_id", "left")
+            .withColumn("minutes", F.zeroifnull("old_minutes") + F.zeroifnull("added"))
+            .withColumn("previous_minutes", F.coalesce(F.lag("minutes").over(in_order), before_all))
+        )
+        changed = weeks.where("NOT (minutes <=> old_minutes AND previous_minutes <=> old_previous)")
+        further_declines = "count_if(minutes < previous_minutes) - count_if(old_minutes < old_previous)"
+        trends = weeks.groupBy("user_id").agg(
+            F.expr("zeroifnull(max(active_weeks)) + count(*) - count(old_minutes) - 1 AS weeks_compared"),
+            F.expr(f"zeroifnull(max(weeks_declined)) + {further_declines} AS weeks_declined"),
+            F.max("week_start").alias("last_week"),
+            F.max_by("minutes", "week_start").alias("last_minutes"),
+        )
+        flags = trends.withColumns({"active_weeks": F.col("weeks_compared") + 1, "flagged": only_declined()})
+        run_concurrently(
+            fresh.sparkSession, lambda: self._weeks.write(batch_id, changed), lambda: self._report.write(batch_id, flags)
         )
-        flags = {"active_weeks": F.col("weeks_compared") + 1, "flagged": only_declined()}
-        return user_trends(weekly).withColumns(flags)
 
 
 class LiveSessions(LiveTable):
     """Listening sessions cut by inactivity. A late play can extend a session or unite two.
 
-    This table grows with the plays, so it is split by the month in which sessions end. A batch rewrites only
-    the months that its earliest play can still reach, and reads totals only as far back as their sessions go.
+    Sessions are stored by the day on which they end. A batch reads those that come near the days of its plays,
+    and writes the sessions that it opens or changes.
     """
 
-    group = "user_id"
-    report_spec = TableSpec("user_id bigint, first_play timestamp, last_play timestamp, plays bigint, total_ms bigint")
-    summary_spec = TableSpec(f"{report_spec.ddl}, slot bigint")
-
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self._table = MonthlyTable(self._table.folder, self.report_spec, time_column="last_play")
+    spec = TableSpec(
+        "user_id bigint, first_play timestamp, last_play timestamp, plays bigint, total_ms bigint",
+        key=("user_id", "first_play", "last_play"),
+    )
+    time_column = "last_play"
 
     def _narrow(self, events: DataFrame) -> DataFrame:
         return events.where("ms_played >= 0").select("user_id", "started_at", "ms_played")
 
     def _summarize(self, batch: DataFrame) -> DataFrame:
-        return session_slots(batch)
-
-    def _report(self, summaries: DataFrame) -> DataFrame:
-        return stitch_sessions(summaries)
-
-    def _revise(self, fresh: DataFrame) -> None:
-        (first_day,) = fresh.agg(F.to_date(F.min("first_play") - F.lit(MAX_PAUSE))).first()
-        if first_day is None:
-            return
-        reach, touched = TimeWindow.between(first_day, None), fresh.select(self.group).distinct()
-        stored = self._table.read_window(reach)
-        (oldest_start,) = stored.agg(F.least(F.to_date(F.min("first_play")), F.lit(first_day))).first()
-        slots = self._summaries.read().where(F.col("last_play") >= instant(oldest_start))
-        revised = self._report(slots.join(touched, self.group, "left_semi"))
-        self._table.replace_window(reach, stored.join(touched, self.group, "left_anti").unionByName(revised))
+        return session_slots(batch).select(self.spec.columns)
+
+    def _nearby_sessions(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Parquet's statistics let the filter on these runs of days skip the files of all others."""
+        days = {instant(day) for (day,) in fresh.select(F.to_date("first_play")).distinct().collect()}
+        ends = {day + timedelta(days=1) for day in days}
+        near = (
+            (F.col("last_play") >= start - MAX_PAUSE) & (F.col("first_play") <= end + MAX_PAUSE)
+            for start, end in zip(sorted(days - ends), sorted(ends - days), strict=True)
+        )
+        sessions = self._report.read(batch_id, TimeWindow(min(days) - MAX_PAUSE), reduce(or_, near))
+        return sessions.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+
+    def _revise(self, fresh: DataFrame, batch_id: int) -> None:
+        stored = self._nearby_sessions(fresh, batch_id).withColumn("is_new", F.lit(False))
+        parts = with_sessions(stored.unionByName(fresh.withColumn("is_new", F.lit(True))))
+        touched = parts.withColumn("touched", F.max("is_new").over(Window.partitionBy("user_id", "session")))
+        absorbed = touched.where("touched AND NOT is_new").selectExpr(*self.spec.columns, "false AS is_live")
+        merged = parts.groupBy("user_id", "session").agg(
+            F.min("first_play").alias("first_play"),
+            F.max("last_play").alias("last_play"),
+            F.sum("plays").alias("plays"),
+            F.sum("total_ms").alias("total_ms"),
+            F.max("is_new").alias("is_live"),
+        )
+        self._report.write(batch_id, merged.where("is_live").drop("session").unionByName(absorbed))
 
 
 class ArrivalMonitor:

@@ -1,4 +1,8 @@
-"""Continuous loads of the three layers."""
+"""Continuous loads of the three layers.
+
+Every micro-batch lands in Bronze first and takes its load number from the ledger that batch loads use too, so
+streams and batch loads can feed one warehouse in turn.
+"""
 
 from functools import partial
 
@@ -7,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.folders import Folder
-from playmart.sources.tables import MonthlyTable
 from playmart.streaming.files import start_stream
 from playmart.warehouse.bronze import append_deliveries, as_deliveries
-from playmart.warehouse.deliveries import first_events
 from playmart.warehouse.dimensions import Dimensions
-from playmart.warehouse.fact import load_fact
+from playmart.warehouse.fact import load_fact, reconcile
 from playmart.warehouse.layout import Warehouse
-from playmart.warehouse.silver import merge_deliveries
+from playmart.warehouse.silver import STREAMED, merge_pending_batches
+from playmart.warehouse.star import Star
 
 BRONZE_JOB, SILVER_JOB, FACT_JOB = "bronze", "silver", "fact"
 
@@ -28,44 +31,43 @@ def land_stream(events: DataFrame, warehouse: Warehouse, every: str | None = Non
     """Land a stream of the application's plays in Bronze, one Bronze batch per micro-batch."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        append_deliveries(warehouse.bronze, f"stream-{batch_id}", as_deliveries(batch))
+        append_deliveries(warehouse.bronze, f"{STREAMED}{BRONZE_JOB}-{batch_id}", as_deliveries(batch))
 
     return start_stream(events, checkpoint_of(warehouse, BRONZE_JOB), land, every)
 
 
-def merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into Silver, quarantining all that is unusable.
-
-    An event's first usable delivery wins, so for an ordered stream the batch cuts do not show in the result.
-    """
-    merge_deliveries(warehouse, batch, _load_number(batch_id), first_events, quarantine_gated=True)
+def merge_batch(warehouse: Warehouse, job: str, batch: DataFrame, batch_id: int) -> int:
+    """Land a job's micro-batch in Bronze, merge it into Silver, and return the latest load's number."""
+    warehouse.recover()
+    append_deliveries(warehouse.bronze, f"{STREAMED}{job}-{batch_id}", batch)
+    return merge_pending_batches(warehouse)
 
 
 def merge_stream(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Type a stream of deliveries and insert its events into Silver, deduplicated against all history."""
-    return start_stream(deliveries, checkpoint_of(warehouse, SILVER_JOB), partial(merge_batch, warehouse), every)
+    """Land a stream of deliveries and insert its events into Silver, deduplicated against all history."""
+    merge = partial(merge_batch, warehouse, SILVER_JOB)
+    return start_stream(deliveries, checkpoint_of(warehouse, SILVER_JOB), merge, every)
 
 
 def load_fact_stream(
     deliveries: DataFrame,
     warehouse: Warehouse,
-    fact: MonthlyTable,
-    dimensions: Dimensions,
+    star: Star,
+    dimensions: Dimensions | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Carry a stream of deliveries through Silver into the fact.
+    """Carry a stream of deliveries through Bronze and Silver into a star's fact, by default with its own dimensions.
 
-    The fact is fed from the Silver rows that bear the batch's load number. After a stop between the two
-    writes, the replayed merge inserts nothing, yet those rows are still found.
+    Each batch gives the fact all loads that it has not been offered yet, whoever made them, and reconciles it.
     """
+    dimensions = dimensions or star.dimensions()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(warehouse, batch, batch_id)
-        events = warehouse.silver.read().where(F.col("load_number") == _load_number(batch_id))
-        load_fact(fact, events, dimensions, _load_number(batch_id))
+        load_number, offered = merge_batch(warehouse, FACT_JOB, batch, batch_id), star.last_load()
+        if load_number > offered:
+            events = warehouse.silver.read()
+            load_fact(star.fact, events.where(F.col("load_number") > offered), dimensions, load_number)
+            reconcile(events, star.fact)
+            star.record_load(load_number)
 
     return start_stream(deliveries, checkpoint_of(warehouse, FACT_JOB), load, every)
-
-
-def _load_number(batch_id: int) -> int:
-    return batch_id + 1

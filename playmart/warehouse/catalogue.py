@@ -35,6 +35,7 @@ def upsert_content(dim_content: Table, quarantine: Table, changes: DataFrame, ar
 
 
 def _apply(dim_content: Table, changes: DataFrame, artists: DataFrame) -> None:
+    dim_content.recover()
     stored = dim_content.read()
     per_item = changes.groupBy("content_id").agg(
         F.max(F.struct("changed_at", "change_id", *_OVERWRITTEN)).alias("last"),

@@ -11,7 +11,6 @@ from playmart.functions.text import names_where
 from playmart.operators.dedup import earliest_per_key, latest_per_key
 
 LATE_AFTER_HOURS = 24
-ARRIVAL_ORDER = ("ingested_at", "bronze_id")
 
 # The accepted spellings. Spark's casts are more lenient: they trim line ends and read partial dates.
 _DIGITS = "[0-9]+"
@@ -90,6 +89,11 @@ def is_late_delivery() -> Column:
     return F.coalesce(~arrived_within(LATE_AFTER_HOURS), F.lit(False))
 
 
+def arrival_order(deliveries: DataFrame) -> list[str]:
+    """The columns that put deliveries in order. Within an instant the sender's id decides, and having none is first."""
+    return [column for column in ("ingested_at", "sender_id", "bronze_id") if column in deliveries.columns]
+
+
 def usable_deliveries(deliveries: DataFrame) -> DataFrame:
     """The usable deliveries, typed and flagged if late, with their provenance columns. Copies stay."""
     provenance = [column for column in deliveries.columns if column not in _COLUMN_RULES]
@@ -99,12 +103,12 @@ def usable_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def latest_events(deliveries: DataFrame) -> DataFrame:
     """Each event's usable delivery that arrived last. An unusable newer copy hides nothing."""
-    return latest_per_key(usable_deliveries(deliveries), ["event_id"], ARRIVAL_ORDER)
+    return latest_per_key(usable_deliveries(deliveries), ["event_id"], arrival_order(deliveries))
 
 
 def first_events(deliveries: DataFrame) -> DataFrame:
     """Each event's usable delivery that arrived first."""
-    return earliest_per_key(usable_deliveries(deliveries), ["event_id"], ARRIVAL_ORDER)
+    return earliest_per_key(usable_deliveries(deliveries), ["event_id"], arrival_order(deliveries))
 
 
 def daily_stage_counts(deliveries: DataFrame) -> DataFrame:

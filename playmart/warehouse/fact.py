@@ -25,14 +25,17 @@ def sound_events(events: DataFrame) -> DataFrame:
 
 
 def attribute_plays(
-    events: DataFrame, versions: DataFrame, content: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+    events: DataFrame, versions: DataFrame, content: DataFrame | None, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Give each event its measures and the columns of its item and of its user's version at play time.
 
     A play at the instant of a change belongs to the new version. Events without a version, an item or a
     calendar day are left out. The user is joined last, so that grouping by user needs no further shuffle.
+    Without `content`, joining the items is left to the caller.
     """
-    known = events.where(calendar.window.contains("started_at")).join(content, "content_id")
+    known = events.where(calendar.window.contains("started_at"))
+    if content is not None:
+        known = known.join(content, "content_id")
     plays = point_in_time_join(known, clip_versions(versions, calendar.window), "user_id", "started_at")
     return plays.drop("valid_from", "valid_to").withColumns(
         {

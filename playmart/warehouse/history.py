@@ -18,7 +18,7 @@ FREE_PLAN = "free"
 START_COLUMNS = ("user_id", "country", "plan_code", "monthly_price", "valid_from")
 
 _VERSION_KEY = ["user_id", "valid_from"]
-_ONE_CURRENT = OnePerGroup("one_current", "user_id", "is_current")
+ONE_CURRENT = OnePerGroup("one_current", "user_id", "is_current")
 
 
 def _known_starts(
@@ -65,6 +65,7 @@ def merge_plan_changes(history: Table, changes: DataFrame, plans: DataFrame, use
     At one instant a change beats a subscription and a higher `change_id` a lower one, so neither the order
     of arrival nor a replay affects the result. Only the touched users' intervals are computed again.
     """
+    history.recover()
     stored = history.read()
     applied = stored.where("change_id IS NOT NULL").selectExpr(*_VERSION_KEY, "change_id AS applied_id")
     offered = _known_starts(changes, plans, users, "changed_at", "change_id").join(applied, _VERSION_KEY, "left")
@@ -75,4 +76,4 @@ def merge_plan_changes(history: Table, changes: DataFrame, plans: DataFrame, use
     touched = for_hot_keys(fresh.select("user_id").distinct())
     starts = stored.join(touched, "user_id", "left_semi").select(fresh.columns).union(fresh)
     versions = close_intervals(latest_per_key(starts, _VERSION_KEY, ["change_id"]), "user_id")
-    history.replace_groups(touched, versions, [_ONE_CURRENT])
+    history.replace_groups(touched, versions, [ONE_CURRENT])

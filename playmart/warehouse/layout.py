@@ -1,12 +1,14 @@
 """Where each table lives under a warehouse folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.folders import Folder, scratch_folder
 from playmart.session import configure
+from playmart.sources.ledger import Ledger
+from playmart.sources.literals import literal_rows
 from playmart.sources.tables import BatchTable, MonthlyTable, PartitionedTable, Table
 from playmart.warehouse import specs
-from playmart.warehouse.star import Star, publish_wide_view
+from playmart.warehouse.star import Star, publish_wide_view, widen
 
 _EDITION_PREFIX = "edition-"
 
@@ -17,6 +19,9 @@ class Warehouse:
     Surrogate keys are positions, so rebuilding a dimension renumbers it and invalidates the fact. Gold is
     therefore built in editions: readers stay on the published star until the next one is complete. Old
     editions are kept; removing them is left to whoever knows that nobody reads them any more.
+
+    `loads` numbers all loads of Silver, be they of exports or of streams. A load takes adjacent Bronze batches
+    and is entered under the number of its last one.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -24,6 +29,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         bronze, silver, quarantine = (self.root / layer for layer in ("bronze", "silver", "quarantine"))
         self._gold = self.root / "gold"
+        self.loads = Ledger(self.root / "loads")
 
         self.bronze = BatchTable(bronze / "deliveries", specs.BRONZE)
         self.bronze_lines = BatchTable(bronze / "file_lines", specs.BRONZE_LINES)
@@ -45,6 +51,27 @@ class Warehouse:
         for table in (self.bronze, self.silver, self.user_history, self.rejected_deliveries):
             table.create()
 
+    def recover(self) -> None:
+        """Finish any commit that a stopped job left undone. Only the warehouse's one writer may call this."""
+        for owner in (self, *self.live_stars()):
+            for table in vars(owner).values():
+                if isinstance(table, PartitionedTable):
+                    table.recover()
+
+    def last_batch_of(self, load_number: int) -> int:
+        return int(self.loads.name(load_number)) if load_number else 0
+
+    def batches_of(self, load_number: int) -> list[str]:
+        """The names of the Bronze batches that a load took."""
+        numbers = range(self.last_batch_of(load_number - 1) + 1, self.last_batch_of(load_number) + 1)
+        return [self.bronze.batches.name(number) for number in numbers]
+
+    def deliveries_by_load(self) -> DataFrame:
+        """Bronze's deliveries with the `load_number` of the load that took them."""
+        loads = [(name, load) for load in range(1, self.loads.last() + 1) for name in self.batches_of(load)]
+        numbers = literal_rows(self.spark, loads, "batch string, load_number int")
+        return self.bronze.files.read().join(numbers, "batch").drop("batch")
+
     def tables(self) -> dict[str, PartitionedTable]:
         """The tables of a built warehouse by name, Gold's being those of the published star."""
         star = self.published_star()
@@ -64,7 +91,7 @@ class Warehouse:
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
         star = self.published_star()
-        publish_wide_view(star.fact.read(), star.dimensions())
+        publish_wide_view(widen(star.plays(), star.dim_content.read(), star.dim_device.read(), star.dim_date.read()))
 
     def published_star(self) -> Star:
         """The newest complete edition of Gold."""

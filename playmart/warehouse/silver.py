@@ -1,6 +1,7 @@
 """Silver: one typed row per event. Loads only insert, so an event keeps the values it first came with."""
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,33 @@ from pyspark.sql import functions as F
 from playmart.folders import materialize
 from playmart.operators.dedup import latest_per_key
 from playmart.session import run_concurrently
+from playmart.warehouse.bronze import EXPORT_DELAY
 from playmart.warehouse.deliveries import (
-    ARRIVAL_ORDER,
+    arrival_order,
     daily_stage_counts,
+    first_events,
     latest_events,
     numeric_event_id,
     passes_gate,
     unusable_deliveries,
     usable_deliveries,
 )
+from playmart.warehouse.fact import sound_events
 from playmart.warehouse.layout import Warehouse
 
+# The names of the Bronze batches that a stream landed begin with this.
+STREAMED = "stream-"
+
+
+def stamped(events: DataFrame, load_number: int) -> DataFrame:
+    return events.withColumns({"load_number": F.lit(load_number), "silver_loaded_at": F.current_timestamp()})
+
+
+def merge_plays(warehouse: Warehouse, plays: DataFrame, load_number: int = 1) -> None:
+    """Insert those of the application's sound plays that Silver lacks. They are typed already and skip Bronze."""
+    arrival = {"ingested_at": F.col("started_at") + F.lit(EXPORT_DELAY), "is_late": F.lit(False)}
+    warehouse.silver.insert_new(stamped(sound_events(plays).withColumns(arrival), load_number))
+
 
 def merge_deliveries(
     warehouse: Warehouse,
@@ -33,9 +50,7 @@ def merge_deliveries(
     quarantine; those that fail the gate are dropped unless `quarantine_gated`. Deliveries merged before
     need not be offered again, since every event that they could add is stored.
     """
-    events = choose(deliveries).withColumns(
-        {"load_number": F.lit(load_number), "silver_loaded_at": F.current_timestamp()}
-    )
+    events = stamped(choose(deliveries), load_number)
     rejects = unusable_deliveries(deliveries if quarantine_gated else deliveries.where(passes_gate()))
     warehouse.silver.create()
     run_concurrently(
@@ -47,21 +62,36 @@ def merge_deliveries(
 
 def _id_range(warehouse: Warehouse, deliveries: DataFrame) -> Column | None:
     """Event ids mostly rise with time, so a batch's range of ids lets the search skip older loads' files."""
-    if not warehouse.silver.partitions():
+    if not warehouse.silver.was_written():
         return None
     return F.col("event_id").between(*deliveries.agg(F.min(numeric_event_id()), F.max(numeric_event_id())).first())
 
 
 def merge_pending_batches(warehouse: Warehouse) -> int:
-    """Merge the Bronze batches that Silver has not seen as one load, and return the latest load's number."""
+    """Merge the Bronze batches that Silver has not seen, and return the latest load's number.
+
+    Adjacent exports form one load, in which an event's last usable delivery wins. Adjacent streamed batches form
+    one in which its first wins, so that an ordered stream's batch cuts do not show. A load is entered in the
+    ledger before it is merged, so one that stopped is finished under its own number by whoever comes next.
+    """
+    batches, load_number = warehouse.bronze.batches, warehouse.loads.last()
+    if load_number:
+        _merge_load(warehouse, load_number)
+    pending = range(warehouse.last_batch_of(load_number) + 1, batches.last() + 1)
+    for _, alike in groupby(pending, lambda number: batches.name(number).startswith(STREAMED)):
+        load_number = warehouse.loads.add(str(max(alike)))
+        _merge_load(warehouse, load_number)
+    return load_number
+
+
+def _merge_load(warehouse: Warehouse, load_number: int) -> None:
     merged = warehouse.silver.folder / "_merged"
-    batches = warehouse.bronze.batches()
-    pending = sorted(set(batches) - set(merged.children()))
-    if pending:
-        merge_deliveries(warehouse, warehouse.bronze.read_batches(pending), len(batches))
-    for name in pending:
-        merged.mark(name)
-    return len(batches)
+    if not merged.is_marked(str(load_number)):
+        names = warehouse.batches_of(load_number)
+        streamed, deliveries = names[0].startswith(STREAMED), warehouse.bronze.read_batches(names)
+        choose = first_events if streamed else latest_events
+        merge_deliveries(warehouse, deliveries, load_number, choose, quarantine_gated=streamed)
+        merged.mark(str(load_number))
 
 
 def merge_whole_days(warehouse: Warehouse, deliveries: DataFrame, load_number: int = 1) -> DataFrame:
@@ -82,7 +112,7 @@ def merge_whole_days(warehouse: Warehouse, deliveries: DataFrame, load_number: i
     def from_first_accepted_day(offered: DataFrame) -> DataFrame:
         accepted = usable_deliveries(offered).join(verdicts.where("accepted"), "arrival_date", "left_semi")
         ranked = accepted.withColumn("earliness", -F.unix_date("arrival_date"))
-        return latest_per_key(ranked, ["event_id"], ["earliness", *ARRIVAL_ORDER])
+        return latest_per_key(ranked, ["event_id"], ["earliness", *arrival_order(offered)])
 
     merge_deliveries(warehouse, dated, load_number, from_first_accepted_day)
     loaded = warehouse.silver.read().where(F.col("load_number") == load_number)

@@ -34,7 +34,8 @@ _VERSION_CONSTRAINTS = (
     max_lengths(advisory=True, **VERSION_TEXT_LIMITS),
 )
 
-BRONZE = TableSpec(SOURCE_SCHEMAS["playback_events_raw"], key=("bronze_id",))
+# `bronze_id` is the warehouse's own; `sender_id` is the id that a delivery came with, if any.
+BRONZE = TableSpec(f"{SOURCE_SCHEMAS['playback_events_raw']}, sender_id bigint", key=("bronze_id",))
 
 # Lines of JSON files; `raw_payload` is the whole line.
 BRONZE_LINES = TableSpec(
@@ -42,7 +43,7 @@ BRONZE_LINES = TableSpec(
     is_malformed boolean, raw_payload string, source_file string, arrival_date date"""
 )
 
-# Streamed deliveries keep their sender's ids, which may coincide with Bronze's; the arrival time tells them apart.
+# Deliveries that are merged straight from an export keep its ids; the arrival time tells them from Bronze's.
 QUARANTINE = TableSpec(f"{BRONZE.ddl}, stage string, bad_columns string", key=("bronze_id", "ingested_at"))
 
 SILVER = TableSpec(
@@ -53,7 +54,7 @@ SILVER = TableSpec(
         not_null(*(column for column in EVENT_COLUMNS if column != "device_id"), "is_late", "ingested_at"),
         Unique("primary_key", ("event_id",)),
         Check("ms_played", "ms_played >= 0"),
-        max_lengths(source=20),
+        max_lengths(advisory=True, source=20),
     ),
 )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.folders import Folder
 from playmart.functions.dates import ALL_TIME, Calendar, TimeWindow
+from playmart.sources.ledger import Ledger
 from playmart.sources.tables import MonthlyTable, Table
 from playmart.warehouse import specs
 from playmart.warehouse.dimensions import Dimensions
@@ -19,27 +20,25 @@ WIDE_COLUMNS = (
 )
 
 _SEALED = "_DIMENSIONS_SEALED"
-_LOADS = "_loads"
 _PUBLISHED = "_PUBLISHED"
 
 
 def widen(plays: DataFrame, content: DataFrame, devices: DataFrame, days: DataFrame, by: str = "sk") -> DataFrame:
     """One flat row per play with its item, device and day, looked up `by` surrogate key ("sk") or by "id"."""
-    # Items carry the long text, so they are joined late and their titles are never shuffled with the plays.
+    # Items carry the long text, so they are joined last and their titles are never shuffled with the plays.
     return (
         plays.join(devices, f"device_{by}", "left")
-        .join(content, f"content_{by}")
         .join(days, "date_key")
+        .join(content, f"content_{by}")
         .withColumn("minutes_played", F.col("minutes_played").cast(specs.FACT.schema["minutes_played"].dataType))
         .select(*WIDE_COLUMNS)
     )
 
 
-def publish_wide_view(fact: DataFrame, dimensions: Dimensions, name: str = "playback_wide") -> DataFrame:
-    """Create or replace a session view of the star's wide rows for ad-hoc SQL, and return a query over it."""
-    plays = fact.join(dimensions.user, "user_sk")
-    widen(plays, dimensions.content, dimensions.device, dimensions.date).createOrReplaceTempView(name)
-    return fact.sparkSession.table(name)
+def publish_wide_view(wide_rows: DataFrame, name: str = "playback_wide") -> DataFrame:
+    """Create or replace a session view of the rows of `widen` for ad-hoc SQL, and return a query over it."""
+    wide_rows.createOrReplaceTempView(name)
+    return wide_rows.sparkSession.table(name)
 
 
 class Star:
@@ -52,6 +51,7 @@ class Star:
         self.dim_device = Table(folder / "dim_device", specs.DIM_DEVICE)
         self.dim_date = Table(folder / "dim_date", specs.DIM_DATE)
         self.fact = MonthlyTable(folder / "fact_playback", specs.FACT)
+        self._loads = Ledger(folder / "_loads")
 
     def create(self) -> None:
         for table in (self.dim_user, self.dim_content, self.dim_device, self.dim_date, self.fact):
@@ -66,10 +66,11 @@ class Star:
 
     def record_load(self, load_number: int) -> None:
         """Record that the fact has been offered all of Silver's loads up to this one."""
-        (self.folder / _LOADS).mark(str(load_number))
+        if load_number > self.last_load():
+            self._loads.add(str(load_number))
 
     def last_load(self) -> int:
-        return max(map(int, (self.folder / _LOADS).children()), default=0)
+        return int(self._loads.name(self._loads.last()) or 0)
 
     def publish(self) -> None:
         self.folder.mark(_PUBLISHED)

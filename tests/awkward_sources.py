@@ -210,3 +210,6 @@ class AwkwardSources:
             for _ in range(400)
         ]
         return self._with_copies([self._with_nulls(row, 0.06) for row in rows])
+
+    def new_item_plays(self) -> list[dict]:
+        return [self._play(event_id) | {"content_id": self._pick(range(20, 40))} for event_id in range(860, 1200)]

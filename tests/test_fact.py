@@ -28,7 +28,7 @@ def test_plays_need_a_version_an_item_and_a_day_and_are_loaded_once(warehouse, i
     for _ in range(2):
         load_fact(fact, inputs.events(), dimensions)
     assert tuples(fact.read(), "event_id", "user_sk", "device_sk") == [(1, 1, 1), (2, 2, None)]
-    assert fact.partitions() == ["202401", "202402"]
+    assert fact.months() == [202401, 202402]
 
     reconcile(inputs.events(), fact)
     assert tuples(reconciliations(fact).read(), "event_rows", "fact_rows") == [(5, 2)]

@@ -2,11 +2,13 @@
 
 import json
 from datetime import UTC, date, datetime
+from itertools import islice
 
 import pytest
 
 from playmart.functions.dates import instant
 from playmart.plans.ingestion import bronze_landing, ingest_files
+from playmart.quality.delivery_audits import payload_findings
 from playmart.sources.application import Sources
 from playmart.warehouse.bronze import append_deliveries, land_files, land_once
 from playmart.warehouse.deliveries import unusable_deliveries, usable_deliveries
@@ -23,7 +25,7 @@ def raw(spark):
 def test_landing_writes_text_with_provenance(spark, warehouse):
     event = play(5, at="2024-03-05 07:08:09.12", device_id=None, ms_played=None)
     land_once(warehouse.bronze, source_frame(spark, "playback_events", [event]))
-    ((*text, system, file, payload, arrival),) = tuples(warehouse.bronze.read().drop("bronze_id"))
+    ((*text, system, file, payload, arrival),) = tuples(warehouse.bronze.read().drop("bronze_id", "sender_id"))
     assert text == ["5", "1", "1", None, SESSION, "2024-03-05 07:08:09.120000+00", None, "true", "radio"]
     assert (system, file, arrival) == ("mobile_app", "plays_20240305.jsonl", instant("2024-03-05 08:08:09.12"))
     numbers = {"event_id": 5, "user_id": 1, "content_id": 1, "ms_played": None}
@@ -50,12 +52,19 @@ def test_any_stored_delivery_blocks_the_landing(spark, warehouse, raw):
     assert tuples(warehouse.bronze.read(), "event_id") == [("9",)]
 
 
-def test_new_ids_rise_from_batch_to_batch_and_keep_the_given_order(warehouse, raw):
+def test_new_ids_rise_from_batch_to_batch_and_the_given_ones_are_kept(warehouse, raw):
     batches = {"narrow": [40, -7, 12], "none": [], "wide": [2**63 - 1, 0, -(2**63)], "last": [3]}
     for name, given_ids in batches.items():
         append_deliveries(warehouse.bronze, name, raw(*map(delivery, given_ids)))
-    stored = dict(tuples(warehouse.bronze.read(), "bronze_id", "event_id"))
-    assert list(stored.values()) == [str(given) for given_ids in batches.values() for given in sorted(given_ids)]
+    stored = iter(dict(tuples(warehouse.bronze.read(), "bronze_id", "sender_id")).values())
+    assert [sorted(islice(stored, len(ids))) for ids in batches.values()] == list(map(sorted, batches.values()))
+
+
+def test_copies_of_one_instant_rank_by_the_id_they_came_with(warehouse, raw):
+    copies = (delivery(given, event_id="7", ms_played=str(abs(given) % 10)) for given in (3, 2**63 - 1, -5))
+    append_deliveries(warehouse.bronze, "copies", raw(*copies))
+    merge_deliveries(warehouse, warehouse.bronze.read())
+    assert tuples(warehouse.silver.read(), "ms_played") == [(7,)]
 
 
 def test_a_missing_arrival_time_is_the_load_time(warehouse, raw):
@@ -78,6 +87,18 @@ def test_every_line_of_a_file_lands(spark, warehouse, tmp_path):
     assert all(file.endswith("plays.jsonl") for _, file in stored)
 
 
+def test_a_payload_cannot_pose_as_the_end_of_the_text(spark, raw, tmp_path):
+    fields = '"event_id":1,"user_id":1,"content_id":1,"started_at":"2024-01-10T12:00:00+00:00","ms_played":180000'
+    sound, cut_off = f'{{{fields},"_sentinel":true}}', f'{{{fields}}},{{"_sentinel":true}}]'
+    findings = payload_findings(raw(delivery(1, raw_payload=sound), delivery(2, event_id="1", raw_payload=cut_off)))
+    assert [(row[0], "malformed" in row) for row in tuples(findings)] == [(2, True)]
+
+    for day, line in (("01", sound), ("02", cut_off)):
+        (tmp_path / f"arrival_date=2024-01-{day}").mkdir()
+        (tmp_path / f"arrival_date=2024-01-{day}" / "plays.jsonl").write_text(line)
+    assert tuples(ingest_files(spark, str(tmp_path))) == [(date(2024, 1, 1), 1, 0, 0, 1), (date(2024, 1, 2), 1, 1, 0, 0)]
+
+
 def test_rejects_name_their_stage_and_columns(raw):
     rejects = unusable_deliveries(
         raw(

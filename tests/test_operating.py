@@ -5,14 +5,16 @@ from pathlib import Path
 import pytest
 
 from playmart.cli import STAR_REPORTS, main
+from playmart.functions.dates import instant
 from playmart.plans.catalog import jobs
 from playmart.plans.inputs import Inputs
 from playmart.plans.sql import expected_sql, stated_jobs, with_shared_definitions
+from playmart.plans.upkeep import fact_compaction
 from playmart.warehouse.bronze import append_deliveries
 from playmart.warehouse.build import Step, build_steps, build_warehouse, rebuild_gold
 from playmart.warehouse.layout import Warehouse
 from playmart.warehouse.silver import merge_pending_batches
-from tests.builders import FREE, SOLO, delivery, period, play, source_frame, tuples, write_sources
+from tests.builders import FREE, SOLO, delivery, item, period, play, source_frame, tuples, user_change, write_sources
 from tests.comparison import assert_same_table, query
 
 PLAYS = {"playback_events": [play(1), play(2, at="2024-03-10")], "playback_events_raw": [delivery(3)]}
@@ -57,6 +59,40 @@ def test_an_update_also_finishes_an_earlier_one_that_stopped(spark, warehouse, t
     assert warehouse.bronze.read().count() == 6
 
 
+def test_a_published_star_is_revised_extended_and_replayed_without_new_keys(spark, warehouse, tmp_path):
+    sources = write_sources(
+        tmp_path / "sources",
+        playback_events=[play(1), play(2, at="2024-03-10"), play(3, content_id=0), play(4, at="2024-06-30")],
+        content_changes=[item(0, change_id=1, changed_at=instant("2024-04-01"))],
+        user_changes=[user_change(1, 1, "2024-03-01", plan_id=FREE), user_change(2, 1, "2020-01-01", plan_id=FREE)],
+    )
+    export = write_sources(tmp_path / "export", playback_events_raw=[delivery(1, "2024-02-01", ms_played="60000")])
+    root, loaded = warehouse.root.path, [(1, 1, 1, 3), (2, 3, 1, 3), (3, 1, 2, 3)]
+    commands = {
+        f"build {sources} {root}": [(1, 1, 1, 3), (2, 1, 1, 3)],
+        f"revise {sources} {root}": loaded,
+        f"extend {root} --first-day 2024-06-01 --last-day 2024-06-30": [*loaded, (4, 3, 1, 3)],
+        f"update {export} {root} --batch correction": [*loaded, (4, 3, 1, 3)],
+        f"replay {root}": [(1, 1, 1, 1), *loaded[1:], (4, 3, 1, 3)],
+    }
+    for command, expected in commands.items():
+        main(command.split())
+        fact = warehouse.published_star().fact.read()
+        assert tuples(fact, "event_id", "user_sk", "content_sk", "minutes_played") == expected
+    assert warehouse.published_star().dim_date.read().count() == 182
+
+
+@pytest.mark.parametrize("data_set", ["sample", "empty"])
+def test_an_interrupted_compaction_keeps_the_rows_and_leaves_a_file_per_day(spark, source_dirs, data_set):
+    sql = """SELECT (date_key // 100)::INT AS play_month, count(*) AS rows_before, count(*) AS rows_after,
+        0::BIGINT AS changed_rows, sum(minutes_played)::DECIMAL(20, 2) AS minutes_after,
+        sum(completed_plays)::BIGINT AS completed_after, count(DISTINCT date_key) AS files_after,
+        files_after AS folders_after FROM loaded GROUP BY play_month"""
+    report = fact_compaction(spark, source_dirs[data_set]).where("files_before > files_after AND bytes_after > 0")
+    expected = query(source_dirs[data_set], with_shared_definitions(sql))
+    assert_same_table(report.drop("files_before", "bytes_after"), expected)
+
+
 def test_a_resumed_build_keeps_the_keys_that_its_fact_was_begun_with(spark, warehouse, tmp_path):
     steps = build_steps(warehouse, Inputs(spark, write_sources(tmp_path / "old", **PLAYS)), months_per_commit=1)
     assert Step.FACT in steps

@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.functions.dates import instant
 from playmart.operators.components import connected_components
@@ -23,7 +24,7 @@ from playmart.operators.constraints import (
 from playmart.operators.dedup import earliest_per_key, latest_per_key
 from playmart.operators.numbering import number_rows
 from playmart.operators.point_in_time import point_in_time_join
-from playmart.operators.sessions import session_slots, stitch_sessions
+from playmart.operators.sessions import session_slots, with_sessions
 from playmart.operators.timeline import with_earlier_max, with_earlier_sum, with_next, with_previous
 from playmart.sources.literals import literal_rows
 from tests.builders import tuples
@@ -144,7 +145,9 @@ def test_components_follow_long_chains(spark):
 def test_a_pause_splits_sessions_only_beyond_thirty_minutes(spark):
     times = [around_epoch(minute) for minute in (-29, 29, 29, 59, 89)] + [around_epoch(119) + timedelta.resolution]
     events = literal_rows(spark, [(1, time, 10) for time in times], "user_id int, started_at timestamp, ms_played int")
-    assert tuples(stitch_sessions(session_slots(events))) == [
+    sessions = with_sessions(session_slots(events)).groupBy("user_id", "session")
+    totals = sessions.agg(F.min("first_play"), F.max("last_play"), F.sum("plays"), F.sum("total_ms"))
+    assert tuples(totals.drop("session")) == [
         (1, times[0], times[0], 1, 10),
         (1, times[1], times[4], 4, 40),
         (1, times[5], times[5], 1, 10),

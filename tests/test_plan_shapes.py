@@ -11,7 +11,8 @@ from playmart.plans import analytics, audits
 from playmart.plans.inputs import Inputs
 from playmart.reports.tiers import listening_per_user_and_tier
 from playmart.warehouse.deliveries import latest_events
-from playmart.warehouse.fact import attribute_plays
+from playmart.warehouse.fact import attribute_plays, fact_rows
+from playmart.warehouse.history import build_user_history
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def source_dir(data_dir) -> str:
 
 def test_a_one_month_report_reads_one_partition(spark, source_dir, plan_of):
     plan = plan_of(analytics.minutes_in_window(spark, source_dir))
-    assert re.search(r"PartitionFilters: \[[^\]]*\(play_month#\d+ = 202401\)\]", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(play_month#\d+ = 202401\)", plan)
 
 
 def test_the_main_report_prunes_columns_and_pushes_its_filters(spark, source_dir, plan_of):
@@ -67,6 +68,16 @@ def test_every_join_has_a_key_and_none_insists_on_a_broadcast(spark, source_dir,
     assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython", plan_of(job(spark, source_dir)))
 
 
+@pytest.mark.parametrize(("job", "joins"), [(analytics.playback_wide, 4), (audits.missing_from_fact, 2)])
+def test_no_table_is_joined_twice(spark, source_dir, plan_of, as_if_large, job, joins):
+    assert len(re.findall(r"\w+Join ", plan_of(job(spark, source_dir)))) == joins
+
+
+def test_a_users_versions_are_split_by_hour_even_after_a_join_on_the_user(spark, source_dir, plan_of, as_if_large):
+    plan = plan_of(build_user_history(*Inputs(spark, source_dir).billing()))
+    assert re.search(r"Exchange hashpartitioning\(user_id#\w+, _hour", plan)
+
+
 @pytest.fixture
 def hot_events(spark, data_dir, settings):
     """Plays of which one user has a third, with thresholds at which Spark takes that for a lot."""
@@ -91,6 +102,16 @@ def test_a_hot_users_plays_meet_the_history_in_several_tasks(spark, data_dir, pl
     assert re.search(r"Join\(skew=true\) \[user_id", plan_of(summary))
 
 
+@pytest.mark.parametrize("key", ["content_id", "device_id"])
+def test_the_plays_of_a_hit_and_those_without_a_device_are_joined_in_several_tasks(spark, data_dir, plan_of, hot_events, key):
+    inputs = Inputs(spark, data_dir / "sf0.01")
+    hot_value = inputs.content_ids().first()[0] if key == "content_id" else None
+    skewed = F.when(F.pmod(F.hash("event_id"), F.lit(3)) == 0, hot_value).otherwise(F.col(key))
+    rows = fact_rows(hot_events.withColumn(key, skewed), inputs.dimension_keys())
+    rows.collect()
+    assert re.search(rf"Join\(skew=true\) \[{key}", plan_of(rows))
+
+
 def test_a_hot_users_rows_meet_their_own_total_in_several_tasks(plan_of, hot_events):
     joined = hot_events.join(for_hot_keys(hot_events.groupBy("user_id").count()), "user_id")
     joined.collect()

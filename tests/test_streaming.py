@@ -1,17 +1,24 @@
 """Streams with hand-placed batch cuts, and batches that Spark replays after a failure."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from playmart.cli import main
 from playmart.folders import Folder
 from playmart.functions.dates import instant
 from playmart.plans.inputs import Inputs
+from playmart.plans.sql import expected_sql
 from playmart.sources.application import SOURCE_SCHEMAS
 from playmart.streaming import live_tables, loads
+from playmart.streaming.change_log import ChangeLog
 from playmart.streaming.files import read_inbox, replay, start_stream
-from tests.builders import delivery, play, source_frame, tuples, write_sources
+from playmart.warehouse.build import build_warehouse, update_warehouse
+from playmart.warehouse.fact import reconciliations
+from tests.builders import SOLO, delivery, period, play, source_frame, tuples, write_sources
+from tests.comparison import assert_same_table, query
 
 
 @pytest.fixture
@@ -55,14 +62,81 @@ def test_a_replayed_batch_lands_once(warehouse, deliver):
 
 
 def test_a_copy_years_later_neither_changes_nor_rescues_an_event(spark, warehouse, deliver, tmp_path):
-    target = warehouse, warehouse.draft_star().fact, Inputs(spark, write_sources(tmp_path)).dimension_keys()
+    target = warehouse, warehouse.draft_star(), Inputs(spark, write_sources(tmp_path)).dimension_keys()
     first = deliver("playback_events_raw", delivery(1), delivery(2, user_id="404"), delivery(3, ms_played=""))
     loads.load_fact_stream(first, *target).awaitTermination()
     forget_commit(loads.checkpoint_of(warehouse, loads.FACT_JOB), 0)
     copies = (delivery(10 + number, "2030-01-01", event_id=str(number), ms_played="60000") for number in (1, 2, 3))
     loads.load_fact_stream(deliver("playback_events_raw", *copies), *target).awaitTermination()
     assert tuples(warehouse.draft_star().fact.read(), "event_id", "minutes_played") == [(1, 3), (3, 1)]
-    assert tuples(warehouse.rejected_deliveries.read(), "bronze_id") == [(3,)]
+    assert tuples(warehouse.rejected_deliveries.read(), "sender_id") == [(3,)]
+
+
+def test_batch_loads_and_streams_share_one_warehouse(spark, warehouse, deliver, tmp_path):
+    sources = write_sources(tmp_path / "sources", playback_events=[play(1)], playback_events_raw=[delivery(2)])
+    star = build_warehouse(spark, sources, warehouse.root.path).published_star()
+    loads.merge_stream(deliver("playback_events_raw", delivery(3, source_system="kiosk")), warehouse).awaitTermination()
+    update_warehouse(warehouse, "monday", source_frame(spark, "playback_events_raw", [delivery(4)]))
+    stream = deliver("playback_events_raw", delivery(5, source_system="kiosk"))
+    loads.load_fact_stream(stream, warehouse, star).awaitTermination()
+    update_warehouse(warehouse, "tuesday", source_frame(spark, "playback_events_raw", [delivery(6)]))
+    for table in (warehouse.silver, star.fact):
+        assert tuples(table.read(), "event_id", "load_number") == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 4), (6, 5)]
+    assert tuples(reconciliations(star.fact).read(), "event_rows", "fact_rows") == [(n, n) for n in range(2, 7)]
+
+    main(["remove", warehouse.root.path, "--system", "kiosk"])
+    for table in (warehouse.bronze, warehouse.silver, star.fact):
+        assert [int(event_id) for (event_id,) in tuples(table.read(), "event_id")] == [1, 2, 4, 6]
+
+
+def live_table(job: str, folder: Folder, inputs: Inputs) -> live_tables.LiveTable:
+    if job == "stream_listening_sessions":
+        return live_tables.LiveSessions(folder)
+    return live_tables.LiveChurnFlags(folder, inputs.history, inputs.content_ids())
+
+
+def listeners(tmp_path: Path, events: list[dict]) -> str:
+    users = [{"user_id": user} for user in range(20)]
+    periods = [period(user, user, SOLO) for user in range(20)]
+    return write_sources(tmp_path / "sources", playback_events=events, app_users=users, subscriptions=periods)
+
+
+@pytest.mark.parametrize("job", ["stream_declining_listeners", "stream_listening_sessions"])
+def test_shuffled_replayed_and_compacted_batches_give_the_batch_result(spark, folder, deliver, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(ChangeLog, "compact_every", 2)
+    draw, start = random.Random(3), instant("2024-01-07 22:00")
+    times = (start + timedelta(weeks=draw.randrange(6), minutes=10 * draw.randrange(24)) for _ in range(300))
+    events = [play(number, draw.randrange(20), at, draw.randrange(3)) for number, at in enumerate(times)]
+    source_dir = listeners(tmp_path, events)
+    table = live_table(job, folder, Inputs(spark, source_dir))
+    for batch_id in range(4):
+        if batch_id == 3:
+            forget_commit(folder / "checkpoint", 2)
+        table.start(deliver("playback_events", *events[batch_id::4])).awaitTermination()
+    assert_same_table(table.read(), query(source_dir, expected_sql(job)))
+
+
+@pytest.mark.parametrize("job", ["stream_declining_listeners", "stream_listening_sessions"])
+def test_a_small_batch_neither_reads_old_state_nor_rewrites_any(spark, folder, deliver, tmp_path, job):
+    weeks = [instant("2024-01-02") + timedelta(weeks=week) for week in range(12)]
+    events = [play(100 * user + week, user, at) for user in range(20) for week, at in enumerate(weeks)]
+    events.append(play(-1, 7, weeks[-1] + timedelta(minutes=5)))
+    source_dir = listeners(tmp_path, events)
+    table = live_table(job, folder, Inputs(spark, source_dir))
+    table.start(deliver("playback_events", *events[:-1])).awaitTermination()
+
+    stored = {file: file.read_bytes() for file in Path(folder.path).rglob("*.parquet")}
+    # These files are spoiled on purpose, so that reading any of them fails the batch.
+    older = [file for file in stored if file.parent.name < "play_day=20240318"]
+    for file in older:
+        file.write_bytes(b"spoiled")
+    table.start(deliver("playback_events", events[-1])).awaitTermination()
+    for file in older:
+        file.write_bytes(stored[file])
+
+    written = [str(file) for file in Path(folder.path).rglob("*.parquet") if file not in stored]
+    assert len(older) >= 11 and all(map(Path.exists, stored)) and spark.read.parquet(*written).count() == 2
+    assert_same_table(table.read(), query(source_dir, expected_sql(job)))
 
 
 def test_a_late_play_unites_two_sessions(folder, deliver):
@@ -79,10 +153,10 @@ def test_a_session_of_several_days_grows_into_the_next_month(folder, deliver):
     sessions, end = live_tables.LiveSessions(folder), instant("2024-02-29 23:50")
     marathon = (play(step, at=end - timedelta(minutes=30 * step)) for step in range(200))
     sessions.start(deliver("playback_events", play(-1, at="2024-01-05"), *marathon)).awaitTermination()
-    january = set(Path(folder.path, "report", "play_month=202401").iterdir())
+    january = set(Path(folder.path, "report", "play_month=202401").rglob("*"))
     sessions.start(deliver("playback_events", play(-2, at="2024-03-01 00:20"))).awaitTermination()
     assert tuples(sessions.read(), "plays") == [(1,), (201,)]
-    assert set(Path(folder.path, "report", "play_month=202401").iterdir()) == january
+    assert set(Path(folder.path, "report", "play_month=202401").rglob("*")) == january
 
 
 def test_a_late_play_clears_a_churn_flag(spark, folder, deliver, tmp_path):

@@ -5,10 +5,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.folders import materialize, shared_root
+from playmart.folders import Folder, materialize, shared_root
 from playmart.functions.dates import TimeWindow, instant
 from playmart.operators.constraints import ConstraintViolation, Unique, max_lengths, not_null
+from playmart.sources.ledger import Ledger
 from playmart.sources.literals import literal_rows
+from playmart.sources.staging import StagedWrite, UnfinishedCommit
 from playmart.sources.tables import BatchTable, MonthlyTable, Table, TableSpec
 from tests.builders import tuples
 
@@ -32,8 +34,8 @@ def ids(table) -> list[int]:
     return [key for (key,) in tuples(table.read(), "id")]
 
 
-def files(table, month: int | str = "*") -> set[Path]:
-    return set(Path(table.folder.path).glob(f"play_month={month}/*.parquet"))
+def files(table, month: int | str = "*", day: int | str = "*") -> set[Path]:
+    return set(Path(table.folder.path).glob(f"play_month={month}/play_day={day}/*.parquet"))
 
 
 def test_an_absent_or_new_table_is_empty_with_its_declared_columns(folder):
@@ -104,12 +106,73 @@ def test_replacing_days_skips_the_months_between_them(monthly, rows):
     assert files(monthly, 202402) == february
 
 
-def test_compaction_merges_a_months_files_and_keeps_its_rows(monthly, rows):
-    monthly.append(rows((5, "2024-01-05", "e"), (6, "2024-02-06", "f")))
-    before, february = tuples(monthly.read()), files(monthly, 202402)
-    monthly.compact(TimeWindow.between("2024-01-10", "2024-01-11"))
-    assert tuples(monthly.read()) == before
-    assert len(files(monthly, 202401)) == 1 and files(monthly, 202402) == february
+def test_refreshing_one_day_leaves_the_files_of_all_others(monthly, rows):
+    others = files(monthly) - files(monthly, day=20240120)
+    monthly.replace_window(TimeWindow.between("2024-01-20", "2024-01-21"), rows((5, "2024-01-20 23:00", "e")))
+    assert ids(monthly) == [1, 3, 4, 5]
+    assert files(monthly) - files(monthly, day=20240120) == others
+
+
+def test_a_window_within_a_day_keeps_the_days_other_rows(monthly, rows):
+    monthly.replace_window(TimeWindow.between("2024-01-20 06:00", "2024-01-20 07:00"), rows((5, "2024-01-20 06:30", "e")))
+    assert ids(monthly) == [1, 2, 3, 4, 5]
+
+
+def test_a_batch_is_neither_cached_nor_left_in_staging(spark, monthly, rows, monkeypatch):
+    monkeypatch.setattr(type(rows()), "persist", Mock(side_effect=AssertionError("cached")))
+    monthly.append(rows((5, "2024-01-05", "e")))
+    with pytest.raises(ConstraintViolation):
+        monthly.append(rows((None, "2024-01-05", "f")))
+    assert (monthly.folder / "_staging").children() == []
+
+
+def test_a_swap_that_lost_a_partition_is_finished_by_the_next_writer(monthly, monkeypatch):
+    def lose_a_day(*_):
+        for file in files(monthly, day=20240101):
+            file.unlink()
+        raise OSError("application lost")
+
+    monthly.append(monthly.read().where("id = 1").withColumn("id", F.lit(5)))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="application lost"):
+        patched.setattr(StagedWrite, "swap", lose_a_day)
+        monthly.delete_where(F.col("id").isin(1, 3))
+    restarted = MonthlyTable(monthly.folder, SPEC)
+    with pytest.raises(UnfinishedCommit):
+        restarted.read()
+    restarted.delete_where(F.col("id") == 4)
+    assert ids(restarted) == [2, 5]
+
+
+def test_an_append_that_stopped_between_two_files_is_finished_once(monthly, rows, monkeypatch):
+    batch, move = rows((5, "2024-01-01", "e"), (6, "2024-02-01", "f")), Folder.move_data_into
+
+    def stop_in_february(source, target):
+        if source.name == "play_month=202402":
+            raise OSError("application lost")
+        move(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="application lost"):
+        patched.setattr(Folder, "move_data_into", stop_in_february)
+        monthly.insert_new(batch)
+    monthly.insert_new(batch)
+    assert ids(monthly) == [1, 2, 3, 4, 5, 6]
+
+
+def test_compaction_merges_a_days_files_once_and_keeps_its_rows(monthly, rows):
+    monthly.append(rows((5, "2024-01-20", "e"), (6, "2024-02-01", "f")))
+    before, others = tuples(monthly.read()), files(monthly) - files(monthly, day=20240120)
+    monthly.compact(TimeWindow.between("2024-01-01", "2024-02-01"))
+    (merged,) = files(monthly, day=20240120)
+    monthly.compact(TimeWindow.between("2024-01-01", "2024-02-01"))
+    assert tuples(monthly.read()) == before and files(monthly) == {merged, *others}
+
+
+def test_a_ledger_numbers_names_without_gaps(folder):
+    ledger = Ledger(folder)
+    for number in range(1, 20):
+        assert ledger.last() == number - 1 and f"load-{number}" not in ledger
+        assert ledger.add(f"load-{number}") == number
+    assert all(f"load-{number}" in Ledger(folder) for number in range(1, 20))
 
 
 def test_deletes_rewrite_only_the_months_with_matches(spark, monthly):
@@ -141,7 +204,7 @@ def test_a_batch_is_stored_once_and_an_unfinished_one_is_written_again(folder, r
     rows((9, "2024-01-01", "left by a crash")).write.parquet(f"{folder.path}/batch=z")
     for name, key in [("z", 1), ("a-1", 2), ("z", 3)]:
         table.put(name, rows((key, "2024-01-01", None)))
-    assert table.batches() == ["z", "a-1"]
+    assert [table.batches.name(number) for number in (1, 2, 3)] == ["z", "a-1", None]
     assert ids(table) == [1, 2]
     with pytest.raises(ValueError, match="batch name"):
         table.put("../up", rows())
