@@ -98,7 +98,7 @@ def find_secrets(
     model = GuessModel([*words, *PLACEHOLDER_WORDS])
 
     def scan(column: pa.Array) -> Columns:
-        suspects = pc.if_else(pc.match_substring_regex(column, _TRIGGER), column, None).to_pylist()
-        return {"secrets": [secrets_in(text, model, weak_below) if text else [] for text in suspects]}
+        texts = zip(column, pc.match_substring_regex(column, _TRIGGER).to_pylist(), strict=True)
+        return {"secrets": [secrets_in(text.as_py(), model, weak_below) if suspect else [] for text, suspect in texts]}
 
     return annotate(docs, scan, _SCHEMA, keep_input=keep_text)
