@@ -136,11 +136,11 @@ _NOT_NAMES = frozenset(
 _KNOWN_STARTS = {
     "name": re.compile(f"(?:{'|'.join(_GIVEN_NAMES)}) ", re.IGNORECASE),
     "email": re.compile(rf"(?:{'|'.join(_GIVEN_NAMES)})\b", re.IGNORECASE),
-    # The prefixes of the large card networks, frequent calling codes, and countries that issue IBANs.
-    "card": re.compile("4|5[1-5]|2[2-7]|3[4-8]|6011|62|65"),
+    # Frequent calling codes, and countries that issue IBANs.
     "phone": re.compile(r"\+(?:1|33|34|39|41|43|44|49|52|55|61|81|86|91)"),
     "iban": re.compile("AT|BE|CH|DE|ES|FR|GB|IE|IT|NL|PL|PT"),
 }
+_CARD_NETWORKS = re.compile("4|5[1-5]|2[2-7]|3[4-8]|6011|62|65")
 _KNOWN_ENDS = {"name": _SURNAMES, "address": _STREET_TYPES, "email": "com org net edu gov io de fr es uk".split()}
 
 _USUAL_LAYOUTS = {
@@ -169,7 +169,10 @@ _COUNTER_CUE = re.compile(
 
 
 def passes_validation(span: Candidate) -> int:
-    return (1 if _VALIDATORS[span.kind](span.value) else -1) if span.kind in _VALIDATORS else 0
+    """A phone number without a calling code has nothing to validate but the length that its pattern asks for."""
+    if span.kind not in _VALIDATORS or span.kind == "phone" and not span.value.startswith("+"):
+        return 0
+    return 1 if _VALIDATORS[span.kind](span.value) else -1
 
 
 def usual_layout(span: Candidate) -> int:
@@ -182,8 +185,11 @@ def filler_digits(span: Candidate) -> int:
 
 
 def known_start(span: Candidate) -> int:
-    """The list of card networks is nearly complete, so only there does a miss count against the span."""
-    return 1 if span.kind in _KNOWN_STARTS and _KNOWN_STARTS[span.kind].match(span.value) else -(span.kind == "card")
+    return int(span.kind in _KNOWN_STARTS and bool(_KNOWN_STARTS[span.kind].match(span.value)))
+
+
+def unknown_card_network(span: Candidate) -> int:
+    return -(span.kind == "card" and not _CARD_NETWORKS.match(span.value))
 
 
 def known_end(span: Candidate) -> int:
@@ -203,6 +209,6 @@ def inside_longer_token(span: Candidate) -> int:
 
 
 REGEX_LABELERS = (passes_validation, usual_layout, filler_digits)
-GAZETTEER_LABELERS = (known_start, known_end, ordinary_word)
+GAZETTEER_LABELERS = (known_start, known_end, unknown_card_network, ordinary_word)
 CONTEXT_LABELERS = (cue_before, inside_longer_token)
 LABELERS = (*REGEX_LABELERS, *GAZETTEER_LABELERS, *CONTEXT_LABELERS)
