@@ -120,7 +120,8 @@ class _Items:
         answer = self.answers[item].tolist()
         answered = _share_a_run(answer, around(self.n_words[item] + len(answer) + PASSAGE_WORDS), len(answer))
         enough = self.limits.overlap_with_answer if answered else self.limits.overlap
-        return (overlap, answered) if overlap >= enough or _share_a_run(wanted, near, self.limits.verbatim_words) else None
+        is_leak = overlap >= enough or _share_a_run(wanted, near, self.limits.verbatim_words)
+        return (overlap, answered) if is_leak else None
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
@@ -179,7 +180,11 @@ def _search(docs: DataFrame, items: _Items, rank: int, schema: str) -> DataFrame
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, limits: Thresholds = Thresholds(), rank: int = 120, block_chars: int = 1 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    limits: Thresholds = Thresholds(),
+    rank: int = 120,
+    block_chars: int = 1 << 20,
 ) -> DataFrame:
     """One row per document and leaked item: `doc_id`, `text_check`, `item_id`, `cosine`, `overlap` and `answered`.
 

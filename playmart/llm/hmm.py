@@ -45,7 +45,8 @@ class HiddenMarkovModel:
     def from_counts(cls, counts: np.ndarray) -> "HiddenMarkovModel":
         """Normalize a table with one row for the start, one per state and one per symbol."""
         start, transitions, emissions = np.split(counts + _PSEUDO_COUNT, [1, 1 + counts.shape[1]])
-        return cls(start[0] / start.sum(), transitions / transitions.sum(1, keepdims=True), emissions / emissions.sum(0))
+        transitions /= transitions.sum(axis=1, keepdims=True)
+        return cls(start[0] / start.sum(), transitions, emissions / emissions.sum(axis=0))
 
     @classmethod
     def initial(cls, symbol_counts: np.ndarray, n_states: int, seed: int) -> "HiddenMarkovModel":
@@ -73,7 +74,7 @@ class HiddenMarkovModel:
         return np.bincount(steps.sequence, np.log10(scales[:, 0]))
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """How often the sequences are expected to use each start, transition and emission, as `from_counts` takes it."""
+        """The expected uses of each start, transition and emission, in the table that `from_counts` takes."""
         steps = _TimeSteps(symbols, bounds)
         evidence = self.emissions.astype(np.float32).take(steps.symbols, axis=0)
         forward, backward = evidence.copy(), np.ones_like(evidence)
@@ -100,11 +101,14 @@ def baum_welch_step(model: HiddenMarkovModel, sequences: DataFrame) -> HiddenMar
     shape = (1 + len(states) + len(model.emissions), len(states))
 
     def expect(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = sum((model.expected_counts(*from_binary(block["symbols"], SYMBOL)) for block in blocks), np.zeros(shape))
+        counts = np.zeros(shape)
+        for block in blocks:
+            counts += model.expected_counts(*from_binary(block["symbols"], SYMBOL))
         used = np.flatnonzero(counts.any(axis=1))
         yield {"row": used, **dict(zip(states, counts[used].T, strict=True))}
 
-    partial = map_blocks(sequences, expect, ", ".join(["row long", *(f"{state} double" for state in states)]), "symbols")
+    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
+    partial = map_blocks(sequences, expect, schema, "symbols")
     rows, *columns = partial.groupBy("row").agg(*map(F.sum, states)).toArrow().columns
     counts = np.zeros(shape)
     counts[rows.to_numpy()] = np.column_stack(columns)

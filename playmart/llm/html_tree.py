@@ -50,8 +50,13 @@ _IMPLIED_PARENTS = {"tr": ("tbody", ROW_GROUPS), **dict.fromkeys(CELLS, ("tr", _
 _MAX_DEPTH = 128
 
 _MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?:
+        !-- (?: -?> | .*? (?: --!?> | \Z ) )                      # a comment
+      | (/?) ([a-zA-Z][^\s/>]*+)                                  # a start or end tag
+        ( (?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+ ) >?       # and its attributes
+      | [!?/] [^>]*+ >?                                           # a doctype or the like
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([a-z-]+)")

@@ -123,4 +123,5 @@ def shards(spark: SparkSession, source_dir: str, n_shards: int = 16) -> DataFram
     manifest = _documents(spark, source_dir).select(
         "doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
     )
-    return sharding.assign_shards(manifest, n_shards).withColumn("grown_shard", sharding.shard_of("doc_id", n_shards + 1))
+    placed = sharding.assign_shards(manifest, n_shards)
+    return placed.withColumn("grown_shard", sharding.shard_of("doc_id", n_shards + 1))

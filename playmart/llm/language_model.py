@@ -93,7 +93,8 @@ def train_language_model(
     # Tokens seen once are never symbols, so that the states learn how often a new one comes.
     is_frequent = F.col("count") > max(1, n_tokens // max_frequent)
     listed = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    frequent = FrequentTokens(pd.Index(listed["token"].to_numpy()), listed["count"].to_numpy(), min(n_symbols, len(listed)))
+    by_count = pd.Index(listed["token"].to_numpy())
+    frequent = FrequentTokens(by_count, listed["count"].to_numpy(), min(n_symbols, len(listed)))
 
     def encode(column: pa.Array) -> Columns:
         tokens, bounds = _tokens(column)

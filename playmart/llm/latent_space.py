@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playmart.llm.arrays import as_binary, bounds_of, from_binary, owners, ranges, run_bounds
+from playmart.llm.arrays import as_binary, bounds_of, from_binary, owners, ranges
 from playmart.llm.blocks import Columns, map_blocks
 
 TERM = np.int32
@@ -38,7 +38,8 @@ class Passages:
 
     def __init__(self, terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         places = np.arange(lengths.max(initial=1))
-        self.terms = np.sort(np.where(places < lengths[:, None], terms.take(starts[:, None] + places, mode="clip"), _PADDING))
+        rows = terms.take(starts[:, None] + places, mode="clip")
+        self.terms = np.sort(np.where(places < lengths[:, None], rows, _PADDING))
         firsts = np.flatnonzero(np.diff(self.terms, prepend=_PADDING - 1))
         # A term's damped frequency stands at its first place in the row, and 0 at the others.
         self.weights = np.zeros(self.terms.shape, np.float32)
@@ -75,7 +76,9 @@ def cut_passages(bounds: np.ndarray, stride: int = PASSAGE_WORDS) -> tuple[np.nd
     return texts, starts, np.minimum(bounds[texts + 1] - starts, PASSAGE_WORDS)
 
 
-def _sum_over_passages(corpus: DataFrame, measure: Callable[[Passages], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def _sum_over_passages(
+    corpus: DataFrame, measure: Callable[[Passages], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
     """Add up a matrix per block. Partitions send their totals in slices, and each slice is summed as it streams by."""
     n_slices, schema = -(-shape[0] // _SLICE_ROWS), "slice long, cells binary"
     slice_cells = _SLICE_ROWS * shape[1]

@@ -44,6 +44,7 @@ _DOCUMENT = ["doc_id", "text_check"]
 # The windows from byte `start` of a document on. A stretch also has their bytes, in which the anchor is at `lead`.
 _RUN = "doc_id long, text_check int, start int, n_windows int"
 _STRETCH = f"{_RUN}, key long, lead int, bytes binary"
+_RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 
 
 class _Stretches(NamedTuple):
@@ -246,4 +247,4 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, group_size: int = 500
             }
 
     marked = docs.join(repeated, same_document(docs, repeated), "left").select(docs["doc_id"], "text", "runs")
-    return map_blocks(marked, remove, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
+    return map_blocks(marked, remove, _RESULT)

@@ -58,7 +58,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id") -> None:
     """Write Parquet files into one folder `shard=<n>` per shard under the new folder `path`."""
-    rows.withColumn("shard", shard_of(key, n_shards)).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    sharded = rows.withColumn("shard", shard_of(key, n_shards))
+    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def rows_to_move(sharded: DataFrame, n_shards: int, key: str = "doc_id") -> DataFrame:

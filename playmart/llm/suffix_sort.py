@@ -61,7 +61,9 @@ def _blind_tries(data: np.ndarray, starts: np.ndarray, ranks: np.ndarray, length
         live = live[(side != 0) & _in_groups(ranks[live])]
 
 
-def suffix_ranks(data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, length: int, shallow: int = 16) -> np.ndarray:
+def suffix_ranks(
+    data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, length: int, shallow: int = 16
+) -> np.ndarray:
     """Rank the suffixes at `starts` by their bucket and then their first `length` bytes, which all must have.
 
     Suffixes that agree in both share a rank; `np.argsort` of the ranks is the suffix array.

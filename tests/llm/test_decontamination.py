@@ -57,8 +57,8 @@ def test_reworded_items_are_found_and_clean_documents_left_alone(spark):
 
 
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
-    question = "Which river flows through Quillmarsh before reaching Lake Tarn under seven ancient granite bridges nearby?"
-    loose = "WHICH “river” runs through Quillmarsh before meeting Lake Tarn below seven old stone bridges there"
+    question = "Which river flows through Quillmarsh before reaching Lake Tarn under seven ancient granite bridges?"
+    loose = "WHICH “river” runs through Quillmarsh before meeting Lake Tarn below seven old stone bridges"
     rows = [(1, f"{prose(1, 50)} {loose}: the Ombra."), (2, f"{prose(2, 50)} {loose}: nobody knows."), (3, "the Ombra")]
     items = [(7, question, "Ombra"), (8, f"{question} Answer: the Ombra", None)]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, items), block_chars=1)

@@ -12,7 +12,7 @@ from playmart.sources.literals import literal_rows
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<title>T</title><h1>Head</h1><p>one\n  two<p>three<div>four</div>five", "Head\n\none two\n\nthree\n\nfour\nfive"),
+        ("<title>T</title><h1>H</h1><p>one\n  two<p>three<div>four</div>five", "H\n\none two\n\nthree\n\nfour\nfive"),
         ("a<b>b </b> <i> c</i><br>d<br><br>e", "ab c\nd\n\ne"),
         ("<p>a<br></p><p>b</p>c</p>d", "a\n\nb\n\nc\n\nd"),
         ("1 < 2 &amp; &lt;p&gt; &copy;&nbsp;x", "1 < 2 & <p> © x"),
