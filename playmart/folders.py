@@ -27,7 +27,7 @@ class Folder:
 
     @cached_property
     def _handle(self):
-        """Hadoop's file system and path. A subfolder takes over its parent's file system, which saves calls to the JVM."""
+        """Hadoop's file system and path. A subfolder derives them from its parent's, in one call to the JVM."""
         if self._parent:
             file_system, parent_path = self._parent._handle
             return file_system, parent_path.suffix(self.path.removeprefix(self._parent.path))

@@ -24,12 +24,13 @@ def score_hours(hourly: DataFrame, threshold: float = 4.0, context_days: int = 7
     normal volume stays as it was, and all those hours are an `outage` if a day without deliveries is unusual.
     """
     same_hour = "source_system", F.hour("hour_start")
-    context = Window.partitionBy(*same_hour, "down_since").orderBy("hour_start").rowsBetween(-context_days, context_days)
+    context = Window.partitionBy(*same_hour, "down_since").orderBy("hour_start")
+    nearby = F.collect_list("deliveries").over(context.rowsBetween(-context_days, context_days))
     learned = F.expr("IF(down_since IS NULL, nearby[size(nearby) DIV 2], NULL)")
     normal = F.last(learned, ignorenulls=True).over(Window.partitionBy(*same_hour).orderBy("hour_start"))
     hours = (
         _with_silent_hours(hourly)
-        .withColumn("nearby", F.sort_array(F.collect_list("deliveries").over(context)))
+        .withColumn("nearby", F.sort_array(nearby))
         .withColumns({"normal_deliveries": F.zeroifnull(normal), "usable": F.expr("deliveries - unusable")})
     )
     hours = _with_normal_rate(hours, "normal_reject_rate", "unusable", "deliveries")

@@ -86,9 +86,12 @@ def _grouped_listeners(heard: DataFrame, groups: int, shard_pairs: int, seed: in
     # Each task keeps a buffer for every pair of blocks, so their number follows the cluster and is bounded.
     blocks = min(heard.sparkSession.sparkContext.defaultParallelism, _MAX_BLOCKS)
     factorization = ALS(rank=_TASTE_DIMENSIONS, implicitPrefs=True, alpha=10.0, regParam=0.1, maxIter=5, seed=seed)
-    factors = factorization.setNumBlocks(blocks).fit(materialize(ratings, "ratings")).userFactors.toDF("user", "factors")
-    vectors = users.join(factors, "user").groupBy("user_id", F.col("pairs").alias("items_heard"))
-    vectors = vectors.agg(Summarizer.sum(array_to_vector("factors")).alias("factors"))
+    model = factorization.setNumBlocks(blocks).fit(materialize(ratings, "ratings"))
+    vectors = (
+        users.join(model.userFactors.toDF("user", "factors"), "user")
+        .groupBy("user_id", F.col("pairs").alias("items_heard"))
+        .agg(Summarizer.sum(array_to_vector("factors")).alias("factors"))
+    )
     with cached(Normalizer(inputCol="factors", outputCol="features").transform(vectors)) as directions:
         clustering = KMeans(k=groups, maxIter=10, tol=0.02, seed=seed, predictionCol="taste").fit(directions)
         return materialize(clustering.transform(directions).select("user_id", "items_heard", "taste"), "tastes")

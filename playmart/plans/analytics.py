@@ -50,7 +50,8 @@ def listening_by_country(spark: SparkSession, source_dir: str, calendar: Calenda
     inputs = Inputs(spark, source_dir)
     starts = version_starts(*inputs.billing())
     versions = materialize(tracked_versions(starts, inputs.read("app_users"), inputs.read("user_changes")), "history")
-    return tiers.listening_per_country(attribute_plays(inputs.events(), versions, inputs.content_ids(), calendar), versions)
+    plays = attribute_plays(inputs.events(), versions, inputs.content_ids(), calendar)
+    return tiers.listening_per_country(plays, versions)
 
 
 def unbilled_listening(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -78,9 +79,9 @@ def listening_cube(spark: SparkSession, source_dir: str, calendar: Calendar = DE
 def playback_wide(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Publish the view `playback_wide` over the star, one flat row per play, and query it."""
     inputs = Inputs(spark, source_dir)
-    plays = attribute_plays(inputs.events(), inputs.history, None, calendar).withColumn("date_key", date_key("started_at"))
+    plays = attribute_plays(inputs.events(), inputs.history, None, calendar)
     dimensions = inputs.catalogue(), inputs.read("devices"), build_dim_date(spark, calendar)
-    return publish_wide_view(widen(plays, *dimensions, by="id"))
+    return publish_wide_view(widen(plays.withColumn("date_key", date_key("started_at")), *dimensions, by="id"))
 
 
 def earliest_plays(
@@ -95,7 +96,8 @@ def earliest_plays(
 
 def weekly_listening_trend(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every user's weekly minutes next to those of their previous active week."""
-    return habits.with_previous_week(habits.weekly_minutes(Inputs(spark, source_dir, calendar).plays())).drop("last_play")
+    weekly = habits.weekly_minutes(Inputs(spark, source_dir, calendar).plays())
+    return habits.with_previous_week(weekly).drop("last_play")
 
 
 def weekly_audience_flow(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

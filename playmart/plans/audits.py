@@ -19,8 +19,8 @@ from playmart.warehouse.dimensions import Dimensions, build_dim_date
 
 def _audited_star(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The audited fact with its users, items and days. That warehouse keys items by their natural id."""
-    items = inputs.content_ids().toDF("content_sk")
-    return inputs.read("audit_fact"), inputs.read("audit_dim_user"), items, build_dim_date(inputs.spark, inputs.calendar)
+    items, days = inputs.content_ids().toDF("content_sk"), build_dim_date(inputs.spark, inputs.calendar)
+    return inputs.read("audit_fact"), inputs.read("audit_dim_user"), items, days
 
 
 def _judged_events(inputs: Inputs) -> DataFrame:

@@ -73,7 +73,7 @@ def tier_mix_projection(
     spark: SparkSession, source_dir: str, months: int = 12, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The expected number of users on each tier for the months after the calendar."""
-    return projection.project_tier_mix(build_user_history(*Inputs(spark, source_dir).billing()), calendar, months=months)
+    return projection.project_tier_mix(build_user_history(*Inputs(spark, source_dir).billing()), calendar, months)
 
 
 def upgrade_effect(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -75,7 +75,8 @@ def silver_incremental_merge(
     deliveries, warehouse = Inputs(spark, source_dir).deliveries(), Warehouse.scratch(spark)
     loads = list(enumerate([*cuts, None], start=1))
     for load_number, cut in [*loads, loads[-1]]:
-        merge_deliveries(warehouse, deliveries.where(TimeWindow.between(None, cut).contains("ingested_at")), load_number)
+        arrived = deliveries.where(TimeWindow.between(None, cut).contains("ingested_at"))
+        merge_deliveries(warehouse, arrived, load_number)
     return warehouse.silver.read().drop("silver_loaded_at")
 
 

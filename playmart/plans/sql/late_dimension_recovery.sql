@@ -7,7 +7,8 @@ WITH silver AS (
 all_versions AS (
     SELECT user_sk, user_id, valid_from, true AS had_version FROM versions
     UNION ALL
-    SELECT (SELECT count(*) FROM versions) + row_number() OVER (ORDER BY user_id, valid_from), user_id, valid_from, false
+    SELECT (SELECT count(*) FROM versions) + row_number() OVER (ORDER BY user_id, valid_from),
+        user_id, valid_from, false
     FROM $user_history_merge m
     WHERE NOT EXISTS (FROM versions v WHERE v.user_id = m.user_id AND v.valid_from <= m.valid_from)
 ),

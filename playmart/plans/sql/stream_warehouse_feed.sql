@@ -6,7 +6,8 @@ WITH parts AS (
     FROM usable
 ),
 winners AS (
-    SELECT DISTINCT ON (event_id) * FROM parts ORDER BY part_number, if(part_number IN (1, 3), -copy_number, copy_number)
+    SELECT DISTINCT ON (event_id) * FROM parts
+    ORDER BY part_number, if(part_number IN (1, 3), -copy_number, copy_number)
 )
 SELECT w.event_id, w.started_at, w.ingested_at, part_number, deliveries, user_sk, content_sk, minutes_played
 FROM winners w LEFT JOIN delivered_plays USING (bronze_id)

@@ -17,7 +17,8 @@ winners AS (
     SELECT DISTINCT ON (event_id) * FROM offers ORDER BY load_number, ingested_at DESC, bronze_id DESC NULLS LAST
 ),
 fact AS (
-    SELECT event_id, plan_code, minutes_played FROM plays SEMI JOIN (FROM winners WHERE bronze_id ISNULL) USING (event_id)
+    SELECT event_id, plan_code, minutes_played
+    FROM plays SEMI JOIN (FROM winners WHERE bronze_id ISNULL) USING (event_id)
     UNION ALL
     SELECT event_id, plan_code, minutes_played FROM delivered_plays SEMI JOIN winners USING (bronze_id)
 ),

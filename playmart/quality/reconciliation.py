@@ -71,7 +71,8 @@ def load_accounts(deliveries: DataFrame, silver: DataFrame, plays: DataFrame) ->
 def restated_plays(old_fact: DataFrame, new_fact: DataFrame, dim_user: DataFrame) -> DataFrame:
     """The events that were `added`, `removed` or `changed` between two states of a fact with the same dimensions."""
     compared = F.struct(*old_fact.drop("event_id", "load_number").columns)
-    old, new = old_fact.select("event_id", compared.alias("before")), new_fact.select("event_id", compared.alias("after"))
+    old = old_fact.select("event_id", compared.alias("before"))
+    new = new_fact.select("event_id", compared.alias("after"))
     outcome = "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS outcome"
     restated = old.join(new, "event_id", "full").where("NOT before <=> after").selectExpr("*", outcome)
     for side in ("before", "after"):

@@ -163,7 +163,9 @@ class LiveChurnFlags(_LiveListening):
         )
         flags = trends.withColumns({"active_weeks": F.col("weeks_compared") + 1, "flagged": only_declined()})
         run_concurrently(
-            fresh.sparkSession, lambda: self._weeks.write(batch_id, changed), lambda: self._report.write(batch_id, flags)
+            fresh.sparkSession,
+            lambda: self._weeks.write(batch_id, changed),
+            lambda: self._report.write(batch_id, flags),
         )
 
 

@@ -25,7 +25,8 @@ def version(user_sk: int, user_id: int, start: Moment, end: Moment | None = None
 @pytest.fixture
 def findings(spark, tmp_path):
     def run(check, **tables) -> list[tuple]:
-        return tuples(check(spark, write_sources(tmp_path, **{"audit_dim_user": [version(1, 1, "2024-01-01")]} | tables)))
+        tables.setdefault("audit_dim_user", [version(1, 1, "2024-01-01")])
+        return tuples(check(spark, write_sources(tmp_path, **tables)))
 
     return run
 

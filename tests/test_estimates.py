@@ -225,7 +225,8 @@ def test_a_hit_and_a_venue_account_are_factorized_in_shares_that_keep_every_pair
 
 @pytest.mark.parametrize(("pairs", "expected"), [([(1, 1)], []), ([(1, 1), (1, 2), (2, 1)], [(2, 1, 2)])])
 def test_the_smallest_audiences_are_learned_like_any_other(spark, pairs, expected):
-    assert tuples(suggest_items(literal_rows(spark, pairs, "user_id bigint, content_id bigint"), shard_pairs=1)) == expected
+    heard = literal_rows(spark, pairs, "user_id bigint, content_id bigint")
+    assert tuples(suggest_items(heard, shard_pairs=1)) == expected
 
 
 @on_all_data_sets

@@ -103,7 +103,7 @@ def test_a_hot_users_plays_meet_the_history_in_several_tasks(spark, data_dir, pl
 
 
 @pytest.mark.parametrize("key", ["content_id", "device_id"])
-def test_the_plays_of_a_hit_and_those_without_a_device_are_joined_in_several_tasks(spark, data_dir, plan_of, hot_events, key):
+def test_a_hot_item_and_a_null_device_are_joined_in_several_tasks(spark, data_dir, plan_of, hot_events, key):
     inputs = Inputs(spark, data_dir / "sf0.01")
     hot_value = inputs.content_ids().first()[0] if key == "content_id" else None
     skewed = F.when(F.pmod(F.hash("event_id"), F.lit(3)) == 0, hot_value).otherwise(F.col(key))

@@ -102,7 +102,7 @@ def listeners(tmp_path: Path, events: list[dict]) -> str:
 
 
 @pytest.mark.parametrize("job", ["stream_declining_listeners", "stream_listening_sessions"])
-def test_shuffled_replayed_and_compacted_batches_give_the_batch_result(spark, folder, deliver, tmp_path, monkeypatch, job):
+def test_order_replays_and_compaction_do_not_show(spark, folder, deliver, tmp_path, monkeypatch, job):
     monkeypatch.setattr(ChangeLog, "compact_every", 2)
     draw, start = random.Random(3), instant("2024-01-07 22:00")
     times = (start + timedelta(weeks=draw.randrange(6), minutes=10 * draw.randrange(24)) for _ in range(300))

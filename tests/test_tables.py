@@ -114,7 +114,8 @@ def test_refreshing_one_day_leaves_the_files_of_all_others(monthly, rows):
 
 
 def test_a_window_within_a_day_keeps_the_days_other_rows(monthly, rows):
-    monthly.replace_window(TimeWindow.between("2024-01-20 06:00", "2024-01-20 07:00"), rows((5, "2024-01-20 06:30", "e")))
+    hour = TimeWindow.between("2024-01-20 06:00", "2024-01-20 07:00")
+    monthly.replace_window(hour, rows((5, "2024-01-20 06:30", "e")))
     assert ids(monthly) == [1, 2, 3, 4, 5]
 
 
