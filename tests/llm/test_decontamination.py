@@ -8,7 +8,13 @@ import pytest
 
 from playmart.llm import jobs
 from playmart.llm.arrays import bounds_of
-from playmart.llm.decontamination import common_subsequence, drop_contaminated, find_leaks, flag_contaminated
+from playmart.llm.decontamination import (
+    Thresholds,
+    common_subsequence,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from playmart.llm.latent_space import TERM, Passages, cut_passages, fit_latent_space
 from playmart.sources.literals import literal_rows
 from tests.llm.corpora import documents, odd_documents, prose, reworded
@@ -56,6 +62,18 @@ def test_reworded_items_are_found_and_clean_documents_left_alone(spark):
     assert sum(doc_id % 2 for doc_id, _ in found) >= 0.97 * len(planted) / 2
 
 
+def test_retrieval_finds_what_checking_every_passage_finds(spark):
+    items = [prose(n, 15 + n, 50_000) for n in range(1, 41)]
+    planted = (reworded(item, len(item.split()) * (n % 5) // 10, n) for n, item in enumerate(items))
+    docs = documents(spark, [(n, f"{prose(100 + n, n)} {text} {prose(200 + n, 20)}") for n, text in enumerate(planted)])
+    questions = benchmark(spark, [(n, item, None) for n, item in enumerate(items)])
+    retrieved, exhaustive = (
+        set(find_leaks(docs, questions, limits, rank=32).select("doc_id", "item_id").collect())
+        for limits in (Thresholds(), Thresholds(cosine=-np.inf))
+    )
+    assert retrieved <= exhaustive and len(retrieved) >= 0.95 * len(exhaustive) >= 25
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = "Which river flows through Quillmarsh before reaching Lake Tarn under seven ancient granite bridges?"
     loose = "WHICH “river” runs through Quillmarsh before meeting Lake Tarn below seven old stone bridges"
