@@ -41,6 +41,7 @@ def segment_listeners(profiles: DataFrame, segments: int = 5, restarts: int = 3)
     if not standardized:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-    starts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment") for seed in range(restarts))
+    k = points.select("features").distinct().limit(segments).count()
+    starts = (KMeans(k=k, seed=seed, maxIter=50, tol=0.02, predictionCol="segment") for seed in range(restarts))
     models = run_concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -5,7 +5,7 @@ each group ranks the items by its own listeners. Users are never scored against
 best unheard items of someone who has heard n lie within the first n + count of their group's chart.
 """
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -92,9 +92,17 @@ def _grouped_listeners(heard: DataFrame, groups: int, shard_pairs: int, seed: in
         .groupBy("user_id", F.col("pairs").alias("items_heard"))
         .agg(Summarizer.sum(array_to_vector("factors")).alias("factors"))
     )
-    with cached(Normalizer(inputCol="factors", outputCol="features").transform(vectors)) as directions:
-        clustering = KMeans(k=groups, maxIter=10, tol=0.02, seed=seed, predictionCol="taste").fit(directions)
-        return materialize(clustering.transform(directions).select("user_id", "items_heard", "taste"), "tastes")
+    directions = materialize(Normalizer(inputCol="factors", outputCol="features").transform(vectors), "directions")
+    grouped = _fit_groups(directions, groups, seed).transform(directions)
+    return materialize(grouped.select("user_id", "items_heard", "taste"), "tastes")
+
+
+def _fit_groups(directions: DataFrame, groups: int, seed: int) -> KMeansModel:
+    """Spark's k-means needs at least two centres, all different, so it gets the distinct vectors and the origin."""
+    origin = directions.sparkSession.range(1).select(array_to_vector(F.array_repeat(F.lit(0.0), _TASTE_DIMENSIONS)))
+    with cached(directions.select("features").union(origin).groupBy("features").count()) as points:
+        clustering = KMeans(initMode="random", weightCol="count", maxIter=10, tol=0.02, seed=seed)
+        return clustering.setK(min(groups, points.count())).setPredictionCol("taste").fit(points)
 
 
 def _charts(heard: DataFrame, listeners: DataFrame) -> DataFrame:

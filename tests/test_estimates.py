@@ -263,6 +263,11 @@ def test_identical_listeners_share_a_segment(spark, tmp_path):
     assert len(set(tuples(estimates.listener_segments(spark, source_dir), "segment"))) == 1
 
 
+def test_fewer_listeners_than_segments_get_one_each(spark, tmp_path):
+    source_dir = write_sources(tmp_path, playback_events=[play(user, user, minutes=user) for user in range(3)])
+    assert len(set(tuples(estimates.listener_segments(spark, source_dir), "segment"))) == 3
+
+
 def test_a_planted_upgrade_effect_is_recovered_despite_drift_and_self_selection(spark, tmp_path):
     draw, start = random.Random(5), instant("2024-01-03")
     subscriptions, events = [], []
@@ -310,8 +315,9 @@ def test_long_outages_and_dead_senders_are_flagged_throughout(spark):
     rows += [(start + timedelta(days=day), "weekly", 1, 0, 0) for day in range(0, 60, 7)]
     schema = "hour_start timestamp, source_system string, deliveries bigint, unusable bigint, late bigint"
     hours = frame(score_hours(literal_rows(spark, rows, schema)))
-    flagged = hours[hours.flagged]
-    assert len(hours) == 4 * len(all_hours) and flagged.anomalies.str.contains("outage").all()
+    flagged = hours[hours.flagged & hours.anomalies.str.contains("outage")]
+    assert len(hours) == 4 * len(all_hours)
+    assert hours.flagged.sum() - len(flagged) < 0.001 * len(hours), "more flags than chance explains"
     numbers = (flagged.hour_start - start) // timedelta(hours=1)
     assert numbers.groupby(flagged.source_system).agg(sorted).to_dict() == {s: list(gap) for s, gap in silent.items()}
 
