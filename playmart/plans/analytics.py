@@ -6,6 +6,7 @@ from playmart.folders import materialize, scratch_folder
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, Moment, TimeWindow, date_key
 from playmart.plans.inputs import Inputs
 from playmart.reports import arrivals, audience, churn, habits, subscribers, tiers
+from playmart.session import run_concurrently
 from playmart.sources.tables import Table
 from playmart.warehouse.dimensions import build_dim_date
 from playmart.warehouse.fact import attribute_plays, load_fact
@@ -79,8 +80,9 @@ def listening_cube(spark: SparkSession, source_dir: str, calendar: Calendar = DE
 def playback_wide(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Publish the view `playback_wide` over the star, one flat row per play, and query it."""
     inputs = Inputs(spark, source_dir)
-    plays = attribute_plays(inputs.events(), inputs.history, None, calendar)
-    dimensions = inputs.catalogue(), inputs.read("devices"), build_dim_date(spark, calendar)
+    history, items = run_concurrently(spark, lambda: inputs.history, lambda: materialize(inputs.catalogue(), "items"))
+    plays = attribute_plays(inputs.events(), history, None, calendar)
+    dimensions = items, inputs.read("devices"), build_dim_date(spark, calendar)
     return publish_wide_view(widen(plays.withColumn("date_key", date_key("started_at")), *dimensions, by="id"))
 
 

@@ -27,10 +27,10 @@ PREFERRED_SETTINGS = {
     # Spark checks a dimension's size against these: broadcast it, else hash its partitions, else sort the plays.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Batches are cached between validation and write; they should be coalesced and split like any other.
+    # Even a small load writes a file for each of its days, which one task alone would do one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Cached rows should be coalesced and split like any others.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Encoding such a short-lived cache takes longer than computing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A sketch per day and tier fits in memory, and hashing them spares a sort of the plays.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

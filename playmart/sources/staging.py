@@ -99,10 +99,11 @@ class StagedWrite:
             self.swap({*replaced, *self.files.partitions()})
         else:
             self.files.folder.move_data_into(self.target.folder)
-        self._folder.mark(_FINISHED)
-        self.discard()
+        self.close()
 
-    def discard(self) -> None:
-        """Remove the staged rows. Those that an earlier run left behind are not this run's to remove."""
+    def close(self) -> None:
+        """Remove the staged rows. Those that an earlier run left behind are only marked as finished."""
         if isinstance(self._folder, OwnFolder):
             self._folder.remove(first=_SEALED)
+        else:
+            self._folder.mark(_FINISHED)

@@ -108,7 +108,7 @@ class PartitionedTable:
             if validate and write.files.outer_folders():
                 validate(write.files.read())
         except BaseException:
-            write.discard()
+            write.close()
             raise
         write.seal(replaced)
         return write
