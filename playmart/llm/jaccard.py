@@ -118,8 +118,10 @@ class JaccardJoin:
             shingles, bounds = _shingle_sets(column, width)
             return {"size": np.diff(bounds), "shingles": as_lists(shingles.view(np.int64), bounds)}
 
-        texts = self.docs.join(contenders, same_document(self.docs, contenders)).select("set_id", "text")
-        return annotate(texts.dropDuplicates(["set_id"]), whole_set, "size long, shingles array<long>", keep_input=False)
+        # The contenders are a share of the corpus, so they are not broadcast at any size.
+        matched = self.docs.join(contenders.hint("merge"), same_document(self.docs, contenders))
+        texts = matched.select("set_id", "text").dropDuplicates(["set_id"])
+        return annotate(texts, whole_set, "size long, shingles array<long>", keep_input=False)
 
     def _prefixes(self) -> DataFrame:
         """Per set its rarest shared shingles, and as `rarity` how little of the set is found elsewhere."""
@@ -231,4 +233,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     key = F.struct("doc_id", "text_check").alias("key")
     firsts = JaccardJoin(docs, width, percent).components().where("is_first").select(key)
     rows = docs.select(F.struct("doc_id", text_check(docs)).alias("key"), F.struct("*").alias("row"))
-    return rows.join(firsts, "key", "semi").dropDuplicates(["key"]).select("row.*")
+    return rows.join(firsts.hint("merge"), "key", "semi").dropDuplicates(["key"]).select("row.*")
