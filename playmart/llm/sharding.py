@@ -45,12 +45,12 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
     """Add `shard`, and `slot`, which counts the shard's rows from 0 without gaps in the order of `key`.
 
     Columns with those names are replaced. Rows with a null key come first in their shard, rows with equal keys
-    take adjacent slots, and an empty table stays empty. Slots are counted in ranges, so that a shard never
-    has to pass through one task.
+    take adjacent slots in an order that their content fixes, and an empty table stays empty. Slots are counted in
+    ranges, so that neither a shard nor a frequent key has to pass through one task.
     """
-    sharded = rows.drop("shard", "slot")
-    packed = sharded.select(shard_of(key, n_shards).alias("shard"), F.col(key).alias("key"), F.struct("*").alias("row"))
-    numbered = number_rows(packed, ["shard", "key"], "position")
+    packed = rows.drop("shard", "slot").select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    placed = packed.withColumns({"shard": shard_of("key", n_shards), "tie": F.xxhash64(F.col("row").cast("string"))})
+    numbered = number_rows(placed, ["shard", "key", "tie"], "position")
     firsts = numbered.groupBy("shard").agg(F.min("position").alias("first"))
     slot = (F.col("position") - F.col("first")).alias("slot")
     return numbered.join(F.broadcast(firsts), "shard").select("row.*", "shard", slot)
