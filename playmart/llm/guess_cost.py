@@ -100,14 +100,17 @@ class GuessModel:
                 yield Segment("word", start, end, log10(self.ranks[word] * 2**changes))
 
     def _repeats(self, value: str, start: int) -> Iterator[Segment]:
-        """A repeat costs its unit, which is no repeat itself, and the number of copies."""
-        for width in range(1, min(_LONGEST_UNIT, (len(value) - start) // 2) + 1):
-            unit = value[start : start + width]
-            if value.startswith(unit, start + width) and (unit + unit).find(unit, 1) == width:
-                unit_cost, _ = self.cheapest(unit)
-                for copies in range(2, _LONGEST_SEGMENT // width + 1):
-                    if not value.startswith(unit, start + (copies - 1) * width):
-                        break
+        """A repeat costs its unit, which is no repeat itself, and the number of copies.
+
+        It takes all copies, or leaves the last to the next segment.
+        """
+        ahead = value[start : start + _LONGEST_SEGMENT]
+        for width in range(1, min(_LONGEST_UNIT, len(ahead) // 2) + 1):
+            unit = ahead[:width]
+            if ahead.startswith(unit, width) and (unit + unit).find(unit, 1) == width:
+                most = next(copies for copies in range(len(ahead) // width, 1, -1) if ahead.startswith(unit * copies))
+                unit_cost = brute_force_cost(unit) if width == 1 else self.cheapest(unit)[0]
+                for copies in range(max(2, most - 1), most + 1):
                     yield Segment("repeat", start, start + copies * width, unit_cost + log10(copies))
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
