@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import GOLDEN, as_lists, bounds_of, mix
+from playmart.llm.arrays import GOLDEN, as_lists, mix
 from playmart.llm.blocks import Columns, annotate, same_document, store, text_check
 from playmart.llm.words import Texts, repeats_within_texts
 from playmart.operators.components import connected_components
@@ -151,11 +151,13 @@ class JaccardJoin:
         """
         small = f"(size(prefix) <= {self.boundary} AND least_overlap >= 2)"
         places = prefixes.selectExpr("*", f"{small} AS small", "posexplode(prefix) AS (place, shingle)")
-        keys = "transform(IF(small, slice(prefix, place + 2, size(prefix)), array()), later -> xxhash64(shingle, later))"
+        later = "IF(small, slice(prefix, place + 2, size(prefix)), array())"
+        keys = f"array_prepend(transform({later}, other -> xxhash64(shingle, other)), shingle)"
         entries = (
-            places.where("n_shared - place >= least_overlap")
-            .selectExpr("*", f"posexplode(array_prepend({keys}, shingle)) AS (partner, key)")
-            .selectExpr("key", "set_id", "size", "rarity", "n_shared - place AS rest", "partner > 0 OR !small AS active")
+            places.selectExpr("*", "n_shared - place AS rest")
+            .where("rest >= least_overlap")
+            .selectExpr("*", f"posexplode({keys}) AS (subset, key)")
+            .selectExpr("key", "set_id", "size", "rarity", "rest", "subset > 0 OR NOT small AS active")
         )
         lists = entries.groupBy("key").agg(
             F.count("*").alias("members"),
