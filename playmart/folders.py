@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import configure
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder, with empty marker files to record that a piece of work is complete."""
@@ -109,6 +112,7 @@ class OwnFolder(Folder):
         for folder in [self / first, self] if first else [self]:
             file_system, path = folder._handle
             file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
     def remove_on_exit(self) -> None:
         file_system, path = self._handle
@@ -132,12 +136,25 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in shared storage, which no lost executor takes with it. It goes when the application ends."""
+    """A new folder in shared storage, which no lost executor takes with it.
+
+    It is removed when the surrounding `scratch_scope` ends, or else with the application.
+    """
     folder = Folder(configure(spark), shared_root(spark)).new_child(label)
     folder.remove_on_exit()
+    if removals := _scope.get():
+        removals.callback(folder.remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block. Nothing may read them afterwards."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into scratch space and read them back.
 

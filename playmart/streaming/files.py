@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from playmart.folders import Folder, scratch_folder
+from playmart.folders import Folder, scratch_folder, scratch_scope
 from playmart.session import configure
 
 
@@ -27,10 +27,15 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a job. It runs `every` interval, such as "10 minutes", or else stops once it caught up."""
+
+    def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle_and_clean_up)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()

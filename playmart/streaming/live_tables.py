@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.folders import Folder, cached, scratch_folder
+from playmart.folders import Folder, cached, materialize
 from playmart.functions.dates import DEFAULT_CALENDAR, Calendar, TimeWindow, instant
 from playmart.functions.measures import total
 from playmart.operators.sessions import MAX_PAUSE, session_slots, with_sessions
@@ -59,11 +59,9 @@ class LiveTable(ABC):
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._report.begin(batch_id)
-        scratch = scratch_folder(self._checkpoint.spark, "totals")
-        fresh = scratch.keep(self._summarize(batch))
+        fresh = materialize(self._summarize(batch), "totals")
         if not fresh.isEmpty():
             self._revise(fresh, batch_id)
-        scratch.remove()
 
 
 class _LiveListening(LiveTable):

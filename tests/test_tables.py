@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.folders import Folder, materialize, shared_root
+from playmart.folders import Folder, materialize, scratch_folder, scratch_scope, shared_root
 from playmart.functions.dates import TimeWindow, instant
 from playmart.operators.constraints import ConstraintViolation, Unique, max_lengths, not_null
 from playmart.sources.ledger import Ledger
@@ -217,6 +217,16 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_folders_and_no_others(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        outer = scratch_folder(spark, "outer")
+        with scratch_scope():
+            inner = scratch_folder(spark, "inner")
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and not outer.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
