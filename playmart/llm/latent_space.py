@@ -20,15 +20,16 @@ TERM = np.int32
 PASSAGE_WORDS = 32
 _PADDING = -1
 _OVERSAMPLING = 8
-_GATHER_ROWS = 32
+_GATHER_ROWS = 512
 _BLOCK_BYTES, _SLICE_ROWS = 4 << 20, 32
 
 
 def _weighted_sums(indices: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """Per row of `indices`, the weighted sum of those rows of `dense`, gathered in pieces that fit the CPU's cache."""
     sums = np.empty((len(indices), 1, dense.shape[1]), np.float32)
-    for first in range(0, len(indices), _GATHER_ROWS):
-        part = slice(first, first + _GATHER_ROWS)
+    step = max(1, _GATHER_ROWS // indices.shape[1])
+    for first in range(0, len(indices), step):
+        part = slice(first, first + step)
         np.matmul(weights[part, None], dense.take(indices[part], axis=0), sums[part])
     return sums[:, 0]
 
@@ -56,15 +57,18 @@ class Passages:
         return _weighted_sums(self.terms, self.weights, dense)
 
     def transposed_times(self, dense: np.ndarray, n_terms: int) -> np.ndarray:
-        """Each term's entries are laid out in padded rows of their own, whose sums are then added up."""
+        """The cells are sorted by term, and terms with about as many cells are padded alike and summed together."""
         cells = np.flatnonzero(self.weights)
         terms = self.terms.ravel()[cells]
         cells, counts = np.sort(terms.astype(np.int64) << 32 | cells) & 2**32 - 1, np.bincount(terms, minlength=n_terms)
-        bounds = bounds_of(counts // PASSAGE_WORDS + 1)
-        slots = ranges(bounds[:-1] * PASSAGE_WORDS, counts)
-        rows, weights = (np.zeros((bounds[-1], PASSAGE_WORDS), kind) for kind in (np.intp, np.float32))
-        rows.ravel()[slots], weights.ravel()[slots] = cells // self.terms.shape[1], self.weights.ravel()[cells]
-        return np.add.reduceat(_weighted_sums(rows, weights, dense), bounds[:-1])
+        rows, weights, starts = cells // self.terms.shape[1], self.weights.ravel()[cells], bounds_of(counts)
+        product, size_class = np.zeros((n_terms, dense.shape[1]), np.float32), np.ceil(4 * np.log1p(counts))
+        for size in np.unique(size_class[counts > 0]):
+            alike = np.flatnonzero(size_class == size)
+            places = np.arange(counts[alike].max())
+            slots = starts[alike, None] + np.minimum(places, counts[alike, None] - 1)
+            product[alike] = _weighted_sums(rows[slots], weights[slots] * (places < counts[alike, None]), dense)
+        return product
 
 
 def cut_passages(bounds: np.ndarray, stride: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
