@@ -203,13 +203,14 @@ def find_leaks(
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per row of `docs` its `doc_id`, whether it is `contaminated`, the `item_ids` and their greatest `overlap`."""
-    item_ids = F.sort_array(F.collect_list("item_id")).alias("item_ids")
-    found = leaks.groupBy("doc_id", "text_check").agg(item_ids, F.max("overlap").alias("overlap"))
-    return docs.join(found, same_document(docs, found), "left").select(
-        docs["doc_id"],
-        found["overlap"].isNotNull().alias("contaminated"),
-        F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
-        F.coalesce(found["overlap"], F.lit(0.0)).alias("overlap"),
+    summary = F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("overlap").alias("overlap")
+    found = leaks.groupBy(F.struct("doc_id", "text_check").alias("key")).agg(*summary)
+    keys = docs.select(F.struct("doc_id", text_check(docs)).alias("key"))
+    return keys.join(found, "key", "left").selectExpr(
+        "key.doc_id",
+        "overlap IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(overlap, 0) AS overlap",
     )
 
 
