@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import as_binary, from_binary, owners, ranges
-from playmart.llm.blocks import Columns, annotate, map_blocks, same_document, store, text_check
+from playmart.llm.blocks import Columns, annotate, map_blocks, same_document, store, store_result, text_check
 from playmart.llm.latent_space import PASSAGE_WORDS, TERM, Passages, cut_passages, fit_latent_space
 from playmart.llm.words import Texts
 from playmart.sources.literals import literal_rows
@@ -194,11 +194,15 @@ def find_leaks(
     """
     docs, item_type = docs.select("doc_id", "text"), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, text_check int, item_id {item_type}, cosine double, overlap double, answered boolean"
-    blocks = (_Items(block, limits) for block in _benchmark_blocks(benchmark, block_chars))
-    found = [_search(docs, items, rank, schema) for items in blocks if len(items.starts)]
-    passages = reduce(DataFrame.union, found, literal_rows(docs.sparkSession, [], schema))
-    best = [F.max(name).alias(name) for name in ("cosine", "overlap", "answered")]
-    return store(passages.groupBy("doc_id", "text_check", "item_id").agg(*best), "leaks")
+
+    def leaks() -> DataFrame:
+        blocks = (_Items(block, limits) for block in _benchmark_blocks(benchmark, block_chars))
+        found = [_search(docs, items, rank, schema) for items in blocks if len(items.starts)]
+        passages = reduce(DataFrame.union, found, literal_rows(docs.sparkSession, [], schema))
+        best = [F.max(name).alias(name) for name in ("cosine", "overlap", "answered")]
+        return passages.groupBy("doc_id", "text_check", "item_id").agg(*best)
+
+    return store_result(docs.sparkSession, leaks, "leaks")
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import GOLDEN, as_lists, mix
-from playmart.llm.blocks import Columns, annotate, same_document, store, text_check
+from playmart.llm.blocks import Columns, annotate, same_document, store, store_result, text_check
 from playmart.llm.words import Texts, repeats_within_texts
 from playmart.operators.components import connected_components
 from playmart.operators.skew import for_hot_keys
@@ -232,7 +232,11 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row, that with the smallest id, of each component of `JaccardJoin`, with all its columns."""
-    key = F.struct("doc_id", "text_check").alias("key")
-    firsts = JaccardJoin(docs, width, percent).components().where("is_first").select(key)
+
+    def first_rows() -> DataFrame:
+        components = JaccardJoin(docs, width, percent).components()
+        return components.where("is_first").select(F.struct("doc_id", "text_check").alias("key"))
+
+    firsts = store_result(docs.sparkSession, first_rows, "firsts")
     rows = docs.select(F.struct("doc_id", text_check(docs)).alias("key"), F.struct("*").alias("row"))
     return rows.join(firsts.hint("merge"), "key", "semi").dropDuplicates(["key"]).select("row.*")

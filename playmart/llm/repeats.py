@@ -33,7 +33,7 @@ from playmart.llm.arrays import (
     ranges,
     run_bounds,
 )
-from playmart.llm.blocks import Columns, map_blocks, same_document, store, text_check
+from playmart.llm.blocks import Columns, map_blocks, same_document, store, store_result, text_check
 from playmart.llm.suffix_sort import suffix_ranks
 
 _SCAN_WINDOWS = 1 << 17
@@ -224,9 +224,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, group_size: int = 500
     if min_length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     docs = docs.select("doc_id", "text")
-    runs = (part.select(*_DOCUMENT, "start", "n_windows") for part in _repeated_runs(docs, min_length, group_size))
-    per_document = F.collect_list(F.struct("start", "n_windows")).alias("runs")
-    repeated = store(reduce(DataFrame.union, runs).distinct().groupBy(_DOCUMENT).agg(per_document), "repeated-runs")
+
+    def runs_per_document() -> DataFrame:
+        parts = (runs.select(*_DOCUMENT, "start", "n_windows") for runs in _repeated_runs(docs, min_length, group_size))
+        listed = F.collect_list(F.struct("start", "n_windows")).alias("runs")
+        return reduce(DataFrame.union, parts).distinct().groupBy(_DOCUMENT).agg(listed)
+
+    repeated = store_result(docs.sparkSession, runs_per_document, "repeated-runs")
 
     def remove(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
