@@ -130,6 +130,8 @@ class Viterbi:
     def __init__(self, model: PieceModel) -> None:
         self.model = model
         self.memo_pairs, self.memo_allowed = np.full(_MEMO_SLOTS, -1), np.zeros(_MEMO_SLOTS, bool)
+        # The state in which no piece can begin before the next character.
+        self.word_start = np.array([-np.inf] * (model.longest - 1) + [0.0] + [UNKNOWN] * model.longest).tobytes()
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) * len(self.model.lengths) + right
@@ -142,16 +144,19 @@ class Viterbi:
             allowed[missed] = verdicts[inverse]
         return allowed
 
-    def backpointers(self, words: np.ndarray) -> np.ndarray:
-        """For the character keys of equal-length words, one word per row: the best piece to end at each character."""
-        model, (n_words, length) = self.model, words.shape
+    def _advance(self, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best score and the last piece at each character. `states` gives both for the first few already."""
+        model, (n_words, length), done = self.model, words.shape, states.shape[1] // 2
         best, last = np.zeros((n_words, length + 1)), np.full((n_words, length + 1), UNKNOWN, np.int32)
+        best[:, 1 : done + 1], last[:, 1 : done + 1] = states[:, :done], states[:, done:]
         # Column j holds the key of the j + 1 characters that end at the current one.
         suffixes, every = np.zeros((n_words, min(length, model.longest)), np.uint64), np.arange(n_words)
         for end in range(1, length + 1):
             width = min(end, model.longest)
             suffixes[:, 1:width] = suffixes[:, : width - 1] * GOLDEN + words[:, end - 1, None]
             suffixes[:, 0] = words[:, end - 1]
+            if end <= done:
+                continue
             pieces = model.probe(suffixes[:, :width])
             usable = pieces != UNKNOWN
             if model.byte_pair:
@@ -162,4 +167,35 @@ class Viterbi:
             totals = np.where(usable, best[:, end - width : end][:, ::-1] + model.scores[pieces], -np.inf)
             choice = totals.argmax(axis=1)
             best[:, end], last[:, end] = totals[every, choice], pieces[every, choice]
-        return last[:, 1:]
+        return best[:, 1:], last[:, 1:]
+
+    def backpointers(self, words: np.ndarray) -> np.ndarray:
+        """For the character keys of equal-length words, one word per row: the best piece to end at each character."""
+        return self._advance(words, np.empty((len(words), 0)))[1]
+
+    def section_backpointers(
+        self, sections: np.ndarray, opens_word: Sequence[bool], state: bytes
+    ) -> tuple[np.ndarray, bytes]:
+        """Backpointers for consecutive sections of long words, entered in `state`, and the state after the last.
+
+        A row begins with the `model.longest` characters before its section, and a state is the relative scores
+        and the backpointers there. All sections advance together from guessed states, and again where the
+        section before left another, until every guess was right. Text soon forgets how it began, and a periodic
+        run, which does not, has few distinct cases, so this takes a few passes however long the words are.
+        """
+        reach, contents = self.model.longest, [section.tobytes() for section in sections]
+        pieces, leaving, guesses = {}, {}, [self.word_start] * len(sections)
+        while True:
+            cases, current = [], state
+            for content, opens, guess in zip(contents, opens_word, guesses, strict=True):
+                cases.append((content, self.word_start if opens else current))
+                current = leaving.get(cases[-1], guess)
+            unsolved = {case: row for row, case in enumerate(cases) if case not in pieces}
+            if not unsolved:
+                return np.array([pieces[case] for case in cases]), current
+            entering = np.array([np.frombuffer(entered) for _, entered in unsolved])
+            best, last = self._advance(sections[list(unsolved.values())], entering)
+            states = np.hstack([best[:, -reach:] - best[:, -1:], last[:, -reach:]])
+            pieces.update(zip(unsolved, last[:, reach:], strict=True))
+            leaving.update(zip(unsolved, map(np.ndarray.tobytes, states), strict=True))
+            guesses = [leaving[case] for case in cases]

@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of whole texts.
 
 Each block of texts is cut into words, every distinct word is searched once, together with all others of its
-length, and the ids are then gathered for the texts. Nothing is shuffled.
+length, and the ids are then gathered for the texts. Long words are searched in sections of one length, which
+advance together in the same way. Nothing is shuffled.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ from playmart.llm.piece_model import UNKNOWN, PieceModel, Viterbi, character_key
 
 # Large blocks repeat more of their words; the search takes them in smaller batches that stay in the CPU's cache.
 _BLOCK_BYTES, _BATCH_WORDS = 4 << 20, 8192
+# A multiple of the usual periods of runs, whose sections are then all alike.
+_SECTION, _BATCH_SECTIONS = 48, 2048
 
 
 def _equal_length_batches(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
@@ -28,6 +31,25 @@ def _equal_length_batches(starts: np.ndarray, lengths: np.ndarray) -> Iterator[n
         yield starts[order[first:last], None] + np.arange(lengths[order[first]])
 
 
+def _search(
+    keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray, model: PieceModel
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions that together cover the words, each with the best piece to end there."""
+    search, long = Viterbi(model), lengths > _SECTION
+    for positions in _equal_length_batches(starts[~long], lengths[~long]):
+        yield positions, search.backpointers(keys[positions])
+
+    counts, state = -(-lengths[long] // _SECTION), search.word_start
+    words, offsets = np.repeat(np.flatnonzero(long), counts), ranges(0, counts) * _SECTION
+    for first in range(0, len(words), _BATCH_SECTIONS):
+        word, offset = (values[first : first + _BATCH_SECTIONS] for values in (words, offsets))
+        with_context = (starts[word] + offset)[:, None] + np.arange(-model.longest, _SECTION)
+        pieces, state = search.section_backpointers(keys.take(with_context, mode="clip"), offset == 0, state)
+        positions = with_context[:, model.longest :]
+        in_word = positions < (starts[word] + lengths[word])[:, None]
+        yield positions[in_word], pieces[in_word]
+
+
 def _encode_words(words: pa.Array, model: PieceModel) -> pa.Array:
     """The list of ids for each word."""
     data, byte_bounds = from_binary(words)
@@ -42,9 +64,9 @@ def _encode_words(words: pa.Array, model: PieceModel) -> pa.Array:
     cuts[word_bounds] = True
     bounds = np.flatnonzero(cuts)
 
-    search, last_piece = Viterbi(model), np.empty(len(keys), np.int32)
-    for positions in _equal_length_batches(bounds[:-1], np.diff(bounds)):
-        last_piece[positions] = search.backpointers(keys[positions])
+    last_piece = np.empty(len(keys), np.int32)
+    for positions, pieces in _search(keys, bounds[:-1], np.diff(bounds), model):
+        last_piece[positions] = pieces
     on_path, ends = np.zeros(len(keys), bool), bounds[1:]
     while len(ends):
         on_path[ends - 1], pieces = True, last_piece[ends - 1]

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from playmart.llm import jobs
-from playmart.llm.piece_model import load_piece_model
+from playmart.llm.piece_model import Viterbi, load_piece_model
 from playmart.llm.pieces import decode_block, decode_tokens, encode_block, encode_texts
 from tests.llm.corpora import documents, odd_documents
 
@@ -31,20 +31,55 @@ def scrambled(model):
     return ["".join(rng.choices(pieces, k=6)) + rng.choice(["", "\n", "𐍈"]) for _ in range(5000)]
 
 
+@pytest.fixture(scope="module")
+def unigram_file(model_file, tmp_path_factory) -> Path:
+    """The same vocabulary as a unigram model with random scores."""
+    rng, proto = random.Random(0), ModelProto.FromString(model_file.read_bytes())
+    proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for piece in proto.pieces:
+        piece.score = -rng.uniform(2, 12)
+    path = tmp_path_factory.mktemp("models") / "unigram.model"
+    path.write_bytes(proto.SerializeToString())
+    return path
+
+
+def long_words(length: int) -> list[str]:
+    """Runs that begin in and out of step with the sections, runs of changing lengths, and a random sequence."""
+    rng, units = random.Random(0), ["x", " ", "-", "ab", "the", "inter", "é"]
+    runs = [lead + unit * (length // len(unit)) for unit in units for lead in ("", "e", "there")]
+    uneven = "".join(rng.choice("aeo") * rng.randrange(200) for _ in range(length // 100))
+    return [*runs, uneven, "".join(rng.choices("acgt", k=length))]
+
+
 def test_byte_pair_ids_equal_those_of_the_library(model, model_file, scrambled):
     texts = scrambled + [character * n + tail for character in " -=a" for n in range(50) for tail in ("", "the")]
     assert encode_block(pa.array(texts), model).to_pylist() == SentencePieceProcessor(str(model_file)).encode(texts)
 
 
-def test_unigram_ids_equal_those_of_the_library(model_file, scrambled, tmp_path):
-    rng, proto, path = random.Random(0), ModelProto.FromString(model_file.read_bytes()), tmp_path / "unigram.model"
-    proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
-    for piece in proto.pieces:
-        piece.score = -rng.uniform(2, 12)
-    path.write_bytes(proto.SerializeToString())
-    found = encode_block(pa.array(scrambled), load_piece_model(path)).to_pylist()
+def test_unigram_ids_equal_those_of_the_library(unigram_file, scrambled):
+    found = encode_block(pa.array(scrambled), load_piece_model(unigram_file)).to_pylist()
     # The same pieces in another order, as in a run of dashes, have the same score.
-    assert list(map(sorted, found)) == list(map(sorted, SentencePieceProcessor(str(path)).encode(scrambled)))
+    assert list(map(sorted, found)) == list(map(sorted, SentencePieceProcessor(str(unigram_file)).encode(scrambled)))
+
+
+def test_long_words_get_the_ids_of_the_library_in_few_steps(model, model_file, monkeypatch):
+    texts, advance, steps = long_words(20_000), Viterbi._advance, []
+
+    def counting(search, words, states):
+        steps.append(words.shape[1])
+        return advance(search, words, states)
+
+    monkeypatch.setattr(Viterbi, "_advance", counting)
+    assert encode_block(pa.array(texts), model).to_pylist() == SentencePieceProcessor(str(model_file)).encode(texts)
+    assert sum(steps) < sum(map(len, texts)) / 100
+
+
+def test_sections_give_the_unigram_path_of_the_whole_word(unigram_file, monkeypatch):
+    texts, model = pa.array(long_words(700)), load_piece_model(unigram_file)
+    monkeypatch.setattr("playmart.llm.pieces._BATCH_SECTIONS", 37)
+    in_sections = encode_block(texts, model)
+    monkeypatch.setattr("playmart.llm.pieces._SECTION", 10_000)
+    assert in_sections == encode_block(texts, model)
 
 
 def test_a_model_that_changes_texts_is_refused(model_file, tmp_path):
