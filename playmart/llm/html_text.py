@@ -13,6 +13,9 @@ from playmart.llm.blocks import Columns, annotate
 from playmart.llm.html_tree import BLOCKS, CELLS, LISTS, PREFORMATTED, ROW_GROUPS, SPACED_BLOCKS, Element, visible_tree
 
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
+# The CSS values that put an element on lines of its own, and those that keep its white space.
+_BLOCK_DISPLAYS = frozenset({"block", "flex", "grid", "flow-root", "list-item", "table", "table-row"})
+_KEPT_SPACING = frozenset({"pre", "pre-wrap", "break-spaces"})
 _GUTTER = 2
 # Longer cells are written whole but do not widen their column, and wider spans are narrowed to this. Either
 # would otherwise fill every other row with padding.
@@ -36,6 +39,11 @@ def _number(element: Element, attribute: str, default: int | None) -> int | None
     return int(match[1]) if match else default
 
 
+def _keeps_spacing(element: Element, inherited: bool) -> bool:
+    spacing = element.style.get("white-space", "pre" if element.tag in PREFORMATTED else "inherit")
+    return inherited if spacing in ("inherit", "unset") else spacing in _KEPT_SPACING
+
+
 class _Flow:
     """Lines being filled. Breaks wait for the next text, so that those of adjacent blocks collapse."""
 
@@ -65,7 +73,7 @@ class _Flow:
     def fill(self, nodes: list[Element | str], preformatted: bool = False) -> "_Flow":
         for node in nodes:
             if isinstance(node, Element):
-                self.add(node, preformatted or node.tag in PREFORMATTED)
+                self.add(node, _keeps_spacing(node, preformatted))
             elif preformatted:
                 self.put_lines(node.split("\n"))
             else:
@@ -77,8 +85,15 @@ class _Flow:
         return self
 
     def add(self, element: Element, preformatted: bool) -> None:
-        tag, children = element.tag, element.children
-        gap = (tag in BLOCKS) + (tag in SPACED_BLOCKS and not (tag in LISTS and self.in_item))
+        tag, children, display = element.tag, element.children, element.style.get("display", "")
+        if display.startswith("inline") and tag in BLOCKS and tag not in LISTS and tag != "table":
+            # Blocks that are set side by side are kept apart by their margins.
+            self.space = True
+            self.fill(children, preformatted)
+            self.space = True
+            return
+        is_block = tag in BLOCKS or display in _BLOCK_DISPLAYS and tag != "br"
+        gap = is_block + (tag in SPACED_BLOCKS and not (tag in LISTS and self.in_item))
         self.breaks = max(self.breaks, gap) + (tag == "br")
         if tag in PREFORMATTED and children and isinstance(children[0], str):
             children = [children[0].removeprefix("\n"), *children[1:]]
@@ -159,7 +174,8 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
     Paragraphs, headings, lists and tables are set off by an empty line and other blocks by a line break. List
     items get a dash or their number and are indented by depth, table cells are padded into columns, and
-    preformatted text keeps its spacing. Navigation and footers are visible, so they stay.
+    preformatted text keeps its spacing. The page's own styles can hide an element, make it a block or part of a
+    line, and keep its spacing. Navigation and footers are visible, so they stay.
 
     Pages are rendered on their own and without a shuffle, so ids may be null or repeated. Broken or cut-off
     markup gives the text that can be seen, and a null or empty page the empty text. A column `text` is

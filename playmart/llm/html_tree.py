@@ -8,6 +8,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from playmart.llm.html_style import Matches, StyleSheet
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -59,7 +62,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([a-z-]+)")
+_ON_SCREEN = re.compile(r"(?:^|,)\s*(?:only )?(?:all|screen)\s*(?:,|$)", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -68,6 +71,8 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    matches: Matches = Matches()
+    style: dict[str, str] = field(default_factory=dict)
     # What is not displayed hides all within it; what is merely invisible can have visible parts.
     displayed: bool = True
     visible: bool = True
@@ -97,22 +102,29 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", _decode(html[done:])
 
 
-def _style_rules(css: str) -> dict[str, dict[str, str]]:
-    """The `display` and `visibility` that a style sheet sets per selector, outside conditional blocks."""
-    rules, depth, selectors = {}, 0, ""
-    for text, brace in re.findall(r"([^{}]*)([{}]|\Z)", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", css)):
-        if brace == "}" and depth == 1:
-            for selector in filter(None, map(str.strip, selectors.split(","))):
-                rules.setdefault(selector, {}).update(_DECLARATION.findall(text.lower()))
-        selectors = text.rpartition(";")[2] if brace == "{" else ""
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+
+
+def _screen_styles(tokens: list[tuple[str, str, str]]) -> Iterator[str]:
+    for (event, tag, source), (_, _, css) in pairwise(tokens):
+        if tag == "style" and event == "start" and _ON_SCREEN.search(_attributes(source).get("media") or "all"):
+            yield css
+
+
+def _body(tokens: list[tuple[str, str, str]], sheet: StyleSheet) -> Element:
+    """The root. It is shown whatever its style: a page that hides itself wholly does so until its script has run."""
+    matches = Matches()
+    for outer in ("html", "body"):
+        source = next((text for event, tag, text in tokens if tag == outer and event == "start"), "")
+        matches = sheet.match(outer, _attributes(source), matches)
+    return Element("body", matches=matches)
 
 
 class _Builder:
-    def __init__(self, rules: dict[str, dict[str, str]]) -> None:
-        self.rules = rules
-        self.stack = [Element("body")]
+    def __init__(self, sheet: StyleSheet, body: Element) -> None:
+        self.sheet = sheet
+        self.stack = [body]
         self.depths: dict[str, list[int]] = {}
 
     def innermost(self, tags: frozenset[str] | set[str]) -> int:
@@ -129,15 +141,14 @@ class _Builder:
                 del self.depths[tag]
         return True
 
-    def style(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
-        """The element's properties, from the least to the most specific source."""
-        hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        style = {"display": "none"} if hidden else {}
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        for selector in (tag, *(form for name in classes for form in (name, tag + name)), f"#{attributes.get('id')}"):
-            style.update(self.rules.get(selector, ()))
-        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
-        return style
+    def styled(self, tag: str, attributes: dict[str, str], parent: Element) -> Element:
+        matches = self.sheet.match(tag, attributes, parent.matches)
+        style = self.sheet.style(matches, attributes.get("style", "")) if matches.own or "style" in attributes else {}
+        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+            style.setdefault("display", "none")
+        displayed = parent.shows(tag) and tag not in _NEVER_SHOWN and style.get("display") != "none"
+        visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
+        return Element(tag, attributes, [], matches, style, displayed, visible)
 
     def start(self, tag: str, source: str = "") -> None:
         if tag in ("html", "head", "body", "colgroup"):
@@ -148,12 +159,8 @@ class _Builder:
             self.close(*_IMPLIED_ENDS[tag])
         if tag in _IMPLIED_PARENTS and self.innermost(_IMPLIED_PARENTS[tag][1]) < self.innermost({"table"}):
             self.start(_IMPLIED_PARENTS[tag][0])
-        attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
-        parent, element, style = self.stack[-1], Element(tag, attributes), self.style(tag, attributes)
-        element.displayed = parent.shows(tag) and tag not in _NEVER_SHOWN and style.get("display") != "none"
-        element.visible = {"visible": True, "hidden": False, "collapse": False}.get(
-            style.get("visibility"), parent.visible
-        )
+        parent = self.stack[-1]
+        element = self.styled(tag, _attributes(source), parent)
         if element.displayed and len(self.stack) <= _MAX_DEPTH:
             parent.children.append(element)
         elif element.displayed:
@@ -180,9 +187,10 @@ class _Builder:
 
 
 def visible_tree(html: str) -> Element:
-    """The page's body. Of its own style sheets, the rules for a single tag, class or id are followed."""
+    """The page's body, styled by the sheets for the screen that the page itself holds."""
     tokens = list(_tokens(re.sub(r"\r\n?", "\n", html.removeprefix("\ufeff").replace("\0", ""))))
-    builder = _Builder(_style_rules("".join(text for event, tag, text in tokens if (event, tag) == ("text", "style"))))
+    sheet = StyleSheet("".join(_screen_styles(tokens)))
+    builder = _Builder(sheet, _body(tokens, sheet))
     for event, tag, text in tokens:
         if event == "start":
             builder.start(tag, text)

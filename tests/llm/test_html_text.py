@@ -24,6 +24,9 @@ from playmart.sources.literals import literal_rows
         ("<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>d<br>e</table>", "a  b  c\n   d\n   e"),
         ("<table><tr><td>cell</td></tr>stray<caption>title</table>after", "stray\ntitle\ncell\n\nafter"),
         ("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>", "a  b  c"),
+        ("a<span style='display:block'>b</span>c", "a\nb\nc"),
+        ("<style>nav li {display:inline-block}</style><nav><ul><li>a<li>b</ul></nav><ul><li>c", "a b\n\n- c"),
+        ("<div style='white-space:pre'>a  <b>b\nc</b></div><pre style='white-space:normal'>d  e", "a  b\nc\n\nd e"),
     ],
 )
 def test_layout(html, text):
@@ -46,6 +49,24 @@ def test_only_visible_text_is_rendered(html):
     assert render_html(html) == "yes"
 
 
+@pytest.mark.parametrize(
+    ("css", "html"),
+    [
+        (".tab {display:none} .tab.on {display:block}", "<p class=tab>no<p class='on tab'>yes"),
+        (".open .menu {display:block} .menu {display:none}", "<i class=menu>no</i><p class=open><b><i class=menu>yes"),
+        ("DIV > b {display:none}", "<div><b>no</b><i><b>yes</b></i></div>"),
+        (".hide {display:none} .show {display:inline}", "<i class='show hide'>yes</i>"),
+        ("#a {display:none} i.b.c {display:inline}", "<i id=a class='b c'>no</i>yes"),
+        ("i {display:none !important} b {display:none}", "<i style=display:inline>no</i><b style=display:inline>yes"),
+        (".js body.home > i {display:none} body {display:none}", "<html class=js><body class=home><i>no</i>yes"),
+        ("b:hover, i + b, b[x], .B, {display:none}", "<b class=b>yes</b>"),
+        ("", "<style media=print>b {display:none}</style><style media=tv,screen>i {display:none}</style><b>yes<i>no"),
+    ],
+)
+def test_the_cascade_decides_what_is_shown(css, html):
+    assert render_html(f"<style>{css}</style>{html}") == "yes"
+
+
 def test_tag_soup_loses_no_text():
     rng, tags = random.Random(0), "p div b a li ul ol table tr td th caption tbody pre h1 br dd option".split()
     for _ in range(1000):
