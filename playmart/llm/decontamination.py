@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import as_binary, from_binary, owners, ranges
+from playmart.llm.arrays import as_binary, bounds_of, from_binary, owners, ranges
 from playmart.llm.blocks import Columns, annotate, map_blocks, same_document, store, store_result, text_check
 from playmart.llm.latent_space import PASSAGE_WORDS, TERM, Passages, cut_passages, fit_latent_space
 from playmart.llm.words import Texts
@@ -39,14 +39,14 @@ _SEARCH_CELLS = 1 << 18
 class Thresholds:
     """When a passage counts as a leak. Long items are judged in parts, and any part can leak."""
 
-    # The cosine from which a passage is checked.
+    # The cosine from which a passage is checked. Items below `verbatim_words` fill less of one, and need less.
     cosine: float = 0.3
     # The share of the item's words that must be there in order, without and with its answer.
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
     # This many words in a row are a leak in any case.
     verbatim_words: int = 13
-    # Shorter items occur in clean texts by chance, and are not looked for.
+    # Shorter items occur in clean texts by chance. They leak only word for word, and with a stated answer.
     min_item_words: int = 6
 
 
@@ -79,10 +79,14 @@ def _words(column: pa.Array) -> Texts:
     return texts
 
 
-def _answer(item: Row) -> str:
-    """The given answer, else what follows the text's last "answer:", else its closing words."""
+def _stated_answer(item: Row) -> str:
+    """The given answer, else what follows the text's last "answer:", else nothing."""
     *question, stated = re.split(r"(?i)\banswer\s*:", item.text)
-    return item.answer or (stated if question else " ".join(item.text.split()[-_CLOSING_WORDS:]))
+    return item.answer or (stated if question else "")
+
+
+def _answer(item: Row) -> str:
+    return _stated_answer(item) or " ".join(item.text.split()[-_CLOSING_WORDS:])
 
 
 class _Items:
@@ -94,7 +98,9 @@ class _Items:
         self.vocabulary = pd.Index(np.union1d(texts.word_hashes, answers.word_hashes))
         self.terms, self.n_words = self.terms_of(texts), texts.n_words
         self.answers = np.split(self.terms_of(answers), answers.word_bounds[1:-1])
-        n_parts = -(-self.n_words // _PART_WORDS) * (self.n_words >= limits.min_item_words)
+        self.is_short = self.n_words < limits.min_item_words
+        can_leak = ~self.is_short | [bool(_stated_answer(item)) for item in items]
+        n_parts = -(-self.n_words // _PART_WORDS) * can_leak
         self.item_of_part = item = owners(n_parts)
         before, through = ((ranges(0, n_parts) + step) * self.n_words[item] // n_parts[item] for step in (0, 1))
         self.starts, self.lengths = texts.word_bounds[item] + before, through - before
@@ -104,7 +110,12 @@ class _Items:
         return np.where(own < 0, (texts.word_hashes % _HASHED_TERMS).astype(TERM), own + _HASHED_TERMS).astype(TERM)
 
     def parts(self) -> Passages:
-        return Passages(self.terms, self.starts, self.lengths)
+        """The queries. A short item's own words may all be frequent ones, so its answer fills up the part."""
+        queries = [self.terms[start:][:length] for start, length in zip(self.starts, self.lengths, strict=True)]
+        for part in np.flatnonzero(self.is_short[self.item_of_part]):
+            queries[part] = np.append(queries[part], self.answers[self.item_of_part[part]])[:_PART_WORDS]
+        lengths = np.array([len(query) for query in queries])
+        return Passages(np.concatenate(queries), bounds_of(lengths)[:-1], lengths)
 
     def check(self, part: int, document: np.ndarray, start: int) -> tuple[float, bool] | None:
         """The overlap with `part` around the passage at `start`, and whether the answer is near; None for no leak."""
@@ -118,9 +129,13 @@ class _Items:
         windows = (near[first : first + width] for first in range(0, len(near), max(1, len(wanted) // 4)))
         overlap = max(common_subsequence(wanted, window) for window in windows) / len(wanted)
         answer = self.answers[item].tolist()
-        answered = _share_a_run(answer, around(self.n_words[item] + len(answer) + PASSAGE_WORDS), len(answer))
-        enough = self.limits.overlap_with_answer if answered else self.limits.overlap
-        is_leak = overlap >= enough or _share_a_run(wanted, near, self.limits.verbatim_words)
+        surroundings = around(self.n_words[item] + len(answer) + PASSAGE_WORDS)
+        answered = _share_a_run(answer, surroundings, len(answer))
+        if self.is_short[item]:
+            is_leak = answered and _share_a_run(wanted, surroundings, len(wanted))
+        else:
+            enough = self.limits.overlap_with_answer if answered else self.limits.overlap
+            is_leak = overlap >= enough or _share_a_run(wanted, near, self.limits.verbatim_words)
         return (overlap, answered) if is_leak else None
 
 
@@ -145,7 +160,8 @@ def _search(docs: DataFrame, items: _Items, rank: int, schema: str) -> DataFrame
 
     corpus = store(annotate(docs.select("*", text_check(docs)), encode, "terms binary", keep_input=False), "terms")
     space = fit_latent_space(corpus, _HASHED_TERMS + len(items.vocabulary), items.parts(), rank)
-    queries, least = space.project(items.parts()), items.limits.cosine
+    queries = space.project(items.parts())
+    least = items.limits.cosine * np.sqrt(np.minimum(items.lengths / items.limits.verbatim_words, 1), dtype=np.float32)
     query_norms = np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
     scaled = np.ascontiguousarray(queries.T / query_norms**2)
 
@@ -157,8 +173,9 @@ def _search(docs: DataFrame, items: _Items, rank: int, schema: str) -> DataFrame
             ceilings = points[first : first + step] @ scaled
             passages, parts = np.divmod(np.flatnonzero(ceilings >= least), len(queries))
             longer = np.maximum(np.linalg.norm(points[first + passages], axis=1) / query_norms[parts], 1)
-            pairs = zip(first + passages, parts, ceilings[passages, parts] / longer, strict=True)
-            yield from (pair for pair in pairs if pair[2] >= least)
+            cosines = ceilings[passages, parts] / longer
+            close = cosines >= least[parts]
+            yield from zip(first + passages[close], parts[close], cosines[close], strict=True)
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
@@ -195,9 +212,13 @@ def find_leaks(
     docs, item_type = docs.select("doc_id", "text"), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, text_check int, item_id {item_type}, cosine double, overlap double, answered boolean"
 
+    def search(items: _Items) -> DataFrame:
+        """A block's findings are stored before the next is read, which frees its model and its copy of the corpus."""
+        return store_result(docs.sparkSession, lambda: _search(docs, items, rank, schema), "block-leaks")
+
     def leaks() -> DataFrame:
         blocks = (_Items(block, limits) for block in _benchmark_blocks(benchmark, block_chars))
-        found = [_search(docs, items, rank, schema) for items in blocks if len(items.starts)]
+        found = [search(items) for items in blocks if len(items.starts)]
         passages = reduce(DataFrame.union, found, literal_rows(docs.sparkSession, [], schema))
         best = [F.max(name).alias(name) for name in ("cosine", "overlap", "answered")]
         return passages.groupBy("doc_id", "text_check", "item_id").agg(*best)

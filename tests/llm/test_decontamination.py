@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from playmart.llm import jobs
+from playmart.folders import Folder, shared_root
+from playmart.llm import decontamination, jobs
 from playmart.llm.arrays import bounds_of
 from playmart.llm.decontamination import (
     Thresholds,
@@ -83,6 +84,30 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert sorted(leaks.select("doc_id", "item_id", "answered").collect()) == [(1, 7, True), (1, 8, True)]
 
 
+def test_short_questions_leak_only_word_for_word_with_their_answer(spark):
+    items = [(n, prose(n, 2 + n % 4, 50_000), f"reply{n}") for n in range(1, 61)]
+    planted = {n: f"{text}? {answer}" for n, text, answer in items}
+    unanswered = {100 + n: text for n, text, _ in items}
+    altered = {200 + n: f"{reworded(text, 1, n)} {answer}" for n, text, answer in items}
+    texts = (planted | unanswered | altered).items()
+    docs = documents(spark, [(n, f"{prose(1000 + n, n % 50)} {text} {prose(2000 + n, 60)}") for n, text in texts])
+    found = {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark(spark, items)).collect()}
+    assert found == {(n, n) for n in planted}
+
+
+def test_benchmark_blocks_do_not_pile_up_copies_of_the_corpus(spark, monkeypatch):
+    copies = []
+
+    def counting(*arguments):
+        copies.append(sum(name.startswith("terms-") for name in Folder(spark, shared_root(spark)).children()))
+        return fit_latent_space(*arguments)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", counting)
+    rows = [(n, prose(n, 30)) for n in (1, 2)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(*row, None) for row in rows]), rank=8, block_chars=1)
+    assert copies == [1, 1] and sorted(leaks.select("doc_id", "item_id").collect()) == [(1, 1), (2, 2)]
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_documents()
     leaking = [rows[6], rows[9], rows[10]]
