@@ -21,6 +21,7 @@ from playmart.warehouse import revisions
 from playmart.warehouse.build import build_warehouse, update_warehouse
 from playmart.warehouse.catalogue import upsert_content
 from playmart.warehouse.dimensions import Dimensions
+from playmart.warehouse.erasure import erase_users
 from playmart.warehouse.fact import refresh_window
 from playmart.warehouse.history import merge_plan_changes
 from playmart.warehouse.layout import Warehouse
@@ -122,6 +123,12 @@ def _remove(args: Namespace) -> None:
     remove_events(warehouse, events_sent_by(warehouse.bronze.read(), args.system))
 
 
+def _erase(args: Namespace) -> None:
+    """Erase the accounts in a Parquet table's column user_id from all layers and all editions of Gold."""
+    warehouse = _open_to_write(args)
+    erase_users(warehouse, warehouse.spark.read.parquet(args.accounts).select("user_id"))
+
+
 def _check(args: Namespace) -> int:
     """Run the quality suite, store its findings, and exit with 1 if any check has some."""
     warehouse = _open(args)
@@ -192,6 +199,7 @@ def _parser() -> ArgumentParser:
         windowed.add_argument("--end", type=instant, required=True, help="excluded")
 
     command(_remove, "warehouse").add_argument("--system", required=True)
+    command(_erase, "warehouse", "accounts")
     command(_check, "warehouse", "findings")
 
     report = command(_report, "warehouse", emits=True)

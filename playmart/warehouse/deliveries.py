@@ -75,6 +75,13 @@ def numeric_event_id() -> Column:
     return F.expr(f"IF({_spelled('event_id', _DIGITS)}, try_cast(event_id AS bigint), NULL)")
 
 
+def named_user_id() -> Column:
+    """A text delivery's user id as a number, or else the one in its payload, which may be cut off after it."""
+    own = F.expr(f"IF({_spelled('user_id', _SIGNED)}, try_cast(user_id AS bigint), NULL)")
+    in_payload = F.regexp_extract("raw_payload", r'"user_id"\s*:\s*"?([+-]?[0-9]+)["\s,}]', 1)
+    return F.coalesce(own, in_payload.try_cast("bigint"))
+
+
 def delay_micros() -> Column:
     """The time from a play's start, typed or as text, to its arrival; negative if a clock runs ahead."""
     return F.expr("unix_micros(ingested_at) - unix_micros(try_cast(started_at AS timestamp))")

@@ -102,7 +102,7 @@ class Warehouse:
 
     def draft_star(self, resume: bool = True) -> Star:
         """The edition to build: one that an earlier run left unfinished, if `resume`, or else a new one."""
-        editions = self._editions()
+        editions = self.editions()
         if resume and editions and not editions[-1].is_published():
             return editions[-1]
         number = int(editions[-1].folder.name.removeprefix(_EDITION_PREFIX)) + 1 if editions else 1
@@ -113,11 +113,12 @@ class Warehouse:
     def live_stars(self) -> list[Star]:
         """The editions that are read now or may be later: the published one and any drafts after it."""
         live = []
-        for star in reversed(self._editions()):
+        for star in reversed(self.editions()):
             live.append(star)
             if star.is_published():
                 break
         return live
 
-    def _editions(self) -> list[Star]:
+    def editions(self) -> list[Star]:
+        """All editions of Gold, oldest first."""
         return [Star(self._gold / name) for name in self._gold.children() if name.startswith(_EDITION_PREFIX)]
