@@ -3,7 +3,7 @@
 Overlapping passages of every document are compared with the items by cosine in a latent semantic space, which
 ignores word order. Each close passage is then checked where it stands: how much of the item is there in order
 (the longest common subsequence of words), and whether the item's answer is given. Case and punctuation never
-matter.
+matter. A word-for-word excerpt may be too small a piece of its item to come close, so those are looked up exactly.
 
 The benchmark is the small side. It is sent to the tasks in blocks of bounded size, and texts are not shuffled.
 """
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import as_binary, bounds_of, from_binary, owners, ranges
+from playmart.llm.arrays import as_binary, bounds_of, from_binary, mix, owners, ranges
 from playmart.llm.blocks import Columns, annotate, map_blocks, same_document, store, store_result, text_check
 from playmart.llm.latent_space import PASSAGE_WORDS, TERM, Passages, cut_passages, fit_latent_space
 from playmart.llm.words import Texts
@@ -44,7 +44,7 @@ class Thresholds:
     # The share of the item's words that must be there in order, without and with its answer.
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
-    # This many words in a row are a leak in any case.
+    # This many words in a row, from anywhere in the item, are a leak whatever the cosine.
     verbatim_words: int = 13
     # Shorter items occur in clean texts by chance. They leak only word for word, and with a stated answer.
     min_item_words: int = 6
@@ -69,6 +69,13 @@ def _share_a_run(left: Sequence[int], right: Sequence[int], length: int) -> bool
     return not set(runs(left)).isdisjoint(runs(right))
 
 
+def _hash_runs(terms: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(length):
+        hashes = mix(hashes + terms[starts + step].astype(np.uint64))
+    return hashes
+
+
 def _words(column: pa.Array) -> Texts:
     """Lower-case runs of letters and digits. Latin-1 signs and U+2000 to U+203F, too, are punctuation."""
     texts = Texts(pc.utf8_lower(column), _TERM_BYTES)
@@ -104,6 +111,12 @@ class _Items:
         self.item_of_part = item = owners(n_parts)
         before, through = ((ranges(0, n_parts) + step) * self.n_words[item] // n_parts[item] for step in (0, 1))
         self.starts, self.lengths = texts.word_bounds[item] + before, through - before
+        # A verbatim run belongs to the part that it starts in, and may reach on to the item's end.
+        self.reaches = np.minimum(through + limits.verbatim_words - 1, self.n_words[item]) - before
+        n_runs = np.maximum(self.reaches - limits.verbatim_words + 1, 0)
+        hashes = _hash_runs(self.terms, ranges(self.starts, n_runs), limits.verbatim_words)
+        order = np.argsort(hashes)
+        self.run_hashes, self.part_of_run = hashes[order], owners(n_runs)[order]
 
     def terms_of(self, texts: Texts) -> np.ndarray:
         own = self.vocabulary.get_indexer(texts.word_hashes)
@@ -117,6 +130,17 @@ class _Items:
         lengths = np.array([len(query) for query in queries])
         return Passages(np.concatenate(queries), bounds_of(lengths)[:-1], lengths)
 
+    def excerpts(self, terms: np.ndarray, passage_starts: np.ndarray) -> set[tuple[int, int]]:
+        """Each passage in which a run begins that has the hash of an item's verbatim run, with that run's part."""
+        length, n_own = self.limits.verbatim_words, bounds_of(terms >= _HASHED_TERMS)
+        starts = np.flatnonzero(n_own[length:] - n_own[:-length] == length)
+        hashes = _hash_runs(terms, starts, length)
+        firsts, lasts = (np.searchsorted(self.run_hashes, hashes, side) for side in ("left", "right"))
+        known = firsts < lasts
+        passages = np.searchsorted(passage_starts, starts[known], "right") - 1
+        matches = set(zip(passages.tolist(), firsts[known].tolist(), lasts[known].tolist(), strict=True))
+        return {(passage, part) for passage, first, last in matches for part in self.part_of_run[first:last].tolist()}
+
     def check(self, part: int, document: np.ndarray, start: int) -> tuple[float, bool] | None:
         """The overlap with `part` around the passage at `start`, and whether the answer is near; None for no leak."""
         item, wanted = self.item_of_part[part], self.terms[self.starts[part] :][: self.lengths[part]].tolist()
@@ -135,7 +159,8 @@ class _Items:
             is_leak = answered and _share_a_run(wanted, surroundings, len(wanted))
         else:
             enough = self.limits.overlap_with_answer if answered else self.limits.overlap
-            is_leak = overlap >= enough or _share_a_run(wanted, near, self.limits.verbatim_words)
+            extended, run = self.terms[self.starts[part] :][: self.reaches[part]].tolist(), self.limits.verbatim_words
+            is_leak = overlap >= enough or _share_a_run(extended, around(max(len(wanted), run)), run)
         return (overlap, answered) if is_leak else None
 
 
@@ -177,12 +202,22 @@ def _search(docs: DataFrame, items: _Items, rank: int, schema: str) -> DataFrame
             close = cosines >= least[parts]
             yield from zip(first + passages[close], parts[close], cosines[close], strict=True)
 
+    def candidates(terms: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The close pairs, and then those that are not close but hold an excerpt."""
+        points, excerpts = space.project(Passages(terms, starts, lengths)), items.excerpts(terms, starts)
+        for passage, part, cosine in close_pairs(points):
+            excerpts.discard((passage, part))
+            yield passage, part, cosine
+        for passage, part in excerpts:
+            longer = max(np.linalg.norm(points[passage]) / query_norms[part], 1)
+            yield passage, part, points[passage] @ scaled[:, part] / longer
+
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
             terms, bounds = from_binary(block["terms"], TERM)
             rows, starts, lengths = cut_passages(bounds, PASSAGE_WORDS // 2)
             leaks = []
-            for passage, part, cosine in close_pairs(space.project(Passages(terms, starts, lengths))):
+            for passage, part, cosine in candidates(terms, starts, lengths):
                 first, last = bounds[rows[passage] :][:2]
                 if evidence := items.check(part, terms[first:last], starts[passage] - first):
                     leaks.append((rows[passage], items.ids[items.item_of_part[part]], float(cosine), *evidence))

@@ -75,6 +75,16 @@ def test_retrieval_finds_what_checking_every_passage_finds(spark):
     assert retrieved <= exhaustive and len(retrieved) >= 0.95 * len(exhaustive) >= 25
 
 
+def test_a_verbatim_run_is_found_at_every_offset_of_a_long_item(spark):
+    items = {n_words: prose(n_words, n_words, 50_000).split() for n_words in (55, 110)}
+    cases = [(n, at, length) for n in items for length in (12, 13) for at in range(n - length + 1)]
+    planted = (" ".join(items[n][at : at + length]) for n, at, length in cases)
+    rows = [(n, f"{'before ' * (n % 41)}{text}{' after' * (n % 37)}") for n, text in enumerate(planted)]
+    questions = benchmark(spark, [(n, " ".join(words), "unsaid") for n, words in items.items()])
+    found = {(row.doc_id, row.item_id) for row in find_leaks(documents(spark, rows), questions).collect()}
+    assert found == {(doc_id, n) for doc_id, (n, _, length) in enumerate(cases) if length == 13}
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = "Which river flows through Quillmarsh before reaching Lake Tarn under seven ancient granite bridges?"
     loose = "WHICH “river” runs through Quillmarsh before meeting Lake Tarn below seven old stone bridges"
