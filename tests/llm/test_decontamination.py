@@ -85,6 +85,24 @@ def test_a_verbatim_run_is_found_at_every_offset_of_a_long_item(spark):
     assert found == {(doc_id, n) for doc_id, (n, _, length) in enumerate(cases) if length == 13}
 
 
+def test_no_excerpt_is_lost_among_the_items_of_a_full_block(spark):
+    rng = random.Random(0)
+    items = [prose(n, rng.randrange(36, 49), 50_000) for n in range(1, 3601)]
+    excerpts = (" ".join(item.split()[rng.randrange(24) :][:13]) for item in items[:150])
+    rare_words = [reworded(prose(n, 20 + n % 16), 20 + n % 16, n) for n in range(300)]
+    rows = [(n, f"{rare_words[2 * n]} {text} {rare_words[2 * n + 1]}") for n, text in enumerate(excerpts)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(n, item, None) for n, item in enumerate(items)]))
+    assert {(row.doc_id, row.item_id) for row in leaks.collect()} == {(n, n) for n, _ in rows}
+
+
+def test_an_excerpt_of_frequent_words_is_found_though_the_rest_of_its_item_is_rare(spark):
+    excerpts = [prose(n, 13, 30) for n in range(20)]
+    items = [(n, f"{reworded(prose(n, 35), 35, n)} {excerpt}", None) for n, excerpt in enumerate(excerpts)]
+    rows = [(n, f"{prose(100 + n, 40 + n)} {text} {prose(200 + n, 40)}") for n, text in enumerate(excerpts)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert {(row.doc_id, row.item_id) for row in leaks.collect()} == {(n, n) for n, _ in rows}
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = "Which river flows through Quillmarsh before reaching Lake Tarn under seven ancient granite bridges?"
     loose = "WHICH “river” runs through Quillmarsh before meeting Lake Tarn below seven old stone bridges"
