@@ -5,21 +5,24 @@ together, longest first, so a time step is a few matrix operations however many
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.folders import scratch_scope
 from playmart.llm.arrays import bounds_of, from_binary, owners, ranges
-from playmart.llm.blocks import Columns, map_blocks
+from playmart.llm.blocks import Columns, map_blocks, store
 
-SYMBOL = np.uint16
+SYMBOL = np.uint32
 # Added to every expected count, so that nothing is impossible in any state.
 _PSEUDO_COUNT = 0.1
 _INITIAL_STAY = 0.95
+_BLOCK_BYTES, _BATCH_ROWS = 2 << 20, 1 << 16
 
 
 class _TimeSteps:
@@ -96,20 +99,33 @@ def baum_welch_step(model: HiddenMarkovModel, sequences: DataFrame) -> HiddenMar
     """Re-estimate a model from all `sequences`, whose binary column `symbols` holds arrays of `SYMBOL`.
 
     Each partition adds up its own expected counts, and Spark sums those tables, which have the model's size.
+    A block works with the emissions of its own symbols, so its cost does not grow with the model.
     """
     states = [f"state_{state}" for state in range(len(model.start))]
     shape = (1 + len(states) + len(model.emissions), len(states))
+    shared = sequences.sparkSession.sparkContext.broadcast(replace(model, emissions=model.emissions.astype(np.float32)))
 
     def expect(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(shape)
+        counts, n_head = np.zeros(shape), 1 + len(states)
         for block in blocks:
-            counts += model.expected_counts(*from_binary(block["symbols"], SYMBOL))
+            symbols, bounds = from_binary(block["symbols"], SYMBOL)
+            renumbered, own = pd.factorize(symbols)
+            narrowed = replace(shared.value, emissions=shared.value.emissions[own])
+            counts[np.append(np.arange(n_head), n_head + own)] += narrowed.expected_counts(renumbered, bounds)
         used = np.flatnonzero(counts.any(axis=1))
-        yield {"row": used, **dict(zip(states, counts[used].T, strict=True))}
-
-    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
-    partial = map_blocks(sequences, expect, schema, "symbols")
-    rows, *columns = partial.groupBy("row").agg(*map(F.sum, states)).toArrow().columns
-    counts = np.zeros(shape)
-    counts[rows.to_numpy()] = np.column_stack(columns)
+        for batch in np.split(used, range(_BATCH_ROWS, len(used), _BATCH_ROWS)):
+            yield {"row": batch, **dict(zip(states, counts[batch].astype(np.float32).T, strict=True))}
+
+    schema = ", ".join(["row long", *(f"{state} float" for state in states)])
+    partial = map_blocks(sequences, expect, schema, "symbols", _BLOCK_BYTES)
+    # A partition sends each row once, so there is nothing to add up before the shuffle.
+    summed = partial.repartition("row").groupBy("row").agg(*(F.sum(state).alias(state) for state in states))
+    try:
+        with scratch_scope():
+            totals = store(summed, "expected-counts").toArrow()
+    finally:
+        shared.destroy()
+    counts, rows = np.zeros(shape), totals["row"].to_numpy()
+    for column, state in enumerate(states):
+        counts[rows, column] = totals[state].to_numpy()
     return HiddenMarkovModel.from_counts(counts)

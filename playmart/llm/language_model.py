@@ -1,9 +1,9 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus.
 
 A text's tokens are its words, with A to Z lower-cased, and then an end token; they are told apart by 64-bit
-hashes. The states emit the most frequent tokens themselves and one symbol for all others, whose share is divided
-among them by their counts. Every token thus has its own probability, and the scores can be compared with those
-of the unigram model that the counts give.
+hashes. The states emit every token that was seen more than once itself, and one symbol for those seen once or
+never, whose share is divided among them by their counts. Every token thus has its own probability, and the scores
+can be compared with those of the unigram model that the counts give.
 """
 
 from collections.abc import Iterator
@@ -76,26 +76,25 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 def train_language_model(
     docs: DataFrame,
     n_states: int = 8,
-    n_symbols: int = 16_000,
+    n_symbols: int | None = None,
     iterations: int = 5,
-    max_frequent: int = 2_000_000,
+    max_frequent: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Count every token of every text, and run Baum-Welch over all the whole texts `iterations` times.
 
-    A token is frequent, and sent to all tasks, if more than one in `max_frequent` tokens is that one, which
-    fewer than `max_frequent` can be. A null text is empty and still has its end token, repeated rows count as
-    often as they occur, and a model of no rows knows only the unseen token.
+    Every token seen more than once is frequent, and a symbol. The model is sent to all tasks, and grows with the
+    vocabulary. To bound it, `n_symbols` pools all but that many tokens, and `max_frequent` asks of a frequent
+    token that more than one in that many tokens is that one. A null text is empty and still has its end token,
+    repeated rows count as often as they occur, and a model of no rows knows only the unseen token.
     """
-    if n_symbols > np.iinfo(SYMBOL).max:
-        raise ValueError(f"there can be at most {np.iinfo(SYMBOL).max} symbols")
     counts = store(count_tokens(docs), "token-counts")
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     # Tokens seen once are never symbols, so that the states learn how often a new one comes.
-    is_frequent = F.col("count") > max(1, n_tokens // max_frequent)
+    is_frequent = F.col("count") > (max(1, n_tokens // max_frequent) if max_frequent else 1)
     listed = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     by_count = pd.Index(listed["token"].to_numpy())
-    frequent = FrequentTokens(by_count, listed["count"].to_numpy(), min(n_symbols, len(listed)))
+    frequent = FrequentTokens(by_count, listed["count"].to_numpy(), len(by_count[:n_symbols]))
 
     def encode(column: pa.Array) -> Columns:
         tokens, bounds = _tokens(column)

@@ -67,6 +67,13 @@ def test_odd_documents_get_exact_counts_and_finite_scores(spark):
     assert all(-np.inf < row.score < 0 for row in scored)
 
 
+def test_every_repeated_token_has_emissions_of_its_own(spark):
+    texts = [" ".join(f"w{n}" for n in range(first, first + 100)) for first in range(0, 70_000, 100)]
+    model = train_language_model(documents(spark, enumerate([*texts, *texts, "once"])), iterations=1)
+    symbols, _ = model.frequent.look_up(model.frequent.tokens.to_numpy())
+    assert len(np.unique(model.chain.emissions[symbols], axis=0)) == model.n_distinct - 1 == 70_001
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), iterations=1)
     assert score_texts(documents(spark, []), model).collect() == []
