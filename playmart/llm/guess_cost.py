@@ -37,8 +37,7 @@ _DATE = re.compile(
 
 # Each segment after the first costs the choice among the five patterns.
 JOIN_COST = log10(5)
-# Longer walks and repeats are explained in several segments, which keeps the work linear in the value's length.
-_LONGEST_SEGMENT, _LONGEST_UNIT = 64, 12
+_SHIFT_COST = log10(2)
 
 
 class Segment(NamedTuple):
@@ -65,15 +64,67 @@ def _dates(value: str, start: int) -> Iterator[Segment]:
 def _walks(value: str, start: int) -> Iterator[Segment]:
     """A walk costs its first key, its length, a direction for every turn, and the use of the shift key."""
     turns, heading, shifted = 0, None, value[start] in _SHIFTED
-    for last in range(start + 1, min(start + _LONGEST_SEGMENT, len(value))):
+    for last in range(start + 1, len(value)):
         here, there = _KEYS.get(value[last - 1]), _KEYS.get(value[last])
         move = here and there and (there[0] - here[0], there[1] - here[1])
         if move not in _MOVES:
             return
         turns, heading, shifted = turns + (move != heading), move, shifted or value[last] in _SHIFTED
         if (length := last + 1 - start) >= 3:
-            guesses = len(_KEYS) / 2 * length * len(_MOVES) ** turns * (1 + shifted)
-            yield Segment("keyboard", start, last + 1, log10(guesses))
+            cost = log10(len(_KEYS) / 2 * length) + turns * log10(len(_MOVES)) + shifted * _SHIFT_COST
+            yield Segment("keyboard", start, last + 1, cost)
+
+
+def _advance(walks: list[Iterator[Segment]], before: list[float]) -> dict[Segment, Iterator[Segment]]:
+    """Take the walks, oldest first, on to the same next key, and keep those that may yet be the cheapest.
+
+    From there they pay for the same turns, and what an older one pays more for length and shift key only shrinks.
+    """
+
+    def total(segment: Segment) -> float:
+        return before[segment.start] + segment.cost
+
+    def without_length(segment: Segment) -> float:
+        return total(segment) - log10(segment.end - segment.start)
+
+    kept: list[tuple[Segment, Iterator[Segment]]] = []
+    for walk in walks:
+        if (segment := next(walk, None)) and (not kept or total(segment) < total(kept[-1][0])):
+            while kept and without_length(kept[-1][0]) - _SHIFT_COST >= without_length(segment):
+                kept.pop()
+            kept.append((segment, walk))
+    return dict(kept)
+
+
+def _common_length(text: str, earlier: int, later: int) -> int:
+    """For how many characters `text` reads the same from both positions."""
+    length, step = 0, 1
+    while step:
+        if text.startswith(text[earlier + length : earlier + length + step], later + length):
+            length, step = length + step, 2 * step
+        else:
+            step //= 2
+    return length
+
+
+def _periodic_runs(value: str) -> list[list[tuple[int, int]]]:
+    """Per position, the width of each unit that is repeated from there and no repeat itself, and its run's end.
+
+    Every run has a multiple of its width before its last copy, so only those positions are tried.
+    """
+    runs, backwards = [[] for _ in value], value[::-1]
+    for width in range(1, len(value) // 2 + 1):
+        end = 0
+        for at in range(0, len(value) - width, width):
+            if at + width < end or value[at] != value[at + width]:
+                continue
+            if any(width % shorter == 0 and at + width <= reach for shorter, reach in runs[at]):
+                continue
+            first = at - _common_length(backwards, len(value) - at - width, len(value) - at)
+            end = at + width + _common_length(value, at, at + width)
+            for start in range(first, end - 2 * width + 1):
+                runs[start].append((width, end))
+    return runs
 
 
 class GuessModel:
@@ -86,8 +137,9 @@ class GuessModel:
 
     def patterns_at(self, value: str, start: int) -> Iterator[Segment]:
         """Every word, date, repeat and keyboard walk that begins at `start`."""
-        for matcher in (self._words, _dates, self._repeats, _walks):
+        for matcher in (self._words, _dates, _walks):
             yield from matcher(value, start)
+        yield from self._repeats(value, start, _periodic_runs(value)[start], {})
 
     def _words(self, value: str, start: int) -> Iterator[Segment]:
         """A word costs its rank, doubled for each capital or look-alike character, or once if all are capitals."""
@@ -99,30 +151,35 @@ class GuessModel:
                 changes = 1 if word != written == word.upper() else sum(map(str.__ne__, written, word))
                 yield Segment("word", start, end, log10(self.ranks[word] * 2**changes))
 
-    def _repeats(self, value: str, start: int) -> Iterator[Segment]:
+    def _repeats(
+        self, value: str, start: int, runs: list[tuple[int, int]], unit_costs: dict[str, float]
+    ) -> Iterator[Segment]:
         """A repeat costs its unit, which is no repeat itself, and the number of copies.
 
         It takes all copies, or leaves the last to the next segment.
         """
-        ahead = value[start : start + _LONGEST_SEGMENT]
-        for width in range(1, min(_LONGEST_UNIT, len(ahead) // 2) + 1):
-            unit = ahead[:width]
-            if ahead.startswith(unit, width) and (unit + unit).find(unit, 1) == width:
-                most = next(copies for copies in range(len(ahead) // width, 1, -1) if ahead.startswith(unit * copies))
-                unit_cost = brute_force_cost(unit) if width == 1 else self.cheapest(unit)[0]
-                for copies in range(max(2, most - 1), most + 1):
-                    yield Segment("repeat", start, start + copies * width, unit_cost + log10(copies))
+        for width, end in runs:
+            unit, most = value[start : start + width], (end - start) // width
+            if unit not in unit_costs:
+                unit_costs[unit] = brute_force_cost(unit) if width == 1 else self._cheapest(unit, unit_costs)[0]
+            for copies in range(max(2, most - 1), most + 1):
+                yield Segment("repeat", start, start + copies * width, unit_costs[unit] + log10(copies))
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The least total cost of `value` and the segments that give it; 0 and none for an empty value."""
+        return self._cheapest(value, {})
+
+    def _cheapest(self, value: str, unit_costs: dict[str, float]) -> tuple[float, list[Segment]]:
         # `before[i]` is the least cost of `value[:i]` plus that of joining a further segment to it.
         before, last = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
-        forced = Segment("brute_force", 0, 0, 0.0)
+        forced, runs, walks = Segment("brute_force", 0, 0, 0.0), _periodic_runs(value), {}
         for position, character in enumerate(value):
             if before[position] < before[forced.start] + forced.cost:
                 forced = Segment("brute_force", position, position, 0.0)
             forced = Segment("brute_force", forced.start, position + 1, forced.cost + brute_force_cost(character))
-            for segment in (*self.patterns_at(value, position), forced):
+            repeats = self._repeats(value, position, runs[position], unit_costs)
+            walks = _advance([*walks.values(), _walks(value, position)], before)
+            for segment in (*self._words(value, position), *_dates(value, position), *repeats, *walks, forced):
                 if (total := before[segment.start] + segment.cost + JOIN_COST) < before[segment.end]:
                     before[segment.end], last[segment.end] = total, segment
         segments, end = [], len(value)

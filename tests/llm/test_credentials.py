@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from functools import cache
+from math import log10
 
 import pytest
 
@@ -47,6 +48,18 @@ def test_no_segmentation_is_cheaper():
         assert "".join(value[segment.start : segment.end] for segment in segments) == value
 
 
+@pytest.mark.parametrize(("unit", "copies"), [("0", 200), ("12", 5000), ("k3Jx!9qPzm#7w", 2), ("x7" * 40 + "!k", 3)])
+def test_a_repeat_of_any_length_and_unit_is_one_segment(unit, copies):
+    cost, segments = MODEL.cheapest(unit * copies)
+    assert [segment.pattern for segment in segments] == ["repeat"]
+    assert cost == pytest.approx(MODEL.cheapest(unit)[0] + log10(copies))
+
+
+def test_a_walk_of_any_length_is_one_segment():
+    there = "1234567890-=][poiuytrewqasdfghjkl;'/.,mnbvcxz"
+    assert [segment.pattern for segment in MODEL.cheapest(there + there[-2::-1])[1]] == ["keyboard"]
+
+
 def test_context_values_are_told_from_prose_and_placeholders(spark):
     cases = {
         "my password is Dragon1987, sorry": [("Dragon1987", True)],
