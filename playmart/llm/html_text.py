@@ -136,7 +136,8 @@ def _grid(table: Element, strays: list[Element | str]) -> Iterator[list[_Cell]]:
             for cell in _parts(row, CELLS, strays):
                 while taken_until.get(column, 0) > number:
                     column += 1
-                span, height = (min(max(_number(cell, name, 1), 1), _WIDEST_SPAN) for name in ("colspan", "rowspan"))
+                span = min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
+                height = max(_number(cell, "rowspan", 1), 1)
                 taken_until.update(dict.fromkeys(range(column, column + span), number + height))
                 cells.append(_Cell(column, span, _Flow().fill(cell.children).lines()))
                 column += span

@@ -33,6 +33,12 @@ def test_layout(html, text):
     assert render_html(html) == text
 
 
+@pytest.mark.parametrize("height", [64, 65, 1000])
+def test_a_tall_cell_holds_its_column_for_all_its_rows(height):
+    html = f"<table><tr><th>k<th>v<tr><td rowspan={height}>a<td>b{'<tr><td>b' * (height - 1)}<tr><td>c<td>d</table>"
+    assert render_html(html).split("\n") == ["k  v", "a  b", *["   b"] * (height - 1), "c  d"]
+
+
 @pytest.mark.parametrize(
     "html",
     [
