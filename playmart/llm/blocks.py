@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playmart.folders import scratch_folder, scratch_scope
+from playmart.folders import OwnFolder, scratch_folder, scratch_scope
 from playmart.llm.arrays import run_bounds
 from playmart.session import configure, overridden
 
@@ -74,13 +74,17 @@ def annotate(
     return map_blocks(rows, work, StructType([*kept, *added]), column, block_bytes)
 
 
+def store_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    """Compute rows once into a folder, and free the shuffle files that led to them."""
+    with overridden(folder.spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return folder.keep(rows)
+
+
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """Compute rows once into shared scratch space, and free the tables and shuffle files that led to them."""
     folder = scratch_folder(spark, label)
     with scratch_scope():
-        rows = compute()
-        with overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            return folder.keep(rows)
+        return store_in(folder, compute())
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

@@ -20,11 +20,16 @@ from playmart.llm.blocks import Columns, map_blocks, store
 
 SYMBOL = np.uint32
 # Added to every expected count, so that nothing is impossible in any state.
-_PSEUDO_COUNT = 0.1
+PSEUDO_COUNT = 0.1
 _INITIAL_STAY = 0.95
 _BLOCK_BYTES, _BATCH_ROWS = 2 << 20, 1 << 16
 
 
+def distorted(symbol_counts: np.ndarray, n_states: int, random: np.random.Generator) -> np.ndarray:
+    """The symbols' counts, with a random factor for each of them in each state."""
+    return (symbol_counts[:, None] + PSEUDO_COUNT) * (random.gamma(0.5, size=(len(symbol_counts), n_states)) + 1e-3)
+
+
 class _TimeSteps:
     """Sequences of at least one symbol, rearranged by time: all first symbols, then all second ones, and so on."""
 
@@ -47,17 +52,21 @@ class HiddenMarkovModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "HiddenMarkovModel":
         """Normalize a table with one row for the start, one per state and one per symbol."""
-        start, transitions, emissions = np.split(counts + _PSEUDO_COUNT, [1, 1 + counts.shape[1]])
+        start, transitions, emissions = np.split(counts + PSEUDO_COUNT, [1, 1 + counts.shape[1]])
         transitions /= transitions.sum(axis=1, keepdims=True)
         return cls(start[0] / start.sum(), transitions, emissions / emissions.sum(axis=0))
 
     @classmethod
     def initial(cls, symbol_counts: np.ndarray, n_states: int, seed: int) -> "HiddenMarkovModel":
         """Long-lived states, each with its own random distortion of the symbols' frequencies."""
-        distortion = np.random.default_rng(seed).gamma(0.5, size=(len(symbol_counts), n_states)) + 1e-3
-        emissions = (symbol_counts[:, None] + _PSEUDO_COUNT) * distortion
+        weights = distorted(symbol_counts, n_states, np.random.default_rng(seed))
+        return cls.long_lived(weights / weights.sum(0))
+
+    @classmethod
+    def long_lived(cls, emissions: np.ndarray) -> "HiddenMarkovModel":
+        n_states = emissions.shape[1]
         transitions = _INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states
-        return cls(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(0))
+        return cls(np.full(n_states, 1 / n_states), transitions, emissions)
 
     def _forward(self, steps: _TimeSteps, beliefs: np.ndarray) -> np.ndarray:
         """Turn emission chances into state chances given the past, and return each symbol's chance given the past."""
@@ -94,24 +103,27 @@ class HiddenMarkovModel:
         emissions = [np.bincount(steps.symbols, state, len(self.emissions)) for state in posterior.T]
         return np.vstack([posterior[:n_sequences].sum(0), transitions, np.transpose(emissions)])
 
+    def add_expected_counts(self, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> None:
+        """Add `expected_counts` to a table, at a cost that does not grow with the model."""
+        renumbered, own = pd.factorize(symbols)
+        narrowed, n_head = replace(self, emissions=self.emissions[own]), 1 + len(self.start)
+        counts[np.append(np.arange(n_head), n_head + own)] += narrowed.expected_counts(renumbered, bounds)
+
 
 def baum_welch_step(model: HiddenMarkovModel, sequences: DataFrame) -> HiddenMarkovModel:
     """Re-estimate a model from all `sequences`, whose binary column `symbols` holds arrays of `SYMBOL`.
 
     Each partition adds up its own expected counts, and Spark sums those tables, which have the model's size.
-    A block works with the emissions of its own symbols, so its cost does not grow with the model.
+    For a model that is too large to be sent to every task, see `emission_table`.
     """
     states = [f"state_{state}" for state in range(len(model.start))]
     shape = (1 + len(states) + len(model.emissions), len(states))
     shared = sequences.sparkSession.sparkContext.broadcast(replace(model, emissions=model.emissions.astype(np.float32)))
 
     def expect(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts, n_head = np.zeros(shape), 1 + len(states)
+        counts = np.zeros(shape)
         for block in blocks:
-            symbols, bounds = from_binary(block["symbols"], SYMBOL)
-            renumbered, own = pd.factorize(symbols)
-            narrowed = replace(shared.value, emissions=shared.value.emissions[own])
-            counts[np.append(np.arange(n_head), n_head + own)] += narrowed.expected_counts(renumbered, bounds)
+            shared.value.add_expected_counts(counts, *from_binary(block["symbols"], SYMBOL))
         used = np.flatnonzero(counts.any(axis=1))
         for batch in np.split(used, range(_BATCH_ROWS, len(used), _BATCH_ROWS)):
             yield {"row": batch, **dict(zip(states, counts[batch].astype(np.float32).T, strict=True))}

@@ -8,24 +8,32 @@ can be compared with those of the unigram model that the counts give.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playmart.folders import scratch_scope
-from playmart.llm.arrays import as_binary, as_lists
-from playmart.llm.blocks import Columns, annotate, map_blocks, store
+from playmart.folders import scratch_folder, scratch_scope
+from playmart.llm.arrays import as_binary, as_lists, bounds_of, from_binary
+from playmart.llm.blocks import Columns, annotate, map_blocks, store, store_in, store_result
+from playmart.llm.emission_table import Block, EmissionTable, initial_model, reestimate
 from playmart.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch_step
+from playmart.llm.keyed_values import shard_order
 from playmart.llm.words import Texts
+from playmart.operators.numbering import number_rows
 
 _END = 0
 # Added to the count of every token, and given to one more that stands for all unseen ones.
 SMOOTHING = 0.5
 _BLOCK_BYTES = 4 << 20
+# The tokens of a block that is joined to the emission table, and the occurrences that one of its shards serves.
+_JOINED_TOKENS, _SHARD_TOKENS = 1 << 21, 1 << 19
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,13 +60,19 @@ class FrequentTokens:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of the tokens that are not `frequent` grow with the corpus, and stay in the table `rare_counts`."""
+    """`chain` and `frequent` are of bounded size. What grows with the corpus stays in tables.
+
+    `rare_counts` has the `count` of every other `token`, and whether it is `pooled` in the last symbol. Those that
+    are not have their emissions in `table`. `n_tabled_tokens` counts their occurrences.
+    """
 
     chain: HiddenMarkovModel
     frequent: FrequentTokens
     rare_counts: DataFrame
     n_tokens: int
     n_distinct: int
+    n_tabled_tokens: int
+    table: EmissionTable | None
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -80,71 +94,169 @@ def train_language_model(
     iterations: int = 5,
     max_frequent: int | None = None,
     seed: int = 0,
+    held_tokens: int = 1 << 17,
 ) -> LanguageModel:
     """Count every token of every text, and run Baum-Welch over all the whole texts `iterations` times.
 
-    Every token seen more than once is frequent, and a symbol. The model is sent to all tasks, and grows with the
-    vocabulary. To bound it, `n_symbols` pools all but that many tokens, and `max_frequent` asks of a frequent
-    token that more than one in that many tokens is that one. A null text is empty and still has its end token,
-    repeated rows count as often as they occur, and a model of no rows knows only the unseen token.
+    Every token seen more than once is frequent, and a symbol. The `held_tokens` most frequent ones are sent to all
+    tasks and the others are joined from a table, which makes no difference to the model. For a smaller model,
+    `n_symbols` pools all but that many tokens, and `max_frequent` asks of a frequent token that more than one in that
+    many tokens is that one. A null text is empty and still has its end token, repeated rows count as often as they
+    occur, and a model of no rows knows only the unseen token.
     """
     counts = store(count_tokens(docs), "token-counts")
     n_tokens, n_distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     # Tokens seen once are never symbols, so that the states learn how often a new one comes.
     is_frequent = F.col("count") > (max(1, n_tokens // max_frequent) if max_frequent else 1)
-    listed = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    ranked = number_rows(counts.where(is_frequent).selectExpr("*", "-count AS rarity"), ["rarity", "token"], "rank", 0)
+    listed = ranked.where(F.col("rank") < held_tokens).toArrow().sort_by("rank")
     by_count = pd.Index(listed["token"].to_numpy())
     frequent = FrequentTokens(by_count, listed["count"].to_numpy(), len(by_count[:n_symbols]))
 
+    is_pooled = F.lit(False) if n_symbols is None else F.col("rank") >= n_symbols
+    unlisted = ranked.where(F.col("rank") >= held_tokens).withColumn("pooled", is_pooled)
+    rare_counts = counts.where(~is_frequent).withColumn("pooled", F.lit(True))
+    rare_counts = rare_counts.union(unlisted.select(rare_counts.columns))
+    tabled = unlisted.where("NOT pooled").selectExpr("token AS key", "count", f"rank - {held_tokens} AS place")
+    (n_tabled_tokens,) = tabled.selectExpr("coalesce(sum(count), 0)").first()
+    own_counts = frequent.counts[: frequent.n_symbols]
+    n_others = n_tokens - own_counts.sum()
+    held_counts, texts = np.append(own_counts, n_others - n_tabled_tokens), docs.select("text")
+
+    if n_tabled_tokens:
+        n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, ceil(n_others / _SHARD_TOKENS))
+        initial = initial_model(held_counts, tabled, n_shards, n_states, seed)
+        chain, table = _train_with_table(texts, frequent, *initial, iterations)
+    else:
+        initial = HiddenMarkovModel.initial(held_counts, n_states, seed)
+        chain, table = _train_held(texts, frequent, initial, iterations), None
+    return LanguageModel(chain, frequent, rare_counts, n_tokens, n_distinct, n_tabled_tokens, table)
+
+
+def _train_held(
+    texts: DataFrame, frequent: FrequentTokens, chain: HiddenMarkovModel, iterations: int
+) -> HiddenMarkovModel:
     def encode(column: pa.Array) -> Columns:
         tokens, bounds = _tokens(column)
         return {"symbols": as_binary(frequent.look_up(tokens)[0], bounds)}
 
-    own_counts = frequent.counts[: frequent.n_symbols]
-    chain = HiddenMarkovModel.initial(np.append(own_counts, n_tokens - own_counts.sum()), n_states, seed)
     with scratch_scope():
         # A block takes as many steps as its longest text has tokens, so texts of like length are put together.
-        encoded = annotate(docs.select("text"), encode, "symbols binary", keep_input=False)
+        encoded = annotate(texts, encode, "symbols binary", keep_input=False)
         sequences = store(encoded.sortWithinPartitions(F.length("symbols")), "sequences")
         for _ in range(iterations):
             chain = baum_welch_step(chain, sequences)
-    return LanguageModel(chain, frequent, counts.where(~is_frequent), n_tokens, n_distinct)
+    return chain
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row `doc_id`, `n_tokens`, `n_known` (seen in training), `unigram_score` and `score`.
+def _train_with_table(
+    texts: DataFrame, frequent: FrequentTokens, chain: HiddenMarkovModel, table: EmissionTable, iterations: int
+) -> tuple[HiddenMarkovModel, EmissionTable]:
+    folder = scratch_folder(texts.sparkSession, "sequences")
+    sequences = store_in(folder, _keyed_sequences(texts, frequent, table.weights.n_shards))
+    for _ in range(iterations):
+        outdated = table.folder
+        chain, table = reestimate(chain, table, sequences)
+        outdated.remove()
+    folder.remove()
+    return chain, table
 
-    Both scores are base-10 logarithms of the whole text's probability. A null or empty text is its end token
-    alone. Ids may be null or repeated, other columns are ignored, and an empty table gives an empty result.
-    """
-    chain, frequent = model.chain, model.frequent
+
+def _keyed_sequences(docs: DataFrame, frequent: FrequentTokens, n_shards: int) -> DataFrame:
+    """The rows with `symbols` in place of `text`, in blocks whose `keys` are their unlisted tokens."""
+    kept = docs.drop("text").schema
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        parts, size = [], 0
+        for batch in batches:
+            tokens, bounds = _tokens(batch["text"])
+            symbols, counts = frequent.look_up(tokens)
+            parts.append((symbols, np.diff(bounds), tokens[counts == 0], *(batch[name] for name in kept.names)))
+            if (size := size + len(tokens)) >= _JOINED_TOKENS:
+                yield parts
+                parts, size = [], 0
+        if parts:
+            yield parts
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, parts in enumerate(gathered(batches), TaskContext.get().partitionId() << 32):
+            columns = list(zip(*parts, strict=True))
+            symbols, lengths, unlisted = map(np.concatenate, columns[:3])
+            places, keys = pd.factorize(unlisted)
+            order = shard_order(keys, n_shards)
+            symbols[symbols == frequent.n_symbols] = frequent.n_symbols + 1 + np.argsort(order)[places]
+            yield {
+                **dict(zip(kept.names, map(pa.concat_arrays, columns[3:]), strict=True)),
+                "block": np.full(len(lengths), block),
+                "keys": [keys[order].tobytes(), *[None] * (len(lengths) - 1)],
+                "symbols": as_binary(symbols, bounds_of(lengths)),
+            }
+
+    added = StructType.fromDDL("block long, keys binary, symbols binary")
+    return map_blocks(docs, encode, StructType([*kept, *added]))
+
+
+def _scores_by_listed_counts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's scores if its `unlisted` tokens had a count of 0."""
+    chain, frequent, table = model.chain, model.frequent, model.table
     whole = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
-    others = whole - (frequent.counts[: frequent.n_symbols] + SMOOTHING).sum()
+    tabled = model.n_tabled_tokens + SMOOTHING * table.size if table else 0
+    others = whole - (frequent.counts[: frequent.n_symbols] + SMOOTHING).sum() - tabled
 
-    def score(column: pa.Array) -> Columns:
-        tokens, bounds = _tokens(column)
-        symbols, counts = frequent.look_up(tokens)
-        weights, unlisted = np.log10(counts + SMOOTHING), np.flatnonzero(counts == 0)
+    def score(
+        chain: HiddenMarkovModel, symbols: np.ndarray, counts: np.ndarray, bounds: np.ndarray, unlisted: np.ndarray
+    ) -> Columns:
+        weights = np.log10(counts + SMOOTHING)
         within_others = (weights - np.log10(others)) * (symbols == frequent.n_symbols)
         return {
             "n_tokens": np.diff(bounds),
             "unigram_score": np.add.reduceat(weights - np.log10(whole), bounds[:-1]),
             "score": chain.log10_likelihoods(symbols, bounds) + np.add.reduceat(within_others, bounds[:-1]),
-            "unlisted": as_lists(tokens[unlisted], np.searchsorted(unlisted, bounds)),
+            "unlisted": as_lists(unlisted, np.searchsorted(np.flatnonzero(counts == 0), bounds)),
         }
 
+    def score_column(column: pa.Array) -> Columns:
+        tokens, bounds = _tokens(column)
+        symbols, counts = frequent.look_up(tokens)
+        return score(chain, symbols, counts, bounds, tokens[counts == 0])
+
+    def score_blocks(blocks: Iterator[Block]) -> Iterator[Columns]:
+        for block in blocks:
+            for rows, symbols, bounds in block.parts():
+                places, _ = from_binary(rows["symbols"], SYMBOL)
+                counts = np.append(frequent.counts, 0).take(places, mode="clip")
+                unlisted = block.keys[places[counts == 0] - frequent.n_symbols - 1]
+                yield {"doc_id": rows["doc_id"], **score(block.model, symbols, counts, bounds, unlisted)}
+
     schema = "n_tokens long, unigram_score double, score double, unlisted array<long>"
-    scored = annotate(docs.select("doc_id", "text"), score, schema, keep_input=False, block_bytes=_BLOCK_BYTES)
-    numbered = scored.selectExpr("*", "n_tokens - size(unlisted) AS n_listed", "monotonically_increasing_id() AS row")
-    rows = store(numbered, "scores")
+    if not table:
+        return annotate(docs, score_column, schema, keep_input=False, block_bytes=_BLOCK_BYTES)
+    sequences = store(_keyed_sequences(docs, frequent, table.weights.n_shards), "sequences")
+    with_id = StructType([docs.schema["doc_id"], *StructType.fromDDL(schema)])
+    return table.map_blocks(chain, sequences, score_blocks, with_id)
+
+
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row `doc_id`, `n_tokens`, `n_known` (seen in training), `unigram_score` and `score`.
+
+    Both scores are base-10 logarithms of the whole text's probability. A null or empty text is its end token
+    alone. Ids may be null or repeated, other columns are ignored, and an empty table gives an empty result.
+    """
+
+    def numbered() -> DataFrame:
+        scored = _scores_by_listed_counts(docs.select("doc_id", "text"), model)
+        return scored.selectExpr("*", "n_tokens - size(unlisted) AS n_listed", "monotonically_increasing_id() AS row")
+
+    rows = store_result(docs.sparkSession, numbered, "scores")
 
-    # Unlisted tokens were scored as unseen. A count raises a token's chance by the same factor in both models.
+    # A count raises a token's chance in the unigram model, and by the same factor its share of the last symbol.
     rare = rows.select("row", F.explode("unlisted").alias("token")).join(model.rare_counts, "token")
-    gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
-    return rows.join(rare.groupBy("row").agg(F.count("*").alias("n_rare"), gain), "row", "left").selectExpr(
+    gain = F.log10(F.col("count") / SMOOTHING + 1)
+    gains = F.sum(gain).alias("gain"), F.sum(F.when(F.col("pooled"), gain)).alias("pooled_gain")
+    return rows.join(rare.groupBy("row").agg(F.count("*").alias("n_rare"), *gains), "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_listed + coalesce(n_rare, 0) AS n_known",
         "unigram_score + coalesce(gain, 0) AS unigram_score",
-        "score + coalesce(gain, 0) AS score",
+        "score + coalesce(pooled_gain, 0) AS score",
     )

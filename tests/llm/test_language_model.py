@@ -6,7 +6,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from playmart.llm import jobs
+from playmart.llm import emission_table, jobs, language_model
 from playmart.llm.arrays import bounds_of
 from playmart.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch_step
 from playmart.llm.language_model import score_texts, train_language_model
@@ -74,6 +74,26 @@ def test_every_repeated_token_has_emissions_of_its_own(spark):
     assert len(np.unique(model.chain.emissions[symbols], axis=0)) == model.n_distinct - 1 == 70_001
 
 
+@pytest.mark.parametrize("n_symbols", [None, 22])
+def test_the_driver_holds_a_bounded_part_of_the_model_and_the_scores_are_the_same(spark, monkeypatch, n_symbols):
+    monkeypatch.setattr(emission_table, "_DRAWN_TOGETHER", 50)
+    monkeypatch.setattr(language_model, "_JOINED_TOKENS", 500)
+    random = np.random.default_rng(0)
+    texts = [" ".join(f"w{n}" for n in random.zipf(1.2, length)) for length in random.integers(0, 80, 150)]
+    rows = [*enumerate(texts), (None, None), (0, texts[0]), (None, "never seen")]
+
+    def trained(**options):
+        training = documents(spark, rows[20:-1]).repartition(3)
+        model = train_language_model(training, n_symbols=n_symbols, iterations=2, **options)
+        scored = score_texts(documents(spark, rows).repartition(2), model)
+        return model, [tuple(row) for row in scored.orderBy("doc_id", "n_tokens").collect()]
+
+    (whole, expected), (split, found) = trained(), trained(held_tokens=20)
+    assert len(split.frequent.tokens) == len(split.chain.emissions) - 1 == 20
+    assert len(split.chain.emissions) + split.table.size == len(whole.chain.emissions)
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), iterations=1)
     assert score_texts(documents(spark, []), model).collect() == []
