@@ -60,7 +60,7 @@ def load_fact_stream(
 
     Each batch gives the fact all loads that it has not been offered yet, whoever made them, and reconciles it.
     """
-    dimensions = dimensions or star.dimensions()
+    dimensions = (dimensions or star.dimensions()).for_many_loads()
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_number, offered = merge_batch(warehouse, FACT_JOB, batch, batch_id), star.last_load()

@@ -5,12 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.plans.inputs import Inputs
 from playmart.sources import tables
+from playmart.streaming.files import replay
+from playmart.streaming.loads import load_fact_stream
 from playmart.warehouse.bronze import land_once
 from playmart.warehouse.silver import merge_plays
-from tests.builders import play, source_frame, tuples
+from tests.builders import SOLO, delivery, period, play, source_frame, tuples, write_sources
 
-N_PLAYS = 3000
+N_PLAYS, N_USERS = 3000, 40_000
 
 
 @pytest.fixture
@@ -28,6 +31,7 @@ def work_of(spark):
                 stage = context.statusStore().lastStageAttempt(number)
                 work["shuffled_rows"] += stage.shuffleWriteRecords()
                 work["shuffled_bytes"] += stage.shuffleWriteBytes()
+                work["largest_result"] = max(work["largest_result"], stage.resultSize() - 10_000 * stage.numTasks())
                 if stage.outputRecords():
                     work["writer_memory"] = max(work["writer_memory"], stage.peakExecutionMemory() / stage.numTasks())
         return work
@@ -45,6 +49,18 @@ def plays(spark):
     return rows.withColumns({"session_id": F.expr(session), "started_at": F.expr(start)})
 
 
+@pytest.fixture
+def many_users(tmp_path) -> str:
+    """Sources with one play, and so many users that a broadcast of them stands out."""
+    return write_sources(
+        tmp_path / "sources",
+        app_users=[{"user_id": user, "country": "NA"} for user in range(N_USERS)],
+        subscriptions=[period(user, user, SOLO) for user in range(N_USERS)],
+        playback_events=[play(1)],
+        playback_events_raw=[delivery(1)],
+    )
+
+
 def test_deleting_listed_rows_neither_shuffles_nor_sorts_the_others(spark, warehouse, plays, work_of):
     land_once(warehouse.bronze, plays)
     merge_plays(warehouse, plays)
@@ -65,3 +81,11 @@ def test_a_list_too_long_to_broadcast_is_deleted_too(spark, warehouse, plays, mo
     merge_plays(warehouse, plays)
     warehouse.silver.delete_listed(F.col("event_id"), spark.range(2, N_PLAYS))
     assert tuples(warehouse.silver.read(), "event_id") == [(0,), (1,)]
+
+
+def test_a_stream_sends_no_dimension_through_the_driver(spark, warehouse, many_users, work_of):
+    inputs, star = Inputs(spark, many_users), warehouse.draft_star()
+    dimensions, stream = inputs.dimension_keys(), next(replay(inputs.deliveries(), "ingested_at", parts=1))
+    work = work_of(lambda: load_fact_stream(stream, warehouse, star, dimensions).awaitTermination())
+    assert work["largest_result"] < N_USERS
+    assert tuples(star.fact.read(), "event_id", "user_sk") == [(1, 2)]
