@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.folders import cached, materialize
+from playmart.operators.joins import shuffled
 from playmart.operators.numbering import number_rows
 from playmart.session import run_concurrently
 from playmart.sources.tables import TableSpec
@@ -22,6 +23,7 @@ SUGGESTIONS = TableSpec("user_id bigint, item_rank int, content_id bigint", key=
 
 _TASTE_DIMENSIONS = 16
 _MAX_BLOCKS = 1000
+_PAIRS_PER_TASK = 500_000
 # The chart of all listeners, which fills up the suggestions of a user who has exhausted their group's.
 _EVERYONE = 2**31 - 1
 
@@ -38,20 +40,38 @@ def suggest_items(
     if heard.isEmpty():
         return heard.to(SUGGESTIONS.schema)
     listeners = _grouped_listeners(heard, groups, shard_pairs, seed)
-    charts = _charts(heard, listeners)
+    return best_unheard(heard, listeners, count)
+
+
+def best_unheard(heard: DataFrame, listeners: DataFrame, count: int) -> DataFrame:
+    """The first `count` unheard items for each of the `listeners`, from the chart of their `taste`, then everyone's.
+
+    A listener's one row turns into many candidates, which Spark cannot foresee from the size of its input. The
+    number of tasks is therefore set by the number of pairs, and the listeners are dealt to as many slices.
+    """
+    (pairs,) = listeners.selectExpr(f"sum(3 * items_heard + {2 * count})").first()
+    tasks = max(heard.sparkSession.sparkContext.defaultParallelism, -(-pairs // _PAIRS_PER_TASK))
 
     # Charts are cut into sections of doubling length, so reaching down to a place is an equi-join.
+    part = ["taste", "section", "slice"]
     wanted = listeners.selectExpr(
         "user_id",
+        f"pmod(xxhash64(user_id), {tasks}) AS slice",
         f"items_heard + {count} AS last_place",
         f"explode(array(taste, {_EVERYONE})) AS taste",
     ).selectExpr("*", f"explode(sequence(1, {_section('last_place')})) AS section")
+    sections = wanted.select(part).distinct().join(shuffled(_charts(heard, listeners)), ["taste", "section"])
+    # Positions count from 1, so a 0 marks what is heard.
     candidates = (
-        wanted.join(charts, ["taste", "section"])
+        wanted.repartition(tasks, *part)
+        .join(shuffled(sections.repartition(tasks, *part)), part)
         .where("place <= last_place")
+        .select("user_id", "content_id", "position")
+        .union(heard.selectExpr("user_id", "content_id", "0L"))
+        .repartition(tasks, "user_id", "content_id")
         .groupBy("user_id", "content_id")
         .agg(F.min("position").alias("position"))
-        .join(heard, ["user_id", "content_id"], "left_anti")
+        .where("position > 0")
     )
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("position"))
     return candidates.withColumn("item_rank", rank).where(F.col("item_rank") <= count).select(SUGGESTIONS.columns)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.models import tastes
 from playmart.plans.inputs import Inputs
 from playmart.sources import tables
 from playmart.streaming.files import replay
@@ -32,6 +33,7 @@ def work_of(spark):
                 work["shuffled_rows"] += stage.shuffleWriteRecords()
                 work["shuffled_bytes"] += stage.shuffleWriteBytes()
                 work["largest_result"] = max(work["largest_result"], stage.resultSize() - 10_000 * stage.numTasks())
+                work["most_tasks"] = max(work["most_tasks"], stage.numTasks())
                 if stage.outputRecords():
                     work["writer_memory"] = max(work["writer_memory"], stage.peakExecutionMemory() / stage.numTasks())
         return work
@@ -89,3 +91,13 @@ def test_a_stream_sends_no_dimension_through_the_driver(spark, warehouse, many_u
     work = work_of(lambda: load_fact_stream(stream, warehouse, star, dimensions).awaitTermination())
     assert work["largest_result"] < N_USERS
     assert tuples(star.fact.read(), "event_id", "user_sk") == [(1, 2)]
+
+
+def test_candidates_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch, work_of):
+    monkeypatch.setattr(tastes, "_PAIRS_PER_TASK", 20)
+    heard = spark.range(200).selectExpr("id AS user_id", "id % 4 AS content_id")
+    listeners, found = heard.selectExpr("user_id", "1L AS items_heard", "0 AS taste"), []
+    work = work_of(lambda: found.extend(tuples(tastes.best_unheard(heard, listeners, count=2))))
+    assert work["most_tasks"] >= 70
+    best = {0: (1, 2), 1: (0, 2), 2: (0, 1), 3: (0, 1)}
+    assert found == [(user, rank, item) for user in range(200) for rank, item in enumerate(best[user % 4], start=1)]
