@@ -1,6 +1,11 @@
 """Keeping down what a join moves."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SIEVE_WORDS = 1 << 20
 
 
 def shuffled(side: DataFrame, unless: bool = False) -> DataFrame:
@@ -10,3 +15,16 @@ def shuffled(side: DataFrame, unless: bool = False) -> DataFrame:
     between tables of like size, nor where a growing table would be sent again for every small batch.
     """
     return side if unless else side.hint("merge")
+
+
+def with_possible_match(rows: DataFrame, key: Sequence[str | Column], keys: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`, true for every row whose `key` is a row of `keys`, and for some others. The types must be the same.
+
+    The rows are not shuffled: the keys set bits in a sieve of 2^26 bits, which is broadcast however many they are.
+    The share of other rows that are flagged is that of the set bits, so an exact step has to follow.
+    """
+    word = F.expr(f"pmod(shiftright(_hash, 6), {_SIEVE_WORDS})")
+    hashed = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
+    sieve = hashed.groupBy(word.alias("_word")).agg(F.expr("bit_or(shiftleft(1L, int(_hash & 63))) AS _bits"))
+    sifted = rows.withColumn("_hash", F.xxhash64(*key)).join(F.broadcast(sieve), word == F.col("_word"), "left")
+    return sifted.select(*rows.columns, F.expr("bit_get(_bits, int(_hash & 63)) <=> 1").alias(flag))

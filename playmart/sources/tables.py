@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.folders import Folder
+from playmart.folders import Folder, materialize
 from playmart.functions.dates import ALL_TIME, TimeWindow, date_key, month_key
 from playmart.operators.constraints import Constraint, enforce, with_broken_rules
 from playmart.operators.dedup import latest_per_key
-from playmart.operators.joins import shuffled
+from playmart.operators.joins import shuffled, with_possible_match
 from playmart.sources.ledger import Ledger
 from playmart.sources.staging import PartitionedFiles, StagedWrite, UnfinishedCommit
 
@@ -156,6 +156,14 @@ class Table(PartitionedTable):
         stored = self._possible_matches(rows)
         return rows.join(shuffled(stored if among is None else stored.where(among)), list(self.spec.key), "left_anti")
 
+    def few_unseen(self, rows: DataFrame) -> DataFrame:
+        """`unseen` for rows that are mostly stored already. They are read again, so that those shuffle only a key."""
+        key = list(self.spec.key)
+        missing = materialize(self.unseen(rows.select(key)).toDF(*(f"_missing_{column}" for column in key)), "missing")
+        likely = with_possible_match(rows, key, missing, "_likely").where("_likely").drop("_likely")
+        same_key = [F.col(column).eqNullSafe(F.col(f"_missing_{column}")) for column in key]
+        return likely.join(shuffled(missing), same_key, "left_semi")
+
     def append(self, rows: DataFrame, constraints: Sequence[Constraint] = ()) -> None:
         """Add a batch, or none of it if it breaks the table's constraints or the extra `constraints`."""
         self.recover()

@@ -69,12 +69,15 @@ def fact_rows(events: DataFrame, dimensions: Dimensions, load_number: int = 1) -
     )
 
 
-def load_fact(fact: MonthlyTable, events: DataFrame, dimensions: Dimensions, load_number: int = 1) -> None:
+def load_fact(
+    fact: MonthlyTable, events: DataFrame, dimensions: Dimensions, load_number: int = 1, mostly_stored: bool = False
+) -> None:
     """Add the events that the fact lacks. Stored rows never change.
 
     Stored events are filtered out before the dimension joins, so offering all of Silver again is cheap.
+    Saying that they are `mostly_stored` makes it cheaper still, and has no bearing on the result.
     """
-    rows = fact_rows(fact.unseen(events), dimensions, load_number)
+    rows = fact_rows(fact.few_unseen(events) if mostly_stored else fact.unseen(events), dimensions, load_number)
     fact.append(rows, dimensions.fact_constraints)
 
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.folders import materialize
+from playmart.folders import materialize, scratch_scope
 from playmart.functions.dates import ALL_TIME, Calendar, TimeWindow
 from playmart.operators.constraints import ConstraintViolation
 from playmart.operators.numbering import number_rows
@@ -28,8 +28,9 @@ from playmart.warehouse.star import Star
 
 def load_waiting_plays(warehouse: Warehouse, window: TimeWindow = ALL_TIME, load_number: int | None = None) -> None:
     """Add every Silver event of the window that the published fact lacks and its dimensions now admit."""
-    star = warehouse.published_star()
-    load_fact(star.fact, warehouse.silver.read_window(window), star.dimensions(), load_number or star.last_load())
+    star, events = warehouse.published_star(), warehouse.silver.read_window(window)
+    with scratch_scope():
+        load_fact(star.fact, events, star.dimensions(), load_number or star.last_load(), window == ALL_TIME)
     reconcile(warehouse.silver.read(), star.fact)
 
 

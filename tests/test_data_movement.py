@@ -101,3 +101,14 @@ def test_candidates_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch,
     assert work["most_tasks"] >= 70
     best = {0: (1, 2), 1: (0, 2), 2: (0, 1), 3: (0, 1)}
     assert found == [(user, rank, item) for user in range(200) for rank, item in enumerate(best[user % 4], start=1)]
+
+
+def test_rows_that_are_stored_already_shuffle_only_their_keys(warehouse, plays, work_of, as_if_large):
+    merge_plays(warehouse, plays.where("event_id > 1"))
+    without_id = plays.where("event_id = 7").withColumn("event_id", F.lit(None))
+    offered = plays.union(plays.where("event_id = 0")).union(without_id).withColumn("note", F.sha2("session_id", 512))
+    found, expected = [], []
+    narrow = work_of(lambda: found.extend(tuples(warehouse.silver.few_unseen(offered))))
+    whole = work_of(lambda: expected.extend(tuples(warehouse.silver.unseen(offered))))
+    assert found == expected and [row[0] for row in found] == [None, 0, 0, 1]
+    assert narrow["shuffled_bytes"] < whole["shuffled_bytes"] / 3
