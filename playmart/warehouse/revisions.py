@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.folders import materialize, scratch_scope
 from playmart.functions.dates import ALL_TIME, Calendar, TimeWindow
 from playmart.operators.constraints import ConstraintViolation
+from playmart.operators.joins import shuffled
 from playmart.operators.numbering import number_rows
 from playmart.operators.point_in_time import point_in_time_join
 from playmart.operators.skew import for_hot_keys
@@ -58,9 +59,10 @@ def add_earlier_versions(dim_user: Table, history: DataFrame) -> None:
 def adopt_versions(dim_user: Table, history: DataFrame) -> None:
     """Bring the dimension to a `history` that has all its starts. A stored start keeps its key whatever changes."""
     stored = dim_user.read()
-    unkeyed = stored.drop("user_sk")
-    differing = history.select(unkeyed.columns).subtract(unkeyed)
-    keys = stored.select("user_sk", *VERSION_KEY.columns)
+    columns = stored.drop("user_sk").columns
+    unkeyed = shuffled(stored.select(F.struct(*columns).alias("_stored")))
+    differing = history.select(columns).join(unkeyed, F.struct(*columns) == F.col("_stored"), "left_anti").distinct()
+    keys = shuffled(stored.select("user_sk", *VERSION_KEY.columns))
     changed = materialize(differing.join(keys, list(VERSION_KEY.columns), "left"), "versions")
     if not changed.isEmpty():
         added = _with_next_keys(changed.where("user_sk IS NULL").drop("user_sk"), dim_user)
@@ -72,13 +74,14 @@ def repoint_plays(star: Star) -> None:
     """Point each play that lies outside its version at the one that covers it, rewriting only those plays' days."""
     dimensions = star.dimensions()
     versions = dimensions.user.select("user_sk", "user_id", "valid_from", "valid_to")
-    misplaced = star.fact.read().join(versions, "user_sk").where("started_at < valid_from OR started_at >= valid_to")
-    moves = point_in_time_join(misplaced.select(*FACT_GRAIN, "user_id"), versions, "user_id", "started_at", "left")
+    pointed = star.fact.read().join(shuffled(versions), "user_sk")
+    misplaced = pointed.where("started_at < valid_from OR started_at >= valid_to").select(*FACT_GRAIN, "user_id")
+    moves = point_in_time_join(misplaced, versions, "user_id", "started_at", "left", may_broadcast=False)
     moves = materialize(moves.selectExpr(*FACT_GRAIN, "user_sk AS new_sk"), "moves")
     if uncovered := moves.where("new_sk IS NULL").count():
         raise ConstraintViolation(star.fact.folder.name, {"coverage": uncovered})
     if days := days_of(moves, dimensions.calendar):
-        plays = star.fact.read_days(days).join(moves, list(FACT_GRAIN), "left")
+        plays = star.fact.read_days(days).join(shuffled(moves), list(FACT_GRAIN), "left")
         repointed = plays.withColumn("user_sk", F.coalesce("new_sk", "user_sk"))
         star.fact.replace_days(days, repointed, dimensions.fact_constraints)
 

@@ -10,9 +10,12 @@ from playmart.plans.inputs import Inputs
 from playmart.sources import tables
 from playmart.streaming.files import replay
 from playmart.streaming.loads import load_fact_stream
+from playmart.warehouse import revisions
 from playmart.warehouse.bronze import land_once
+from playmart.warehouse.build import rebuild_gold
+from playmart.warehouse.history import merge_plan_changes
 from playmart.warehouse.silver import merge_plays
-from tests.builders import SOLO, delivery, period, play, source_frame, tuples, write_sources
+from tests.builders import FREE, SOLO, delivery, period, play, source_frame, tuples, user_change, write_sources
 
 N_PLAYS, N_USERS = 3000, 40_000
 
@@ -112,3 +115,17 @@ def test_rows_that_are_stored_already_shuffle_only_their_keys(warehouse, plays,
     whole = work_of(lambda: expected.extend(tuples(warehouse.silver.unseen(offered))))
     assert found == expected and [row[0] for row in found] == [None, 0, 0, 1]
     assert narrow["shuffled_bytes"] < whole["shuffled_bytes"] / 3
+
+
+def test_revising_versions_sends_none_through_the_driver(spark, warehouse, many_users, work_of):
+    inputs = Inputs(spark, many_users)
+    star = rebuild_gold(warehouse, inputs, inputs.events())
+    changes = source_frame(spark, "user_changes", [user_change(1, 1, "2024-01-05", plan_id=FREE)])
+
+    def revise() -> None:
+        merge_plan_changes(warehouse.user_history, changes, *inputs.plans_and_users())
+        revisions.adopt_versions(star.dim_user, warehouse.user_history.read())
+        revisions.repoint_plays(star)
+
+    assert work_of(revise)["largest_result"] < N_USERS
+    assert tuples(star.plays(may_broadcast=False), "user_sk", "plan_code") == [(N_USERS + 1, "free")]
