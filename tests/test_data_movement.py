@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.models import tastes
 from playmart.plans.inputs import Inputs
+from playmart.plans.upkeep import fact_compaction
 from playmart.sources import tables
 from playmart.streaming.files import replay
 from playmart.streaming.loads import load_fact_stream
@@ -129,3 +130,12 @@ def test_revising_versions_sends_none_through_the_driver(spark, warehouse, many_
 
     assert work_of(revise)["largest_result"] < N_USERS
     assert tuples(star.plays(may_broadcast=False), "user_sk", "plan_code") == [(N_USERS + 1, "free")]
+
+
+def test_a_series_of_loads_sends_no_dimension_through_the_driver(spark, many_users, work_of, settings):
+    # With one range, numbering the keys draws no sample, which would reach the driver too.
+    settings({"spark.sql.shuffle.partitions": "1"})
+    months = []
+    work = work_of(lambda: months.extend(fact_compaction(spark, many_users, cuts=["2024-02-01"]).collect()))
+    assert work["largest_result"] < N_USERS
+    assert [(month.play_month, month.rows_after) for month in months] == [(202401, 1)]
