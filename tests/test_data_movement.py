@@ -1,6 +1,7 @@
 """How much data the loads and revisions shuffle, sort and send through the driver. All rows are made up."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,12 @@ def test_a_series_of_loads_sends_no_dimension_through_the_driver(spark, many_use
     work = work_of(lambda: months.extend(fact_compaction(spark, many_users, cuts=["2024-02-01"]).collect()))
     assert work["largest_result"] < N_USERS
     assert [(month.play_month, month.rows_after) for month in months] == [(202401, 1)]
+
+
+def test_stored_text_takes_far_less_room_than_by_default(warehouse, plays, tmp_path):
+    def size(folder) -> int:
+        return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+    land_once(warehouse.bronze, plays.coalesce(1))
+    warehouse.bronze.read().write.parquet(str(tmp_path / "plain"))
+    assert size(warehouse.bronze.folder.path) < 0.7 * size(tmp_path / "plain")
