@@ -13,10 +13,10 @@ from playmart.sources import tables
 from playmart.streaming.files import replay
 from playmart.streaming.loads import load_fact_stream
 from playmart.warehouse import revisions
-from playmart.warehouse.bronze import land_once
+from playmart.warehouse.bronze import append_deliveries, land_once
 from playmart.warehouse.build import rebuild_gold
 from playmart.warehouse.history import merge_plan_changes
-from playmart.warehouse.silver import merge_plays
+from playmart.warehouse.silver import merge_pending_batches, merge_plays
 from tests.builders import FREE, SOLO, delivery, period, play, source_frame, tuples, user_change, write_sources
 
 N_PLAYS, N_USERS = 3000, 40_000
@@ -149,3 +149,19 @@ def test_stored_text_takes_far_less_room_than_by_default(warehouse, plays, tmp_p
     land_once(warehouse.bronze, plays.coalesce(1))
     warehouse.bronze.read().write.parquet(str(tmp_path / "plain"))
     assert size(warehouse.bronze.folder.path) < 0.7 * size(tmp_path / "plain")
+
+
+def test_only_events_with_several_deliveries_are_shuffled_for_the_choice(spark, warehouse, plays, work_of):
+    copies = [
+        delivery(1, "2024-02-01", event_id="007", ms_played="1"),
+        delivery(2, "2024-02-02", event_id="7", user_id="unreadable"),
+        delivery(3, "2024-01-01", event_id="8", ms_played="1"),
+    ]
+    land_once(warehouse.bronze, plays)
+    append_deliveries(warehouse.bronze, "copies", source_frame(spark, "playback_events_raw", copies))
+    load = work_of(lambda: merge_pending_batches(warehouse))
+    assert tuples(warehouse.silver.read(), "event_id", "ms_played") == [
+        (event_id, 1 if event_id == 7 else 180_000) for event_id in range(N_PLAYS)
+    ]
+    write_alone = work_of(lambda: warehouse.silver.replace_all(warehouse.silver.read()))
+    assert load["shuffled_bytes"] < 1.5 * write_alone["shuffled_bytes"]
