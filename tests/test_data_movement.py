@@ -1,6 +1,7 @@
 """How much data the loads and revisions shuffle, sort and send through the driver. All rows are made up."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from playmart.warehouse.bronze import append_deliveries, land_once
 from playmart.warehouse.build import rebuild_gold
 from playmart.warehouse.history import merge_plan_changes
 from playmart.warehouse.silver import merge_pending_batches, merge_plays
-from tests.builders import FREE, SOLO, delivery, period, play, source_frame, tuples, user_change, write_sources
+from tests.builders import FREE, SESSION, SOLO, delivery, period, play, source_frame, tuples, user_change, write_sources
 
 N_PLAYS, N_USERS = 3000, 40_000
 
@@ -165,3 +166,14 @@ def test_only_events_with_several_deliveries_are_shuffled_for_the_choice(spark,
     ]
     write_alone = work_of(lambda: warehouse.silver.replace_all(warehouse.silver.read()))
     assert load["shuffled_bytes"] < 1.5 * write_alone["shuffled_bytes"]
+
+
+def test_session_ids_are_shuffled_as_bytes_and_stored_as_they_came(spark, warehouse, folder, plays, work_of):
+    spellings = [SESSION.upper(), f"{SESSION}\n", SESSION.replace("-", ""), "\0sixteen letters.", "séance"]
+    odd = [play(N_PLAYS + number, session_id=text) for number, text in enumerate(spellings)]
+    plays = plays.unionByName(source_frame(spark, "playback_events", odd))
+    merge_plays(warehouse, plays)
+    silver, as_text = warehouse.silver, tables.MonthlyTable(folder, replace(warehouse.silver.spec, uuids=()))
+    plain, packed = work_of(lambda: as_text.append(silver.read())), work_of(lambda: silver.replace_all(silver.read()))
+    assert packed["shuffled_bytes"] < 0.85 * plain["shuffled_bytes"]
+    assert tuples(silver.read(), "event_id", "session_id") == tuples(plays, "event_id", "session_id")
